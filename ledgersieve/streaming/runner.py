@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ledgersieve.operators.staging import scratch_scope
+from ledgersieve.operators.staging import scratch_scope, stage
 from ledgersieve.session import shuffle_partitions
 from ledgersieve.sinks.workspace import Workspace
 
