@@ -66,15 +66,20 @@ def any_contains(texts: list[Column | str], term: Column | str) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
-def tab_separated(values: Column | str) -> Column:
+def tab_separated(values: Column) -> Column:
     """An array of texts as one tab-separated record, without a line end.
 
     Null is written as empty. Only a value that holds a tab, a double quote or a line end is
     quoted, and nothing is trimmed.
     """
 
+    def needs_quotes(text: Column) -> Column:
+        return F.rlike(text, F.lit(r'[\t"\r\n]'))
+
     def field(value: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(F.rlike(value, F.lit(r'[\t"\r\n]')), quoted).otherwise(value)
+        return F.when(needs_quotes(value), quoted).otherwise(value)
 
-    return F.array_join(F.transform(values, field), "\t", "")
+    # One test of the whole record spares nearly all records a test per value.
+    fields = F.when(needs_quotes(F.array_join(values, "")), F.transform(values, field)).otherwise(values)
+    return F.array_join(fields, "\t", "")

@@ -15,7 +15,7 @@ from ledgersieve.plans.fixed_rulesets import GL_UPLOAD
 from ledgersieve.plans.rulebook import Rulebook
 from ledgersieve.sinks.out_folders import OutFolders
 from ledgersieve.sinks.run_log import RunLog
-from ledgersieve.sinks.text_files import write_whole_files
+from ledgersieve.sinks.text_files import write_text_files
 from ledgersieve.sinks.workspace import Workspace
 from ledgersieve.sources.payloads import ENVELOPE, parse_requests, payload_chunks
 
@@ -112,5 +112,5 @@ def upload_general_ledger(requests: Requests) -> DataFrame:
 
     chunks = stage(clean_chunks(processed_runs(verdicts, rulebook), requests.read, rulebook))
     lines = result_lines(chunks).withColumn("path", F.concat_ws("/", "client_id", "file_name"))
-    write_whole_files(lines, workspace.folder / "uploads")
+    write_text_files(lines, workspace.folder / "uploads")
     return chunks

@@ -8,14 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.text import quoted_name, tab_separated
+from ledgersieve.functions.text import tab_separated
 from ledgersieve.operators.cleaning import cleaned_columns, remove_duplicates
 from ledgersieve.operators.skew import ROWS_PER_TASK, lookup
 from ledgersieve.operators.staged_files import StagedFiles
 from ledgersieve.operators.staging import stage
 from ledgersieve.plans.rulebook import Rulebook
 from ledgersieve.plans.ruleset import Ruleset
-from ledgersieve.sinks.text_files import safe_name, write_files_in_parts
+from ledgersieve.sinks.text_files import safe_name, write_text_files
 from ledgersieve.sinks.workspace import Workspace
 
 
@@ -52,21 +52,19 @@ def apply_ruleset(
 
     if ruleset.remove_duplicates:
         rows = remove_duplicates(rows, columns)
-    passed = verdicts.where("outcome = 'processed'").selectExpr("source_file", f"row_count > {rows_per_file} AS in_parts")
-    cleaned = cleaned_columns(ruleset, columns)
-    clean = stage(
-        lookup(rows, passed, ["source_file"], spread_by="row_id").select(
-            "row_id", "source_file", "in_parts", *(value.alias(column) for column, value in cleaned.items())
-        )
+    passed = verdicts.where("outcome = 'processed'").select(
+        "source_file", _result_path(F.col("source_file")).alias("_path"), F.expr(f"row_count > {rows_per_file} AS _is_long")
     )
-    lines = clean.select(
-        _result_path(F.col("source_file")).alias("path"),
-        "in_parts",
-        F.col("row_id").alias("line_no"),
-        tab_separated(F.array(*map(quoted_name, cleaned))).alias("line"),
+    accepted = lookup(rows, passed, ["source_file"], spread_by="row_id")
+    cleaned = cleaned_columns(ruleset, columns)
+
+    # Row ids are unique, so a range of that many ids is a part of at most that many rows.
+    part = F.expr(f"IF(_is_long, format_string('%%part-%019d', row_id div {rows_per_file}), '')")
+    lines = accepted.select("_path", "_is_long", "row_id", F.array(*cleaned.values()).alias("cells")).select(
+        F.concat("_path", part).alias("path"), F.expr("row_id AS line_no"), tab_separated(F.col("cells")).alias("line")
     )
-    workspace.table(f"{name}_files").commit(lambda folder: write_files_in_parts(lines, folder, _header_line(cleaned)))
-    return clean.drop("in_parts")
+    workspace.table(f"{name}_files").commit(lambda folder: write_text_files(lines, folder, _header_line(cleaned)))
+    return accepted.select("row_id", "source_file", *(value.alias(column) for column, value in cleaned.items()))
 
 
 def _result_path(source_file: Column) -> Column:

@@ -71,7 +71,7 @@ def clean_chunks(processed: DataFrame, read: ChunkReader, rulebook: Rulebook) ->
 
 def result_lines(chunks: DataFrame) -> DataFrame:
     """Clean chunks as tab-separated text: one row per ``line``, with the header as ``line_no`` 0."""
-    header = F.when(F.expr("coalesce(chunk_no, 0) = 0"), tab_separated("result_columns"))
+    header = F.when(F.expr("coalesce(chunk_no, 0) = 0"), tab_separated(F.col("result_columns")))
     lines = F.concat(F.array(header), F.coalesce(F.transform("records", tab_separated), F.array()))
     return (
         chunks.select("delivery_id", *RESULT, "chunk_no", F.posexplode(lines).alias("offset", "line"))

@@ -7,7 +7,7 @@ from ledgersieve.operators.ordering import latest_per_group
 from ledgersieve.operators.runs import RESULT, ChunkReader, clean_chunks, processed_runs, result_lines
 from ledgersieve.operators.staging import stage
 from ledgersieve.plans.rulebook import Rulebook
-from ledgersieve.sinks.text_files import safe_name, write_whole_files
+from ledgersieve.sinks.text_files import safe_name, write_text_files
 from ledgersieve.sinks.workspace import Workspace
 
 _RECENCY = ["delivered_at", "delivery_id", "settings_id"]
@@ -31,7 +31,7 @@ class OutFolders:
         chunks = stage(chunks) if keep else chunks
         if not self.contents.is_committed():
             path = F.concat_ws("/", "client_id", "tool_id", safe_name(F.col("file_name")))
-            write_whole_files(result_lines(chunks).withColumn("path", path), self.folder)
+            write_text_files(result_lines(chunks).withColumn("path", path), self.folder)
             self.contents.upsert(newest.select(*RESULT, *_RECENCY, "result_columns", "rows_written"))
         return chunks
 

@@ -10,6 +10,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,57 +36,39 @@ def safe_name(name: Column) -> Column:
     return F.when(is_plain, name).otherwise(encoded)
 
 
-def write_whole_files(lines: DataFrame, root: Folder) -> None:
-    """Write one UTF-8 file per ``path``, with its ``line`` values in order of ``line_no``.
+def write_text_files(lines: DataFrame, root: Folder, header: str | None = None) -> None:
+    """Write one UTF-8 file per ``path``: the ``header``, then its ``line`` values in order of ``line_no``.
 
-    This suits results that stem from one delivery, which fits in a row and so in a task.
+    One task streams each file, so callers cut results of unbounded size into several paths.
     """
-    whole = lines.withColumn("in_parts", F.lit(False))
-    _write(whole.repartition(shuffle_partitions(lines.sparkSession), "path"), root, header=None)
-
-
-def write_files_in_parts(lines: DataFrame, root: Folder, header: str) -> None:
-    """Like :func:`write_whole_files`, for results of any size. Every file starts with ``header``.
-
-    A path whose rows have ``in_parts`` set is written by many tasks, as files named
-    ``<path>%part-<first line_no>``.
-    """
-    position = F.when(F.col("in_parts"), F.col("line_no"))
-    _write(lines.repartitionByRange(shuffle_partitions(lines.sparkSession), "path", position), root, header)
-
-
-def _write(lines: DataFrame, root: Folder, header: str | None) -> None:
     root_uri = re.sub(r"^s3[an]:", "s3:", root.uri)
     first_line = b"" if header is None else f"{header}\n".encode()
 
     # The task functions are local so that they travel with the job; executors need only PyArrow.
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Buffer]]:
-        """The first row and the joined text of each stretch of lines with one path."""
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.StringScalar]]:
+        """The path and the joined text of each stretch of lines with one path."""
         for batch in batches:
-            offsets = [0, *pc.run_end_encode(batch["path"]).run_ends.to_pylist()]
-            grouped = pa.ListArray.from_arrays(offsets, batch["line"])
-            texts = pc.binary_join(grouped, pa.scalar("", batch["line"].type))
-            first_rows = batch.drop_columns("line").take(offsets[:-1]).to_pylist()
-            yield from zip(first_rows, (text.as_buffer() for text in texts))
+            runs = pc.run_end_encode(batch["path"])
+            grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+            yield from zip(runs.values.to_pylist(), pc.binary_join(grouped, pa.scalar("", batch["line"].type)))
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(root_uri)
-        for path, pieces in groupby(stretches(batches), key=lambda piece: piece[0]["path"]):
-            first_row, first_text = next(pieces)
-            target = f"{base}/{path}" + (f"%part-{first_row['line_no']:020d}" if first_row["in_parts"] else "")
-            folder = posixpath.dirname(target)
+        for path, pieces in groupby(stretches(batches), key=itemgetter(0)):
+            folder = posixpath.dirname(f"{base}/{path}")
             pending = f"{folder}/.pending-{uuid.uuid4().hex}"
             system.create_dir(folder)
             with system.open_output_stream(pending, compression=None) as stream:
                 stream.write(first_line)
-                stream.write(first_text)
                 for _, text in pieces:
-                    stream.write(text)
-            system.move(pending, target)
+                    stream.write(text.as_buffer())
+            system.move(pending, f"{base}/{path}")
         yield from ()
 
     root.create()
-    ordered = lines.sortWithinPartitions("path", "line_no").select(
-        "path", "in_parts", "line_no", F.concat("line", F.lit("\n")).alias("line")
+    ordered = (
+        lines.select("path", "line_no", F.concat("line", F.lit("\n")).alias("line"))
+        .repartition(shuffle_partitions(lines.sparkSession), "path")
+        .sortWithinPartitions(F.xxhash64("path"), "path", "line_no")
     )
-    ordered.mapInArrow(write_partition, "path string").write.format("noop").mode("append").save()
+    ordered.drop("line_no").mapInArrow(write_partition, "path string").write.format("noop").mode("append").save()

@@ -138,6 +138,9 @@ class _Maker(Random):
             }
 
         entries = [entry() for _ in range(self.randrange(7))]
+        if number % 15 == 0:
+            spoiling = self.one("add_leading_zeros", "change_date_format", "remove_column")
+            entries = [{"column_name": "account", "column_length": 5, "required": 1, "rules": str(RULE_IDS[spoiling])}]
         return self.feed() | {
             "ruleset_name": f"rules {number % 40}",
             "uniq_flds": self.choice([None, "", " , ".join(self.sample(columns[:5], 3))] * 6 + [" ", "nowhere"]),

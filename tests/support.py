@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -68,6 +69,22 @@ def assert_same_rows(actual, expected):
     assert not (surplus or lacking), f"{len(surplus)} surplus: {surplus[:4]}\n{len(lacking)} lacking: {lacking[:4]}"
 
 
+def local_path(uri):
+    return Path(unquote(urlparse(uri).path))
+
+
+def stored_texts(workspace, name, with_times=False):
+    """The text of every file under a folder of the workspace, by relative path."""
+    folder = local_path((workspace.folder / name).uri)
+    files = {str(path.relative_to(folder)): path for path in folder.rglob("*") if path.is_file()}
+    texts = {key: path.read_bytes().decode() for key, path in files.items()}
+    return {key: (text, files[key].stat().st_mtime_ns) for key, text in texts.items()} if with_times else texts
+
+
+def stored_lines(workspace, name):
+    return [line for (line,) in rows_of(workspace.spark.read.text((workspace.folder / name).path).select("value"))]
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}
