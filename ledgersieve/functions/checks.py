@@ -5,6 +5,8 @@ data, so one compiled expression checks the cells of any number of rulesets.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ CHECKED_TYPES: dict[str, tuple[Callable[[Column], Column], str]] = {
 }
 UNCHECKED_TYPES = ("", "string")
 
+# The checks on a cell in reporting order, each with the bit that marks its failure.
+FAULT_BITS = {"required": 1, "length": 2, "type": 4}
+
 UNIQUE_ERROR_KEY = "unique_columns"
 UNIQUE_MESSAGE = "Duplicate rows found!"
 
@@ -43,8 +48,8 @@ def is_longer(value: Column | str, limit: Column | int) -> Column:
     return (F.octet_length(value) > limit) & (F.length(trimmed(value)) > limit)
 
 
-def cell_faults(raw: Column, validation: Column) -> dict[str, Column]:
-    """For each check, in reporting order, a condition that is true where the cell fails it."""
+def cell_faults(raw: Column, validation: Column) -> Column:
+    """The sum of the ``FAULT_BITS`` of the checks that a cell fails."""
     type_name, length, required = validation["type"], validation["length"], validation["required"]
     has_length = length != 0
     is_filled = has_length & (validation["column"] == LOCAL_CURRENCY_COLUMN)
@@ -53,11 +58,8 @@ def cell_faults(raw: Column, validation: Column) -> dict[str, Column]:
     mistyped = F.when(F.isnull(value), required & (type_name == "numeric"))
     for name, (test, _) in CHECKED_TYPES.items():
         mistyped = mistyped.when(type_name == name, ~test(value))
-    return {
-        "required": required & is_missing(raw),
-        "length": has_length & is_longer(value, length),
-        "type": mistyped,
-    }
+    fails = {"required": required & is_missing(raw), "length": has_length & is_longer(value, length), "type": mistyped}
+    return reduce(add, (F.when(fails[name], bit).otherwise(0) for name, bit in FAULT_BITS.items()))
 
 
 def fault_wording(validation: Column) -> dict[str, tuple[Column, Column]]:

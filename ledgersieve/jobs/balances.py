@@ -5,11 +5,12 @@ end up the same however the rows are split into loads and in whatever order thes
 """
 
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.times import epoch_seconds
+from ledgersieve.functions.times import at
 from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.typed_rows import RECENCY, SNAPSHOT, with_amount, with_line_keys
 from ledgersieve.sinks.workspace import KeyedTable, Workspace
@@ -24,14 +25,15 @@ _SET_ASIDE = """CASE WHEN fiscal_month IS NULL THEN 'no fiscal month'
 def loads_by_arrival(ledger: DataFrame, count: int, workspace: Workspace) -> Iterator[tuple[DataFrame, Workspace]]:
     """Split a backlog into ``count`` loads over equal spans of ``received_at``.
 
-    Each load comes with the workspace to apply it in, whose run id names its span.
+    Each load comes with the workspace to apply it in, whose run id is derived from the given one.
     """
-    second = epoch_seconds(F.col("received_at"))
-    first, last = ledger.agg(F.min(second), F.max(second)).first()
-    first, last = first or 0, last or 0
-    span = (last - first) // count + 1
-    for start in range(first, last + 1, span):
-        yield ledger.where(second.between(start, start + span - 1)), workspace.for_run(f"{workspace.run_id}.{start}")
+    received = F.col("received_at")
+    first, last = (time or datetime.min for time in ledger.agg(F.min(received), F.max(received)).first())
+    span = (last - first) // count + timedelta(microseconds=1)
+    for index in range(count):
+        start = first + index * span
+        load = ledger.where((received >= at(start)) & (received < at(start + span)))
+        yield load, workspace.for_run(f"{workspace.run_id}.{index + 1}-of-{count}")
 
 
 def _balances(workspace: Workspace) -> KeyedTable:

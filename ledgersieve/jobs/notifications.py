@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.times import epoch_seconds, from_stamp
 from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.validation import STATUS_OK, STATUS_REJECTED
-from ledgersieve.plans.codes import codes_of
+from ledgersieve.plans.codes import code_list
 from ledgersieve.sinks.workspace import Workspace
 
 _EVENT = """
@@ -19,8 +19,8 @@ def activity_events(log: DataFrame, clients: DataFrame, codes: DataFrame) -> Dat
     """One JSON event per log row, with short codes in place of ids and the start time as ``pid``."""
     return (
         lookup(log, clients.select("client_id", "client_short"), ["client_id"], "left", spread_by="etl_id")
-        .join(codes_of(codes, "file_type", dest_file="short_code"), "dest_file_id", "left")
-        .join(codes_of(codes, "tool", dest_tool="short_code"), "tool_id", "left")
+        .join(code_list(codes, "file_type", dest_file="short_code"), "dest_file_id", "left")
+        .join(code_list(codes, "tool", dest_tool="short_code"), "tool_id", "left")
         .withColumn("pid", epoch_seconds(from_stamp("p_timestamp")))
         .selectExpr("etl_id", "client_short", "dest_file", "dest_tool", "pid", f"{_EVENT} AS event_json")
     )

@@ -3,7 +3,6 @@
 import csv
 import io
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,9 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.text import tab_separated
 from ledgersieve.operators.cleaning import cleaned_columns, remove_duplicates
 from ledgersieve.operators.skew import ROWS_PER_TASK, lookup
-from ledgersieve.operators.staged_files import StagedFiles
+from ledgersieve.operators.staged_files import LAYOUT_FILE, StagedFiles, checkable_rows
 from ledgersieve.operators.staging import stage
+from ledgersieve.operators.validation import bad_cells
 from ledgersieve.plans.rulebook import Rulebook
 from ledgersieve.plans.ruleset import Ruleset
 from ledgersieve.sinks.text_files import safe_name, write_text_files
@@ -26,8 +26,9 @@ def apply_own_rulesets(files: StagedFiles, workspace: Workspace, name: str) -> D
     verdicts go to ``<name>_status``.
     """
     verdicts = workspace.table(f"{name}_status").append(files.verdicts())
-    workspace.table(f"{name}_rejected").append(files.rejected_rows(verdicts))
-    return workspace.table(f"{name}_clean").append(files.clean_rows(verdicts))
+    clean, rejected = f"{name}_clean", f"{name}_rejected"
+    table_name = F.when(F.col("outcome") == "processed", clean).otherwise(rejected)
+    return workspace.route(files.judged_rows(verdicts), table_name, [clean, rejected])[clean]
 
 
 def apply_ruleset(
@@ -84,12 +85,11 @@ def quarantine_bad_cells(layouts: Mapping[str, StagedFiles], workspace: Workspac
 
     Returns one row per layout, row and failed check.
     """
-    found = []
+    cells = stage(bad_cells(checkable_rows(layouts), LAYOUT_FILE))
+    reasons = cells.groupBy("layout", "row_id").agg(
+        F.expr("sort_array(collect_list(struct(check_name, column_name, bad_value))) AS reasons")
+    )
     for layout, files in layouts.items():
-        cells = stage(files.bad_cells())
-        reasons = cells.groupBy("row_id").agg(
-            F.expr("sort_array(collect_list(struct(check_name, column_name, bad_value))) AS reasons")
-        )
-        workspace.table(f"{layout}_quarantine").append(files.rows.join(reasons, "row_id"))
-        found.append(cells.select(F.lit(layout).alias("layout"), "*"))
-    return reduce(DataFrame.union, found)
+        own_reasons = reasons.where(F.col("layout") == layout).drop("layout")
+        workspace.table(f"{layout}_quarantine").append(files.rows.join(own_reasons, "row_id"))
+    return cells.select("layout", "row_id", "source_file", "check_name", "column_name", "bad_value")

@@ -10,10 +10,14 @@ from ledgersieve.learning.naive_bayes import classify, or_commonest
 from ledgersieve.operators.matching import with_own_setting
 from ledgersieve.operators.staging import computed_once, stage
 
-# Words, and the leading digits of account-like numbers, since account ranges differ between ledgers.
-_TOKEN = r"\p{L}{2,}+|(?<![0-9.,])0*+[1-9][0-9](?=[0-9]{4}(?![0-9.]))"
+# Words, pairs of words, and the leading digits of account-like numbers, whose ranges differ by ledger.
+_TOKENS = (
+    r"(\p{L}{2,}+)",
+    r"(?<!\p{L})(?=(\p{L}++ \p{L}++))",
+    r"(?<![0-9.])0*+([1-9][0-9])(?=[0-9]{4}(?![0-9.]))",
+)
 
-_SMOOTHING = 0.1
+_SMOOTHING = 0.001
 
 
 def classify_files(files: DataFrame, settings: DataFrame, learn_before: datetime) -> DataFrame:
@@ -21,7 +25,7 @@ def classify_files(files: DataFrame, settings: DataFrame, learn_before: datetime
 
     A prediction depends on the set of tokens in the whole text and on nothing else.
     """
-    tokens = F.array_distinct(F.regexp_extract_all(F.lower("file_text"), F.lit(_TOKEN), 0))
+    tokens = F.array_distinct(F.concat(*(F.regexp_extract_all(F.lower("file_text"), F.lit(kind)) for kind in _TOKENS)))
     tokenized = computed_once(files.where("is_regular AND file_text != ''"), tokens=tokens)
     is_past = F.isnotnull("dest_file_id") & (F.col("modified_at") < at(learn_before))
     examples = stage(

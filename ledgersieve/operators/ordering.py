@@ -21,7 +21,7 @@ class OrderedGroups:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys, self._order = list(keys), list(order)
+        self._keys, self._order, self._columns = list(keys), list(order), rows.columns
         ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
         # Range bounds come from a sample, so the block numbers are fixed by writing them.
         self._blocks = stage(ranged.withColumn("_block", F.spark_partition_id()))
@@ -82,11 +82,8 @@ class OrderedGroups:
             name: combine(accumulate(value).over(rows_before), F.col(carried[name]))
             for name, value in values.items()
         }
-        return (
-            self._blocks.join(F.broadcast(carries), block_keys, "left")
-            .withColumns(results)
-            .drop("_block", "_blocks_before", *carried.values())
-        )
+        scanned = self._blocks.join(F.broadcast(carries), block_keys, "left").withColumns(results)
+        return scanned.select(*self._columns, *values)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

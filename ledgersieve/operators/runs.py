@@ -16,7 +16,7 @@ from ledgersieve.operators.chunks import RECORDS_PER_CHUNK, records_of
 from ledgersieve.operators.cleaning import bind_recipes, cleaned_cells, result_columns
 from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.staging import computed_once, stage
-from ledgersieve.operators.validation import bind_checks, first_failing_step, inspect_files, with_verdicts
+from ledgersieve.operators.validation import bind_checks, inspect_files, with_verdicts
 from ledgersieve.plans.feeds import Configuration
 from ledgersieve.plans.rulebook import Rulebook, located, position_in
 
@@ -45,9 +45,9 @@ def judge_runs(runs: DataFrame, read: ChunkReader, rulebook: Rulebook) -> DataFr
     ``status``, ``response``, ``violations``, ``fault`` and ``rows_written``.
     """
     bound = bind_checks(_locate_through_mapping) | {"fallible_steps": located("fallible_steps", _locate_through_mapping)}
-    chunks = read(runs.where("ruleset_id IS NOT NULL")).join(rulebook.table, "ruleset_id")
+    chunks = rulebook.attach(read(runs.where("ruleset_id IS NOT NULL")))
     records = records_of(computed_once(chunks, **bound), [*RUN, "fault", *bound])
-    inspected = inspect_files(records, [*RUN, "fault"], first_failing_step(rulebook))
+    inspected = inspect_files(records, [*RUN, "fault"], rulebook.first_failing_step())
 
     refusal = F.expr("CASE WHEN ruleset_id IS NULL THEN 'bad_config' WHEN fault IS NOT NULL THEN 'unreadable' END")
     return with_verdicts(runs.join(inspected, RUN, "left"), rulebook, refusal).selectExpr(
@@ -57,13 +57,13 @@ def judge_runs(runs: DataFrame, read: ChunkReader, rulebook: Rulebook) -> DataFr
 
 def processed_runs(verdicts: DataFrame, rulebook: Rulebook) -> DataFrame:
     """The runs that passed, with the ``result_columns`` that their steps leave."""
-    passed = verdicts.where("outcome = 'processed'").join(rulebook.table, "ruleset_id")
+    passed = rulebook.attach(verdicts.where("outcome = 'processed'"))
     return passed.select(*verdicts.columns, result_columns("dest_columns").alias("result_columns"))
 
 
 def clean_chunks(processed: DataFrame, read: ChunkReader, rulebook: Rulebook) -> DataFrame:
     """The content of processed runs after all steps. A record has a cell per result column."""
-    chunks = read(processed).join(rulebook.table, "ruleset_id")
+    chunks = rulebook.attach(read(processed))
     bound = computed_once(chunks, outputs=bind_recipes("result_columns", _locate_through_mapping))
     cleaned = F.transform("records", lambda cells: cleaned_cells(rulebook, "outputs", cells))
     return computed_once(bound, records=cleaned).select("delivery_id", *RESULT, "result_columns", "chunk_no", "records")

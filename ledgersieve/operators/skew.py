@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.operators.staging import stage
@@ -10,26 +10,28 @@ from ledgersieve.session import shuffle_partitions
 
 ROWS_PER_TASK = 1_000_000
 
-# Only the heaviest keys are salted, which bounds what is broadcast. Any other key holds less
-# than one part in this many of the work, and is joined whole.
-MAX_SALTED_KEYS = 10_000
+# A key with less work than this is never worth splitting.
+MIN_SHARE = 5_000
 
+# The size up to which a table that does not grow with the data is broadcast in any session.
+FIXED_TABLE_BYTES = 8 * 1024 * 1024
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size of a table is within the session's broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: str,
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= threshold
+
+
+def broadcast_fixed(table: DataFrame) -> DataFrame:
+    """Mark a table of fixed size for broadcast. Should it be large after all, the planner decides."""
+    return F.broadcast(table) if _estimated_bytes(table) <= FIXED_TABLE_BYTES else table
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str) -> DataFrame:
     """Join many ``rows`` per key with a ``table`` that has few, without a hot task.
 
     The table is broadcast if its size allows. Otherwise the rows of each hot key are dealt out
@@ -37,56 +39,53 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    if not fits_broadcast(table):
+    if not _fits_broadcast(table):
         table = stage(table)
-    if fits_broadcast(table):
+    if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    work = rows.groupBy(keys).agg(F.count("*").alias("work"))
-    rows, table = _salt(rows, table, keys, work, spread_by, rows_per_task)
-    return rows.join(table, [*keys, "salt"], how).drop("salt")
-
-
-def pair_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    *,
-    spread_by: str,
-    pairs_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
+    key_hash = _key_hash(rows, keys)
+    work = rows.groupBy(key_hash).agg(F.count("*").alias("work"))
+    rows, table = _salt(rows, table, key_hash, work, spread_by)
+    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: str) -> DataFrame:
     """An inner many-to-many join that cuts each key with a large output into tiles.
 
     It is for results that are pairs by definition. ``spread_by`` is a column of ``left``.
     """
     keys = list(keys)
-    sides = left.select(*keys, F.lit(1.0).alias("is_left")).union(right.select(*keys, F.lit(0.0)))
-    work = sides.groupBy(keys).agg(F.expr("sum(is_left) * sum(1 - is_left) AS work"))
-    left, right = _salt(left, right, keys, work, spread_by, pairs_per_task)
+    key_hash = _key_hash(left, keys)
+    sides = left.select(key_hash, F.expr("1D AS is_left")).union(right.select(key_hash, F.lit(0.0)))
+    work = sides.groupBy("_key").agg(F.expr("sum(is_left) * sum(1 - is_left) AS work"))
+    left, right = _salt(left, right, key_hash, work, spread_by)
     # A fixed count keeps adaptive execution from merging tiles that are small only as input.
-    tiles = left.repartition(shuffle_partitions(left.sparkSession), *keys, "salt")
-    return tiles.join(right.hint("merge"), [*keys, "salt"]).drop("salt")
-
-
-def _salt(
-    left: DataFrame, right: DataFrame, keys: list[str], work: DataFrame, spread_by: str, per_task: int
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a ``salt`` that cuts each hot key into shares of ``per_task`` work."""
-    hot_keys = (
-        work.where(F.col("work") > per_task)
-        .orderBy(F.desc("work"))
-        .limit(MAX_SALTED_KEYS)
-        .select(*keys, F.ceil(F.col("work") / per_task).alias("shares"))
-    )
-    # Both sides must see the very same list, also when a lost task is computed again.
+    tiles = left.repartition(shuffle_partitions(left.sparkSession), *keys, "_salt")
+    return tiles.join(right.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
+def _key_hash(rows: DataFrame, keys: list[str]) -> Column:
+    """A hash of the keys that is the same on both sides of a join, and exists for null keys too."""
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys)).alias("_key")
+
+
+def _salt(left: DataFrame, right: DataFrame, key: Column, work: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt`` that cuts each hot key into shares of a quarter of a task's work."""
+    most_shares = 4 * shuffle_partitions(left.sparkSession)
+    share = work.selectExpr(f"greatest(sum(work) / {most_shares}, {MIN_SHARE})").scalar()
+    hot_keys = work.select("_key", F.ceil(F.col("work") / share).alias("_shares")).where("_shares > 1")
+    # Fewer than most_shares keys can exceed a share, which bounds this list. It is fixed here because
+    # both sides must see the very same one, also when a lost task is computed again.
     hot_rows = hot_keys.toArrow()
     if not hot_rows.num_rows:
-        return left.withColumn("salt", F.lit(0)), right.withColumn("salt", F.lit(0))
-    spark = left.sparkSession
-    hot = F.broadcast(spark.createDataFrame(hot_rows, hot_keys.schema))
-    shares = F.least(F.coalesce("shares", F.lit(1)), F.lit(4 * shuffle_partitions(spark)))
-    dealt = left.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), shares))
-    repeated = right.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.drop("shares"), repeated.drop("shares")
+        return left.withColumn("_salt", F.lit(0)), right.withColumn("_salt", F.lit(0))
+    hot = F.broadcast(left.sparkSession.createDataFrame(hot_rows, hot_keys.schema))
+    shares = F.coalesce("_shares", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", key).join(hot, "_key", "left").withColumn("_salt", salt).drop("_key", "_shares")
+
+    return salted(left, F.pmod(F.xxhash64(spread_by), shares)), salted(right, F.explode(F.sequence(F.lit(0), shares - 1)))
 
 
 def use_all_cores(scan: DataFrame, spread_by: str) -> DataFrame:

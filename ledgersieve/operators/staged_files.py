@@ -1,26 +1,20 @@
 """Check and clean files that lie as rows in a table, already in their destination layout."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.checks import UNIQUE_ERROR_KEY
-from ledgersieve.functions.text import no_text, quoted_name
+from ledgersieve.functions.text import quoted_name
 from ledgersieve.operators.cleaning import bind_recipes, cleaned_cells
 from ledgersieve.operators.skew import lookup
-from ledgersieve.operators.staging import computed_once, stage
-from ledgersieve.operators.validation import (
-    bind_checks,
-    checked_cells,
-    first_failing_step,
-    inspect_files,
-    row_key,
-    with_verdicts,
-)
+from ledgersieve.operators.staging import computed_once
+from ledgersieve.operators.validation import bind_checks, inspect_files, with_verdicts
 from ledgersieve.plans.rulebook import Rulebook, fits, located, position_in
 
 FILE = ["source_file", "ruleset_id"]
+LAYOUT_FILE = ["layout", *FILE]
 
 
 class StagedFiles:
@@ -36,90 +30,85 @@ class StagedFiles:
         self._locate = position_in(self._layout)
         self._fitting = rulebook.table.where(fits(self._layout))
 
+    def checkable(self) -> DataFrame:
+        """The rows with their ``cells`` and bound checks. ``fits`` is true if their ruleset fits, else null."""
+        bound = bind_checks(self._locate) | {"fallible_steps": located("fallible_steps", self._locate)}
+        rows = self._with_plan(self.rows, self._fitting, bound | {"fits": F.lit(True)})
+        return rows.select("row_id", *FILE, "fits", "cells", *bound)
+
     def verdicts(self) -> DataFrame:
         """One row per file: ``row_count``, ``violations``, ``outcome``, ``status`` and ``response``."""
-        plans = self._plans(fallible_steps=located("fallible_steps", self._locate), **bind_checks(self._locate))
-        # The rows of a file without a fitting ruleset are only counted.
-        rows = self._with_cells(self.rows).join(plans, "ruleset_id", "left")
-        rows = rows.withColumn("checks", F.expr("coalesce(checks, array(NULL))"))
-        inspected = inspect_files(rows, FILE, first_failing_step(self.rulebook))
-        refusal = F.when(fits(self._layout), no_text()).otherwise("bad_config")
-        return with_verdicts(inspected, self.rulebook, refusal)
-
-    def violations(self, rulesets: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
-        """One row per file whose ruleset fits, with ``row_count`` and ``violations``. No step is tried.
-
-        ``rulesets`` are parsed rulesets to use instead of the rulebook. They may hold several
-        versions of a ruleset, told apart by the columns ``by``; a file is checked under each.
-        """
-        fitting = self._fitting if rulesets is None else rulesets.where("is_sound").where(fits(self._layout))
-        plans = fitting.withColumns(bind_checks(self._locate)).select("ruleset_id", *by, "key_positions", "checks")
-        rows = self._with_cells(lookup(self.rows, plans, ["ruleset_id"], spread_by="row_id"))
-        return inspect_files(rows, [*FILE, *by]).drop("failed_step")
-
-    def bad_cells(self) -> DataFrame:
-        """One row per row and failed check: ``check_name``, ``column_name`` and the raw ``bad_value``."""
-        rows = self._with_cells(self.rows).join(self._plans(**bind_checks(self._locate)), "ruleset_id")
-        cells, faults = checked_cells(rows, ["row_id", *FILE, row_key().alias("key")])
-        failed_checks = F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))
-        found = stage(cells.select("row_id", *FILE, "key", "check.column", "value", failed_checks.alias("failed")))
-
-        keyed = found.where("column IS NULL AND key IS NOT NULL").select("row_id", *FILE, "key")
-        repeated = (
-            keyed.groupBy(*FILE, "key")
-            .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("rows"))
-            .where("rows > 1")
-        )
-        repeats = lookup(keyed, repeated, [*FILE, "key"], spread_by="row_id").where("row_id > first_row_id")
-        return found.selectExpr(
-            "row_id", "source_file", "explode(failed) AS check_name", "column AS column_name", "value AS bad_value"
-        ).union(repeats.select("row_id", "source_file", F.lit("unique"), F.lit(UNIQUE_ERROR_KEY), no_text()))
+        return _judge(self.checkable(), FILE, self.rulebook)
 
     def accepted_rows(self, verdicts: DataFrame) -> DataFrame:
         """The raw rows of the files that the verdicts let through."""
         accepted = verdicts.where("outcome = 'processed'").select(FILE)
         return lookup(self.rows, accepted, FILE, "left_semi", spread_by="row_id")
 
-    def rejected_rows(self, verdicts: DataFrame) -> DataFrame:
-        """The raw rows of all other files, with their file's ``outcome`` and ``response``."""
-        rejected = verdicts.where("outcome != 'processed'").select(*FILE, "outcome", "response")
-        return lookup(self.rows, rejected, FILE, spread_by="row_id")
+    def judged_rows(self, verdicts: DataFrame) -> DataFrame:
+        """Every row with the ``outcome`` and ``response`` of its file: cleaned if accepted, else unchanged.
 
-    def clean_rows(self, verdicts: DataFrame) -> DataFrame:
-        """The accepted rows after all steps. A removed column is null, and added ones are left out."""
-        rows = self._cleaned(verdicts, self._plans(outputs=bind_recipes(self._layout, self._locate)))
-        cleaned = {name: f"cells[{index}] AS {quoted_name(name)}" for index, name in enumerate(self.columns)}
-        return rows.selectExpr(*(cleaned.get(name, quoted_name(name)) for name in self.rows.columns))
+        A removed column is null, and columns that a step adds are left out.
+        """
+        judged = lookup(self.rows, verdicts.select(*FILE, "outcome", "response"), FILE, spread_by="row_id")
+        rows = self._with_plan(judged, self._fitting, {"outputs": bind_recipes(self._layout, self._locate)})
+        cells = F.when(F.expr("outcome = 'processed'"), cleaned_cells(self.rulebook, "outputs")).otherwise(F.col("cells"))
+        unpacked = {name: f"cells[{index}] AS {quoted_name(name)}" for index, name in enumerate(self.columns)}
+        columns = (unpacked.get(name, quoted_name(name)) for name in self.rows.columns)
+        return computed_once(rows, cells=cells).selectExpr(*columns, "outcome", "response")
 
-    def violations_after_cleaning(self, verdicts: DataFrame) -> DataFrame:
-        """Like :meth:`violations`, for the accepted files after all steps.
+    def violations_under(self, rulesets: DataFrame, version: str) -> DataFrame:
+        """The ``violations`` of each file under parsed rulesets, which take the place of the rulebook.
 
-        Checks that need a removed column are skipped.
+        A file is checked under every ``version`` of its ruleset that fits. No step is tried.
         """
+        bound = bind_checks(self._locate)
+        plans = rulesets.where("is_sound").where(fits(self._layout)).withColumns(bound)
+        rows = lookup(self.rows, plans.select("ruleset_id", version, *bound), ["ruleset_id"], spread_by="row_id")
+        return inspect_files(self._with_cells(rows), [*FILE, version])
+
+    def violations_after_cleaning(self, verdicts: DataFrame) -> DataFrame:
+        """The ``violations`` of each accepted file after all steps, without checks that need a removed column."""
         remaining = self._fitting.selectExpr(
             "* EXCEPT (unique_columns, validations)",
             "IF(arrays_overlap(unique_columns, dropped), array(), unique_columns) AS unique_columns",
             "filter(validations, check -> NOT array_contains(dropped, check.column)) AS validations",
         )
-        plans = self._plans(remaining, outputs=bind_recipes(self._layout, self._locate), **bind_checks(self._locate))
-        return inspect_files(self._cleaned(verdicts, plans), FILE).drop("failed_step")
+        bound = bind_checks(self._locate) | {"outputs": bind_recipes(self._layout, self._locate)}
+        rows = self._with_plan(self.accepted_rows(verdicts), remaining, bound)
+        return inspect_files(computed_once(rows, cells=cleaned_cells(self.rulebook, "outputs")), FILE)
 
     def step_effects(self, verdicts: DataFrame) -> DataFrame:
-        """One row per accepted row and ``step`` of its ruleset, with the text ``before`` and ``after``."""
-        plans = self._plans(steps=located("steps", self._locate))
-        rows = self._with_cells(self.accepted_rows(verdicts)).join(plans, "ruleset_id")
-        inputs = F.transform("steps", lambda step: F.struct(step.alias("step"), self.rulebook.make(step).alias("before")))
-        steps = rows.select("ruleset_id", F.inline(inputs))
-        return computed_once(steps, after=self.rulebook.apply(F.col("before"), F.col("step.rule")))
-
-    def _plans(self, rulesets: DataFrame | None = None, /, **columns: Column) -> DataFrame:
-        """What the rows need to know of each fitting ruleset, worked out once per ruleset."""
-        rulesets = self._fitting if rulesets is None else rulesets
-        return rulesets.withColumns(columns).select("ruleset_id", *columns)
+        """One row per accepted row and ``step_no`` of its ruleset, with the text ``before`` and ``after``."""
+
+        def effect(step: Column) -> Column:
+            return F.struct(step["step_no"], step["rule"], self.rulebook.make(step))
+
+        rows = self._with_plan(self.accepted_rows(verdicts), self._fitting, {"steps": located("steps", self._locate)})
+        steps = rows.select("ruleset_id", F.inline(F.transform("steps", effect)).alias("step_no", "rule", "before"))
+        return computed_once(steps, after=self.rulebook.apply(F.col("before"), F.col("rule")))
 
     def _with_cells(self, rows: DataFrame) -> DataFrame:
         return computed_once(rows, cells=F.array(*map(quoted_name, self.columns)).cast("array<string>"))
 
-    def _cleaned(self, verdicts: DataFrame, plans: DataFrame) -> DataFrame:
-        rows = self._with_cells(self.accepted_rows(verdicts)).join(plans, "ruleset_id")
-        return computed_once(rows, cells=cleaned_cells(self.rulebook, "outputs"))
+    def _with_plan(self, rows: DataFrame, rulesets: DataFrame, plan: Mapping[str, Column]) -> DataFrame:
+        """Add ``cells``, and the ``plan`` columns, which are worked out once per ruleset of the rulebook."""
+        plans = F.broadcast(rulesets.withColumns(dict(plan)).select("ruleset_id", *plan))
+        return self._with_cells(rows).join(plans, "ruleset_id", "left")
+
+
+def checkable_rows(layouts: Mapping[str, StagedFiles]) -> DataFrame:
+    """The checkable rows of several layouts as one table, each with the name of its ``layout``."""
+    named = (files.checkable().withColumn("layout", F.lit(name)) for name, files in layouts.items())
+    return reduce(DataFrame.union, named)
+
+
+def judge_layouts(layouts: Mapping[str, StagedFiles]) -> DataFrame:
+    """The verdicts of the files of several layouts that share one rulebook."""
+    (rulebook,) = {files.rulebook for files in layouts.values()}
+    return _judge(checkable_rows(layouts), LAYOUT_FILE, rulebook)
+
+
+def _judge(rows: DataFrame, file_columns: Sequence[str], rulebook: Rulebook) -> DataFrame:
+    inspected = inspect_files(rows, [*file_columns, "fits"], rulebook.first_failing_step())
+    return with_verdicts(inspected, rulebook, refusal=F.expr("IF(fits, NULL, 'bad_config')")).drop("fits")

@@ -4,13 +4,13 @@ A row holds its values as the array ``cells``, and carries the columns of :func:
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.checks import UNIQUE_ERROR_KEY, UNIQUE_MESSAGE, cell_faults, fault_wording
+from ledgersieve.functions.checks import FAULT_BITS, UNIQUE_ERROR_KEY, UNIQUE_MESSAGE, cell_faults, fault_wording
+from ledgersieve.operators.skew import lookup
+from ledgersieve.operators.staging import computed_once, stage
 from ledgersieve.plans.rulebook import Locator, Rulebook
 
 SUCCESS_RESPONSE = "File processed successfully!!!!"
@@ -37,29 +37,17 @@ def row_key() -> Column:
     return F.expr("IF(size(key_positions) > 0, transform(key_positions, position -> get(cells, position)), NULL)")
 
 
-def first_failing_step(rulebook: Rulebook) -> Column:
-    """The number of the first of a row's located ``fallible_steps`` that would fail on it."""
-    return F.array_min(
-        F.transform(
-            "fallible_steps",
-            lambda step: F.when(~rulebook.accepts(rulebook.make(step), step["rule"]), step["step_no"]),
-        )
-    )
-
-
-def checked_cells(rows: DataFrame, kept: Sequence[Column | str]) -> tuple[DataFrame, dict[str, Column]]:
+def checked_cells(rows: DataFrame, kept: Sequence[Column | str]) -> DataFrame:
     """Each row once with ``check_no`` 0, and once more for every validation that it fails.
 
-    Besides ``kept``, these have the validation as ``check`` and the raw ``value``. Also returned
-    are the conditions that tell which of its checks failed.
+    Besides ``kept``, these have the validation as ``check``, the raw ``value``, and ``faults``, in which
+    the bit of each failed check is set.
     """
     prepared = rows.select(*kept, "cells", "checks")
-    names = prepared.columns[:-2]
-    cells = prepared.select(*names, "cells", F.posexplode("checks").alias("check_no", "check")).selectExpr(
-        "* EXCEPT (cells)", "get(cells, check.position) AS value"
+    cells = prepared.selectExpr("* EXCEPT (checks)", "posexplode_outer(checks) AS (check_no, check)").selectExpr(
+        "* EXCEPT (cells, check_no)", "coalesce(check_no, 0) AS check_no", "get(cells, check.position) AS value"
     )
-    faults = cell_faults(F.col("value"), F.col("check"))
-    return cells.where(F.expr("check_no = 0") | reduce(or_, faults.values())), faults
+    return computed_once(cells, faults=cell_faults(F.col("value"), F.col("check"))).where("check_no = 0 OR faults != 0")
 
 
 def inspect_files(rows: DataFrame, file_columns: Sequence[str], failed_step: Column | None = None) -> DataFrame:
@@ -71,28 +59,25 @@ def inspect_files(rows: DataFrame, file_columns: Sequence[str], failed_step: Col
     Only the keys of the rows are shuffled, and by key, so a huge file spreads over all tasks. All
     else is counted before it moves.
     """
-    failed_step = F.lit(None).cast("int") if failed_step is None else failed_step
-    cells, faults = checked_cells(
-        rows,
-        [*file_columns, F.isnotnull("cells").alias("is_row"), row_key().alias("key"), failed_step.alias("failed_step")],
-    )
-    counters = {name: f"failed_{name}" for name in faults}
+    failed_step = F.expr("CAST(NULL AS int)") if failed_step is None else failed_step
+    is_row = F.expr("cells IS NOT NULL AS is_row")
+    cells = checked_cells(rows, [*file_columns, is_row, row_key().alias("key"), failed_step.alias("failed_step")])
     least_step = F.expr("min(failed_step) AS failed_step")
 
     per_key = (
         cells.where("is_row OR check_no = 0")
-        .groupBy(*file_columns, "check_no", "check", F.expr("IF(check_no = 0, key, NULL) AS key"))
-        .agg(
-            F.expr("count_if(is_row) AS rows"),
-            F.expr("min(IF(is_row, failed_step, NULL)) AS failed_step"),
-            *(F.count(F.when(fault, 1)).alias(counters[name]) for name, fault in faults.items()),
+        .groupBy(
+            *file_columns,
+            F.expr("IF(check_no = 0, key, NULL) AS key"),
+            F.expr("IF(check_no = 0, NULL, struct(check_no, check, faults)) AS finding"),
         )
+        .agg(F.expr("count_if(is_row) AS rows"), F.expr("min(IF(is_row, failed_step, NULL)) AS failed_step"))
     )
-    per_check = per_key.groupBy(*file_columns, "check_no", "check").agg(
-        F.expr("sum(IF(check_no = 0, rows, 0)) AS rows"),
+    per_check = per_key.groupBy(*file_columns, "finding.check_no", "finding.check").agg(
+        F.expr("sum(IF(finding IS NULL, rows, 0)) AS row_count"),
         F.expr("sum(IF(key IS NULL, 0, greatest(rows - 1, 0))) AS repeats"),
+        *(F.expr(f"sum(IF(finding.faults & {bit} != 0, rows, 0)) AS bad_{name}") for name, bit in FAULT_BITS.items()),
         least_step,
-        *(F.sum(counter).alias(counter) for counter in counters.values()),
     )
 
     def violation(error_key: Column, message: Column, counter: str) -> Column:
@@ -100,26 +85,49 @@ def inspect_files(rows: DataFrame, file_columns: Sequence[str], failed_step: Col
 
     candidates = F.array(
         violation(F.lit(UNIQUE_ERROR_KEY), F.lit(UNIQUE_MESSAGE), "repeats"),
-        *(violation(*words, counters[name]) for name, words in fault_wording(F.col("check")).items()),
+        *(violation(*words, f"bad_{name}") for name, words in fault_wording(F.col("check")).items()),
     )
     return (
         per_check.withColumn("found", F.filter(candidates, lambda candidate: candidate["bad_rows"] > 0))
         .groupBy(*file_columns)
         .agg(
-            F.expr("sum(rows) AS row_count"),
+            F.expr("sum(row_count) AS row_count"),
             F.expr("flatten(sort_array(collect_list(struct(check_no, found))).found) AS violations"),
             least_step,
         )
     )
 
 
+def bad_cells(rows: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+    """One row per ``row_id`` and check that it fails: ``check_name``, ``column_name`` and ``bad_value``.
+
+    Of rows with an equal key, all but the one with the lowest id fail.
+    """
+    cells = checked_cells(rows, ["row_id", *file_columns, row_key().alias("key")])
+    found = stage(cells.select("row_id", *file_columns, "key", "faults", "check.column", "value"))
+
+    key = [*file_columns, "key"]
+    keyed = found.where("faults = 0 AND key IS NOT NULL").select("row_id", *key)
+    repeated = keyed.groupBy(key).agg(F.expr("min(row_id) AS first_id"), F.expr("count(*) AS rows")).where("rows > 1")
+    repeats = lookup(keyed, repeated, key, spread_by="row_id").where("row_id > first_id")
+
+    names = ", ".join(f"IF(faults & {bit} != 0, '{name}', NULL)" for name, bit in FAULT_BITS.items())
+    faulty = found.where("faults != 0").selectExpr(
+        "row_id",
+        *file_columns,
+        f"explode(array_compact(array({names}))) AS check_name",
+        "column AS column_name",
+        "value AS bad_value",
+    )
+    return faulty.union(repeats.selectExpr("row_id", *file_columns, "'unique'", f"'{UNIQUE_ERROR_KEY}'", "NULL"))
+
+
 def with_verdicts(inspected: DataFrame, rulebook: Rulebook, refusal: Column) -> DataFrame:
     """Add ``outcome``, ``status`` and ``response`` to inspected files that have a ``ruleset_id``.
 
-    ``refusal`` is the outcome of a file that could not be checked, and null for the others. It
-    may use the ``named_columns`` of the file's ruleset.
+    ``refusal`` is the outcome of a file that could not be checked, and null for the others.
     """
-    steps = rulebook.table.select("ruleset_id", "named_columns", "broken_step", "step_failures")
+    steps = F.broadcast(rulebook.table.select("ruleset_id", "broken_step", "step_failures"))
     failed_step = "least(failed_step, broken_step)"
     outcome = f"""CASE WHEN size(violations) > 0 THEN 'invalid'
                        WHEN {failed_step} IS NOT NULL THEN 'rule_failed'
@@ -128,7 +136,7 @@ def with_verdicts(inspected: DataFrame, rulebook: Rulebook, refusal: Column) ->
         inspected.join(steps, "ruleset_id", "left")
         .withColumn("outcome", F.coalesce(refusal, F.expr(outcome)))
         .selectExpr(
-            "* EXCEPT (named_columns, failed_step, broken_step, step_failures)",
+            "* EXCEPT (failed_step, broken_step, step_failures)",
             f"""CASE outcome WHEN 'processed' THEN {STATUS_OK}
                              WHEN 'bad_config' THEN {STATUS_BAD_CONFIG}
                              ELSE {STATUS_REJECTED} END AS status""",

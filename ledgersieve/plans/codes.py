@@ -1,11 +1,10 @@
-"""The master lists: ERPs, tools, file types and rules, which share the table ``master_codes``.
-
-The lists are small and of fixed size, so Spark broadcasts them in joins.
-"""
+"""The master lists: ERPs, tools, file types and rules, which share the table ``master_codes``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.operators.skew import broadcast_fixed
+
 # The name by which other tables refer to a code of each kind.
 ID_COLUMNS = {"erp": "erp_id", "tool": "tool_id", "file_type": "dest_file_id", "rule": "rule_id"}
 
@@ -16,7 +15,13 @@ def codes_of(codes: DataFrame, kind: str, **columns: str) -> DataFrame:
     return codes.where(F.col("kind") == kind).selectExpr(f"code_id AS {ID_COLUMNS[kind]}", *renamed)
 
 
+def code_list(codes: DataFrame, kind: str, **columns: str) -> DataFrame:
+    """:func:`codes_of`, as the small side of a join."""
+    return broadcast_fixed(codes_of(codes, kind, **columns))
+
+
 def by_short_code(codes: DataFrame, kind: str, name: str) -> DataFrame:
-    """One row per short code (as column ``name``) with the lowest id that has it."""
+    """Each short code (as column ``name``) with the lowest id that has it, as the small side of a join."""
     id_column = ID_COLUMNS[kind]
-    return codes_of(codes, kind, **{name: "short_code"}).groupBy(name).agg(F.min(id_column).alias(id_column))
+    shorts = codes_of(codes, kind, **{name: "short_code"})
+    return broadcast_fixed(shorts.groupBy(name).agg(F.min(id_column).alias(id_column)))

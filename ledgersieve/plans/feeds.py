@@ -40,17 +40,26 @@ class Configuration:
         destinations = (
             self.mappings.selectExpr("settings_id", "dest_column", "ordinal", "detail_id", MAPPED_SOURCE)
             .groupBy("settings_id", "dest_column")
-            .agg(F.expr("min(struct(ordinal, detail_id, dest_column, source_column)) AS mapping"), F.count("*").alias("uses"))
+            .agg(
+                F.expr("min(struct(ordinal, detail_id, dest_column, source_column)) AS mapping"),
+                F.expr("count(*) AS uses"),
+            )
         )
-        layouts = (
-            destinations.groupBy("settings_id")
-            .agg(F.expr("sort_array(collect_list(mapping)) AS mappings"), F.expr("max(uses) AS uses"))
+        feeds = (
+            destinations.unionByName(self.settings.select("settings_id", "ruleset_id"), allowMissingColumns=True)
+            .groupBy("settings_id")
+            .agg(
+                F.expr("max(ruleset_id) AS ruleset_id"),
+                F.expr("sort_array(collect_list(mapping)) AS mappings"),
+                F.expr("max(uses) AS uses"),
+            )
             .where("uses = 1")
-            .selectExpr("settings_id", "mappings.dest_column AS dest_columns", "mappings.source_column AS source_columns")
-        )
-        return (
-            layouts.join(self.settings.select("settings_id", "ruleset_id"), "settings_id")
-            .join(self.rulebook.table, "ruleset_id")
-            .where(fits("dest_columns"))
-            .select("settings_id", "ruleset_id", "dest_columns", "source_columns")
+            .selectExpr(
+                "settings_id",
+                "ruleset_id",
+                "mappings.dest_column AS dest_columns",
+                "mappings.source_column AS source_columns",
+            )
         )
+        needs = F.broadcast(self.rulebook.table.selectExpr("ruleset_id AS id", "named_columns"))
+        return feeds.join(needs, F.expr("ruleset_id = id") & fits("dest_columns"), "left_semi")

@@ -47,7 +47,14 @@ class Rulebook:
         # The most used rules get the first branches of the CASE that picks a rule by its number.
         self._numbers = {rule: number for number, (rule, _) in enumerate(uses.most_common())}
         rows = [self._row(ruleset_id, ruleset, lineages[ruleset_id]) for ruleset_id, ruleset in rulesets.items()]
-        self.table: DataFrame = F.broadcast(local_table(spark, rows, _SCHEMA))
+        self.table = local_table(spark, rows, _SCHEMA)
+        self._before_fallible = {
+            rule
+            for ruleset_id, ruleset in rulesets.items()
+            for step, given in zip(ruleset.steps, lineages[ruleset_id].step_inputs)
+            for rule in given.rules
+            if step.rule.accepts
+        }
 
     @classmethod
     def load(
@@ -56,19 +63,34 @@ class Rulebook:
         """The stored rulesets. One with an unknown rule or type counts as missing."""
         return cls(rulesets.sparkSession, load_rulesets(rulesets, codes, implemented))
 
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows with the table. It has fitted in one process, so it is broadcast."""
+        return rows.join(F.broadcast(self.table), "ruleset_id", how)
+
     def apply(self, text: Column, rule_number: Column) -> Column:
         """The text after the rule with that number."""
         return self._pick(rule_number, {rule: rule.transform(text) for rule in self._numbers}, text)
 
-    def accepts(self, text: Column, rule_number: Column) -> Column:
-        """False if the rule with that number fails on the text; true or null otherwise."""
-        tests = {rule: rule.accepts(text) for rule in self._numbers if rule.accepts}
-        return self._pick(rule_number, tests, F.lit(True))
-
     def make(self, recipe: Column, cells: Column | str = "cells") -> Column:
         """The value that a recipe, with the ``position`` of its source, makes from a row's cells."""
         return F.aggregate(recipe["rules"], F.get(cells, recipe["position"]), self.apply)
 
+    def first_failing_step(self) -> Column:
+        """The number of the first of a row's located ``fallible_steps`` that would fail on its ``cells``."""
+
+        def apply(text: Column, rule_number: Column) -> Column:
+            rules = (rule for rule in self._numbers if rule in self._before_fallible)
+            return self._pick(rule_number, {rule: rule.transform(text) for rule in rules}, text)
+
+        def number_if_failing(step: Column) -> Column:
+            def verdict(given: Column) -> Column:
+                tests = {rule: rule.accepts(given) for rule in self._numbers if rule.accepts}
+                return F.when(F.isnotnull(given) & ~self._pick(step["rule"], tests, F.lit(True)), step["step_no"])
+
+            return F.aggregate(step["rules"], F.get("cells", step["position"]), apply, verdict)
+
+        return F.array_min(F.transform("fallible_steps", number_if_failing))
+
     def _pick(self, rule_number: Column, results: Mapping[Rule, Column], default: Column) -> Column:
         branches = (part for rule, result in results.items() for part in (F.lit(self._numbers[rule]), result))
         return F.call_function("decode", rule_number, *branches, default) if results else default

@@ -50,28 +50,29 @@ def convert_balances(ledger: DataFrame, fx_rows: DataFrame, target: str = "USD")
 def cross_rates(fx_rows: DataFrame, target: str = "USD") -> DataFrame:
     """A ``rate`` to the ``target`` for every currency that a client's quotes of one day connect to it.
 
-    This is a breadth-first search over all clients and days at once. Each level keeps only the hops
-    out of currencies that are still unreached, so the work shrinks with every level.
+    This is a breadth-first search over all clients and days at once, with one join per level. Most
+    currencies are quoted directly, so the levels after the first work on a small remainder.
     """
     day = ["client_id", "rate_day"]
+    node = [*day, "currency"]
     paired = quotes(fx_rows).withColumn("pair", F.sort_array(F.array("fromcurrency", "tocurrency")))
-    hops = (
-        latest_per_group(paired, [*day, "pair"], RECENCY)
-        .selectExpr(*day, "stack(2, fromcurrency, tocurrency, rate, tocurrency, fromcurrency, 1 / rate) AS (currency, via, rate)")
-        .where(F.col("currency") != target)
-    )
-    hops = stage(hops)
-    levels = [hops.where(F.col("via") == target).selectExpr(*day, "currency", "1 AS hops", "via", "rate")]
+    both_ways = "stack(2, fromcurrency, tocurrency, rate, tocurrency, fromcurrency, 1 / rate) AS (currency, via, rate)"
+    hops = latest_per_group(paired, [*day, "pair"], RECENCY).selectExpr(*day, both_ways)
+    hops = stage(hops.where(F.col("currency") != target))
+    direct = hops.where(F.col("via") == target).selectExpr(*node, "1 AS hops", "via", "rate")
+    remainder = stage(lookup(hops, direct.select(node), node, "left_anti", spread_by="via"))
+
+    levels = [direct]
     while True:
-        reached = levels[-1]
-        unreached = lookup(hops, reached.select(*day, "currency"), [*day, "currency"], "left_anti", spread_by="via")
-        hops = stage(unreached)
-        onward = reached.selectExpr(*day, "currency AS via", "rate AS via_rate")
+        onward = levels[-1].selectExpr(*day, "currency AS via", "rate AS via_rate")
+        # Hops go both ways, so a neighbour that was reached before lies in one of the last two levels.
+        recent = reduce(DataFrame.union, levels[-2:]).select(node)
         level = stage(
-            lookup(hops, onward, [*day, "via"], spread_by="currency")
-            .groupBy(*day, "currency")
+            lookup(remainder, onward, [*day, "via"], spread_by="currency")
+            .groupBy(node)
             .agg(F.expr("min(struct(via, rate * via_rate AS rate)) AS best"))
-            .selectExpr(*day, "currency", f"{len(levels) + 1} AS hops", "best.*")
+            .join(recent, node, "left_anti")
+            .selectExpr(*node, f"{len(levels) + 1} AS hops", "best.*")
         )
         if level.isEmpty():
             return reduce(DataFrame.union, levels)

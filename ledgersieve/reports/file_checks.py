@@ -1,30 +1,26 @@
 """How staged files fare under their rulesets."""
 
-from collections.abc import Callable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.operators.staged_files import FILE, StagedFiles
+from ledgersieve.operators.staged_files import FILE, LAYOUT_FILE, StagedFiles, checkable_rows, judge_layouts
 from ledgersieve.operators.staging import stage
-
-
-def _per_layout(layouts: Mapping[str, StagedFiles], report: Callable[[StagedFiles], DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (report(files).withColumn("layout", F.lit(name)) for name, files in layouts.items()))
+from ledgersieve.operators.validation import inspect_files
 
 
 def file_status(layouts: Mapping[str, StagedFiles]) -> DataFrame:
     """One verdict per file of each layout."""
-    return _per_layout(layouts, StagedFiles.verdicts).select("layout", *FILE, "outcome", "status", "response", "row_count")
+    return judge_layouts(layouts).select(*LAYOUT_FILE, "outcome", "status", "response", "row_count")
 
 
 def file_violations(layouts: Mapping[str, StagedFiles]) -> DataFrame:
     """One row per file and failed check, numbered in check order."""
     return (
-        _per_layout(layouts, StagedFiles.violations)
-        .selectExpr("layout", *FILE, "posexplode(violations) AS (position, violation)")
-        .selectExpr("layout", *FILE, "position + 1 AS seq", "violation.*")
+        inspect_files(checkable_rows(layouts).where("fits"), LAYOUT_FILE)
+        .selectExpr(*LAYOUT_FILE, "posexplode(violations) AS (position, violation)")
+        .selectExpr(*LAYOUT_FILE, "position + 1 AS seq", "violation.*")
     )
 
 
@@ -35,12 +31,17 @@ def violations_after_cleaning(files: StagedFiles) -> DataFrame:
 
 def rule_impact(files: StagedFiles) -> DataFrame:
     """For each step of each ruleset, how many accepted cells it ``changed`` and ``emptied``."""
-    return (
+    step = ["ruleset_id", "step_no"]
+    counts = (
         files.step_effects(stage(files.verdicts()))
-        .groupBy("ruleset_id", "step.step_no", F.col("step.column").alias("column_name"), "step.rule_name")
+        .groupBy(step)
         .agg(
             F.count("*").alias("cells"),
             F.expr("count_if(before IS DISTINCT FROM after) AS changed"),
             F.expr("count_if(before != '' AND coalesce(after, '') = '') AS emptied"),
         )
     )
+    names = files.rulebook.table.selectExpr("ruleset_id", "inline(steps)")
+    return counts.join(F.broadcast(names), step).selectExpr(
+        *step, "column AS column_name", "rule_name", "cells", "changed", "emptied"
+    )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgersieve.operators.matching import with_named_setting
 from ledgersieve.operators.prefixes import overlapping_pairs
-from ledgersieve.operators.skew import lookup
+from ledgersieve.operators.skew import broadcast_fixed, lookup
 from ledgersieve.operators.staging import stage
 from ledgersieve.plans.catalogue import parse_rulesets
-from ledgersieve.plans.codes import ID_COLUMNS, codes_of
+from ledgersieve.plans.codes import ID_COLUMNS, code_list, codes_of
 
 
 def _problems(rows: DataFrame, subject: str, **details: str) -> DataFrame:
@@ -44,9 +44,10 @@ def config_integrity(
         "client_id", "true AS has_client", "coalesce(erp_ids, array()) AS erp_ids", "coalesce(tool_ids, array()) AS tool_ids"
     )
     joined = lookup(settings, links, ["client_id"], "left", spread_by="settings_id")
-    joined = joined.join(parsed.selectExpr("ruleset_id", "true AS has_ruleset", "named_columns"), "ruleset_id", "left")
+    needs = broadcast_fixed(parsed.selectExpr("ruleset_id", "true AS has_ruleset", "named_columns"))
+    joined = joined.join(needs, "ruleset_id", "left")
     for kind in ("erp", "tool", "file_type"):
-        joined = joined.join(codes_of(codes, kind, **{f"has_{kind}": "true"}), ID_COLUMNS[kind], "left")
+        joined = joined.join(code_list(codes, kind, **{f"has_{kind}": "true"}), ID_COLUMNS[kind], "left")
 
     ids = {"client": "client_id", "ruleset": "ruleset_id"} | {kind: ID_COLUMNS[kind] for kind in ("erp", "tool", "file_type")}
     dangling = ", ".join(f"IF(has_{kind}, NULL, '{name}')" for kind, name in ids.items())

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.text import any_contains
 from ledgersieve.operators.matching import with_named_setting
 from ledgersieve.operators.ordering import OrderedGroups
-from ledgersieve.operators.skew import lookup
-from ledgersieve.plans.codes import codes_of
+from ledgersieve.operators.skew import broadcast_fixed, lookup
+from ledgersieve.plans.codes import code_list, codes_of
 
 SCHEDULES_PER_PAGE = 15
 
@@ -18,9 +18,9 @@ def _with_feed_names(rows: DataFrame, clients: DataFrame, codes: DataFrame, spre
     """Add the names of a row's client, ERP, tool and file type; rows that lack one are left out."""
     return (
         lookup(rows, clients.select("client_id", "client_name"), ["client_id"], spread_by=spread_by)
-        .join(codes_of(codes, "erp", erp_name="code_name"), "erp_id")
-        .join(codes_of(codes, "tool", tool_name="code_name"), "tool_id")
-        .join(codes_of(codes, "file_type", dest_file_name="code_name", dest_short="short_code"), "dest_file_id")
+        .join(code_list(codes, "erp", erp_name="code_name"), "erp_id")
+        .join(code_list(codes, "tool", tool_name="code_name"), "tool_id")
+        .join(code_list(codes, "file_type", dest_file_name="code_name", dest_short="short_code"), "dest_file_id")
     )
 
 
@@ -28,8 +28,8 @@ def ruleset_listing(rulesets: DataFrame, codes: DataFrame, settings: DataFrame)
     """The rulesets whose tool and file type exist, with the number of settings that use each."""
     uses = settings.groupBy("ruleset_id").agg(F.count("*").alias("settings_count"))
     return (
-        rulesets.join(codes_of(codes, "tool", tool_name="code_name"), "tool_id")
-        .join(codes_of(codes, "file_type", dest_file_name="code_name"), "dest_file_id")
+        rulesets.join(code_list(codes, "tool", tool_name="code_name"), "tool_id")
+        .join(code_list(codes, "file_type", dest_file_name="code_name"), "dest_file_id")
         .join(uses, "ruleset_id", "left")
         .fillna({"settings_count": 0})
         .select("ruleset_id", "ruleset_name", "tool_name", "dest_file_name", "settings_count")
@@ -40,7 +40,7 @@ def settings_listing(settings: DataFrame, clients: DataFrame, codes: DataFrame,
     """The settings whose client, ERP, tool, file type and ruleset all exist."""
     return (
         _with_feed_names(settings, clients, codes, "settings_id")
-        .join(rulesets.select("ruleset_id", "ruleset_name"), "ruleset_id")
+        .join(broadcast_fixed(rulesets.select("ruleset_id", "ruleset_name")), "ruleset_id")
         .select("settings_id", "client_name", "erp_name", "tool_name", "dest_file_name", "ruleset_name", "file_name_start")
     )
 
@@ -79,7 +79,7 @@ def cascade_options(settings: DataFrame, codes: DataFrame) -> DataFrame:
     return (
         options.groupBy(keys)
         .agg(F.min("settings_id").alias("settings_id"))
-        .join(names, ["option_kind", "option_id"])
+        .join(broadcast_fixed(names), ["option_kind", "option_id"])
         .select(*keys, "option_name", "settings_id")
     )
 
@@ -90,7 +90,7 @@ def client_links(clients: DataFrame, codes: DataFrame) -> DataFrame:
         "client_id", "link_kind", "explode(array_distinct(ids)) AS link_id"
     )
     names = codes.selectExpr("kind AS link_kind", "code_id AS link_id", "code_name AS link_name")
-    return links.join(names, ["link_kind", "link_id"]).select("client_id", "link_kind", "link_id", "link_name")
+    return links.join(broadcast_fixed(names), ["link_kind", "link_id"]).select("client_id", "link_kind", "link_id", "link_name")
 
 
 def search_masters(codes: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -101,7 +101,7 @@ def search_masters(codes: DataFrame, terms: Sequence[str]) -> DataFrame:
         F.expr("IF(kind = 'erp', NULL, short_code)"),
     ]
     return (
-        codes.join(codes_of(codes, "tool", tool_name="code_name"), "tool_id", "left")
+        codes.join(code_list(codes, "tool", tool_name="code_name"), "tool_id", "left")
         .where("kind IN ('erp', 'tool') OR kind = 'file_type' AND tool_name IS NOT NULL")
         .withColumn("term", F.explode(F.array_distinct(F.lit(list(terms)))))
         .where(any_contains(searched, "term"))
@@ -120,7 +120,7 @@ def search_clients(clients: DataFrame, codes: DataFrame, term: str) -> DataFrame
         pairs = (
             pairs.withColumn("known", names.selectExpr(f"collect_list({kind}_id)").scalar())
             .withColumn(f"{kind}_id", F.explode_outer(F.array_intersect(f"{kind}_ids", "known")))
-            .join(names, f"{kind}_id", "left")
+            .join(broadcast_fixed(names), f"{kind}_id", "left")
         )
     searched = ["client_name", "client_short", "erp_name", "tool_name"]
     return pairs.where(any_contains(searched, F.lit(term))).select("client_id", "erp_id", "tool_id", *searched)

@@ -76,7 +76,7 @@ def revalidate(files: StagedFiles, rulesets: DataFrame, edits: DataFrame, codes:
     before = rulesets.join(saves, "ruleset_id", "left_semi").selectExpr(*parts, "'before' AS version")
     versions = stage(parse_rulesets(before.union(saves.selectExpr(*parts, "'after'")), codes).drop("details", "steps"))
     failed = (
-        files.violations(versions, by=["version"])
+        files.violations_under(versions, "version")
         .groupBy(FILE)
         .agg(*(F.expr(f"max(size(violations)) FILTER (WHERE version = '{v}') AS failed_{v}") for v in ("before", "after")))
     )

@@ -11,7 +11,7 @@ from ledgersieve.operators.ordering import OrderedGroups, top_per_group
 from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.staging import stage
 from ledgersieve.operators.validation import STATUS_OK, STATUS_REJECTED
-from ledgersieve.plans.codes import codes_of
+from ledgersieve.plans.codes import code_list, codes_of
 
 LOG_ORDER = ["entry_date", "etl_id"]
 
@@ -37,7 +37,7 @@ def dashboard_charts(log: DataFrame, codes: DataFrame, clients: DataFrame) -> Da
     axes = ["dest_file_id", "client_id", "status", "exec_type"]
     counts = log.groupingSets([[axis] for axis in axes], *axes).agg(F.count("*").alias("runs"))
     return (
-        counts.join(codes_of(codes, "file_type", dest_short="short_code", is_file_type="true"), "dest_file_id", "left")
+        counts.join(code_list(codes, "file_type", dest_short="short_code", is_file_type="true"), "dest_file_id", "left")
         .join(clients.select("client_id", "client_short"), "client_id", "left")
         .selectExpr(
             """CASE WHEN is_file_type THEN 'file_type'

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.times import at, to_stamp
-from ledgersieve.operators.ordering import OrderedGroups
 from ledgersieve.operators.validation import STATUS_OK, STATUS_REJECTED
+from ledgersieve.session import shuffle_partitions
 from ledgersieve.sinks.workspace import Workspace, now
 
 SYSTEM_USER_ID = 1
@@ -38,8 +38,12 @@ class RunLog:
         return self._history if added is None else self._history.unionByName(added.select(self._history.columns))
 
     def append(self, verdicts: DataFrame, method: str, exec_type: str, user_id: int = SYSTEM_USER_ID) -> DataFrame:
-        """Log the runs under the next free ids, in order of delivery, and return the new rows."""
-        rows = verdicts.select(
+        """Log the runs under ids above all earlier ones, and return the new rows."""
+        # Task t of n hands out the ids t, t + n, t + 2n and so on, which takes no sort and no count.
+        tasks = shuffle_partitions(verdicts.sparkSession)
+        row_in_task = "(monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33))"
+        rows = verdicts.coalesce(tasks).select(
+            F.expr(f"{self._last_id() + 1}L + {row_in_task} * {tasks} + spark_partition_id() AS etl_id"),
             to_stamp(at(self._workspace.started_at)).alias("p_timestamp"),
             F.lit(method).alias("exec_method"),
             F.lit(exec_type).alias("exec_type"),
@@ -57,12 +61,10 @@ class RunLog:
             # A sender's clock may be ahead, yet a run must never seem older than its delivery.
             F.greatest(at(now()), "delivered_at").alias("entry_date"),
             "delivery_id",
-            "delivered_at",
             "outcome",
             verdicts["response"].alias("summary"),
         )
-        ordered = OrderedGroups(rows, [], ["delivered_at", "delivery_id", "settings_id"])
-        return self.table.append(ordered.numbered("etl_id", self._last_id() + 1).select("etl_id", *rows.columns))
+        return self.table.append(rows)
 
     def _last_id(self) -> int:
         """Ids grow from commit to commit, so the newest commit with rows has the highest."""

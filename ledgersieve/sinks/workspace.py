@@ -12,13 +12,16 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgersieve.filesystem import Folder
 from ledgersieve.operators.ordering import latest_per_group
 from ledgersieve.operators.staging import scratch_path
 
+# A keyed table compacts itself once readers would have to merge more commits than this.
+MAX_LIVE_COMMITS = 64
+
 _RUN_ID = re.compile(r"[A-Za-z0-9_.-]+")
 _SEED = "seed"
 _COMPACTION = "compaction-"
@@ -56,6 +59,20 @@ class Workspace:
         """The table of that name with one current row per key."""
         return KeyedTable(self, name, keys)
 
+    def route(self, rows: DataFrame, table_name: Column, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Append each row to the table that ``table_name`` gives for it, computing the rows only once.
+
+        ``names`` are all the values that it can take. Returns this run's rows of each table.
+        """
+        pending = self.folder / f"_pending-{uuid.uuid4().hex}"
+        if not all(self.table(name).is_committed() for name in names):
+            rows.withColumn("routed_to", table_name).write.partitionBy("routed_to").parquet(pending.path)
+        for written in pending.names():
+            if (name := written.removeprefix("routed_to=")) in names:
+                self.table(name).commit((pending / written).rename_to)
+        pending.remove()
+        return {name: self.table(name).append(rows.limit(0)) for name in names}
+
 
 class Table:
     """An append-only table."""
@@ -80,6 +97,7 @@ class Table:
             return commits[run_id]
         pending = self._folder / f"_pending-{uuid.uuid4().hex}"
         target = self._folder / f"commit=v{len(commits):010d}-{run_id}"
+        self._folder.create()
         write(pending)
         pending.rename_to(target)
         return target.path
@@ -141,6 +159,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, replacing those with the same keys."""
         self._changes.append(rows)
+        if len(self._live_commits()) > MAX_LIVE_COMMITS:
+            self.compact()
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of the rows together with the stored rows of their keys.
@@ -153,9 +173,7 @@ class KeyedTable:
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those whose key occurs in ``keys_of``."""
-        live: list[str] = []
-        for run_id, path in self._changes.commits().items():
-            live = [path] if run_id.startswith(_COMPACTION) else [*live, path]
+        live = self._live_commits()
         rows = self._changes.read(live).selectExpr("*", "_metadata.file_path AS _commit")
         columns = rows.columns[:-1]
         if keys_of is not None:
@@ -167,3 +185,10 @@ class KeyedTable:
     def compact(self) -> None:
         """Store all current rows as one commit, so that readers can skip the earlier ones."""
         self._workspace.for_run(_COMPACTION + self._workspace.run_id).table(self._name).append(self.read())
+
+    def _live_commits(self) -> list[str]:
+        """The paths of the last compaction and of the commits after it."""
+        live: list[str] = []
+        for run_id, path in self._changes.commits().items():
+            live = [path] if run_id.startswith(_COMPACTION) else [*live, path]
+        return live

@@ -75,7 +75,8 @@ def _is_unclosed(record: Column, separator: Column) -> Column:
 def _split_records(text: Column, separator: Column) -> Column:
     body = F.when(F.startswith(text, F.lit("\ufeff")), F.substr(text, F.lit(2))).otherwise(text)
     quoted = F.regexp_extract_all(body, _pattern(_RECORD, separator), 0)
-    return F.when(_has_quote(text), quoted).otherwise(F.regexp_extract_all(body, F.lit(r"[^\r\n]++"), 0))
+    plain = F.array_remove(F.split(F.replace(body, F.lit("\r"), F.lit("\n")), "\n"), "")
+    return F.when(_has_quote(text), quoted).otherwise(plain)
 
 
 def _raw_fields(record: Column, separator: Column) -> Column:

@@ -31,13 +31,16 @@ def watch_inbox(files: DataFrame, config: Configuration, workspace: Workspace, e
 
 
 def serve_requests(requests: DataFrame, config: Configuration, workspace: Workspace, every: str | None = None) -> DataFrame:
-    """Process each request once, and return the tallies of outcomes per client and day."""
+    """Process each request once, and return the tallies of outcomes per client and day.
+
+    The stored verdicts tell which requests are done, so the stream needs no state that grows forever.
+    """
 
     def add_up(tallies: DataFrame) -> DataFrame:
         return tallies.groupBy(_DAY).agg(*(F.sum(name).alias(name) for name in _TALLIES))
 
     def handle(batch: DataFrame, run: Workspace) -> None:
-        new = Requests(batch, run)
+        new = Requests(_unseen(batch, run.table("request_runs").before_this_run()), run)
         verdicts = new.judge(config)
         new.quarantine(verdicts)
         new.publish(verdicts, config.rulebook)
@@ -46,5 +49,14 @@ def serve_requests(requests: DataFrame, config: Configuration, workspace: Worksp
         )
         run.keyed_table("request_tallies", _DAY).merge(add_up(tallies), add_up)
 
-    run_stream(requests.dropDuplicates(["request_id"]), handle, workspace, "requests", every)
+    run_stream(requests, handle, workspace, "requests", every)
     return workspace.keyed_table("request_tallies", _DAY).read()
+
+
+def _unseen(batch: DataFrame, verdicts: DataFrame | None) -> DataFrame:
+    if verdicts is None:
+        return batch
+    # Ids mostly grow with time, so the batch's range of ids lets the scan skip nearly all old files.
+    lowest, highest = batch.selectExpr("min(request_id)", "max(request_id)").first()
+    done = verdicts.where(F.col("delivery_id").between(lowest, highest)).selectExpr("delivery_id AS request_id")
+    return batch.dropDuplicates(["request_id"]).join(done, "request_id", "left_anti")

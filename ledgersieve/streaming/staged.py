@@ -5,37 +5,60 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.checks import is_longer, is_missing
 from ledgersieve.functions.values import is_money
+from ledgersieve.operators.staging import computed_once
 from ledgersieve.operators.typed_rows import RECENCY, quotes
 from ledgersieve.operators.validation import STATUS_OK, STATUS_REJECTED
 from ledgersieve.plans.fixed_rulesets import GL_BALANCES, YEAR_LENGTH
-from ledgersieve.sinks.workspace import Workspace
-from ledgersieve.streaming.runner import keep_table_current
+from ledgersieve.sinks.workspace import KeyedTable, Workspace
+from ledgersieve.streaming.runner import keep_table_current, run_stream
 
 
 def check_arriving_files(ledger: DataFrame, workspace: Workspace, every: str | None = None) -> DataFrame:
     """Keep ``file_checks`` current: each file's faults under the general-ledger checks, and its status.
 
-    The keys seen so far are state rows of their own, spread by key, so no file's keys sit in one task.
+    The state has a row per file with its counts, and a row per key seen. Both are pre-aggregated and
+    spread by key, so neither a huge file nor many copies of one row fall to one task.
     """
     faults = {
         "missing_accounts": is_missing("account"),
         "long_years": is_longer("fiscalyear", YEAR_LENGTH),
         "bad_amounts": ~is_money("ccy1amt"),
     }
-    key = ["source_file", *GL_BALANCES.unique_columns]
-    new_keys = ledger.select(key).dropDuplicates().selectExpr("source_file", "true AS is_new_key")
-    rows = ledger.select("source_file", *(fault.alias(name) for name, fault in faults.items()))
-    verdicts = (
-        rows.unionByName(new_keys, allowMissingColumns=True)
-        .groupBy("source_file")
+    counts = ["row_count", *faults]
+    # Every row counts under its key and, for its whole file, under the null key. In a stream the current
+    # time is that of the batch, also in a replay, and so tells the keys that are new in this batch.
+    keys = F.explode(F.array(F.struct(*GL_BALANCES.unique_columns), F.lit(None)))
+    state = (
+        computed_once(ledger, **faults, batch_time=F.current_timestamp())
+        .withColumn("key", keys)
+        .groupBy("source_file", "key")
         .agg(
-            F.expr("count_if(is_new_key IS NULL) AS row_count"),
-            F.expr("count_if(is_new_key IS NULL) - count(is_new_key) AS repeated_keys"),
+            F.expr("count(*) AS row_count"),
             *(F.count_if(name).alias(name) for name in faults),
+            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+        )
+        .selectExpr(
+            "source_file",
+            *(f"IF(key IS NULL, {name}, 0) AS {name}" for name in counts),
+            "bigint(key IS NOT NULL AND is_new) AS distinct_keys",
         )
-        .withColumn("status", F.when(F.greatest("repeated_keys", *faults) == 0, STATUS_OK).otherwise(STATUS_REJECTED))
     )
-    return keep_table_current(verdicts, ["source_file"], workspace, "file_checks", every)
+
+    def verdicts(changes: DataFrame) -> DataFrame:
+        """The counts are running totals, so the greatest is current. The new keys add up."""
+        is_clean = F.greatest("repeated_keys", *faults) == 0
+        return (
+            changes.groupBy("source_file")
+            .agg(*(F.max(name).alias(name) for name in counts), F.sum("distinct_keys").alias("distinct_keys"))
+            .withColumn("repeated_keys", F.expr("row_count - distinct_keys"))
+            .withColumn("status", F.when(is_clean, STATUS_OK).otherwise(STATUS_REJECTED))
+        )
+
+    def table(run: Workspace) -> KeyedTable:
+        return run.keyed_table("file_checks", ["source_file"])
+
+    run_stream(state, lambda changes, run: table(run).merge(verdicts(changes), verdicts), workspace, "file_checks", every)
+    return table(workspace).read().select("source_file", "row_count", "repeated_keys", *faults, "status")
 
 
 def track_latest_rates(fx_rows: DataFrame, workspace: Workspace, every: str | None = None) -> DataFrame:

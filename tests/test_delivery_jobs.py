@@ -94,7 +94,8 @@ def test_only_a_later_good_delivery_replaces_a_result(spark, tmp_path, workspace
 def test_each_due_schedule_logs_its_own_runs(spark, data_dir, workspace):
     summary = inbox.run_due_schedules(spark, data_dir, as_of=datetime(2024, 1, 5), workspace=workspace)
     assert_same_rows(summary, [(1, 1, "ran", 1, 1, 2), (2, 1, "ran", 1, 1, 2)])
-    assert_same_rows(workspace.table("run_log").read().select("etl_id", "exec_type"), [(n, "SCHEDULER") for n in (1, 2, 3, 4)])
+    logged = dict(rows_of(workspace.table("run_log").read().select("etl_id", "exec_type")))
+    assert list(logged.values()) == ["SCHEDULER"] * 4
     assert stored_texts(workspace, "out") == PUBLISHED
 
 
@@ -116,7 +117,11 @@ def test_a_restart_logs_success_after_writing_and_repeats_none(spark, data_dir,
     assert resume("again") == [(1, "skipped"), (2, "retried"), (0, "new")]
     assert stored_texts(workspace, "out") == PUBLISHED
     assert stored_texts(workspace, "out", with_times=True) == written
-    assert_same_rows(workspace.table("run_log").read().select("etl_id"), [(71,), (72,), (73,)])
+    (first, second), (third,) = (
+        sorted(row[0] for row in rows_of(workspace.for_run(run_id).table("run_log").of_this_run()))
+        for run_id in ("stopped", "again")
+    )
+    assert 70 < first < second < third
 
 
 def test_unreadable_files_and_malformed_bodies_are_quarantined(spark, odd_dir, workspace):

@@ -30,16 +30,22 @@ def largest_share(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
-    rows, table = skewed(spark, 4000), spark.range(120).selectExpr("id div 2 AS key", "id AS value")
+    rows, table = skewed(spark, 160_000), spark.range(120).selectExpr("int(id div 2) AS key", "id AS value")
     with session_settings(spark, NO_SHORTCUTS):
-        salted = lookup(rows, table, ["key"], how, spread_by="id", rows_per_task=50)
+        salted = lookup(rows, table, ["key"], how, spread_by="id")
         assert_same_rows(salted, rows.join(table, "key", how))
         assert largest_share(salted) < 0.3
 
 
+def test_rows_without_a_key_are_spread_too(spark):
+    rows = skewed(spark, 160_000).selectExpr("id", "nullif(key, 0) AS key")
+    with session_settings(spark, NO_SHORTCUTS):
+        assert largest_share(lookup(rows, spark.range(50).toDF("key"), ["key"], "left_anti", spread_by="id")) < 0.3
+
+
 def test_a_pair_join_spreads_the_pairs_of_one_key(spark):
-    left, right = skewed(spark, 400), skewed(spark, 300).withColumnRenamed("id", "other")
-    tiled = pair_join(left, right, ["key"], spread_by="id", pairs_per_task=500)
+    left, right = skewed(spark, 1000), skewed(spark, 600).withColumnRenamed("id", "other")
+    tiled = pair_join(left, right, ["key"], spread_by="id")
     assert_same_rows(tiled, left.join(right, "key"))
     assert largest_share(tiled) < 0.35
 
