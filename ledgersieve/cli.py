@@ -10,13 +10,13 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from ledgersieve.operators.staging import scratch_scope
-from ledgersieve.queries import configuration, inbox, ledger, models, requests, run_log, staged, streams
+from ledgersieve.queries import configuration, files, inbox, ledger, models, requests, run_log, staged, streams
 from ledgersieve.session import build_session
 from ledgersieve.sinks.workspace import Workspace
 
 ENTRY_POINTS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (inbox, requests, staged, ledger, configuration, run_log, streams, models)
+    for module in (inbox, requests, files, staged, ledger, configuration, run_log, streams, models)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

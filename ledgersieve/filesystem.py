@@ -8,7 +8,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._system.makeQualified(location)
         self.path: str = self._location.toString()

@@ -27,7 +27,7 @@ def admit_settings(settings: DataFrame, edits: DataFrame, workspace: Workspace)
     """Decide the submitted settings that no earlier run has decided, and return their verdicts.
 
     Admitted ones are appended under new ids to the workspace's ``extract_settings``, and their mapping
-    rows to ``new_column_mappings``. :func:`blocking_prefixes` tells why the others were refused.
+    rows to ``new_column_mappings``. The table ``blocking_prefixes`` tells why the others were refused.
     """
     table, verdict_table = workspace.table("extract_settings"), workspace.table("settings_verdicts")
     table.seed(settings.selectExpr("*", "CAST(NULL AS bigint) AS edit_id"))
@@ -36,35 +36,43 @@ def admit_settings(settings: DataFrame, edits: DataFrame, workspace: Workspace)
     if (decided := verdict_table.before_this_run()) is not None:
         submitted = submitted.join(decided, "edit_id", "left_anti")
 
-    wishes = submitted.selectExpr(*SCOPE, "file_name_start AS prefix", _TURN)
-    nodes = _nodes(wishes.dropna(), stored.selectExpr(*SCOPE, "file_name_start AS prefix"))
-    blockers = stage(nodes.where("turn IS NULL").unionByName(nodes.join(_admitted(nodes), "turn", "left_semi")))
-    verdicts = verdict_table.append(
-        wishes.join(_count_blockers(nodes, blockers), "turn", "left").selectExpr(
-            "turn.edit_id",
-            "CASE WHEN blockers IS NULL THEN 'incomplete' WHEN blockers > 0 THEN 'refused' ELSE 'admitted' END AS verdict",
-            "coalesce(blockers, 0) AS blockers",
-            *wishes.columns,
-        )
-    )
-    workspace.table("prefix_blocks").append(_blocks_by_prefix(nodes, blockers))
+    verdicts, blocks = decide(stored, submitted)
+    verdicts = verdict_table.append(verdicts)
+    workspace.table("blocking_prefixes").append(blocks)
 
     admitted = submitted.join(verdicts.where("verdict = 'admitted'"), "edit_id", "left_semi")
     next_id = (stored.agg(F.max("settings_id")).first()[0] or 0) + 1
-    numbered = OrderedGroups(admitted, [], EDIT_ORDER).numbered("settings_id", next_id)
-    added = table.append(numbered.selectExpr("*", "'' AS file_name_format", "edited_at AS entry_date").select(stored.columns))
+    added = table.append(
+        OrderedGroups(admitted, [], EDIT_ORDER)
+        .numbered("settings_id", next_id)
+        .selectExpr("*", "'' AS file_name_format", "edited_at AS entry_date")
+        .select(stored.columns)
+    )
     workspace.table("new_column_mappings").append(
         numbered_mappings(submitted).join(added.select("edit_id", "settings_id", "entry_date"), "edit_id")
     )
     return verdicts
 
 
-def blocking_prefixes(workspace: Workspace) -> DataFrame:
-    """One row per edit that this run refused and ``blocking_prefix``.
+def decide(settings: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``verdict`` and number of ``blockers`` of each submitted setting, and the blocks behind them.
 
-    The blocks are stored once per wished prefix, however many edits asked for it.
+    The blocks list what overlaps each wished prefix once, however many edits ask for it.
     """
-    verdicts, blocks = (workspace.table(name).of_this_run() for name in ("settings_verdicts", "prefix_blocks"))
+    wishes = edits_of(edits, "save_settings").selectExpr(*SCOPE, "file_name_start AS prefix", _TURN)
+    nodes = _nodes(wishes.dropna(), settings.selectExpr(*SCOPE, "file_name_start AS prefix"))
+    blockers = stage(nodes.where("turn IS NULL").unionByName(nodes.join(_admitted(nodes), "turn", "left_semi")))
+    verdicts = wishes.join(_count_blockers(nodes, blockers), "turn", "left").selectExpr(
+        "turn.edit_id",
+        "CASE WHEN blockers = 0 THEN 'admitted' WHEN blockers > 0 THEN 'refused' ELSE 'incomplete' END AS verdict",
+        "coalesce(blockers, 0) AS blockers",
+        *wishes.columns,
+    )
+    return verdicts, _blocks_by_prefix(nodes, blockers)
+
+
+def blocking_prefixes(verdicts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """One row per refused edit and ``blocking_prefix``."""
     return (
         pair_join(verdicts.where("verdict = 'refused'"), blocks, [*SCOPE, "prefix"], spread_by="edit_id")
         .where("since IS NULL OR since < turn")

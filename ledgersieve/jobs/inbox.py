@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.times import at
-from ledgersieve.jobs.notifications import write_activity_events, write_failure_notices
+from ledgersieve.jobs.notifications import write_activity_events, write_rejection_notices
 from ledgersieve.operators.matching import FEED_IDS, due_schedules, match_files
 from ledgersieve.operators.ordering import OrderedGroups, latest_per_group
 from ledgersieve.operators.runs import RESULT, RUN, judge_runs, with_feeds
@@ -35,10 +35,13 @@ class Inbox:
         settings = self.config.settings if settings is None else settings
         return match_files(files, settings).withColumnsRenamed({"file_id": "delivery_id", "modified_at": "delivered_at"})
 
+    def verdicts(self, runs: DataFrame) -> DataFrame:
+        """Read, map and check the runs; see ``judge_runs``."""
+        return judge_runs(with_feeds(runs, self.config), self._read, self.config.rulebook)
+
     def judge(self, runs: DataFrame) -> DataFrame:
-        """Read, map and check the runs, and store their verdicts in the table ``file_runs``."""
-        verdicts = judge_runs(with_feeds(runs, self.config), self._read, self.config.rulebook)
-        return self.workspace.table("file_runs").append(verdicts)
+        """Store the verdicts of the runs in the table ``file_runs``, and return them."""
+        return self.workspace.table("file_runs").append(self.verdicts(runs))
 
     def publish(self, verdicts: DataFrame, keep: bool = False) -> DataFrame:
         """Write the processed runs to the out folders; see ``OutFolders.publish``."""
@@ -61,7 +64,7 @@ def process_files(inbox: Inbox, clients: DataFrame, settings_id: int | None = No
     inbox.publish(verdicts)
     logged = inbox.log(verdicts, "MANUAL")
     write_activity_events(logged, clients, inbox.config.codes, inbox.workspace)
-    write_failure_notices(logged, clients, inbox.workspace)
+    write_rejection_notices(logged, clients, inbox.workspace)
     return verdicts
 
 

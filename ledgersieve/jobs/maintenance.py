@@ -6,7 +6,7 @@ the tables end up the same. Lists such as a ruleset's entries live in their pare
 with it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.values import to_id
@@ -40,41 +40,40 @@ def merge_client_edits(clients: DataFrame, edits: DataFrame, workspace: Workspac
 
     Returns the clients that are left, with a ``change_kind`` relative to ``clients``.
     """
-    saved = ["client_name", "client_short", "erp_ids", "tool_ids"]
+    last_save = F.max(F.struct(*EDIT_ORDER, "client_name", "client_short", "erp_ids", "tool_ids")).alias("last")
+    lasting = ["client_email", "is_deleted", "was_stored"]
 
     def combine(versions: DataFrame) -> DataFrame:
         return (
             versions.groupBy("client_id")
-            .agg(
-                F.max(F.struct(*EDIT_ORDER, *saved)).alias("last"),
-                *(F.max(name).alias(name) for name in ("client_email", "entry_date", "is_deleted")),
-            )
-            .select("client_id", "last.*", "client_email", "entry_date", "is_deleted")
+            .agg(last_save, F.min("entry_date").alias("entry_date"), *(F.max(name).alias(name) for name in lasting))
+            .select("client_id", "last.*", "entry_date", *lasting)
         )
 
     changes = edits_of(edits, "save_client", "delete_client", target="client_id").selectExpr(
         "*",
         "new_name AS client_name",
         "CAST(NULL AS string) AS client_email",
-        "CAST(NULL AS timestamp_ntz) AS entry_date",
+        "edited_at AS entry_date",
         "edit_type = 'delete_client' AS is_deleted",
+        "false AS was_stored",
     )
     table = workspace.keyed_table("erp_clients", ["client_id"])
-    table.seed(_unedited(clients))
+    table.seed(_unedited(clients).withColumn("was_stored", F.lit(True)))
     table.merge(combine(changes), combine)
+    change_kind = "CASE WHEN NOT was_stored THEN 'inserted' WHEN edit_id IS NULL THEN 'kept' ELSE 'updated' END"
     return (
         table.read()
         .where("NOT is_deleted")
-        .selectExpr(
-            "* EXCEPT (erp_ids, tool_ids)",
-            *(f"sort_array(array_except(coalesce({ids}, array()), array(NULL))) AS {ids}" for ids in ("erp_ids", "tool_ids")),
-            """CASE WHEN entry_date IS NULL THEN 'inserted'
-                    WHEN edit_id IS NULL THEN 'kept'
-                    ELSE 'updated' END AS change_kind""",
-        )
+        .withColumns({links: _id_set(links) for links in ("erp_ids", "tool_ids")})
+        .withColumn("change_kind", F.expr(change_kind))
     )
 
 
+def _id_set(ids: str) -> Column:
+    return F.sort_array(F.array_distinct(F.array_compact(F.coalesce(ids, F.array()))))
+
+
 def _unedited(stored: DataFrame) -> DataFrame:
     return stored.selectExpr(
         "*", "CAST(NULL AS timestamp_ntz) AS edited_at", "CAST(NULL AS bigint) AS edit_id", "false AS is_deleted"

@@ -63,3 +63,12 @@ def failure_notices(log: DataFrame, clients: DataFrame) -> DataFrame:
 def write_failure_notices(log: DataFrame, clients: DataFrame, workspace: Workspace) -> DataFrame:
     """Store the notices in the table ``failure_notices`` for a mailer to pick up, and return them."""
     return workspace.table("failure_notices").append(failure_notices(log, clients))
+
+
+def write_rejection_notices(log: DataFrame, clients: DataFrame, workspace: Workspace) -> None:
+    """Store one notice per rejected run in ``rejection_notices``. That of an unknown client has no address."""
+    contacts = clients.select("client_id", "client_name", "client_email")
+    notices = lookup(log.where(F.col("status") == STATUS_REJECTED), contacts, ["client_id"], "left", spread_by="etl_id")
+    workspace.table("rejection_notices").append(
+        notices.selectExpr("etl_id", *contacts.columns, "rec_file_name", "coalesce(summary, response) AS message")
+    )

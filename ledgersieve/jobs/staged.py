@@ -13,7 +13,7 @@ from ledgersieve.operators.skew import ROWS_PER_TASK, lookup
 from ledgersieve.operators.staged_files import LAYOUT_FILE, StagedFiles, checkable_rows
 from ledgersieve.operators.staging import stage
 from ledgersieve.operators.validation import bad_cells
-from ledgersieve.plans.rulebook import Rulebook
+from ledgersieve.plans.rulebook import Rulebook, position_in
 from ledgersieve.plans.ruleset import Ruleset
 from ledgersieve.sinks.text_files import safe_name, write_text_files
 from ledgersieve.sinks.workspace import Workspace
@@ -68,6 +68,24 @@ def apply_ruleset(
     return accepted.select("row_id", "source_file", *(value.alias(column) for column, value in cleaned.items()))
 
 
+def transform_files(lines: DataFrame, ruleset: Ruleset, workspace: Workspace, columns: Sequence[str] = ()) -> DataFrame:
+    """Apply one ruleset to files as ``read_by_line`` gives them; see :func:`apply_ruleset`.
+
+    Each file's values are taken by name into ``columns``, by default the header of the first readable
+    file. Unreadable files are left out and listed in ``transformed_unreadable``.
+    """
+    lines = stage(lines)
+    faults = lines.where("fault IS NOT NULL").groupBy("source_file").agg(F.min_by("fault", "row_id").alias("reason"))
+    unreadable = workspace.table("transformed_unreadable").append(faults)
+    readable = lookup(lines, unreadable, ["source_file"], "left_anti", spread_by="row_id")
+    columns = columns or readable.where("cells IS NULL").agg(F.min_by("header", "source_file")).first()[0]
+    columns = list(dict.fromkeys(columns or ruleset.named_columns))
+
+    values = (F.get("cells", position_in("header")(F.lit(name))).alias(name) for name in columns)
+    rows = readable.where("cells IS NOT NULL").select("row_id", "source_file", *values)
+    return apply_ruleset(rows, columns, ruleset, workspace, "transformed")
+
+
 def _result_path(source_file: Column) -> Column:
     """Always one folder and one name, so that no result can stand where another needs a folder."""
     folder = F.when(source_file.contains("/"), safe_name(F.regexp_extract(source_file, "(?s)^(.*)/", 1)))

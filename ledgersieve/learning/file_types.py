@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.times import at
@@ -10,12 +10,12 @@ from ledgersieve.learning.naive_bayes import classify, or_commonest
 from ledgersieve.operators.matching import with_own_setting
 from ledgersieve.operators.staging import computed_once, stage
 
-# Words, pairs of words, and the leading digits of account-like numbers, whose ranges differ by ledger.
-_TOKENS = (
-    r"(\p{L}{2,}+)",
-    r"(?<!\p{L})(?=(\p{L}++ \p{L}++))",
-    r"(?<![0-9.])0*+([1-9][0-9])(?=[0-9]{4}(?![0-9.]))",
-)
+_WORD = r"(\p{L}{2,}+)"
+_ACCOUNT_RANGE = r"(?<![0-9.])0*+([1-9][0-9])(?=[0-9]{4}(?![0-9.]))"
+
+# How much a token of each kind counts. Words come in crowds that mostly tell the sender's ERP and
+# wording, whereas the leading digits of the accounts tell the ledger.
+_WEIGHTS = {"header": 1.0, "width": 1.0, "name": 0.1, "word": 0.3, "range": 3.0}
 
 _SMOOTHING = 0.001
 
@@ -25,8 +25,7 @@ def classify_files(files: DataFrame, settings: DataFrame, learn_before: datetime
 
     A prediction depends on the set of tokens in the whole text and on nothing else.
     """
-    tokens = F.array_distinct(F.concat(*(F.regexp_extract_all(F.lower("file_text"), F.lit(kind)) for kind in _TOKENS)))
-    tokenized = computed_once(files.where("is_regular AND file_text != ''"), tokens=tokens)
+    tokenized = _with_tokens(files.where("is_regular AND file_text != ''"))
     is_past = F.isnotnull("dest_file_id") & (F.col("modified_at") < at(learn_before))
     examples = stage(
         with_own_setting(files, settings, content=tokenized).select(
@@ -34,11 +33,35 @@ def classify_files(files: DataFrame, settings: DataFrame, learn_before: datetime
         )
     )
     past, asked = examples.where("is_past").withColumnRenamed("dest_file_id", "label"), examples.where("NOT is_past")
-    predicted = classify(
-        past.selectExpr("label", "explode(tokens) AS token", "1 AS weight"),
-        asked.selectExpr("example", "explode(tokens) AS token", "1 AS weight"),
-        _SMOOTHING,
-    )
+    predicted = classify(_weighted(past, "label"), _weighted(asked, "example"), _SMOOTHING)
     return or_commonest(asked.join(predicted, "example", "left"), past).selectExpr(
         "example AS file_id", "dest_file_id AS known_type_id", "label AS predicted_type_id", "confidence"
     )
+
+
+def _with_tokens(files: DataFrame) -> DataFrame:
+    """Add ``tokens``: a struct with the distinct tokens of each kind."""
+
+    def found(text: Column, pattern: str) -> Column:
+        return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern)))
+
+    first_line = F.regexp_extract("file_text", r"^[\r\n]*+[^\r\n]*+", 0)
+    body = F.substr("file_text", F.length(first_line) + 1)
+    tokens = F.struct(
+        F.array(F.md5(F.lower(first_line))).alias("header"),
+        F.array(F.regexp_count(first_line, F.lit(r"[\t|,;]")).cast("string")).alias("width"),
+        found(first_line, _WORD).alias("name"),
+        found(body, _WORD).alias("word"),
+        found(body, _ACCOUNT_RANGE).alias("range"),
+    )
+    return computed_once(files, tokens=tokens)
+
+
+def _weighted(examples: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` and ``token``, with its ``weight``."""
+    kinds = ", ".join(f"struct('{kind}', {weight}D, tokens.{kind} AS texts)" for kind, weight in _WEIGHTS.items())
+    return (
+        examples.selectExpr(key, f"inline(array({kinds})) AS (kind, weight, texts)")
+        .withColumn("text", F.explode("texts"))
+        .selectExpr(key, "kind || ' ' || text AS token", "weight")
+    )

@@ -22,7 +22,8 @@ class OrderedGroups:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order, self._columns = list(keys), list(order), rows.columns
-        ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+        self._block_count = shuffle_partitions(rows.sparkSession)
+        ranged = rows.repartitionByRange(self._block_count, *keys, *order)
         # Range bounds come from a sample, so the block numbers are fixed by writing them.
         self._blocks = stage(ranged.withColumn("_block", F.spark_partition_id()))
 
@@ -82,7 +83,8 @@ class OrderedGroups:
             name: combine(accumulate(value).over(rows_before), F.col(carried[name]))
             for name, value in values.items()
         }
-        scanned = self._blocks.join(F.broadcast(carries), block_keys, "left").withColumns(results)
+        one_task_each = self._blocks.repartitionById(self._block_count, F.col("_block"))
+        scanned = one_task_each.join(F.broadcast(carries), block_keys, "left").withColumns(results)
         return scanned.select(*self._columns, *values)
 
 

@@ -98,6 +98,12 @@ def inspect_files(rows: DataFrame, file_columns: Sequence[str], failed_step: Col
     )
 
 
+def numbered_violations(inspected: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+    """One row per file and violation, with ``seq`` counting from 1 in check order."""
+    listed = inspected.selectExpr(*file_columns, "posexplode(violations) AS (position, violation)")
+    return listed.selectExpr(*file_columns, "position + 1 AS seq", "violation.*")
+
+
 def bad_cells(rows: DataFrame, file_columns: Sequence[str]) -> DataFrame:
     """One row per ``row_id`` and check that it fails: ``check_name``, ``column_name`` and ``bad_value``.
 

@@ -5,9 +5,9 @@ The data folder holds the input tables as ``<name>.parquet``. A function that wr
 result, ``sql/<name>.sql`` does so for DuckDB, and the tests compare the two.
 """
 
-from importlib.resources import files
+from importlib import resources
 
-_SQL = files(__name__) / "sql"
+_SQL = resources.files(__name__) / "sql"
 
 
 def sql_statements() -> dict[str, str]:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.jobs import admission, maintenance, rule_exports
+from ledgersieve.operators.staging import stage
 from ledgersieve.reports import integrity, listings, pending_edits
 from ledgersieve.sinks.workspace import Workspace
 from ledgersieve.sources.tables import read_table, read_tables
@@ -34,6 +35,12 @@ def admit_new_settings(spark: SparkSession, data_dir: str, *, workspace: Workspa
     return admission.admit_settings(*tables, workspace or Workspace(spark)).select("edit_id", "verdict", "blockers")
 
 
+def explain_refused_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry-run the submitted settings, and list the prefixes that block each one that would be refused."""
+    decision = admission.decide(*read_tables(spark, data_dir, "extract_settings", "config_edits"))
+    return admission.blocking_prefixes(*map(stage, decision))
+
+
 def apply_schedule_edits(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Switch schedules on and off and delete them, as submitted."""
     tables = read_tables(spark, data_dir, "run_schedules", "config_edits")
@@ -69,6 +76,11 @@ def name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_edits.name_conflicts(*read_tables(spark, data_dir, "config_edits", "erp_clients", "rulesets"))
 
 
+def client_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the clients in pages, with their contact and how many settings each has."""
+    return listings.client_listing(*read_tables(spark, data_dir, "erp_clients", "extract_settings"))
+
+
 def ruleset_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rulesets with their tool and file type, and how many settings use each."""
     return listings.ruleset_listing(*read_tables(spark, data_dir, "rulesets", "master_codes", "extract_settings"))

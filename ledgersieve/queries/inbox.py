@@ -9,7 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.jobs import inbox, raw
-from ledgersieve.operators.runs import RESULT, result_lines
+from ledgersieve.operators.runs import RESULT, RUN, result_lines
+from ledgersieve.operators.validation import numbered_violations
 from ledgersieve.plans.feeds import Configuration
 from ledgersieve.queries.defaults import AS_OF
 from ledgersieve.reports import deliveries, layouts
@@ -90,6 +91,18 @@ def discover_files(spark: SparkSession, data_dir: str, *, inbox_root: str | None
     return deliveries.discover_files(*_files_and_settings(spark, data_dir, inbox_root))
 
 
+def diagnose_unmatched_files(spark: SparkSession, data_dir: str, *, inbox_root: str | None = None) -> DataFrame:
+    """Tell why no setting picks up a file: letter case, extension, the wrong tool's folder or an unknown name."""
+    return deliveries.diagnose_unmatched_files(*_files_and_settings(spark, data_dir, inbox_root))
+
+
+def inbox_violations(spark: SparkSession, data_dir: str, *, inbox_root: str | None = None) -> DataFrame:
+    """Dry-run the inbox: list each check that a file would fail, with its bad rows. Nothing is published or logged."""
+    job = _inbox(spark, data_dir, inbox_root, None)
+    violations = numbered_violations(job.verdicts(job.runs()), RUN)
+    return violations.withColumnRenamed("delivery_id", "file_id")
+
+
 def parse_file_names(spark: SparkSession, data_dir: str, *, inbox_root: str | None = None) -> DataFrame:
     """Split each file name into file type, system, configuration and time stamp."""
     return deliveries.parse_file_names(_files(spark, data_dir, inbox_root))

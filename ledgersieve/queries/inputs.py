@@ -13,6 +13,11 @@ def ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "ledger_rows"), "row_id")
 
 
+def fx_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged exchange-rate rows, partitioned for work that costs more than reading them."""
+    return use_all_cores(read_table(spark, data_dir, "fx_rows"), "row_id")
+
+
 def ledger_files(spark: SparkSession, data_dir: str) -> StagedFiles:
     """The staged ledger files under the stored rulesets."""
     rulebook = Rulebook.load(*read_tables(spark, data_dir, "rulesets", "master_codes"))

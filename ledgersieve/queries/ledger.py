@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.jobs import balances
 from ledgersieve.operators.typed_rows import SNAPSHOT
-from ledgersieve.queries.inputs import ledger_rows
+from ledgersieve.queries.inputs import fx_rows, ledger_rows
 from ledgersieve.reports import currency, ledger, profiles
 from ledgersieve.sinks.workspace import Workspace
 from ledgersieve.sources.tables import LEDGER_COLUMNS, read_table
@@ -57,13 +57,13 @@ def near_duplicate_files(spark: SparkSession, data_dir: str, *, threshold: float
 
 def convert_balances_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert local balances to USD at the client's own latest rate by the end of each fiscal month."""
-    converted = currency.convert_balances(ledger_rows(spark, data_dir), read_table(spark, data_dir, "fx_rows"))
+    converted = currency.convert_balances(ledger_rows(spark, data_dir), fx_rows(spark, data_dir))
     return converted.withColumnRenamed("converted", "usd_amount")
 
 
 def cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a USD rate for every currency that a client quotes on a day, through others where needed."""
-    return currency.cross_rates(read_table(spark, data_dir, "fx_rows")).withColumnRenamed("rate", "usd_rate")
+    return currency.cross_rates(fx_rows(spark, data_dir)).withColumnRenamed("rate", "usd_rate")
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.text import piece
+from ledgersieve.functions.text import ascii_lower, piece
 from ledgersieve.functions.times import from_stamp
 from ledgersieve.operators.matching import match_files
+from ledgersieve.operators.prefixes import with_beginnings
 from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.staging import stage
 
@@ -23,6 +24,37 @@ def discover_files(files: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
+def diagnose_unmatched_files(files: DataFrame, settings: DataFrame) -> DataFrame:
+    """Each file that no setting picks up, with the likeliest ``reason`` and the setting that it nearly matches."""
+    patterns = settings.select(
+        "client_id",
+        ascii_lower("file_name_start").alias("prefix"),
+        F.expr("struct(settings_id, tool_id, file_name_start, '.' || data_format AS ending) AS setting"),
+    )
+    names = files.where("is_regular").select("file_id", "client_id", "tool_id", "file_name")
+    probes = with_beginnings(names.withColumn("folded", ascii_lower("file_name")), "folded", patterns)
+
+    rest = F.expr("substr(file_name, length(prefix) + 1)")
+    same_tool = F.expr("tool_id = setting.tool_id")
+    same_start, same_end = F.startswith("file_name", "setting.file_name_start"), F.endswith(rest, "setting.ending")
+    distance = (
+        F.when(same_tool & same_start & same_end, 0)
+        .when(same_tool & F.endswith(ascii_lower(rest), ascii_lower("setting.ending")), 1)
+        .when(same_tool & same_start, 2)
+        .when(same_start & same_end, 3)
+    )
+    nearest = (
+        lookup(probes.withColumnRenamed("beginning", "prefix"), patterns, ["client_id", "prefix"], spread_by="file_id")
+        .withColumn("distance", distance)
+        .where("distance IS NOT NULL")
+        .groupBy("file_id")
+        .agg(F.expr("min(struct(distance, setting.settings_id)) AS nearest"))
+    )
+    reason = "coalesce(elt(nearest.distance, 'letter_case', 'extension', 'other_tool'), 'unknown_name') AS reason"
+    unmatched = names.join(nearest, "file_id", "left").where("nearest.distance IS DISTINCT FROM 0")
+    return unmatched.selectExpr(*names.columns, reason, "nearest.settings_id")
+
+
 def parse_file_names(files: DataFrame) -> DataFrame:
     """Each file name cut into the parts of ``TYPE_SYSTEM_CONFIG_yyyyMMddHHmmss.ext``."""
     names = files.where("is_regular").selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.operators.staged_files import FILE, LAYOUT_FILE, StagedFiles, checkable_rows, judge_layouts
 from ledgersieve.operators.staging import stage
-from ledgersieve.operators.validation import inspect_files
+from ledgersieve.operators.validation import inspect_files, numbered_violations
 
 
 def file_status(layouts: Mapping[str, StagedFiles]) -> DataFrame:
@@ -17,11 +17,7 @@ def file_status(layouts: Mapping[str, StagedFiles]) -> DataFrame:
 
 def file_violations(layouts: Mapping[str, StagedFiles]) -> DataFrame:
     """One row per file and failed check, numbered in check order."""
-    return (
-        inspect_files(checkable_rows(layouts).where("fits"), LAYOUT_FILE)
-        .selectExpr(*LAYOUT_FILE, "posexplode(violations) AS (position, violation)")
-        .selectExpr(*LAYOUT_FILE, "position + 1 AS seq", "violation.*")
-    )
+    return numbered_violations(inspect_files(checkable_rows(layouts).where("fits"), LAYOUT_FILE), LAYOUT_FILE)
 
 
 def violations_after_cleaning(files: StagedFiles) -> DataFrame:

@@ -11,6 +11,7 @@ from ledgersieve.operators.ordering import OrderedGroups
 from ledgersieve.operators.skew import broadcast_fixed, lookup
 from ledgersieve.plans.codes import code_list, codes_of
 
+CLIENTS_PER_PAGE = 5
 SCHEDULES_PER_PAGE = 15
 
 
@@ -24,6 +25,18 @@ def _with_feed_names(rows: DataFrame, clients: DataFrame, codes: DataFrame, spre
     )
 
 
+def client_listing(clients: DataFrame, settings: DataFrame) -> DataFrame:
+    """The clients in order of id, each with its page and its number of settings."""
+    uses = settings.groupBy("client_id").agg(F.count("*").alias("settings_count"))
+    contact = ["client_name", "client_short", "client_email"]
+    return (
+        OrderedGroups(clients.select("client_id", *contact).join(uses, "client_id", "left"), [], ["client_id"])
+        .numbered("place", start=0)
+        .fillna({"settings_count": 0})
+        .selectExpr("client_id", f"place div {CLIENTS_PER_PAGE} + 1 AS page_no", *contact, "settings_count")
+    )
+
+
 def ruleset_listing(rulesets: DataFrame, codes: DataFrame, settings: DataFrame) -> DataFrame:
     """The rulesets whose tool and file type exist, with the number of settings that use each."""
     uses = settings.groupBy("ruleset_id").agg(F.count("*").alias("settings_count"))

@@ -9,11 +9,12 @@ separators, line ends and doubled quotes, and text after its closing quote is ap
 quote is plain text. Nothing is trimmed. A separator is one ASCII punctuation mark or a tab.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersieve.operators.chunks import in_chunks
-from ledgersieve.operators.staging import computed_once
+from ledgersieve.operators.skew import lookup
+from ledgersieve.operators.staging import computed_once, stage
 
 # The separators that a setting can name. Any other word means the default.
 SEPARATORS = {"pipe": "|", "comma": ","}
@@ -94,6 +95,10 @@ def _split_fields(record: Column, separator: Column) -> Column:
     return F.when(_has_quote(record), quoted).otherwise(F.split(record, _pattern("~", separator)))
 
 
+def _cells(record: Column, separator: Column) -> Column:
+    return F.transform(_split_fields(record, separator), lambda field: F.when(~field.isin(*NULL_SPELLINGS), field))
+
+
 def _is_wider(record: Column, separator: Column, width: Column) -> Column:
     separators = F.octet_length(record) - F.octet_length(F.replace(record, separator))
     return (separators >= width) & (F.size(_raw_fields(record, separator)) > width)
@@ -140,9 +145,41 @@ def read_chunks(files: DataFrame) -> DataFrame:
         record_count=F.when(F.isnull("fault"), F.size(lines) - 1),
         record_at=lambda index: F.get(lines, index + 1),
     )
+    return computed_once(chunks, records=F.transform("records", lambda record: _cells(record, separator)))
+
 
-    def cells(record: Column) -> Column:
-        fields = _split_fields(record, separator)
-        return F.transform(fields, lambda field: F.when(~field.isin(*NULL_SPELLINGS), field))
+def read_by_line(spark: SparkSession, path: str, separator: str = DEFAULT_SEPARATOR) -> DataFrame:
+    """Read delimited files that may be too large for a row, each under its own header.
 
-    return computed_once(chunks, records=F.transform("records", cells))
+    Spark splits such files between tasks, so a quoted field must not hold a line end here. There is one
+    row per line, with ``source_file``, ``row_id`` (ascending within a file), ``header``, ``cells`` (null on
+    the header line) and a ``fault`` if that line makes its file unreadable.
+    """
+    split = ["source_file", "split_start"]
+    lines = stage(
+        spark.read.text(path)
+        .where("value != ''")
+        .selectExpr(
+            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_file",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS serial",
+            "value AS line",
+        )
+    )
+    firsts = lines.groupBy(split).agg(F.expr("min(struct(serial, line)) AS first"))
+    between, line = F.lit(separator), F.col("line")
+    header = _split_fields(F.get(_split_records(F.col("text"), between), 0), between)
+    headers = firsts.groupBy("source_file").agg(
+        F.min_by("first.line", "split_start").alias("text"), F.min("split_start").alias("header_id")
+    )
+    starts = firsts.join(headers.withColumn("header", header), "source_file").selectExpr(
+        *split, "header", "header_id", "first.serial AS first_serial"
+    )
+
+    # A split has fewer lines than bytes, so counting on from its offset keeps a file's ids in order.
+    numbered = lookup(lines, starts, split, spread_by="serial").withColumn(
+        "row_id", F.expr("split_start + serial - first_serial")
+    )
+    fault = F.when(_is_unclosed(line, between), UNCLOSED_QUOTE).when(F.array_size("cells") > F.size("header"), WIDE_RECORD)
+    records = computed_once(numbered, cells=F.when(F.expr("row_id > header_id"), _cells(line, between)))
+    return records.select("source_file", "row_id", "header", "cells", fault.alias("fault"))

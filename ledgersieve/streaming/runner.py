@@ -1,8 +1,9 @@
 """Run a stream into a workspace exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.operators.staging import scratch_scope, stage
 from ledgersieve.session import shuffle_partitions
@@ -24,31 +25,41 @@ def run_stream(
     Its progress is kept in the workspace, so a restart resumes where it stopped. Each batch is
     a run of its own, with a fixed id: a batch that Spark replays commits nothing twice.
     """
+    spark, checkpoint = workspace.spark, workspace.folder / "checkpoints" / name
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(workspace.spark):
+    def handle_batch(batch: DataFrame, batch_id: int | str) -> None:
+        with scratch_scope(spark):
             # Reading the whole batch also commits the stream's state if a replay has nothing to write.
-            handle(stage(batch, reader=workspace.spark), workspace.for_run(f"{name}-{batch_id}"))
+            handle(stage(batch, reader=spark), workspace.for_run(f"{name}-{batch_id}"))
 
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(handle_batch)
-        .option("checkpointLocation", (workspace.folder / "checkpoints" / name).path)
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    # A new stream fixes its number of state partitions for good, so it should suit the cluster.
-    settings = stream.sparkSession.conf
-    was_set = settings.get(_PARTITIONS, None) is not None
-    settings.set(_PARTITIONS, shuffle_partitions(stream.sparkSession))
-    try:
+    with _partitions_to_suit_the_cluster(spark):
         query = writer.start()
-    finally:
-        if not was_set:
-            settings.unset(_PARTITIONS)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not (checkpoint / "commits").names():
+        # Nothing has arrived yet. An empty batch makes the stream's tables exist all the same.
+        handle_batch(spark.createDataFrame([], stream.schema).limit(0), "start")
+
+
+@contextmanager
+def _partitions_to_suit_the_cluster(spark: SparkSession) -> Iterator[None]:
+    """A new stream fixes its number of state partitions for good, so it should not be Spark's default."""
+    if spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, shuffle_partitions(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
 
 
 def keep_table_current(

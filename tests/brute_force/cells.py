@@ -142,6 +142,7 @@ class Run:
     response: str | None = None
     columns: list = field(default_factory=list)
     rows: list = field(default_factory=list)
+    failed_checks: list = field(default_factory=list)
 
     @property
     def status(self):
@@ -214,7 +215,7 @@ class Rules:
     def run(self, columns, rows):
         columns, rows = list(columns), [dict(row) for row in rows]
         if failed := self.check(rows):
-            return Run("invalid", "; ".join(message for _, _, _, message, _ in failed))
+            return Run("invalid", "; ".join(message for _, _, _, message, _ in failed), failed_checks=failed)
         for column, rule in self.steps:
             try:
                 apply_step(column, rule, columns, rows)

@@ -48,6 +48,12 @@ def admit_new_settings(tables):
         yield edit.edit_id, "incomplete" if blockers is None else "refused" if blockers else "admitted", len(blockers or [])
 
 
+@model
+def explain_refused_settings(tables):
+    for edit, blockers in blockers_by_edit(tables):
+        yield from ((edit.edit_id, edit.file_name_start, prefix) for prefix in set(blockers or []))
+
+
 @model
 def compile_rulesets(tables):
     for ruleset_id, rules in stored_rules(tables).items():

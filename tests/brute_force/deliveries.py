@@ -121,6 +121,13 @@ def process_inbox_files(tables):
         yield file.file_id, setting.settings_id, run.outcome, run.status, run.response, len(run.rows)
 
 
+@model
+def inbox_violations(tables):
+    for file, setting, run in file_runs(tables):
+        for seq, (_, _, key, message, bad) in enumerate(run.failed_checks, 1):
+            yield file.file_id, setting.settings_id, seq, key, message, len(bad)
+
+
 @model
 def deliver_clean_extracts(tables):
     for place, (_, _, run) in out_folders(tables).items():

@@ -1,9 +1,12 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from ledgersieve.cli import ENTRY_POINTS, build_parser, main
-from tests.support import assert_same_rows, expected_rows
+from ledgersieve.sources.delimited import UNCLOSED_QUOTE, WIDE_RECORD
+from tests.support import assert_same_rows, expected_rows, session_settings, stored_texts
 
 
 def test_the_default_command_runs_the_general_ledger_job(spark, odd_dir, tmp_path):
@@ -28,3 +31,32 @@ def test_every_command_has_help(capsys):
         with pytest.raises(SystemExit, match="0"):
             main([*arguments, "--help"])
     assert "--inbox-root" in capsys.readouterr().out
+
+
+def test_files_of_any_size_are_transformed_under_a_json_ruleset(spark, tmp_path, workspace):
+    ruleset = {
+        "unique_column": ["Acc.No"],
+        "validation_rules": [{"column": "Amount", "type": "Currency", "required": 1}],
+        "transform_rules": [{"column": "Amount", "rules": ["replace_values"]}],
+    }
+    # Made-up files. The first is long enough for many splits, and the last two are broken on purpose.
+    texts = {
+        "a +é.txt": "\N{BYTE ORDER MARK}Acc.No;Amount\r\n" + "".join(f"{n};{n}-\r\n" for n in range(2000)),
+        "b.txt": '\rAmount;Other;Acc.No\r"1,5";x;NA',
+        "c.txt": "Acc.No;Amount\n1;2\n1;3",
+        "d.txt": "Acc.No;Amount\n1;2;3",
+        "e.txt": 'Acc.No;Amount\n1;"2',
+    }
+    (tmp_path / "rules.json").write_text(json.dumps(ruleset))
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    options = ["--ruleset", str(tmp_path / "rules.json"), "--separator", ";", "--workspace", workspace.folder.path]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        main(["transform_files", "--data", str(tmp_path / "*.txt"), *options])
+
+    assert {path.split("/")[-1]: text for path, text in stored_texts(workspace, "transformed_files").items()} == {
+        "a +é.txt": "Acc.No\tAmount\n" + "".join(f"{n}\t{n}\n" for n in range(2000)),
+        "b.txt": "Acc.No\tAmount\n\t1,5\n",
+    }
+    reasons = workspace.table("transformed_unreadable").read().selectExpr("right(source_file, 5)", "reason")
+    assert_same_rows(reasons, [("d.txt", WIDE_RECORD), ("e.txt", UNCLOSED_QUOTE)])

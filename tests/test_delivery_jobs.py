@@ -71,8 +71,8 @@ def test_a_run_over_inbox_folders_publishes_logs_and_notifies(spark, data_dir, i
         (200, "ONE", "CLM"),
         (400, "ONE", "CLM"),
     ]
-    notices = workspace.table("failure_notices").read()
-    assert_same_rows(notices.select("client_email", "rec_file_name"), [("one@example.com", "GL_bad.txt")])
+    notices = workspace.table("rejection_notices").read().select("client_email", "rec_file_name", "message")
+    assert_same_rows(notices, [("one@example.com", "GL_bad.txt", "account is required.")])
 
 
 def test_inbox_folders_can_be_watched(spark, data_dir, inbox_root, workspace):

@@ -41,7 +41,5 @@ def test_admitted_settings_are_stored_once_and_refusals_explained(spark, odd_dir
         workspace.table("new_column_mappings").read().select("settings_id", "ordinal", "source_column", "dest_column"),
         [(new_ids[row[0]], *row[1:4]) for row in expected_rows("number_new_mappings", odd_dir) if row[0] in new_ids],
     )
-    assert_same_rows(
-        blocking_prefixes(workspace),
-        {(edit.edit_id, edit.file_name_start, prefix) for edit, blockers in decided for prefix in blockers or []},
-    )
+    stored = (workspace.table(name).of_this_run() for name in ("settings_verdicts", "blocking_prefixes"))
+    assert_same_rows(blocking_prefixes(*stored), expected_rows("explain_refused_settings", odd_dir))

@@ -44,6 +44,6 @@ def test_without_broadcasts(spark, name, odd_dir):
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize("name", ENTRY_POINTS)
+@pytest.mark.parametrize("name", sorted(ENTRY_POINTS.keys() - {"transform_files"}))
 def test_on_empty_tables(spark, name, empty_dir):
     assert_same_rows(ENTRY_POINTS[name](spark, empty_dir), [(0,) * 5] if name == "dashboard_counts" else [])

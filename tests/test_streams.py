@@ -54,3 +54,11 @@ def test_nothing_is_lost_or_repeated(spark, name, odd_rows, odd_dir, tmp_path, w
         assert result.select("etl_id").distinct().count() == result.count()
         result = result.drop("etl_id")
     assert_same_rows(result, expected_rows(name, odd_dir))
+
+
+def test_a_stream_may_start_before_its_first_file(spark, odd_rows, odd_dir, tmp_path, workspace):
+    (tmp_path / "run_log.parquet").mkdir()
+    assert streams.stream_hourly_runs(spark, str(tmp_path), workspace=workspace).isEmpty()
+    add_rows(tmp_path, "run_log", odd_rows["run_log"])
+    counts = streams.stream_hourly_runs(spark, str(tmp_path), workspace=workspace)
+    assert_same_rows(counts, expected_rows("stream_hourly_runs", odd_dir))
