@@ -129,6 +129,9 @@ def _blocks_by_prefix(nodes: DataFrame, blockers: DataFrame) -> DataFrame:
     blocking = blockers.selectExpr(*_NODE, "prefix AS blocking_prefix", "turn AS since").distinct()
     shorter = lookup(wished, blocking.where("beginning = blocking_prefix"), _NODE, spread_by="prefix")
     longer = lookup(
-        blocking.where("beginning != blocking_prefix"), wished.where("beginning = prefix"), _NODE, spread_by="blocking_prefix"
+        blocking.where("beginning != blocking_prefix"),
+        wished.where("beginning = prefix"),
+        _NODE,
+        spread_by="blocking_prefix",
     )
     return shorter.unionByName(longer).drop("beginning")

@@ -45,7 +45,10 @@ def merge_balances(load: DataFrame, workspace: Workspace) -> None:
 
     Rows that name no line or have no amount go unchanged to ``balances_set_aside``.
     """
-    rows = with_amount(with_line_keys(load.selectExpr("*", "struct(*) AS raw"))).withColumn("reason", F.expr(_SET_ASIDE))
+    rows = (
+        with_amount(with_line_keys(load.selectExpr("*", "struct(*) AS raw")))
+        .withColumn("reason", F.expr(_SET_ASIDE))
+    )
     workspace.table("balances_set_aside").append(rows.where("reason IS NOT NULL").select("raw.*", "reason"))
 
     def combine(versions: DataFrame) -> DataFrame:

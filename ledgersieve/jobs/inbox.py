@@ -33,7 +33,10 @@ class Inbox:
         """One run per file and matching setting, of all files and settings unless some are given."""
         files = self.files if files is None else files
         settings = self.config.settings if settings is None else settings
-        return match_files(files, settings).withColumnsRenamed({"file_id": "delivery_id", "modified_at": "delivered_at"})
+        return (
+            match_files(files, settings)
+            .withColumnsRenamed({"file_id": "delivery_id", "modified_at": "delivered_at"})
+        )
 
     def verdicts(self, runs: DataFrame) -> DataFrame:
         """Read, map and check the runs; see ``judge_runs``."""
@@ -75,7 +78,10 @@ def run_schedules(inbox: Inbox, schedules: DataFrame, as_of: datetime) -> DataFr
     """
     config = inbox.config
     agrees = " AND ".join(f"{name} = setting.{name}" for name in FEED_IDS)
-    due = due_schedules(schedules, config.settings, as_of).selectExpr("scheduler_id", "settings_id", f"{agrees} AS agrees")
+    due = (
+        due_schedules(schedules, config.settings, as_of)
+        .selectExpr("scheduler_id", "settings_id", f"{agrees} AS agrees")
+    )
     usable = config.usable_feeds().selectExpr("settings_id", "true AS is_usable")
     due = stage(lookup(due, usable, ["settings_id"], "left", spread_by="scheduler_id"))
     wanted = due.where("agrees AND is_usable").groupBy("settings_id").agg(F.count("*").alias("schedules"))

@@ -121,7 +121,10 @@ def purge_deleted_clients(
     The inputs are not changed, so a stopped run can be repeated. Returns the tables by name.
     """
     deleted = edits_of(edits, "delete_client", target="client_id").select("client_id").distinct()
-    their_settings = lookup(settings, deleted, ["client_id"], "left_semi", spread_by="settings_id").select("settings_id")
+    their_settings = (
+        lookup(settings, deleted, ["client_id"], "left_semi", spread_by="settings_id")
+        .select("settings_id")
+    )
 
     def without(rows: DataFrame, ids: DataFrame, own_id: str) -> DataFrame:
         return lookup(rows, ids, ids.columns, "left_anti", spread_by=own_id).select(rows.columns)

@@ -18,7 +18,10 @@ def load_files(files: DataFrame, settings: DataFrame, workspace: Workspace) -> D
     deliveries = with_own_setting(files, settings).selectExpr(
         "file_id AS delivery_id", "client_id", "tool_id", "file_name", "separator", "file_text"
     )
-    chunks = workspace.table("raw_file_records").append(read_chunks(deliveries).withColumnRenamed("delivery_id", "file_id"))
+    chunks = (
+        workspace.table("raw_file_records")
+        .append(read_chunks(deliveries).withColumnRenamed("delivery_id", "file_id"))
+    )
     workspace.table("unreadable_files").append(
         chunks.where("fault IS NOT NULL").selectExpr("file_id", "client_id", "tool_id", "file_name", "fault AS reason")
     )
@@ -35,7 +38,11 @@ def load_requests(requests: DataFrame, workspace: Workspace) -> DataFrame:
     parsed = workspace.table("raw_payloads").append(parse_requests(requests))
     workspace.table("malformed_requests").append(
         parsed.where("fault IS NOT NULL").selectExpr(
-            "delivery_id AS request_id", "client_id", "delivered_at AS received_at", "faulty_body AS body", "fault AS reason"
+            "delivery_id AS request_id",
+            "client_id",
+            "delivered_at AS received_at",
+            "faulty_body AS body",
+            "fault AS reason",
         )
     )
     chunks = payload_chunks(parsed.where("fault IS NULL").select("delivery_id", "header", "lists"))

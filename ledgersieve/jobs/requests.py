@@ -41,7 +41,10 @@ class Requests:
         """
         envelopes = self.parsed.selectExpr("delivery_id", "client_id", "delivered_at", *ENVELOPE, "fault AS body_fault")
         stem = F.concat_ws("_", "type", "sid", "cid", to_stamp(F.col("delivered_at")))
-        runs = resolve_requests(envelopes, config.settings, config.codes).withColumn("file_name", F.concat(stem, F.lit(".txt")))
+        runs = (
+            resolve_requests(envelopes, config.settings, config.codes)
+            .withColumn("file_name", F.concat(stem, F.lit(".txt")))
+        )
         runs = runs.withColumn("settings_id", F.expr("IF(body_fault IS NULL, settings_id, NULL)"))
         verdicts = judge_runs(with_feeds(runs, config), self.read, config.rulebook).selectExpr(
             f"* EXCEPT ({', '.join(ENVELOPE)}, match_level, verdict, body_fault, fault, outcome, status)",
@@ -108,7 +111,9 @@ def upload_general_ledger(requests: Requests) -> DataFrame:
         F.coalesce("fault", F.concat(F.lit("Missing columns: "), F.array_join(missing, ", "))).alias("shortfall"),
     )
     verdicts = stage(judge_runs(runs, requests.read, rulebook))
-    requests.quarantine(verdicts.withColumn("fault", F.col("shortfall")).replace("bad_config", "bad_request", "outcome"))
+    requests.quarantine(
+        verdicts.withColumn("fault", F.col("shortfall")).replace("bad_config", "bad_request", "outcome")
+    )
 
     chunks = stage(clean_chunks(processed_runs(verdicts, rulebook), requests.read, rulebook))
     lines = result_lines(chunks).withColumn("path", F.concat_ws("/", "client_id", "file_name"))

@@ -54,7 +54,9 @@ def apply_ruleset(
     if ruleset.remove_duplicates:
         rows = remove_duplicates(rows, columns)
     passed = verdicts.where("outcome = 'processed'").select(
-        "source_file", _result_path(F.col("source_file")).alias("_path"), F.expr(f"row_count > {rows_per_file} AS _is_long")
+        "source_file",
+        _result_path(F.col("source_file")).alias("_path"),
+        F.expr(f"row_count > {rows_per_file} AS _is_long"),
     )
     accepted = lookup(rows, passed, ["source_file"], spread_by="row_id")
     cleaned = cleaned_columns(ruleset, columns)

@@ -14,8 +14,9 @@ _WORD = r"(\p{L}{2,}+)"
 _ACCOUNT_RANGE = r"(?<![0-9.])0*+([1-9][0-9])(?=[0-9]{4}(?![0-9.]))"
 
 # How much a token of each kind counts. Words come in crowds that mostly tell the sender's ERP and
-# wording, whereas the leading digits of the accounts tell the ledger.
-_WEIGHTS = {"header": 1.0, "width": 1.0, "name": 0.1, "word": 0.3, "range": 3.0}
+# wording, whereas the leading digits of the accounts tell the ledger. The mix of account classes
+# also tells what a file lacks: a subledger has one class, a general ledger many.
+_WEIGHTS = {"header": 1.0, "width": 1.0, "name": 0.1, "word": 0.3, "range": 3.0, "classes": 1.0}
 
 _SMOOTHING = 0.001
 
@@ -47,14 +48,16 @@ def _with_tokens(files: DataFrame) -> DataFrame:
 
     first_line = F.regexp_extract("file_text", r"^[\r\n]*+[^\r\n]*+", 0)
     body = F.substr("file_text", F.length(first_line) + 1)
+    classes = F.expr("array_join(sort_array(array_distinct(transform(ranges, range -> left(range, 1)))), '')")
     tokens = F.struct(
         F.array(F.md5(F.lower(first_line))).alias("header"),
         F.array(F.regexp_count(first_line, F.lit(r"[\t|,;]")).cast("string")).alias("width"),
         found(first_line, _WORD).alias("name"),
         found(body, _WORD).alias("word"),
-        found(body, _ACCOUNT_RANGE).alias("range"),
+        F.col("ranges").alias("range"),
+        F.array(classes).alias("classes"),
     )
-    return computed_once(files, tokens=tokens)
+    return computed_once(computed_once(files, ranges=found(body, _ACCOUNT_RANGE)), tokens=tokens)
 
 
 def _weighted(examples: DataFrame, key: str) -> DataFrame:

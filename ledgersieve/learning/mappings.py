@@ -36,11 +36,14 @@ def suggest_mappings(mappings: DataFrame, settings: DataFrame, learn_before: dat
     cases = stage(asked.select(_CASE).distinct())
 
     def commonest_by(keys: list[str], name: str) -> DataFrame:
-        answer = f"struct(min(struct(-uses, label)).label AS label, max(uses) / (sum(uses) + 1) AS confidence) AS {name}"
-        return uses.groupBy(*keys, "label").agg(F.sum("uses").alias("uses")).groupBy(keys).agg(F.expr(answer))
+        answer = F.expr("struct(min(struct(-uses, label)).label AS label, max(uses) / (sum(uses) + 1) AS confidence)")
+        return uses.groupBy(*keys, "label").agg(F.sum("uses").alias("uses")).groupBy(keys).agg(answer.alias(name))
 
     unseen = cases.join(uses, "source_column", "left_anti").selectExpr("*", "struct(*) AS example", "1 AS uses")
-    guessed = classify(_tokens(uses), _tokens(unseen), _SMOOTHING).selectExpr("example.*", "struct(label, confidence) AS guess")
+    guessed = (
+        classify(_tokens(uses), _tokens(unseen), _SMOOTHING)
+        .selectExpr("example.*", "struct(label, confidence) AS guess")
+    )
     answers = (
         cases.join(commonest_by(_CASE, "in_file_type"), _CASE, "left")
         .join(commonest_by(["source_column"], "anywhere"), "source_column", "left")
@@ -59,6 +62,8 @@ def _tokens(cases: DataFrame) -> DataFrame:
     trigrams = "transform(sequence(1, greatest(length(letters) - 2, 1)), at -> struct(substr(letters, at, 3), 1))"
     return (
         computed_once(cases, letters=letters)
-        .selectExpr("*", f"inline(array_append({trigrams}, struct('#' || file_type, {_FILE_TYPE_WEIGHT}))) AS (token, stress)")
+        .selectExpr(
+            "*", f"inline(array_append({trigrams}, struct('#' || file_type, {_FILE_TYPE_WEIGHT}))) AS (token, stress)"
+        )
         .withColumn("weight", F.expr("stress * (1 + log(uses))"))
     )

@@ -7,9 +7,7 @@ from ledgersieve.operators.ordering import OrderedGroups
 from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.staged_files import FILE, StagedFiles
 from ledgersieve.operators.staging import stage
-from ledgersieve.operators.typed_rows import with_amount
-
-FEED = ["client_id", "dest_file_id"]
+from ledgersieve.operators.typed_rows import FEED, with_amount
 
 # For each trait of a file: how it is measured, and the least spread to assume, so that a feed whose
 # files are all alike does not raise an alarm over a trifle. Sizes are compared as logarithms.
@@ -45,9 +43,12 @@ def score_files(files: StagedFiles) -> DataFrame:
         )
     )
     compared = lookup(measured, _normals(measured, FEED, "of_feed"), FEED, spread_by="source_file")
-    compared = lookup(compared, _normals(measured, ["dest_file_id"], "of_type"), ["dest_file_id"], spread_by="source_file")
+    compared = lookup(
+        compared, _normals(measured, ["dest_file_id"], "of_type"), ["dest_file_id"], spread_by="source_file"
+    )
     deviations = ", ".join(
-        f"struct(abs({measure} - normal.{trait}.median) / greatest(normal.{trait}.spread, {least}) AS score, '{trait}' AS reason)"
+        f"""struct(abs({measure} - normal.{trait}.median) / greatest(normal.{trait}.spread, {least}) AS score,
+                   '{trait}' AS reason)"""
         for trait, (measure, least) in TRAITS.items()
     )
     scored = (

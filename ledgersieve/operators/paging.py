@@ -44,7 +44,9 @@ def newest_first_pages(rows: DataFrame, id_column: str, requests: Sequence[str],
 
     wanted = [{"requested": request, "page_no": page, "page_count": page_count} for request, page in pages.items()]
     return (
-        placed.selectExpr("*", f"(place - 1) div {page_size} + 1 AS page_no", f"int((place - 1) % {page_size}) + 1 AS line_no")
+        placed.selectExpr(
+            "*", f"(place - 1) div {page_size} + 1 AS page_no", f"int((place - 1) % {page_size}) + 1 AS line_no"
+        )
         .join(local_table(rows.sparkSession, wanted, "requested string, page_no bigint, page_count bigint"), "page_no")
         .select("requested", "line_no", "page_no", "page_count", *rows.columns)
     )

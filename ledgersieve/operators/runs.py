@@ -16,9 +16,9 @@ from ledgersieve.operators.chunks import RECORDS_PER_CHUNK, records_of
 from ledgersieve.operators.cleaning import bind_recipes, cleaned_cells, result_columns
 from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.staging import computed_once, stage
-from ledgersieve.operators.validation import bind_checks, inspect_files, with_verdicts
+from ledgersieve.operators.validation import bind_checks_and_steps, inspect_files, with_verdicts
 from ledgersieve.plans.feeds import Configuration
-from ledgersieve.plans.rulebook import Rulebook, located, position_in
+from ledgersieve.plans.rulebook import Rulebook, position_in
 
 RUN = ["delivery_id", "settings_id"]
 RESULT = ["client_id", "tool_id", "file_name"]
@@ -44,7 +44,7 @@ def judge_runs(runs: DataFrame, read: ChunkReader, rulebook: Rulebook) -> DataFr
     Adds ``outcome`` (``bad_config``, ``unreadable``, ``invalid``, ``rule_failed`` or ``processed``),
     ``status``, ``response``, ``violations``, ``fault`` and ``rows_written``.
     """
-    bound = bind_checks(_locate_through_mapping) | {"fallible_steps": located("fallible_steps", _locate_through_mapping)}
+    bound = bind_checks_and_steps(_locate_through_mapping)
     chunks = rulebook.attach(read(runs.where("ruleset_id IS NOT NULL")))
     records = records_of(computed_once(chunks, **bound), [*RUN, "fault", *bound])
     inspected = inspect_files(records, [*RUN, "fault"], rulebook.first_failing_step())

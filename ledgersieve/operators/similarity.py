@@ -60,7 +60,12 @@ def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
     )
     prefixes = stage(lookup(shared, cutoffs, ["content"], spread_by="item").where("class <= last_class"))
     return (
-        pair_join(prefixes.selectExpr("item", "content AS x"), prefixes.selectExpr("item", "content AS y"), ["item"], spread_by="x")
+        pair_join(
+            prefixes.selectExpr("item", "content AS x"),
+            prefixes.selectExpr("item", "content AS y"),
+            ["item"],
+            spread_by="x",
+        )
         .where(f"x < y AND x.size >= y.size * {threshold}")
         .select("x", "y")
         .distinct()

@@ -69,7 +69,9 @@ def _key_hash(rows: DataFrame, keys: list[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys)).alias("_key")
 
 
-def _salt(left: DataFrame, right: DataFrame, key: Column, work: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
+def _salt(
+    left: DataFrame, right: DataFrame, key: Column, work: DataFrame, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt`` that cuts each hot key into shares of a quarter of a task's work."""
     most_shares = 4 * shuffle_partitions(left.sparkSession)
     share = work.selectExpr(f"greatest(sum(work) / {most_shares}, {MIN_SHARE})").scalar()
@@ -85,7 +87,8 @@ def _salt(left: DataFrame, right: DataFrame, key: Column, work: DataFrame, sprea
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.select("*", key).join(hot, "_key", "left").withColumn("_salt", salt).drop("_key", "_shares")
 
-    return salted(left, F.pmod(F.xxhash64(spread_by), shares)), salted(right, F.explode(F.sequence(F.lit(0), shares - 1)))
+    one_share, every_share = F.pmod(F.xxhash64(spread_by), shares), F.explode(F.sequence(F.lit(0), shares - 1))
+    return salted(left, one_share), salted(right, every_share)
 
 
 def use_all_cores(scan: DataFrame, spread_by: str) -> DataFrame:

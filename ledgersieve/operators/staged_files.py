@@ -10,7 +10,7 @@ from ledgersieve.functions.text import quoted_name
 from ledgersieve.operators.cleaning import bind_recipes, cleaned_cells
 from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.staging import computed_once
-from ledgersieve.operators.validation import bind_checks, inspect_files, with_verdicts
+from ledgersieve.operators.validation import bind_checks, bind_checks_and_steps, inspect_files, with_verdicts
 from ledgersieve.plans.rulebook import Rulebook, fits, located, position_in
 
 FILE = ["source_file", "ruleset_id"]
@@ -32,7 +32,7 @@ class StagedFiles:
 
     def checkable(self) -> DataFrame:
         """The rows with their ``cells`` and bound checks. ``fits`` is true if their ruleset fits, else null."""
-        bound = bind_checks(self._locate) | {"fallible_steps": located("fallible_steps", self._locate)}
+        bound = bind_checks_and_steps(self._locate)
         rows = self._with_plan(self.rows, self._fitting, bound | {"fits": F.lit(True)})
         return rows.select("row_id", *FILE, "fits", "cells", *bound)
 
@@ -52,7 +52,10 @@ class StagedFiles:
         """
         judged = lookup(self.rows, verdicts.select(*FILE, "outcome", "response"), FILE, spread_by="row_id")
         rows = self._with_plan(judged, self._fitting, {"outputs": bind_recipes(self._layout, self._locate)})
-        cells = F.when(F.expr("outcome = 'processed'"), cleaned_cells(self.rulebook, "outputs")).otherwise(F.col("cells"))
+        cells = (
+            F.when(F.expr("outcome = 'processed'"), cleaned_cells(self.rulebook, "outputs"))
+            .otherwise(F.col("cells"))
+        )
         unpacked = {name: f"cells[{index}] AS {quoted_name(name)}" for index, name in enumerate(self.columns)}
         columns = (unpacked.get(name, quoted_name(name)) for name in self.rows.columns)
         return computed_once(rows, cells=cells).selectExpr(*columns, "outcome", "response")

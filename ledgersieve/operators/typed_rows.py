@@ -7,8 +7,11 @@ from ledgersieve.functions.text import as_code, trimmed
 from ledgersieve.functions.values import to_amount, to_currency, to_double, to_fiscal_month, to_us_date
 from ledgersieve.operators.staging import computed_once
 
+# The ledger files of one type from one client.
+FEED = ["client_id", "dest_file_id"]
+
 # What a ledger file delivers as a whole, and a later file replaces.
-SNAPSHOT = ["client_id", "dest_file_id", "fiscal_month", "companycode"]
+SNAPSHOT = [*FEED, "fiscal_month", "companycode"]
 
 # Of two rows that say different things, the one that is greater in these columns is right.
 RECENCY = ["received_at", "row_id"]

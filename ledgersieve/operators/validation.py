@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.checks import FAULT_BITS, UNIQUE_ERROR_KEY, UNIQUE_MESSAGE, cell_faults, fault_wording
 from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.staging import computed_once, stage
-from ledgersieve.plans.rulebook import Locator, Rulebook
+from ledgersieve.plans.rulebook import Locator, Rulebook, located
 
 SUCCESS_RESPONSE = "File processed successfully!!!!"
 
@@ -32,6 +32,11 @@ def bind_checks(locate: Locator) -> dict[str, Column]:
     }
 
 
+def bind_checks_and_steps(locate: Locator) -> dict[str, Column]:
+    """:func:`bind_checks`, and the ``fallible_steps`` that a verdict has to try as well."""
+    return bind_checks(locate) | {"fallible_steps": located("fallible_steps", locate)}
+
+
 def row_key() -> Column:
     """The values of a row's key columns; null if its ruleset has no key."""
     return F.expr("IF(size(key_positions) > 0, transform(key_positions, position -> get(cells, position)), NULL)")

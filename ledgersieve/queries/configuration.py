@@ -18,7 +18,9 @@ def merge_ruleset_edits(spark: SparkSession, data_dir: str, *, workspace: Worksp
     return (
         maintenance.merge_ruleset_edits(*tables, workspace or Workspace(spark))
         .selectExpr("*", "posexplode_outer(details) AS (position, entry)")
-        .selectExpr("ruleset_id", "coalesce(position + 1, 0) AS ordinal", "ruleset_name", "uniq_flds", "entry.*", "edit_id")
+        .selectExpr(
+            "ruleset_id", "coalesce(position + 1, 0) AS ordinal", "ruleset_name", "uniq_flds", "entry.*", "edit_id"
+        )
     )
 
 
@@ -44,14 +46,21 @@ def explain_refused_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_schedule_edits(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Switch schedules on and off and delete them, as submitted."""
     tables = read_tables(spark, data_dir, "run_schedules", "config_edits")
-    return maintenance.apply_schedule_edits(*tables, workspace or Workspace(spark)).select("scheduler_id", "active", "toggles")
+    return (
+        maintenance.apply_schedule_edits(*tables, workspace or Workspace(spark))
+        .select("scheduler_id", "active", "toggles")
+    )
 
 
 def purge_deleted_clients(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Cascade client deletes to their settings, mappings and schedules, and list the ids that remain."""
-    tables = read_tables(spark, data_dir, "config_edits", "erp_clients", "extract_settings", "column_mappings", "run_schedules")
+    tables = read_tables(
+        spark, data_dir, "config_edits", "erp_clients", "extract_settings", "column_mappings", "run_schedules"
+    )
     remaining = maintenance.purge_deleted_clients(*tables, workspace or Workspace(spark))
-    ids = (rows.selectExpr(f"'{name}' AS table_name", f"{rows.columns[0]} AS kept_id") for name, rows in remaining.items())
+    ids = (
+        rows.selectExpr(f"'{name}' AS table_name", f"{rows.columns[0]} AS kept_id") for name, rows in remaining.items()
+    )
     return reduce(DataFrame.union, ids)
 
 

@@ -76,7 +76,9 @@ def resume_inbox_run(
 ) -> DataFrame:
     """Restart the inbox job: skip what the run log shows as done, retry what failed and run what is new."""
     decided = inbox.resume(_inbox(spark, data_dir, inbox_root, workspace), read_table(spark, data_dir, "run_log"))
-    return decided.selectExpr("delivery_id AS file_id", "settings_id", "attempts", "decision", "outcome", "rows_written")
+    return decided.selectExpr(
+        "delivery_id AS file_id", "settings_id", "attempts", "decision", "outcome", "rows_written"
+    )
 
 
 def scan_delimited(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.jobs import balances
 from ledgersieve.operators.typed_rows import SNAPSHOT
 from ledgersieve.queries.inputs import fx_rows, ledger_rows
-from ledgersieve.reports import currency, ledger, profiles
+from ledgersieve.reports import currency, ledger, profiles, unique_keys
 from ledgersieve.sinks.workspace import Workspace
 from ledgersieve.sources.tables import LEDGER_COLUMNS, read_table
 
@@ -73,7 +73,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the smallest column sets that could be a feed's key without rejecting its past files."""
-    return profiles.discover_unique_keys(ledger_rows(spark, data_dir))
+    return unique_keys.discover_unique_keys(ledger_rows(spark, data_dir))
 
 
 def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

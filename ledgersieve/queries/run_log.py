@@ -68,7 +68,11 @@ def monthly_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_run_log(
-    spark: SparkSession, data_dir: str, *, pages: Sequence[str] = ("1", "7", "abc", "0", "999999999"), page_size: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pages: Sequence[str] = ("1", "7", "abc", "0", "999999999"),
+    page_size: int = 20,
 ) -> DataFrame:
     """Serve pages of the run log, newest first. A bad page number gets the first or the last page."""
     log = read_table(spark, data_dir, "run_log").select("etl_id", "rec_file_name", "status")

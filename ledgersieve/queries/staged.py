@@ -17,7 +17,9 @@ def etl_gl_balances(spark: SparkSession, data_dir: str, *, workspace: Workspace
     """Check ledger balance files under one fixed ruleset, hold back the bad ones and clean the rest."""
     rows = ledger_rows(spark, data_dir)
     clean = staged.apply_ruleset(rows, LEDGER_COLUMNS, GL_BALANCES, workspace or Workspace(spark), "gl_balances")
-    return clean.select("row_id", "source_file", *(name for name in LEDGER_COLUMNS if name in GL_BALANCES.named_columns))
+    return clean.select(
+        "row_id", "source_file", *(name for name in LEDGER_COLUMNS if name in GL_BALANCES.named_columns)
+    )
 
 
 def cleanse_fx_rates(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:

@@ -98,7 +98,9 @@ def stream_file_checks(
     spark: SparkSession, data_dir: str, *, every: str | None = None, workspace: Workspace | None = None
 ) -> DataFrame:
     """Check ledger files while their rows are still arriving, catching repeated keys across batches."""
-    return staged.check_arriving_files(follow_table(spark, data_dir, "ledger_rows"), workspace or Workspace(spark), every)
+    return staged.check_arriving_files(
+        follow_table(spark, data_dir, "ledger_rows"), workspace or Workspace(spark), every
+    )
 
 
 def stream_latest_rates(

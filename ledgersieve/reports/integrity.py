@@ -1,16 +1,14 @@
 """Audits of the stored configuration."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.operators.matching import with_named_setting
+from ledgersieve.operators.matching import FEED_IDS, with_named_setting
 from ledgersieve.operators.prefixes import overlapping_pairs
 from ledgersieve.operators.skew import broadcast_fixed, lookup
 from ledgersieve.operators.staging import stage
 from ledgersieve.plans.catalogue import parse_rulesets
-from ledgersieve.plans.codes import ID_COLUMNS, code_list, codes_of
+from ledgersieve.plans.codes import code_list, codes_of
 
 
 def _problems(rows: DataFrame, subject: str, **details: str) -> DataFrame:
@@ -35,35 +33,48 @@ def config_integrity(
     schedules: DataFrame,
 ) -> DataFrame:
     """Every ``problem`` of a setting, ruleset or schedule. A sound configuration gives no rows."""
-    parsed = stage(parse_rulesets(rulesets, codes).select("ruleset_id", "named_columns", "unknown_rules", "unknown_types"))
-    destinations = mappings.groupBy("settings_id", "dest_column").agg(F.count("*").alias("uses"))
-    layouts = destinations.groupBy("settings_id").agg(
-        F.expr("collect_list(dest_column) AS mapped"), F.expr("collect_list(dest_column) FILTER (WHERE uses > 1) AS repeated")
-    )
-    links = clients.selectExpr(
-        "client_id", "true AS has_client", "coalesce(erp_ids, array()) AS erp_ids", "coalesce(tool_ids, array()) AS tool_ids"
+    parsed = stage(parse_rulesets(rulesets, codes).drop("details", "validations", "steps"))
+    unnamed = with_named_setting(schedules, settings, "left_anti")
+    return (
+        _setting_problems(settings, mappings, parsed, codes, clients)
+        .union(ruleset_problems(parsed))
+        .union(_problems(unnamed, "scheduler_id", no_setting="array(file_name_start)"))
     )
-    joined = lookup(settings, links, ["client_id"], "left", spread_by="settings_id")
-    needs = broadcast_fixed(parsed.selectExpr("ruleset_id", "true AS has_ruleset", "named_columns"))
-    joined = joined.join(needs, "ruleset_id", "left")
-    for kind in ("erp", "tool", "file_type"):
-        joined = joined.join(code_list(codes, kind, **{f"has_{kind}": "true"}), ID_COLUMNS[kind], "left")
 
-    ids = {"client": "client_id", "ruleset": "ruleset_id"} | {kind: ID_COLUMNS[kind] for kind in ("erp", "tool", "file_type")}
-    dangling = ", ".join(f"IF(has_{kind}, NULL, '{name}')" for kind, name in ids.items())
-    unlinked = ", ".join(f"IF(array_position({name}s, {name}) = 0, '{name}', NULL)" for name in ("erp_id", "tool_id"))
-    of_settings = _problems(
-        joined.join(layouts, "settings_id", "left"),
+
+def _setting_problems(
+    settings: DataFrame, mappings: DataFrame, parsed_rulesets: DataFrame, codes: DataFrame, clients: DataFrame
+) -> DataFrame:
+    links = clients.selectExpr("client_id", "true AS has_client_id", "erp_ids", "tool_ids")
+    needs = parsed_rulesets.selectExpr("ruleset_id", "true AS has_ruleset_id", "named_columns")
+    layouts = (
+        mappings.groupBy("settings_id", "dest_column")
+        .agg(F.count("*").alias("uses"))
+        .groupBy("settings_id")
+        .agg(
+            F.expr("collect_list(dest_column) AS mapped"),
+            F.expr("collect_list(dest_column) FILTER (WHERE uses > 1) AS repeated"),
+        )
+    )
+    looked_up = (
+        lookup(settings, links, ["client_id"], "left", spread_by="settings_id")
+        .join(broadcast_fixed(needs), "ruleset_id", "left")
+        .join(code_list(codes, "erp", has_erp_id="true"), "erp_id", "left")
+        .join(code_list(codes, "tool", has_tool_id="true"), "tool_id", "left")
+        .join(code_list(codes, "file_type", has_dest_file_id="true"), "dest_file_id", "left")
+        .join(layouts, "settings_id", "left")
+    )
+    dangling = ", ".join(f"IF(has_{name}, NULL, '{name}')" for name in (*FEED_IDS, "ruleset_id"))
+    unlinked = ", ".join(f"IF(array_contains({name}s, {name}), NULL, '{name}')" for name in ("erp_id", "tool_id"))
+    return _problems(
+        looked_up,
         "settings_id",
         unknown_reference=f"array({dangling})",
-        unlinked=f"array({unlinked})",
+        unlinked=f"IF(has_client_id, array({unlinked}), NULL)",
         no_mapping="array(IF(mapped IS NULL, '', NULL))",
         repeated_destination="repeated",
         unmapped_column="array_except(named_columns, mapped)",
     )
-    unnamed = with_named_setting(schedules, settings, "left_anti")
-    of_schedules = _problems(unnamed, "scheduler_id", no_setting="array(file_name_start)")
-    return reduce(DataFrame.union, [of_settings, ruleset_problems(parsed), of_schedules])
 
 
 def prefix_conflicts(settings: DataFrame) -> DataFrame:

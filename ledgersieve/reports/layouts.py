@@ -27,17 +27,16 @@ def _own_headers(files: DataFrame, settings: DataFrame) -> DataFrame:
 
 def _matched_headers(files: DataFrame, settings: DataFrame) -> DataFrame:
     """Each file's ``header`` under the separator of every setting that it matches."""
-    return read_headers(match_files(files, settings).join(_header_spans(files).select("file_id", "file_text"), "file_id"))
+    return read_headers(
+        match_files(files, settings).join(_header_spans(files).select("file_id", "file_text"), "file_id")
+    )
 
 
 def header_catalogue(files: DataFrame, settings: DataFrame) -> DataFrame:
     """One row per header field of each file."""
-    fields = "transform(header, (name, index) -> struct(index + 1 AS column_no, name, array_position(header, name) AS first))"
-    return (
-        _own_headers(files, settings)
-        .selectExpr("file_id", f"inline({fields})")
-        .selectExpr("file_id", "column_no", "name AS column_name", "first < column_no AS is_repeat")
-    )
+    fields = """transform(header, (name, index) -> struct(
+        index + 1 AS column_no, name AS column_name, array_position(header, name) <= index AS is_repeat))"""
+    return _own_headers(files, settings).selectExpr("file_id", f"inline({fields})")
 
 
 def mapping_coverage(files: DataFrame, settings: DataFrame, mappings: DataFrame) -> DataFrame:
@@ -87,7 +86,9 @@ def layout_families(files: DataFrame, settings: DataFrame) -> DataFrame:
     hashes = F.transform(names, lambda name: F.xxhash64(name).cast("decimal(19,0)") * 2**32 + F.hash(name))
     hashed = computed_once(_own_headers(files, settings), hashes=hashes.cast("array<decimal(38,0)>"))
     members = stage(
-        hashed.selectExpr("file_id", "hashes", "aggregate(hashes, CAST(0 AS decimal(38,0)), (sum, h) -> sum + h) AS layout")
+        hashed.selectExpr(
+            "file_id", "hashes", "aggregate(hashes, CAST(0 AS decimal(38,0)), (sum, h) -> sum + h) AS layout"
+        )
     )
     layouts = stage(
         members.groupBy("layout").agg(
@@ -127,7 +128,11 @@ def infer_column_types(files: DataFrame, settings: DataFrame) -> DataFrame:
         .groupBy(F.col("delivery_id").alias("file_id"), "column_no", "column_name")
         .agg(F.max(width).alias("width"), F.expr("count(record_no) - count(cell) AS null_cells"))
         .selectExpr(
-            "file_id", "column_no", "column_name", "elt(width, 'bigint', 'double', 'string') AS inferred_type", "null_cells"
+            "file_id",
+            "column_no",
+            "column_name",
+            "elt(width, 'bigint', 'double', 'string') AS inferred_type",
+            "null_cells",
         )
     )
 

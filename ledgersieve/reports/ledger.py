@@ -20,7 +20,12 @@ _TOTAL = "decimal(28,2)"
 
 def control_totals(ledger: DataFrame) -> DataFrame:
     """Debits and credits per file and currency, and the total that dropping the signs would give."""
-    totals = {"debit_total": "debit", "credit_total": "credit", "net_total": "debit - credit", "unsigned_total": "debit + credit"}
+    totals = {
+        "debit_total": "debit",
+        "credit_total": "credit",
+        "net_total": "debit - credit",
+        "unsigned_total": "debit + credit",
+    }
     return (
         with_amount(ledger)
         .groupBy("source_file", "currency")
@@ -30,7 +35,9 @@ def control_totals(ledger: DataFrame) -> DataFrame:
             F.expr("sum(greatest(amount, 0)) AS debit"),
             F.expr("sum(greatest(-amount, 0)) AS credit"),
         )
-        .selectExpr("* EXCEPT (debit, credit)", *(f"CAST({total} AS {_TOTAL}) AS {name}" for name, total in totals.items()))
+        .selectExpr(
+            "* EXCEPT (debit, credit)", *(f"CAST({total} AS {_TOTAL}) AS {name}" for name, total in totals.items())
+        )
     )
 
 
@@ -108,7 +115,9 @@ def reconcile_subledgers(ledger: DataFrame, codes: DataFrame) -> DataFrame:
             "subledger",
             "sub_total",
             f"{GENERAL_LEDGER} AS gl_total",
-            "CASE WHEN gl_total IS NULL THEN 'no_gl' WHEN gl_total = sub_total THEN 'agrees' ELSE 'differs' END AS verdict",
+            """CASE WHEN gl_total IS NULL THEN 'no_gl'
+                    WHEN gl_total = sub_total THEN 'agrees'
+                    ELSE 'differs' END AS verdict""",
         )
     )
 

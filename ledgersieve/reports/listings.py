@@ -54,7 +54,9 @@ def settings_listing(settings: DataFrame, clients: DataFrame, codes: DataFrame,
     return (
         _with_feed_names(settings, clients, codes, "settings_id")
         .join(broadcast_fixed(rulesets.select("ruleset_id", "ruleset_name")), "ruleset_id")
-        .select("settings_id", "client_name", "erp_name", "tool_name", "dest_file_name", "ruleset_name", "file_name_start")
+        .select(
+            "settings_id", "client_name", "erp_name", "tool_name", "dest_file_name", "ruleset_name", "file_name_start"
+        )
     )
 
 
@@ -99,11 +101,13 @@ def cascade_options(settings: DataFrame, codes: DataFrame) -> DataFrame:
 
 def client_links(clients: DataFrame, codes: DataFrame) -> DataFrame:
     """The existing ERPs and tools that each client is linked to."""
-    links = clients.selectExpr("client_id", "stack(2, 'erp', erp_ids, 'tool', tool_ids) AS (link_kind, ids)").selectExpr(
-        "client_id", "link_kind", "explode(array_distinct(ids)) AS link_id"
-    )
     names = codes.selectExpr("kind AS link_kind", "code_id AS link_id", "code_name AS link_name")
-    return links.join(broadcast_fixed(names), ["link_kind", "link_id"]).select("client_id", "link_kind", "link_id", "link_name")
+    return (
+        clients.selectExpr("client_id", "stack(2, 'erp', erp_ids, 'tool', tool_ids) AS (link_kind, ids)")
+        .withColumn("link_id", F.explode(F.array_distinct("ids")))
+        .join(broadcast_fixed(names), ["link_kind", "link_id"])
+        .select("client_id", "link_kind", "link_id", "link_name")
+    )
 
 
 def search_masters(codes: DataFrame, terms: Sequence[str]) -> DataFrame:

@@ -32,7 +32,9 @@ def numbered_mappings(edits: DataFrame) -> DataFrame:
     pairs = "slice(arrays_zip(source_cols, dest_cols), 1, least(size(source_cols), size(dest_cols)))"
     return (
         edits_of(edits, "save_settings")
-        .selectExpr("edit_id", "size(dest_cols) <= size(source_cols) AS is_complete", f"posexplode({pairs}) AS (position, pair)")
+        .selectExpr(
+            "edit_id", "size(dest_cols) <= size(source_cols) AS is_complete", f"posexplode({pairs}) AS (position, pair)"
+        )
         .selectExpr(
             "edit_id",
             "position + 1 AS ordinal",
@@ -78,9 +80,19 @@ def revalidate(files: StagedFiles, rulesets: DataFrame, edits: DataFrame, codes:
     failed = (
         files.violations_under(versions, "version")
         .groupBy(FILE)
-        .agg(*(F.expr(f"max(size(violations)) FILTER (WHERE version = '{v}') AS failed_{v}") for v in ("before", "after")))
+        .agg(
+            *(
+                F.expr(f"max(size(violations)) FILTER (WHERE version = '{v}') AS failed_{v}")
+                for v in ("before", "after")
+            )
+        )
+    )
+    edited = lookup(
+        files.rows.select(FILE).distinct(),
+        saves.select("ruleset_id", "edit_id"),
+        ["ruleset_id"],
+        spread_by="source_file",
     )
-    edited = lookup(files.rows.select(FILE).distinct(), saves.select("ruleset_id", "edit_id"), ["ruleset_id"], spread_by="source_file")
     verdicts = (
         f"CASE WHEN failed_{v} > 0 THEN 'invalid' WHEN failed_{v} = 0 THEN 'valid' ELSE 'bad_config' END AS verdict_{v}"
         for v in ("before", "after")

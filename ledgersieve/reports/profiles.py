@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.checks import CHECKED_TYPES
 from ledgersieve.functions.text import as_code, trimmed
 from ledgersieve.functions.times import month_start
-from ledgersieve.operators.skew import lookup
-from ledgersieve.operators.staging import stage
-from ledgersieve.operators.typed_rows import with_amount
+from ledgersieve.operators.typed_rows import FEED, with_amount
 
-FEED = ["client_id", "dest_file_id"]
-
-KEY_CANDIDATES = ("companycode", "account", "profitcenter", "costcenter", "fiscalyear", "period")
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 # 2^14 registers give a standard error of 0.8 percent.
@@ -33,7 +28,9 @@ def profile_columns(ledger: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .withColumn("length", F.length(trimmed("cell")))
     )
-    passed_types = (F.when(F.every(F.when(F.isnotnull("cell"), test("cell"))), name) for name, (test, _) in CHECKED_TYPES.items())
+    passed_types = (
+        F.when(F.every(F.when(F.isnotnull("cell"), test("cell"))), name) for name, (test, _) in CHECKED_TYPES.items()
+    )
     return values.groupBy(column).agg(
         F.expr("sum(n) AS row_count"),
         F.expr("sum(IF(cell IS NULL, n, 0)) AS null_cells"),
@@ -45,52 +42,6 @@ def profile_columns(ledger: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def discover_unique_keys(ledger: DataFrame, candidates: Sequence[str] = KEY_CANDIDATES) -> DataFrame:
-    """The minimal sets of candidate columns that tell apart the distinct rows of each file of a feed.
-
-    Sets are bit masks. Trying all of them would shuffle every row dozens of times, so a first pass
-    narrows them down per feed: a column is in every key if the others together are none, and it is in
-    no minimal key if it never varies within a file. Only the sets that are still open are then tried.
-    """
-    bits = {name: 1 << index for index, name in enumerate(candidates)}
-    everything = sum(bits.values())
-    rows = stage(ledger.select(*FEED, "source_file", *candidates).distinct())
-
-    def non_keys(tried: DataFrame) -> DataFrame:
-        """For each feed, those of its rows' ``masks`` under which two rows of a file are equal."""
-        masked = (F.expr(f"IF(mask & {bit} != 0, {name}, NULL)") for name, bit in bits.items())
-        groups = tried.withColumn("mask", F.explode("masks")).groupBy(*FEED, "source_file", "mask", *masked).count()
-        return groups.where("count > 1").groupBy(FEED).agg(F.collect_set("mask").alias("non_keys"))
-
-    varying = " + ".join(
-        f"IF(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), {bit}, 0)" for name, bit in bits.items()
-    )
-    feeds = rows.groupBy(*FEED, "source_file").agg(F.expr(f"{varying} AS varying"))
-    open_sets = stage(
-        feeds.groupBy(FEED)
-        .agg(F.bit_or("varying").alias("varying"))
-        .join(non_keys(rows.withColumn("masks", F.lit([everything - bit for bit in bits.values()]))), FEED, "left")
-        .selectExpr(*FEED, "varying", f"coalesce(aggregate(non_keys, 0, (all, m) -> all | ({everything} - m)), 0) AS needed")
-        .selectExpr(
-            *FEED,
-            "varying",
-            f"filter(sequence(1, {everything}), m -> m & needed = needed AND m | varying = varying AND m != varying) AS masks",
-        )
-    )
-    spread = rows.withColumn("values", F.struct("source_file", *candidates))
-    refuted = non_keys(lookup(spread, open_sets.where("size(masks) > 0"), FEED, spread_by="values"))
-
-    # All varying columns together are a key. If none varies, any single column is one.
-    sure_keys = f"IF(varying = 0, array({', '.join(map(str, bits.values()))}), array(varying))"
-    names = ", ".join(f"IF(mask & {bit} != 0, '{name}', NULL)" for name, bit in bits.items())
-    return (
-        open_sets.join(refuted, FEED, "left")
-        .selectExpr(*FEED, f"concat(array_except(masks, coalesce(non_keys, array())), {sure_keys}) AS keys")
-        .selectExpr(*FEED, "explode(filter(keys, k -> NOT exists(keys, part -> part != k AND part & k = part))) AS mask")
-        .selectExpr(*FEED, f"concat_ws(',', {names}) AS key_columns", "bit_count(mask) AS key_size")
-    )
-
-
 def approx_distinct_accounts(ledger: DataFrame) -> DataFrame:
     """Distinct accounts per file type and month, with totals that are unions of the monthly sketches."""
     levels = ["dest_file_id", "received_month"]

@@ -57,7 +57,9 @@ def convert_amounts(ledger: DataFrame) -> DataFrame:
         "row_id", "stack(3, 'ccy1amt', ccy1amt, 'ccy2amt', ccy2amt, 'ccy3amt', ccy3amt) AS (column_name, raw)"
     )
     filled = rules.empty_to_zero(F.col("raw"))
-    texts = amounts.select("row_id", "column_name", filled.alias("filled"), rules.replace_values(filled).alias("unsigned_text"))
+    texts = amounts.select(
+        "row_id", "column_name", filled.alias("filled"), rules.replace_values(filled).alias("unsigned_text")
+    )
     return texts.withColumns({"as_double": to_double("filled"), "unsigned_double": to_double("unsigned_text")})
 
 

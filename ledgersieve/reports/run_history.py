@@ -24,7 +24,8 @@ _LOGGED_VIOLATION = r"\{'[^']*+': '([^']*+)'\}"
 
 def dashboard_counts(clients: DataFrame, codes: DataFrame, schedules: DataFrame, log: DataFrame) -> DataFrame:
     """The headline figures, as one row."""
-    return log.agg(F.expr(f"count_if({SUCCEEDED}) AS success_count"), F.expr(f"count_if({REJECTED}) AS failed_count")).select(
+    runs = log.selectExpr(f"count_if({SUCCEEDED}) AS success_count", f"count_if({REJECTED}) AS failed_count")
+    return runs.select(
         clients.selectExpr("count(*)").scalar().alias("client_count"),
         codes_of(codes, "file_type").selectExpr("count(*)").scalar().alias("file_type_count"),
         schedules.selectExpr("count(*)").scalar().alias("schedule_count"),
@@ -132,7 +133,10 @@ def overdue_schedules(
     last_runs = (
         log.where(F.col("entry_date") <= at(as_of))
         .groupBy("settings_id")
-        .agg(F.max("entry_date").alias("last_run_at"), F.expr(f"max(entry_date) FILTER (WHERE {SUCCEEDED}) AS last_success_at"))
+        .agg(
+            F.max("entry_date").alias("last_run_at"),
+            F.expr(f"max(entry_date) FILTER (WHERE {SUCCEEDED}) AS last_success_at"),
+        )
     )
     waiting_since = F.greatest("date_from", "last_success_at")
     days = F.extract(F.lit("DAY"), at(as_of) - waiting_since)

@@ -39,4 +39,8 @@ class OutFolders:
         if not self.contents.exists():
             return runs
         held = self.contents.read(keys_of=runs).select(*RESULT, F.struct(*_RECENCY).alias("held"))
-        return runs.join(held, RESULT, "left").where(F.isnull("held") | (F.struct(*_RECENCY) >= F.col("held"))).drop("held")
+        return (
+            runs.join(held, RESULT, "left")
+            .where(F.isnull("held") | (F.struct(*_RECENCY) >= F.col("held")))
+            .drop("held")
+        )

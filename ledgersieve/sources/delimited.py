@@ -180,6 +180,9 @@ def read_by_line(spark: SparkSession, path: str, separator: str = DEFAULT_SEPARA
     numbered = lookup(lines, starts, split, spread_by="serial").withColumn(
         "row_id", F.expr("split_start + serial - first_serial")
     )
-    fault = F.when(_is_unclosed(line, between), UNCLOSED_QUOTE).when(F.array_size("cells") > F.size("header"), WIDE_RECORD)
+    fault = (
+        F.when(_is_unclosed(line, between), UNCLOSED_QUOTE)
+        .when(F.array_size("cells") > F.size("header"), WIDE_RECORD)
+    )
     records = computed_once(numbered, cells=F.when(F.expr("row_id > header_id"), _cells(line, between)))
     return records.select("source_file", "row_id", "header", "cells", fault.alias("fault"))

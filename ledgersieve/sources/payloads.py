@@ -41,7 +41,10 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         "client_id",
         "received_at AS delivered_at",
         "body",
-        *(f"IF(schema_of_variant(get(parts, 0).{k}) = 'STRING', string(get(parts, 0).{k}), NULL) AS {k}" for k in ENVELOPE),
+        *(
+            f"IF(schema_of_variant(get(parts, 0).{k}) = 'STRING', string(get(parts, 0).{k}), NULL) AS {k}"
+            for k in ENVELOPE
+        ),
         "map_keys(get(parts, 0).filedata) AS header",
         "map_values(get(parts, 0).filedata) AS lists",
         "size(parts) = 2 AND get(parts, 0) IS NOT NULL AND get(parts, 1)._seal = seal AS is_object",

@@ -30,7 +30,9 @@ def watch_inbox(files: DataFrame, config: Configuration, workspace: Workspace, e
     run_stream(files, handle, workspace, "inbox", every)
 
 
-def serve_requests(requests: DataFrame, config: Configuration, workspace: Workspace, every: str | None = None) -> DataFrame:
+def serve_requests(
+    requests: DataFrame, config: Configuration, workspace: Workspace, every: str | None = None
+) -> DataFrame:
     """Process each request once, and return the tallies of outcomes per client and day.
 
     The stored verdicts tell which requests are done, so the stream needs no state that grows forever.
@@ -45,7 +47,9 @@ def serve_requests(requests: DataFrame, config: Configuration, workspace: Worksp
         new.quarantine(verdicts)
         new.publish(verdicts, config.rulebook)
         tallies = verdicts.selectExpr(
-            "client_id", "date(delivered_at) AS request_day", *(f"{value} AS {name}" for name, value in _TALLIES.items())
+            "client_id",
+            "date(delivered_at) AS request_day",
+            *(f"{value} AS {name}" for name, value in _TALLIES.items()),
         )
         run.keyed_table("request_tallies", _DAY).merge(add_up(tallies), add_up)
 

@@ -93,7 +93,12 @@ def track_pickups(files: DataFrame, log: DataFrame, workspace: Workspace, every:
             ordered.with_next(run=F.expr("IF(etl_id IS NULL, NULL, struct(at, etl_id, status))"))
             .where("file_id IS NOT NULL AND is_reopened")
             .withColumn("run", F.expr("IF(run.at <= at + INTERVAL 24 HOURS, run, NULL)"))
-            .select("file_id", "run.etl_id", "run.status", seconds_between(F.col("at"), F.col("run.at")).alias("delay_seconds"))
+            .select(
+                "file_id",
+                "run.etl_id",
+                "run.status",
+                seconds_between(F.col("at"), F.col("run.at")).alias("delay_seconds"),
+            )
         )
         run.keyed_table("pickups", ["file_id"]).upsert(pickups)
 

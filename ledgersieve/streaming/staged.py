@@ -57,7 +57,9 @@ def check_arriving_files(ledger: DataFrame, workspace: Workspace, every: str | N
     def table(run: Workspace) -> KeyedTable:
         return run.keyed_table("file_checks", ["source_file"])
 
-    run_stream(state, lambda changes, run: table(run).merge(verdicts(changes), verdicts), workspace, "file_checks", every)
+    run_stream(
+        state, lambda changes, run: table(run).merge(verdicts(changes), verdicts), workspace, "file_checks", every
+    )
     return table(workspace).read().select("source_file", "row_count", "repeated_keys", *faults, "status")
 
 

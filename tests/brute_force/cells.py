@@ -162,7 +162,9 @@ class Rules:
     def __init__(self, stored, codes):
         by_id = {code.code_id: code for code in codes if code.kind == "rule"}
         empty = {"column_name": "", "column_type": "", "column_length": 0, "required": 0, "rules": ""}
-        self.entries = [{key: (entry or {}).get(key) or none for key, none in empty.items()} for entry in stored.details or []]
+        self.entries = [
+            {key: (entry or {}).get(key) or none for key, none in empty.items()} for entry in stored.details or []
+        ]
         self.keys = items(stored.uniq_flds)
         self.first_entries = {}
         for entry in self.entries:
@@ -170,7 +172,9 @@ class Rules:
         written = [(entry["column_name"], item) for entry in self.entries for item in items(entry["rules"])]
         self.steps = [(column, by_id.get(digits_as_id(item))) for column, item in written]
         self.unknown_rules = {item for _, item in written if digits_as_id(item) not in by_id}
-        self.unknown_types = {entry["column_type"] for entry in self.entries if entry["column_type"].lower() not in TYPES}
+        self.unknown_types = {
+            entry["column_type"] for entry in self.entries if entry["column_type"].lower() not in TYPES
+        }
         self.named = {*self.keys, *self.first_entries}
 
     def fits(self, columns):

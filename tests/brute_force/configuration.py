@@ -45,7 +45,9 @@ def blockers_by_edit(tables):
 @model
 def admit_new_settings(tables):
     for edit, blockers in blockers_by_edit(tables):
-        yield edit.edit_id, "incomplete" if blockers is None else "refused" if blockers else "admitted", len(blockers or [])
+        yield edit.edit_id, "incomplete" if blockers is None else "refused" if blockers else "admitted", len(
+            blockers or []
+        )
 
 
 @model
@@ -81,7 +83,9 @@ def config_integrity(tables):
 
     for setting in tables.extract_settings:
         subject, client = setting.settings_id, clients.get(setting.client_id)
-        yield from (("unknown_reference", subject, name) for name, ids in known.items() if getattr(setting, name) not in ids)
+        yield from (
+            ("unknown_reference", subject, name) for name, ids in known.items() if getattr(setting, name) not in ids
+        )
         for name in ("erp_id", "tool_id"):
             if client and getattr(setting, name) not in (getattr(client, name + "s") or []):
                 yield "unlinked", subject, name

@@ -106,7 +106,10 @@ class Feeds:
 
 def file_runs(tables, files=None):
     feeds = Feeds(tables)
-    return [(file, setting, feeds.run(setting, read(file, separator_of(setting)))) for file, setting in matches(tables, files)]
+    return [
+        (file, setting, feeds.run(setting, read(file, separator_of(setting))))
+        for file, setting in matches(tables, files)
+    ]
 
 
 def out_folders(tables):
@@ -151,7 +154,9 @@ def stream_run_log(tables):
 
 @model
 def run_due_schedules(tables):
-    delivered = sorted((f for f in tables.inbox_files if f.modified_at <= AS_OF), key=lambda f: (f.modified_at, f.file_id))
+    delivered = sorted(
+        (f for f in tables.inbox_files if f.modified_at <= AS_OF), key=lambda f: (f.modified_at, f.file_id)
+    )
     lying = {(file.client_id, file.tool_id, file.file_name): file for file in delivered}
     runs = grouped(file_runs(tables, lying.values()), lambda item: item[1].settings_id)
     settings, feeds = {setting.settings_id: setting for setting in tables.extract_settings}, Feeds(tables)
@@ -161,7 +166,10 @@ def run_due_schedules(tables):
             continue
         ids = schedule.scheduler_id, setting.settings_id
         own = [run for _, _, run in runs[setting.settings_id]]
-        if any(getattr(schedule, name) != getattr(setting, name) for name in ("client_id", "erp_id", "tool_id", "dest_file_id")):
+        if any(
+            getattr(schedule, name) != getattr(setting, name)
+            for name in ("client_id", "erp_id", "tool_id", "dest_file_id")
+        ):
             yield *ids, "mismatch", 0, 0, 0
         elif not feeds.is_usable(setting):
             yield *ids, "bad_config", 0, 0, 0
@@ -174,8 +182,12 @@ def run_due_schedules(tables):
 def resume_inbox_run(tables):
     log = grouped(tables.run_log, lambda row: (row.settings_id, row.rec_file_name))
     for file, setting, run in file_runs(tables):
-        statuses = [row.status for row in log[setting.settings_id, file.file_name] if row.entry_date >= file.modified_at]
-        result = ("skipped", None, 0) if 200 in statuses else ("retried" if statuses else "new", run.outcome, len(run.rows))
+        statuses = [
+            row.status for row in log[setting.settings_id, file.file_name] if row.entry_date >= file.modified_at
+        ]
+        result = ("skipped", None, 0) if 200 in statuses else (
+            "retried" if statuses else "new", run.outcome, len(run.rows)
+        )
         yield file.file_id, setting.settings_id, len(statuses), *result
 
 
@@ -224,7 +236,9 @@ def map_columns(tables):
         header, records = read(file, separator_of(setting)) or ([], [])
         for record_no, record in enumerate(records, 1):
             for column_no, row in enumerate(feeds.mappings[setting.settings_id], 1):
-                yield file.file_id, setting.settings_id, record_no, column_no, row.dest_column, source_value(row, header, record)
+                yield file.file_id, setting.settings_id, record_no, column_no, row.dest_column, source_value(
+                    row, header, record
+                )
 
 
 @model
@@ -282,7 +296,9 @@ def parse_body(body):
         parsed = json.loads(body, parse_constant=refuse)
         lists = list(parsed["filedata"].values())
         is_table = all(isinstance(values, list) and len(values) == len(lists[0]) for values in lists)
-        return parsed if is_table and all(isinstance(parsed[key], str) for key in ("aid", "type", "sid", "cid")) else None
+        return parsed if is_table and all(
+            isinstance(parsed[key], str) for key in ("aid", "type", "sid", "cid")
+        ) else None
     except (ValueError, TypeError, KeyError, AttributeError):
         return None
 
@@ -293,7 +309,9 @@ def payload(body):
 
 
 def requests(tables):
-    return [(request, parse_body(request.body)) for request in {row.request_id: row for row in tables.api_requests}.values()]
+    return [
+        (request, parse_body(request.body)) for request in {row.request_id: row for row in tables.api_requests}.values()
+    ]
 
 
 def resolve(tables, request, body):
@@ -305,7 +323,11 @@ def resolve(tables, request, body):
         return tool, file_type, None, "unknown_code", None
     for level in (3, 2, 1):
         wanted = request.client_id, tool, file_type, 1, "_".join([body["type"], body["sid"], body["cid"]][:level])
-        found = [s for s in tables.extract_settings if (s.client_id, s.tool_id, s.dest_file_id, s.erp_id, s.file_name_start) == wanted]
+        found = [
+            s
+            for s in tables.extract_settings
+            if (s.client_id, s.tool_id, s.dest_file_id, s.erp_id, s.file_name_start) == wanted
+        ]
         if found:
             return tool, file_type, level, *(("resolved", found[0]) if len(found) == 1 else ("ambiguous", None))
     return tool, file_type, None, "no_settings", None
@@ -348,14 +370,18 @@ def process_api_requests(tables):
 @model
 def deliver_api_extracts(tables):
     ordered = sorted(request_runs(tables), key=lambda item: (item[0].received_at, item[0].request_id))
-    folders = {(request.client_id, setting.tool_id, name): (request, run) for request, setting, name, run in ordered if name}
+    folders = {
+        (request.client_id, setting.tool_id, name): (request, run) for request, setting, name, run in ordered if name
+    }
     for place, (request, run) in folders.items():
         yield from ((*place, line_no, request.request_id, line) for line_no, line in enumerate(run.lines()))
 
 
 @model
 def stream_api_requests(tables):
-    for day, items in grouped(request_runs(tables), lambda item: (item[0].client_id, item[0].received_at.date())).items():
+    for day, items in grouped(
+        request_runs(tables), lambda item: (item[0].client_id, item[0].received_at.date())
+    ).items():
         outcomes = Counter(run.outcome for *_, run in items)
         rejected, processed = outcomes["invalid"] + outcomes["rule_failed"], outcomes["processed"]
         yield *day, len(items) - rejected - processed, rejected, processed, sum(len(run.rows) for *_, run in items)

@@ -48,7 +48,9 @@ def in_current_files(rows):
 def quotes(tables):
     """(client, day, from, to, rate, row), with the winner among equals last."""
     for row in sorted(tables.fx_rows, key=lambda row: (us_date(trim(row.ratedate)) or date.min, recency(row))):
-        day, source, target, rate = us_date(trim(row.ratedate)), trim(row.fromcurrency), trim(row.tocurrency), number(row.exchangerate)
+        day, source, target, rate = us_date(
+            trim(row.ratedate)
+        ), trim(row.fromcurrency), trim(row.tocurrency), number(row.exchangerate)
         if day and source and target and source != target and 0 < (rate or 0) < inf:
             yield row.client_id, day, source, target, rate, row
 
@@ -56,7 +58,9 @@ def quotes(tables):
 @model
 def upsert_current_balances(tables):
     rows = (row for row in balances(tables) if code(row.account))
-    for line, versions in grouped(rows, lambda row: (*snapshot(row), code(row.account), code(row.profitcenter))).items():
+    for line, versions in grouped(
+        rows, lambda row: (*snapshot(row), code(row.account), code(row.profitcenter))
+    ).items():
         last = max(versions, key=recency)
         yield *line, currency(last), amount(last.ccy1amt), last.source_file, len(versions)
 
@@ -118,14 +122,19 @@ def reconcile_subledgers(tables):
         general = totals.get(ids.get("GLBALS"))
         for book in ("APBALS", "ARBALS"):
             if (total := totals.get(ids.get(book))) is not None:
-                yield *account, book, total, general, "no_gl" if general is None else "agrees" if total == general else "differs"
+                verdict = "no_gl" if general is None else "agrees" if total == general else "differs"
+                yield *account, book, total, general, verdict
 
 
 @model
 def convert_balances_usd(tables):
     direct = grouped((quote for quote in quotes(tables) if quote[3] == "USD"), lambda quote: (quote[0], quote[2]))
     for row in balances(tables):
-        known = [(day, rate) for _, day, _, _, rate, _ in direct[row.client_id, currency(row)] if day.replace(day=1) <= month(row)]
+        known = [
+            (day, rate)
+            for _, day, _, _, rate, _ in direct[row.client_id, currency(row)]
+            if day.replace(day=1) <= month(row)
+        ]
         day, rate = (None, 1.0) if currency(row) == "USD" else known[-1] if known else (None, None)
         yield row.row_id, currency(row), amount(row.ccy1amt), day, rate, rate and float(amount(row.ccy1amt)) * rate
 
@@ -163,7 +172,9 @@ def profile_columns(tables):
             values = [cell for cell in cells if cell is not None]
             lengths = [len(trim(value)) for value in values]
             kind = next((kind for kind, test in tests.items() if values and all(map(test, values))), "string")
-            yield *feed, name, len(cells), cells.count(None), lengths.count(0), len(set(values)), max(lengths, default=0), all(cells), kind
+            yield *feed, name, len(cells), cells.count(None), lengths.count(0), len(set(values)), max(
+                lengths, default=0
+            ), all(cells), kind
 
 
 @model
@@ -177,19 +188,25 @@ def discover_unique_keys(tables):
         subsets = [names for size in range(1, 7) for names in combinations(candidates, size)]
         total = distinct(rows, candidates)
         keys = [names for names in subsets if distinct(rows, names) == total]
-        yield from ((*feed, ",".join(key), len(key)) for key in keys if not any(set(other) < set(key) for other in keys))
+        yield from (
+            (*feed, ",".join(key), len(key)) for key in keys if not any(set(other) < set(key) for other in keys)
+        )
 
 
 @model
 def frequent_values(tables):
     counts = Counter((name, getattr(row, name)) for row in tables.ledger_rows for name in LEDGER_COLUMNS)
-    return [(*key, count) for key, count in counts.items() if key[1] is not None and 100 * count >= len(tables.ledger_rows)]
+    return [
+        (*key, count) for key, count in counts.items() if key[1] is not None and 100 * count >= len(tables.ledger_rows)
+    ]
 
 
 @model
 def near_duplicate_files(tables):
     files = grouped(tables.ledger_rows, lambda row: row.source_file)
-    contents = {name: {tuple(getattr(row, column) for column in LEDGER_COLUMNS) for row in rows} for name, rows in files.items()}
+    contents = {
+        name: {tuple(getattr(row, column) for column in LEDGER_COLUMNS) for row in rows} for name, rows in files.items()
+    }
     for a, b in combinations(sorted(contents), 2):
         if (shared := len(contents[a] & contents[b])) and 5 * shared >= 4 * (either := len(contents[a] | contents[b])):
             yield a, b, shared / either

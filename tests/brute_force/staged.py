@@ -43,7 +43,9 @@ def file_violations(tables):
 def quarantine_bad_cells(tables):
     for (layout, name, _), rules, members, data in files(tables):
         for check, column, _, _, bad in rules.check(data) if rules else []:
-            yield from ((layout, members[i].row_id, name, check, column, getattr(members[i], column, None)) for i in bad)
+            yield from (
+                (layout, members[i].row_id, name, check, column, getattr(members[i], column, None)) for i in bad
+            )
 
 
 @model
@@ -69,7 +71,9 @@ def rule_impact(tables):
             cells.apply_step(column, rule, columns, data)
             count = counts.setdefault((ruleset_id, step_no, column, rule.code_name), Counter())
             for old, row in zip(before, data):
-                count.update(cells=1, changed=int(old != row.get(column)), emptied=int(bool(old) and not row.get(column)))
+                count.update(
+                    cells=1, changed=int(old != row.get(column)), emptied=int(bool(old) and not row.get(column))
+                )
     return [(*step, count["cells"], count["changed"], count["emptied"]) for step, count in counts.items()]
 
 
@@ -126,7 +130,9 @@ def etl_gl_balances(tables):
 def cleanse_fx_rates(tables):
     def is_good(row):
         has_rate = row.exchangerate is None or is_money(row.exchangerate)
-        return row.ratedate and row.fromcurrency and has_rate and (row.typeid is None or cells.integer(row.typeid) is not None)
+        return row.ratedate and row.fromcurrency and has_rate and (
+            row.typeid is None or cells.integer(row.typeid) is not None
+        )
 
     for name, rows in grouped(tables.fx_rows, lambda row: row.source_file).items():
         for row in rows if all(map(is_good, rows)) else []:
@@ -180,5 +186,7 @@ def apply_regex_rules(tables):
     for rule in tables.master_codes:
         if rule.kind == "rule" and rule.code_name not in cells.BUILT_IN and (pattern := cells.pattern_of(rule)):
             for row in tables.ledger_rows:
-                if row.accountdescription and (text := pattern.sub("", row.accountdescription)) != row.accountdescription:
+                if row.accountdescription and (
+                    text := pattern.sub("", row.accountdescription)
+                ) != row.accountdescription:
                     yield rule.code_id, row.row_id, text

@@ -37,7 +37,16 @@ SOURCES = ["a", "b", "c", "A", "", "NA", "x,y|z", "[BLANK]"]
 PREFIXES = ["", "G", "GLBALS", "GLBALS_S", "GLBALS_S_C", "GLBALS_T", "APBALS", "g%", "😀"]
 FILE_NAMES = [
     *("GLBALS_S_C_20240229235959.txt", "GLBALS_S_C_20240230000000.txt", "GLBALS_T__00000101000000_x.csv", "GLBALS.txt"),
-    *("APBALS_S_C_20240101000060.a.txt", "G", ".txt", "g%.txt", "gx.TXT", "😀_é.txt", "../../up.txt", "G" * 300 + ".txt"),
+    *(
+        "APBALS_S_C_20240101000060.a.txt",
+        "G",
+        ".txt",
+        "g%.txt",
+        "gx.TXT",
+        "😀_é.txt",
+        "../../up.txt",
+        "G" * 300 + ".txt",
+    ),
 ]
 PATTERNS = {"digits_only": "[^0-9]", "no_brackets": r" ?\([^)]*\)", "broken": "([A-Z", "blank": "", "missing": None}
 RULE_IDS = {name: 41 + index for index, name in enumerate([*BUILT_IN, *PATTERNS])}
@@ -47,7 +56,12 @@ TIDY_FEED = {"client_id": 4, "erp_id": 1, "tool_id": 11, "dest_file_id": 21}
 TIDY_SETTINGS = range(41, 71)
 
 RESPONSES = [
-    *("", "Unable to apply the rule x on column {'a': 'b'}", "[{'a': 'one'}, {'b': 'one'}, {'': ''}]", "[{'a':'tight'}]"),
+    *(
+        "",
+        "Unable to apply the rule x on column {'a': 'b'}",
+        "[{'a': 'one'}, {'b': 'one'}, {'': ''}]",
+        "[{'a':'tight'}]",
+    ),
     *(f"[{{'k': 'message {letter}'}}]" for letter in "abcdeé"),
 ]
 
@@ -103,7 +117,9 @@ class _Maker(Random):
         return self.choice(ODD_TEXTS if self.random() < odd_share else USUAL.get(column, ["1", "2", None]))
 
     def links(self):
-        return {name: self.one(None, [], [1], [2, 1, 1, None], [11, 12, 77], [None, 11]) for name in ("erp_ids", "tool_ids")}
+        return {
+            name: self.one(None, [], [1], [2, 1, 1, None], [11, 12, 77], [None, 11]) for name in ("erp_ids", "tool_ids")
+        }
 
     def codes(self):
         fields = ("code_id", "kind", "code_name", "short_code", "description", "tool_id", "rule_regexp")
@@ -131,7 +147,9 @@ class _Maker(Random):
             items = [self.choice(odd_items if self.random() < 0.03 else usable) for _ in range(self.randrange(4))]
             return {
                 "column_name": "ccy1" if "ccy1" in columns and self.random() < 0.1 else self.choice(columns),
-                "column_type": self.choice(["String", "", None] * 12 + ["NUMERIC", "currency", "Currency", "Date", "Text"]),
+                "column_type": self.choice(
+                    ["String", "", None] * 12 + ["NUMERIC", "currency", "Currency", "Date", "Text"]
+                ),
                 "column_length": self.choice([0, None, 400] * 8 + [3, 10, -1]),
                 "required": self.choice([0, None] * 4 + [1, 2]),
                 "rules": ",".join(items) or self.one("", None),
@@ -165,7 +183,9 @@ class _Maker(Random):
         return usual | tidy if number in TIDY_SETTINGS else usual
 
     def mapping(self, settings_id):
-        names = self.choice([FEED_COLUMNS] * 9 + [FEED_COLUMNS[:4], [*FEED_COLUMNS, "day"], [*FEED_COLUMNS, "ccy1"], []])
+        names = self.choice(
+            [FEED_COLUMNS] * 9 + [FEED_COLUMNS[:4], [*FEED_COLUMNS, "day"], [*FEED_COLUMNS, "ccy1"], []]
+        )
         entered = datetime(2023, self.one(1, 10), 1)
         return [
             {"settings_id": settings_id, "source_column": self.choice(SOURCES), "dest_column": name}
@@ -177,14 +197,18 @@ class _Maker(Random):
         number = str(self.randrange(20, 75))
         return self.one(self.feed(), TIDY_FEED, TIDY_FEED) | {
             "date_from": self.one(None, *(self.time() for _ in range(5))),
-            "file_name_start": self.choice([number] * 12 + ["0" * 30 + number, f" {number}", f"{number}\n", "+1", "9" * 30, ""]),
+            "file_name_start": self.choice(
+                [number] * 12 + ["0" * 30 + number, f" {number}", f"{number}\n", "+1", "9" * 30, ""]
+            ),
             "active": self.one("Y", "Y", "Y", "Y", "N", "y"),
             "entry_date": date(2024, 1, 1),
         }
 
     def edit(self, number):
         rare = ["delete_ruleset", "delete_schedule", "save_client"]
-        kind = "delete_client" if number == 9 else self.choice(["save_settings"] * 7 + ["toggle_schedule", "save_ruleset"] * 3 + rare)
+        kind = "delete_client" if number == 9 else self.choice(
+            ["save_settings"] * 7 + ["toggle_schedule", "save_ruleset"] * 3 + rare
+        )
         ruleset_id = self.randrange(1, 50)
         values = self.ruleset(ruleset_id) | self.setting(number) | self.links() | {
             "ruleset_id": ruleset_id,
@@ -196,7 +220,9 @@ class _Maker(Random):
             "source_cols": self.choices([*SOURCES, None], k=self.randrange(4)),
             "dest_cols": self.choices([*FEED_COLUMNS, None], k=self.randrange(4)),
         }
-        return {name: value for name, value in values.items() if self.random() > 0.04} | {"edit_type": kind, "edited_at": self.time()}
+        return {
+            name: value for name, value in values.items() if self.random() > 0.04
+        } | {"edit_type": kind, "edited_at": self.time()}
 
     def file(self, number):
         separator = self.one("|", "|", "|", ",", "\t")
@@ -228,20 +254,54 @@ class _Maker(Random):
         upload = ["companycode", "ccy1amt", "fiscalyear", "accountdescription", "profitcenter", "[BLANK]"]
         count = 1100 if number <= 8 else self.randrange(4)
         names = self.one(upload, self.sample(SOURCES, self.randrange(7)))
-        data = {name: [self.one(self.cell(name, 0.3), self.cell(name, 0.3), -index) for index in range(count)] for name in names}
-        body = {"aid": "CLM", "type": self.one("GLBALS", "GLBALS", "APBALS"), "sid": self.one("S", "T", "S_C", "../"), "cid": "C"}
+        data = {
+            name: [self.one(self.cell(name, 0.3), self.cell(name, 0.3), -index) for index in range(count)]
+            for name in names
+        }
+        body = {
+            "aid": "CLM",
+            "type": self.one("GLBALS", "GLBALS", "APBALS"),
+            "sid": self.one("S", "T", "S_C", "../"),
+            "cid": "C",
+        }
         client_id = self.one(1, 1, 9, *[TIDY_FEED["client_id"]] * 4)
         if client_id == TIDY_FEED["client_id"]:
             body |= {"type": "GLBALS", "sid": str(self.choice(TIDY_SETTINGS)), "cid": self.one("C", "/../..")}
-        flaws = [{"aid": "clm"}, {"type": 7}, {"sid": None}, {"cid": ["C"]}, {"filedata": []}, {"filedata": None}, {"more": {"a": []}}]
+        flaws = [
+            {"aid": "clm"},
+            {"type": 7},
+            {"sid": None},
+            {"cid": ["C"]},
+            {"filedata": []},
+            {"filedata": None},
+            {"more": {"a": []}},
+        ]
         flaws += [{"filedata": data | {"z": values}} for values in (None, "", "x", 1, {}, ["x"] * 9)]
-        text = json.dumps(body | {"filedata": data} | self.choice([{}] * 50 + flaws), ensure_ascii=self.one(True, False))
-        broken = [None, "", "null", f"[{text}]", text[:-1], text + "]", text + " x", f"{text},{text}", text.replace('"', "'")]
-        return {"client_id": client_id, "received_at": self.time(), "body": self.choice([text, f" {text}\n"] * 25 + broken)}
+        text = json.dumps(
+            body | {"filedata": data} | self.choice([{}] * 50 + flaws), ensure_ascii=self.one(True, False)
+        )
+        broken = [
+            None,
+            "",
+            "null",
+            f"[{text}]",
+            text[:-1],
+            text + "]",
+            text + " x",
+            f"{text},{text}",
+            text.replace('"', "'"),
+        ]
+        return {
+            "client_id": client_id,
+            "received_at": self.time(),
+            "body": self.choice([text, f" {text}\n"] * 25 + broken),
+        }
 
     def log_row(self, _):
         return self.feed() | {
-            "p_timestamp": self.one(f"{self.time():%Y%m%d%H%M%S}", "20240310023000", "", "20240230120000", "20240101240000"),
+            "p_timestamp": self.one(
+                f"{self.time():%Y%m%d%H%M%S}", "20240310023000", "", "20240230120000", "20240101240000"
+            ),
             "exec_method": self.one("File", "File", "API"),
             "exec_type": self.one("SCHEDULER", "MANUAL", "Manual"),
             "settings_id": self.one(1, self.randrange(45)),

@@ -22,7 +22,10 @@ def test_options_reach_the_query(spark, odd_dir, capsys):
 
 
 def test_options_are_typed():
-    options = build_parser().parse_args(["overdue_schedules", "--data", "d", "--as-of", "2024-02-03T04:05", "--days", "7"])
+    options = (
+        build_parser()
+        .parse_args(["overdue_schedules", "--data", "d", "--as-of", "2024-02-03T04:05", "--days", "7"])
+    )
     assert (options.as_of.minute, options.days) == (5, 7)
 
 

@@ -53,5 +53,9 @@ def test_long_fields_wide_records_and_long_files(spark):
     field = 'ab"\r\n|' * 100_000
     wide = [f"c{index}" for index in range(20_000)]
     numbers = [[str(index)] for index in range(5_001)]
-    texts = ['h\n"' + field.replace('"', '""') + '"', "|".join(f'"{name}"' for name in wide), "\r".join(n for (n,) in numbers)]
+    texts = [
+        'h\n"' + field.replace('"', '""') + '"',
+        "|".join(f'"{name}"' for name in wide),
+        "\r".join(n for (n,) in numbers),
+    ]
     assert read(spark, texts, "|") == [[["h"], [field]], [wide], numbers]

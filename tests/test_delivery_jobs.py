@@ -21,7 +21,13 @@ CONFIGURATION = {
     "rulesets": [{"ruleset_id": 1, "details": [{"column_name": "account", "required": 1, "rules": "41"}]}],
     "erp_clients": [{"client_id": 1, "client_name": "One", "client_short": "ONE", "client_email": "one@example.com"}],
     "extract_settings": [
-        FEED | {"settings_id": key, "ruleset_id": 1, "file_name_start": prefix, "data_format": "txt", "column_delimiter": "pipe"}
+        FEED | {
+            "settings_id": key,
+            "ruleset_id": 1,
+            "file_name_start": prefix,
+            "data_format": "txt",
+            "column_delimiter": "pipe",
+        }
         for key, prefix in ((1, "GL"), (2, "UNMAPPED"))
     ],
     "column_mappings": [
@@ -29,7 +35,8 @@ CONFIGURATION = {
         {"detail_id": 2, "settings_id": 1, "source_column": "Text", "dest_column": "text", "ordinal": 2},
     ],
     "run_schedules": [
-        FEED | {"scheduler_id": key, "file_name_start": "1", "active": "Y", "date_from": datetime(2024, 1, 1)} for key in (1, 2)
+        FEED | {"scheduler_id": key, "file_name_start": "1", "active": "Y", "date_from": datetime(2024, 1, 1)}
+        for key in (1, 2)
     ],
 }
 TEXTS = {"GL März (1).txt": 'Text|Acct\r\n"é""x"|2\r\nNA|1', "GL_bad.txt": "Acct|Text\n|x", "UNMAPPED.txt": "a"}
@@ -37,13 +44,27 @@ PUBLISHED = {"1/11/GL März (1).txt": 'account\ttext\n0000000002\t"é""x"\n00000
 
 
 def delivery(file_id, name, text, day=5):
-    return FEED | {"file_id": file_id, "file_name": name, "file_text": text, "is_regular": True, "modified_at": datetime(2024, 1, day)}
+    return FEED | {
+        "file_id": file_id,
+        "file_name": name,
+        "file_text": text,
+        "is_regular": True,
+        "modified_at": datetime(2024, 1, day),
+    }
 
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
     files = [delivery(index, name, text) for index, (name, text) in enumerate(TEXTS.items())]
-    history = [{"etl_id": 70, "settings_id": 1, "rec_file_name": "GL_bad.txt", "status": 400, "entry_date": datetime(2024, 1, 5)}]
+    history = [
+        {
+            "etl_id": 70,
+            "settings_id": 1,
+            "rec_file_name": "GL_bad.txt",
+            "status": 400,
+            "entry_date": datetime(2024, 1, 5),
+        }
+    ]
     return write_tables(tmp_path / "data", inbox_files=files, run_log=history, **CONFIGURATION)
 
 
@@ -160,7 +181,9 @@ def test_an_upload_is_written_or_refused_with_its_reason(spark, tmp_path, worksp
     good |= {"accountdescription": [" a ", None], "profitcenter": [None, ""]}
     payloads = [good, good | {"ccy1amt": [None, None]}, {name: good[name] for name in good if name != "fiscalyear"}]
     bodies = (json.dumps({"aid": "", "type": "GLBALS", "sid": "", "cid": "", "filedata": data}) for data in payloads)
-    calls = [{"request_id": n, "client_id": 1, "received_at": datetime(2024, 1, 2), "body": b} for n, b in enumerate(bodies)]
+    calls = [
+        {"request_id": n, "client_id": 1, "received_at": datetime(2024, 1, 2), "body": b} for n, b in enumerate(bodies)
+    ]
     requests.upload_gl_json(spark, write_tables(tmp_path / "data", api_requests=calls), workspace=workspace)
 
     text = "companycode\tccy1amt\taccountdescription\tprofitcenter\n1\t5\ta \t0.00\n1\t5\t\t\n"

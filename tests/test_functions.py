@@ -87,4 +87,6 @@ def test_safe_names_are_single_steps_and_stay_different(spark):
     names = evaluate(spark, safe_name, plain + odd)
     assert [names[name] for name in plain] == plain
     assert len(set(names.values())) == len(names)
-    assert all(name.strip(".") and not set(name) & set("/\\\0") and len(name.encode()) <= 200 for name in names.values())
+    assert all(
+        name.strip(".") and not set(name) & set("/\\\0") and len(name.encode()) <= 200 for name in names.values()
+    )

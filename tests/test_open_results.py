@@ -68,16 +68,24 @@ def test_activity_events_parse_back_to_their_log_rows(spark, odd_dir):
             "dest_tool": shorts.get(("tool", row.tool_id)),
             "pid": started and (started - datetime(1970, 1, 1)) // timedelta(seconds=1),
         }
-        members = derived | {name: getattr(row, name) for name in copied} | {"message": row.response, "activity": "ETL Process"}
+        members = derived | {name: getattr(row, name) for name in copied} | {
+            "message": row.response,
+            "activity": "ETL Process",
+        }
         assert events[row.etl_id][:-1] == tuple(derived.values())
-        assert json.loads(events[row.etl_id][-1]) == {name: value for name, value in members.items() if value is not None}
+        assert json.loads(events[row.etl_id][-1]) == {
+            name: value for name, value in members.items() if value is not None
+        }
 
 
 def test_mapping_suggestions_match_the_lookup_and_beat_it_on_new_names(spark, large_dir):
     rows = [row for row in plain_tables(large_dir).column_mappings if row.source_column != "[BLANK]"]
     past = [row for row in rows if row.entry_date < defaults.LEARN_MAPPINGS_BEFORE]
     asked = [row for row in rows if row.entry_date >= defaults.LEARN_MAPPINGS_BEFORE]
-    known = {name: commonest(row.dest_column for row in uses) for name, uses in grouped(past, lambda r: r.source_column).items()}
+    known = {
+        name: commonest(row.dest_column for row in uses)
+        for name, uses in grouped(past, lambda r: r.source_column).items()
+    }
     fallback = commonest(row.dest_column for row in past)
     found = {row[0]: row[2:] for row in rows_of(models.suggest_column_mappings(spark, large_dir))}
 
@@ -115,8 +123,12 @@ def test_failure_risk_beats_the_constant_rate(spark, sample_dir):
     log = plain_tables(sample_dir).run_log
     rate = mean(row.status != 200 for row in log if row.entry_date < defaults.LEARN_FAILURES_BEFORE)
     found = rows_of(models.predict_run_failures(spark, sample_dir))
-    assert {row[:2] for row in found} == {(r.etl_id, r.status != 200) for r in log if r.entry_date >= defaults.LEARN_FAILURES_BEFORE}
-    assert mean((risk - failed) ** 2 for _, failed, risk in found) < mean((rate - failed) ** 2 for _, failed, _ in found)
+    assert {row[:2] for row in found} == {
+        (r.etl_id, r.status != 200) for r in log if r.entry_date >= defaults.LEARN_FAILURES_BEFORE
+    }
+    assert mean(
+        (risk - failed) ** 2 for _, failed, risk in found
+    ) < mean((rate - failed) ** 2 for _, failed, _ in found)
 
 
 def test_failure_risk_sees_neither_the_present_nor_the_future(spark, odd_rows, odd_dir, tmp_path):
@@ -125,7 +137,11 @@ def test_failure_risk_sees_neither_the_present_nor_the_future(spark, odd_rows, o
     changed = [row | {"status": 200, "response": ""} if row["entry_date"] >= moment else row for row in log]
     until_then = {row["etl_id"] for row in log if row["entry_date"] <= moment}
     before, after = (
-        {etl_id: risk for etl_id, _, risk in rows_of(models.predict_run_failures(spark, folder)) if etl_id in until_then}
+        {
+            etl_id: risk
+            for etl_id, _, risk in rows_of(models.predict_run_failures(spark, folder))
+            if etl_id in until_then
+        }
         for folder in (odd_dir, write_tables(tmp_path, run_log=changed))
     )
     assert before and before == after and all(0 < risk < 1 for risk in before.values())
@@ -134,13 +150,20 @@ def test_failure_risk_sees_neither_the_present_nor_the_future(spark, odd_rows, o
 def test_the_odd_files_of_a_steady_feed_come_first(spark, tmp_path):
     random, rows = Random(0), []
     # Made-up files: twenty ordinary ones, and one that is off in each trait.
-    oddities = {"size": {"count": 4}, "amounts": {"scale": 1000}, "credit_share": {"scale": -1}, "empty_share": {"text": None}}
+    oddities = {
+        "size": {"count": 4},
+        "amounts": {"scale": 1000},
+        "credit_share": {"scale": -1},
+        "empty_share": {"text": None},
+    }
     for name in [*oddities, *map(str, range(20))]:
         file = {"count": random.randint(38, 42), "scale": 1, "text": "x"} | oddities.get(name, {})
         for _ in range(file["count"]):
             cells = dict.fromkeys(("account", "ledger", "costcenter", "profitcenter"), file["text"])
             cells["ccy1amt"] = str(random.randint(100, 900) * file["scale"])
-            rows.append({"row_id": len(rows), "source_file": name, "client_id": 1, "dest_file_id": 21, "ruleset_id": 1} | cells)
+            rows.append(
+                {"row_id": len(rows), "source_file": name, "client_id": 1, "dest_file_id": 21, "ruleset_id": 1} | cells
+            )
     scores = models.score_unusual_files(spark, write_tables(tmp_path, ledger_rows=rows, rulesets=[{"ruleset_id": 1}]))
 
     ranked = sorted(rows_of(scores.select("place", "score", "source_file", "reason")))

@@ -16,7 +16,8 @@ def plan_of(result, capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["file_status", "discover_files", "dashboard_counts", "search_clients", "frequent_values", "mapping_coverage"]
+    "name",
+    ["file_status", "discover_files", "dashboard_counts", "search_clients", "frequent_values", "mapping_coverage"],
 )
 def test_no_cross_join_and_no_python(spark, name, sample_dir, capsys):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan_of(ENTRY_POINTS[name](spark, sample_dir), capsys))

@@ -31,6 +31,7 @@ def test_on_odd_rows(spark, name, odd_dir):
     check(spark, name, odd_dir)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", EXACT)
 def test_on_sample_tables(spark, name, sample_dir):
     check(spark, name, sample_dir)

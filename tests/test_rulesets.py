@@ -76,7 +76,9 @@ def test_exported_json_loads_as_the_stored_ruleset(spark, odd_dir, workspace):
 
 def test_rules_without_a_usable_pattern_are_reported(spark, odd_dir, workspace):
     apply_regex_rules(spark, odd_dir, workspace=workspace)
-    assert_same_rows(workspace.table("broken_rules").read().select("rule_name"), [("broken",), ("blank",), ("missing",)])
+    assert_same_rows(
+        workspace.table("broken_rules").read().select("rule_name"), [("broken",), ("blank",), ("missing",)]
+    )
 
 
 def test_a_catalogue_beyond_its_bound_is_an_error(spark, odd_dir, monkeypatch):

@@ -19,26 +19,41 @@ def test_accepted_and_rejected_rows_together_are_the_input(spark, odd_dir, works
     staged.apply_rulesets(spark, odd_dir, workspace=workspace)
     rows = read_table(spark, odd_dir, "ledger_rows")
     rejected = workspace.table("ledger_rejected").read()
-    assert_same_rows(rejected.select(rows.columns), rows.join(workspace.table("ledger_clean").read(), "row_id", "left_anti"))
-    reasons = {(*row[1:4], row[5]) for row in expected_rows("file_status", odd_dir) if row[0] == "ledger" and row[4] != 200}
+    assert_same_rows(
+        rejected.select(rows.columns), rows.join(workspace.table("ledger_clean").read(), "row_id", "left_anti")
+    )
+    reasons = {
+        (*row[1:4], row[5]) for row in expected_rows("file_status", odd_dir) if row[0] == "ledger" and row[4] != 200
+    }
     assert_same_rows(rejected.select("source_file", "ruleset_id", "outcome", "response").distinct(), reasons)
 
 
 def test_each_passing_file_is_written_in_row_order_and_every_file_gets_a_status(spark, odd_dir, workspace):
     staged.cleanse_fx_rates(spark, odd_dir, workspace=workspace)
     files = grouped(sorted(expected_rows("cleanse_fx_rates", odd_dir)), lambda row: row[1])
-    runs = (Run("processed", None, FX_COLUMNS, [dict(zip(FX_COLUMNS, row[2:])) for row in rows]) for rows in files.values())
-    assert sorted(stored_texts(workspace, "fx_rates_files").values()) == sorted("\n".join([*run.lines(), ""]) for run in runs)
+    runs = (
+        Run("processed", None, FX_COLUMNS, [dict(zip(FX_COLUMNS, row[2:])) for row in rows]) for rows in files.values()
+    )
+    assert sorted(
+        stored_texts(workspace, "fx_rates_files").values()
+    ) == sorted("\n".join([*run.lines(), ""]) for run in runs)
     statuses = {(row.source_file, 200 if row.source_file in files else 400) for row in plain_tables(odd_dir).fx_rows}
-    assert_same_rows(workspace.table("fx_rates_status").read().where("response != ''").select("source_file", "status"), statuses)
+    assert_same_rows(
+        workspace.table("fx_rates_status").read().where("response != ''").select("source_file", "status"), statuses
+    )
 
 
 def test_a_long_file_is_written_in_ordered_parts(spark, workspace):
-    rows = spark.range(130).selectExpr("id AS row_id", "IF(id % 30 = 0, 'C/short', 'C/long') AS source_file", "string(id) AS n")
+    rows = (
+        spark.range(130)
+        .selectExpr("id AS row_id", "IF(id % 30 = 0, 'C/short', 'C/long') AS source_file", "string(id) AS n")
+    )
     apply_ruleset(rows, ["n"], Ruleset(), workspace, "numbers", rows_per_file=10)
     files = {path.split("/", 1)[1]: text.split() for path, text in stored_texts(workspace, "numbers_files").items()}
     assert files.pop("C/short") == ["n", "0", "30", "60", "90", "120"]
-    assert all(name.startswith("C/long%part-") and lines[0] == "n" and len(lines) <= 11 for name, lines in files.items())
+    assert all(
+        name.startswith("C/long%part-") and lines[0] == "n" and len(lines) <= 11 for name, lines in files.items()
+    )
     assert [int(n) for name in sorted(files) for n in files[name][1:]] == [n for n in range(130) if n % 30]
 
 
@@ -52,8 +67,12 @@ def test_offending_rows_are_quarantined_in_full(spark, odd_dir, workspace):
     faults = grouped(expected_rows("quarantine_bad_cells", odd_dir), lambda row: row[:2])
     for layout in ("ledger", "fx"):
         rows = getattr(plain_tables(odd_dir), f"{layout}_rows")
-        expected = [(*vars(row).values(), len(faults[layout, row.row_id])) for row in rows if faults[layout, row.row_id]]
-        assert_same_rows(workspace.table(f"{layout}_quarantine").read().selectExpr("* EXCEPT (reasons)", "size(reasons)"), expected)
+        expected = [
+            (*vars(row).values(), len(faults[layout, row.row_id])) for row in rows if faults[layout, row.row_id]
+        ]
+        assert_same_rows(
+            workspace.table(f"{layout}_quarantine").read().selectExpr("* EXCEPT (reasons)", "size(reasons)"), expected
+        )
 
 
 def test_loads_may_cut_through_files_come_in_any_order_and_be_replayed(spark, odd_dir, workspace):

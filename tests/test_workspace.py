@@ -39,7 +39,9 @@ def test_the_last_commit_of_a_key_wins_before_and_after_compaction(spark, worksp
     table("z").seed(pairs(spark, a=1, b=1, c=1))
     table("z").seed(pairs(spark, d=1))
     table("z").upsert(pairs(spark, a=2))
-    table("y").merge(pairs(spark, a=5, e=5), lambda rows: rows.groupBy("key").agg({"value": "min"}).toDF("key", "value"))
+    table("y").merge(
+        pairs(spark, a=5, e=5), lambda rows: rows.groupBy("key").agg({"value": "min"}).toDF("key", "value")
+    )
     assert_same_rows(table("x").read(), [("a", 2), ("b", 1), ("c", 1), ("e", 5)])
     table("x").compact()
     table("x").upsert(pairs(spark, b=3))
