@@ -12,7 +12,7 @@ from ledgersieve.functions.times import at
 from ledgersieve.jobs.notifications import write_activity_events, write_rejection_notices
 from ledgersieve.operators.matching import FEED_IDS, due_schedules, match_files
 from ledgersieve.operators.ordering import OrderedGroups, latest_per_group
-from ledgersieve.operators.runs import RESULT, RUN, judge_runs, with_feeds
+from ledgersieve.operators.runs import RESULT, RUN, judge_runs, with_content, with_feeds
 from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.staging import stage
 from ledgersieve.operators.validation import STATUS_OK
@@ -55,7 +55,7 @@ class Inbox:
         return RunLog(self.workspace, history).append(verdicts.where("outcome != 'bad_config'"), "File", exec_type)
 
     def _read(self, runs: DataFrame) -> DataFrame:
-        return read_chunks(runs.join(self.files.selectExpr("file_id AS delivery_id", "file_text"), "delivery_id"))
+        return read_chunks(with_content(runs, self.files.selectExpr("file_id AS delivery_id", "file_text")))
 
 
 def process_files(inbox: Inbox, clients: DataFrame, settings_id: int | None = None) -> DataFrame:

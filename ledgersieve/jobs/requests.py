@@ -7,7 +7,7 @@ from ledgersieve.functions.text import no_text
 from ledgersieve.functions.times import to_stamp
 from ledgersieve.jobs.notifications import write_activity_events
 from ledgersieve.operators.matching import resolve_requests
-from ledgersieve.operators.runs import clean_chunks, judge_runs, processed_runs, result_lines, with_feeds
+from ledgersieve.operators.runs import clean_chunks, judge_runs, processed_runs, result_lines, with_content, with_feeds
 from ledgersieve.operators.staging import stage
 from ledgersieve.operators.validation import STATUS_OK, STATUS_REJECTED
 from ledgersieve.plans.feeds import Configuration
@@ -74,7 +74,7 @@ class Requests:
 
     def read(self, runs: DataFrame) -> DataFrame:
         """The payloads of the runs, in chunks."""
-        payloads = runs.join(self.parsed.select("delivery_id", "header", "lists"), "delivery_id")
+        payloads = with_content(runs, self.parsed.select("delivery_id", "header", "lists"))
         return payload_chunks(payloads.withColumn("fault", no_text()))
 
 

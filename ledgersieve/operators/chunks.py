@@ -1,8 +1,8 @@
 """Cut deliveries into chunks of records, so that a long one is worked on by many tasks."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.session import shuffle_partitions
@@ -10,21 +10,21 @@ from ledgersieve.session import shuffle_partitions
 RECORDS_PER_CHUNK = 500
 
 
-def in_chunks(
-    deliveries: DataFrame, kept: Sequence[str], record_count: Column, record_at: Callable[[Column], Column]
-) -> DataFrame:
+def in_chunks(deliveries: DataFrame, kept: Sequence[str], record_count: str, record: str) -> DataFrame:
     """One row per delivery and chunk: the ``kept`` columns, ``chunk_no`` and ``records``.
 
-    ``record_at`` gives the record at an index from 0. A delivery without records gives one row
-    whose ``records`` are null. The chunks are dealt out evenly over the tasks.
+    ``record_count`` and ``record`` are SQL expressions; the second gives the record at ``index``, from 0.
+    A delivery without records gives one row whose ``records`` are null. The chunks are dealt out evenly
+    over the tasks.
     """
-
-    def chunk(first: Column) -> Column:
-        return F.transform(F.sequence(first, F.least(first + RECORDS_PER_CHUNK, record_count) - 1), record_at)
-
-    firsts = F.when(record_count > 0, F.sequence(F.lit(0), record_count - 1, F.lit(RECORDS_PER_CHUNK)))
-    chunks = deliveries.select(*kept, F.posexplode_outer(F.transform(firsts, chunk)).alias("chunk_no", "records"))
-    return chunks.repartition(shuffle_partitions(deliveries.sparkSession), "delivery_id", "chunk_no")
+    chunks = f"""
+        transform(
+            IF({record_count} > 0, sequence(0, {record_count} - 1, {RECORDS_PER_CHUNK}), NULL),
+            first -> transform(
+                sequence(first, least(first + {RECORDS_PER_CHUNK}, {record_count}) - 1),
+                index -> {record}))"""
+    cut = deliveries.selectExpr(*kept, f"posexplode_outer({chunks}) AS (chunk_no, records)")
+    return cut.repartition(shuffle_partitions(deliveries.sparkSession), "delivery_id", "chunk_no")
 
 
 def records_of(chunks: DataFrame, kept: Sequence[str]) -> DataFrame:

@@ -33,6 +33,14 @@ def _locate_through_mapping(dest_column: Column) -> Column:
     return position_in("header")(F.get("source_columns", position_in("dest_columns")(dest_column)))
 
 
+def with_content(runs: DataFrame, content: DataFrame) -> DataFrame:
+    """Join runs with the content of their deliveries.
+
+    Both sides grow with the data and are far larger than they look on disk, so neither is broadcast.
+    """
+    return runs.join(content.hint("merge"), "delivery_id")
+
+
 def with_feeds(runs: DataFrame, config: Configuration) -> DataFrame:
     """Add the ruleset and mapping of each run's setting, which are null if it is not usable."""
     return stage(lookup(runs, config.usable_feeds(), ["settings_id"], "left", spread_by="delivery_id"))

@@ -13,17 +13,34 @@ ROWS_PER_TASK = 1_000_000
 # A key with less work than this is never worth splitting.
 MIN_SHARE = 5_000
 
-# The size up to which a table that does not grow with the data is broadcast in any session.
-FIXED_TABLE_BYTES = 8 * 1024 * 1024
+# The size on disk up to which a table that does not grow with the data is broadcast in any session.
+FIXED_TABLE_BYTES = 1024 * 1024
+
+# Spark holds its broadcast threshold against compressed sizes. This is the growth in memory that it is
+# taken to allow for.
+_EXPANSION = 8
 
 
 def _estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def _measured_bytes(table: DataFrame) -> int:
+    row_bytes = f"octet_length(string(struct(*))) + {8 * len(table.columns)}"
+    return table.selectExpr(f"sum({row_bytes})").first()[0] or 0
+
+
+def _checked_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, staged unless it is plainly tiny, and whether it is small enough to broadcast.
+
+    Repetitive rows compress so well that a size on disk near the threshold proves nothing. Such a
+    table is measured uncompressed.
+    """
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= threshold
+    if _estimated_bytes(table) * _EXPANSION <= threshold:
+        return table, True
+    table = stage(table)
+    return table, _estimated_bytes(table) <= threshold and _measured_bytes(table) <= threshold * _EXPANSION
 
 
 def broadcast_fixed(table: DataFrame) -> DataFrame:
@@ -39,14 +56,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    if not _fits_broadcast(table):
-        table = stage(table)
-    if _fits_broadcast(table):
+    table, is_small = _checked_for_broadcast(table)
+    if is_small:
         return rows.join(F.broadcast(table), keys, how)
     key_hash = _key_hash(rows, keys)
     work = rows.groupBy(key_hash).agg(F.count("*").alias("work"))
     rows, table = _salt(rows, table, key_hash, work, spread_by)
-    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
+    return rows.join(table.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: str) -> DataFrame:

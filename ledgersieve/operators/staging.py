@@ -13,7 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgersieve.filesystem import Folder
-from ledgersieve.functions.text import quoted_name
 
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
@@ -79,5 +78,5 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     output of a one-row generator is never copied, so each of these is evaluated once per row.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    kept = [quoted_name(name) for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(values)))
+    replaced = ", ".join(name for name in rows.columns if name in columns)
+    return rows.select(F.expr(f"* EXCEPT ({replaced})" if replaced else "*"), F.inline(F.array(values)))

@@ -86,14 +86,15 @@ def inspect_files(rows: DataFrame, file_columns: Sequence[str], failed_step: Col
     )
 
     def violation(error_key: Column, message: Column, counter: str) -> Column:
-        return F.struct(error_key.alias("error_key"), message.alias("message"), F.expr(f"{counter} AS bad_rows"))
+        found = F.struct(error_key.alias("error_key"), message.alias("message"), F.expr(f"{counter} AS bad_rows"))
+        return F.when(F.expr(f"{counter} > 0"), found)
 
     candidates = F.array(
         violation(F.lit(UNIQUE_ERROR_KEY), F.lit(UNIQUE_MESSAGE), "repeats"),
         *(violation(*words, f"bad_{name}") for name, words in fault_wording(F.col("check")).items()),
     )
     return (
-        per_check.withColumn("found", F.filter(candidates, lambda candidate: candidate["bad_rows"] > 0))
+        per_check.withColumn("found", F.array_compact(candidates))
         .groupBy(*file_columns)
         .agg(
             F.expr("sum(row_count) AS row_count"),

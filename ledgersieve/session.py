@@ -20,5 +20,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of shuffle partitions if the session sets it, else its number of cores."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """The number of shuffle partitions if the session sets it, else one that suits its cores."""
+    if configured := spark.conf.get("spark.sql.shuffle.partitions", None):
+        return int(configured)
+    context = spark.sparkContext
+    # A cluster may still be growing, so it gets at least Spark's default.
+    return max(context.defaultParallelism, 1 if context.master.startswith("local") else 200)

@@ -142,8 +142,8 @@ def read_chunks(files: DataFrame) -> DataFrame:
     chunks = in_chunks(
         computed_once(headed, fault=fault),
         [*kept, "header", "fault"],
-        record_count=F.when(F.isnull("fault"), F.size(lines) - 1),
-        record_at=lambda index: F.get(lines, index + 1),
+        record_count="IF(fault IS NULL, size(lines) - 1, 0)",
+        record="lines[index + 1]",
     )
     return computed_once(chunks, records=F.transform("records", lambda record: _cells(record, separator)))
 

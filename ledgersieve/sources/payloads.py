@@ -68,6 +68,6 @@ def payload_chunks(payloads: DataFrame) -> DataFrame:
     return in_chunks(
         payloads,
         [name for name in payloads.columns if name != "lists"],
-        record_count=F.array_size(F.get("lists", 0)),
-        record_at=lambda index: F.transform("lists", lambda values: F.get(values, index)),
+        record_count="array_size(get(lists, 0))",
+        record="transform(lists, list -> list[index])",
     )

@@ -10,7 +10,8 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
+    # Tests run many tiny jobs, for which the JVM's optimizing compiler costs more than it saves.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("OFF")
     return session
