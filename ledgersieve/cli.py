@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from ledgersieve.operators.staging import scratch_scope
 from ledgersieve.queries import configuration, files, inbox, ledger, models, requests, run_log, staged, streams
 from ledgersieve.session import build_session
-from ledgersieve.sinks.workspace import Workspace
+from ledgersieve.sinks.workspace import new_run_id
 
 ENTRY_POINTS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -25,8 +25,10 @@ DEFAULT_COMMAND = "etl_gl_balances"
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "workspace":
-        command.add_argument("--workspace", help="folder for what the job writes (default: a new one)")
-        command.add_argument("--run-id", help="give the id of a stopped run to finish it")
+        command.add_argument("--workspace", required=True, help="folder for what the job writes")
+        return
+    if parameter.name == "run_id":
+        command.add_argument("--run-id", default=new_run_id(), help="give the id of a stopped run to finish it")
         return
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     command.add_argument(
@@ -62,9 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, data_dir, output = ENTRY_POINTS[options.pop("command")], options.pop("data"), options.pop("output")
 
     spark = build_session()
-    if "workspace" in options:
-        workspace = options["workspace"] = Workspace(spark, options["workspace"], options.pop("run_id"))
-        print(f"run {workspace.run_id} in {workspace.folder.path}", file=sys.stderr)
+    if "run_id" in options:
+        print(f"run id: {options['run_id']}", file=sys.stderr)
     with scratch_scope(spark):
         result = function(spark, data_dir, **options)
         if output:

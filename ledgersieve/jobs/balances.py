@@ -1,7 +1,7 @@
 """Keep tables of balances current as loads of ledger rows come in.
 
-A load is applied under the run id of its workspace, and a run id is applied only once. The tables
-end up the same however the rows are split into loads and in whatever order these arrive.
+Each load is a run of its own. Rows are recognized by their id, so the tables end up the same however
+the rows are split into loads, in whatever order these arrive, and however often.
 """
 
 from collections.abc import Iterator
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.times import at
+from ledgersieve.operators.increments import not_yet_seen
 from ledgersieve.operators.skew import lookup
-from ledgersieve.operators.typed_rows import RECENCY, SNAPSHOT, with_amount, with_line_keys
+from ledgersieve.operators.typed_rows import RECENCY, SNAPSHOT, with_amount, with_line_keys, with_snapshot_keys
 from ledgersieve.sinks.workspace import KeyedTable, Workspace
 
 LINE = [*SNAPSHOT, "account", "profitcenter"]
@@ -45,10 +46,15 @@ def merge_balances(load: DataFrame, workspace: Workspace) -> None:
 
     Rows that name no line or have no amount go unchanged to ``balances_set_aside``.
     """
-    rows = (
-        with_amount(with_line_keys(load.selectExpr("*", "struct(*) AS raw")))
-        .withColumn("reason", F.expr(_SET_ASIDE))
-    )
+    # A row counts as merged only once the balances of its run are committed, which happens last.
+    merged_ids = workspace.table("balances_row_ids")
+    finished = set(_balances(workspace).run_ids())
+    commits = [path for run_id, path in merged_ids.commits().items() if run_id in finished]
+    load = not_yet_seen(load, "row_id", merged_ids.read(commits) if commits else None)
+    merged_ids.append(load.select("row_id"))
+
+    typed = with_amount(with_line_keys(load.selectExpr("*", "struct(*) AS raw")))
+    rows = typed.withColumn("reason", F.expr(_SET_ASIDE))
     workspace.table("balances_set_aside").append(rows.where("reason IS NOT NULL").select("raw.*", "reason"))
 
     def combine(versions: DataFrame) -> DataFrame:
@@ -73,14 +79,9 @@ def replace_snapshots(load: DataFrame, workspace: Workspace) -> None:
 
     A snapshot is replaced as a whole by moving that pointer, so no stored row is ever rewritten.
     """
-    keyed = with_line_keys(load.selectExpr("*", "account AS raw_account", "profitcenter AS raw_profitcenter"))
-    rows = workspace.table("snapshot_rows").append(
-        keyed.where("fiscal_month IS NOT NULL").selectExpr(
-            "* EXCEPT (account, profitcenter, raw_account, raw_profitcenter)",
-            "raw_account AS account",
-            "raw_profitcenter AS profitcenter",
-        )
-    )
+    stored = workspace.table("snapshot_rows")
+    rows = with_snapshot_keys(load).where("fiscal_month IS NOT NULL")
+    stored.append(not_yet_seen(rows, "row_id", stored.before_this_run()))
 
     def combine(candidates: DataFrame) -> DataFrame:
         latest = F.max(F.struct(*RECENCY, "source_file")).alias("latest")

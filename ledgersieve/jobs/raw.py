@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgersieve.operators.chunks import cells_of, records_of
 from ledgersieve.operators.matching import with_own_setting
+from ledgersieve.operators.skew import lookup
 from ledgersieve.sinks.workspace import Workspace
 from ledgersieve.sources.delimited import read_chunks
 from ledgersieve.sources.payloads import parse_requests, payload_chunks
@@ -12,19 +13,16 @@ from ledgersieve.sources.payloads import parse_requests, payload_chunks
 def load_files(files: DataFrame, settings: DataFrame, workspace: Workspace) -> DataFrame:
     """Read each file under its own header and separator, and return its cells.
 
-    The records are stored in ``raw_file_records``. Unreadable files give no cells and are listed with
+    The records are stored in ``raw_file_records``. Unreadable files give no cells and are kept with
     the reason in ``unreadable_files``.
     """
     deliveries = with_own_setting(files, settings).selectExpr(
         "file_id AS delivery_id", "client_id", "tool_id", "file_name", "separator", "file_text"
     )
-    chunks = (
-        workspace.table("raw_file_records")
-        .append(read_chunks(deliveries).withColumnRenamed("delivery_id", "file_id"))
-    )
-    workspace.table("unreadable_files").append(
-        chunks.where("fault IS NOT NULL").selectExpr("file_id", "client_id", "tool_id", "file_name", "fault AS reason")
-    )
+    chunks = read_chunks(deliveries).withColumnRenamed("delivery_id", "file_id")
+    chunks = workspace.table("raw_file_records").append(chunks)
+    reasons = chunks.where("fault IS NOT NULL").selectExpr("file_id", "fault AS reason")
+    workspace.table("unreadable_files").append(lookup(files, reasons, ["file_id"], spread_by="file_id"))
     records = records_of(chunks.where("chunk_no IS NOT NULL"), ["file_id", "header"])
     return cells_of(records, ["file_id", "record_no"], "header")
 

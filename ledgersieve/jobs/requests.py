@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.text import no_text
 from ledgersieve.functions.times import to_stamp
 from ledgersieve.jobs.notifications import write_activity_events
+from ledgersieve.operators.increments import not_yet_seen
 from ledgersieve.operators.matching import resolve_requests
 from ledgersieve.operators.runs import clean_chunks, judge_runs, processed_runs, result_lines, with_content, with_feeds
 from ledgersieve.operators.staging import stage
-from ledgersieve.operators.validation import STATUS_OK, STATUS_REJECTED
+from ledgersieve.operators.validation import STATUS_OK, STATUS_REJECTED, UNUSABLE_SETTING
 from ledgersieve.plans.feeds import Configuration
 from ledgersieve.plans.fixed_rulesets import GL_UPLOAD
 from ledgersieve.plans.rulebook import Rulebook
@@ -23,15 +24,22 @@ GL_FILE_TYPE = "GLBALS"
 
 _UPLOAD_RULESET_ID = 0
 
+_REFUSALS = {
+    "unknown_code": "The tool or the file type is unknown.",
+    "no_settings": "No single setting applies.",
+    "bad_config": UNUSABLE_SETTING,
+}
+
 
 class Requests:
     """The steps that all request jobs share, over rows in the layout of ``api_requests``.
 
     The bodies are parsed once, into a scratch table from which each step reads only its columns.
+    Requests that have a verdict in ``skip`` are left out.
     """
 
-    def __init__(self, requests: DataFrame, workspace: Workspace):
-        self.parsed = stage(parse_requests(requests))
+    def __init__(self, requests: DataFrame, workspace: Workspace, skip: DataFrame | None = None):
+        self.parsed = not_yet_seen(stage(parse_requests(requests)), "delivery_id", skip)
         self.workspace = workspace
 
     def judge(self, config: Configuration) -> DataFrame:
@@ -62,15 +70,13 @@ class Requests:
         return OutFolders(self.workspace).publish(verdicts, self.read, rulebook, keep)
 
     def quarantine(self, verdicts: DataFrame) -> None:
-        """List the requests that were not processed, and why, in the table ``refused_requests``."""
-        refused = verdicts.where("outcome != 'processed'").selectExpr(
-            "delivery_id AS request_id",
-            "client_id",
-            "delivered_at AS received_at",
-            "outcome",
-            "coalesce(response, fault, outcome) AS reason",
+        """Keep the requests that were not processed, with content and reason, in ``refused_requests``."""
+        wording = (F.when(F.col("outcome") == outcome, words) for outcome, words in _REFUSALS.items())
+        refused = verdicts.where("outcome != 'processed'").select(
+            "delivery_id", "outcome", F.coalesce("response", "fault", *wording).alias("reason")
         )
-        self.workspace.table("refused_requests").append(refused)
+        kept = with_content(refused, self.parsed.drop("fault"))
+        self.workspace.table("refused_requests").append(kept.withColumnRenamed("delivery_id", "request_id"))
 
     def read(self, runs: DataFrame) -> DataFrame:
         """The payloads of the runs, in chunks."""

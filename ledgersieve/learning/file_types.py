@@ -1,5 +1,6 @@
 """Recognize the type of a file from its content."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,9 @@ from ledgersieve.learning.naive_bayes import classify, or_commonest
 from ledgersieve.operators.matching import with_own_setting
 from ledgersieve.operators.staging import computed_once, stage
 
-_WORD = r"(\p{L}{2,}+)"
-_ACCOUNT_RANGE = r"(?<![0-9.])0*+([1-9][0-9])(?=[0-9]{4}(?![0-9.]))"
+_WORD = r"\p{L}{2,}+"
+_LONG_NUMBER = r"[0-9.]{6,}+"
+_ACCOUNT_RANGE = r"^0*+([1-9][0-9])[0-9]{4}$"
 
 # How much a token of each kind counts. Words come in crowds that mostly tell the sender's ERP and
 # wording, whereas the leading digits of the accounts tell the ledger. The mix of account classes
@@ -43,21 +45,23 @@ def classify_files(files: DataFrame, settings: DataFrame, learn_before: datetime
 def _with_tokens(files: DataFrame) -> DataFrame:
     """Add ``tokens``: a struct with the distinct tokens of each kind."""
 
-    def found(text: Column, pattern: str) -> Column:
-        return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern)))
+    def found(text: Column, pattern: str, as_token: Callable[[Column], Column]) -> Column:
+        matches = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
+        return F.array_except(F.transform(matches, as_token), F.lit([""]))
 
     first_line = F.regexp_extract("file_text", r"^[\r\n]*+[^\r\n]*+", 0)
     body = F.substr("file_text", F.length(first_line) + 1)
+    ranges = found(body, _LONG_NUMBER, lambda number: F.regexp_extract(number, _ACCOUNT_RANGE, 1))
     classes = F.expr("array_join(sort_array(array_distinct(transform(ranges, range -> left(range, 1)))), '')")
     tokens = F.struct(
         F.array(F.md5(F.lower(first_line))).alias("header"),
         F.array(F.regexp_count(first_line, F.lit(r"[\t|,;]")).cast("string")).alias("width"),
-        found(first_line, _WORD).alias("name"),
-        found(body, _WORD).alias("word"),
+        found(first_line, _WORD, F.lower).alias("name"),
+        found(body, _WORD, F.lower).alias("word"),
         F.col("ranges").alias("range"),
         F.array(classes).alias("classes"),
     )
-    return computed_once(computed_once(files, ranges=found(body, _ACCOUNT_RANGE)), tokens=tokens)
+    return computed_once(computed_once(files, ranges=ranges), tokens=tokens)
 
 
 def _weighted(examples: DataFrame, key: str) -> DataFrame:

@@ -22,10 +22,15 @@ def with_amount(ledger: DataFrame) -> DataFrame:
     return computed_once(ledger, amount=to_amount("ccy1amt")).withColumn("currency", to_currency("ccy1"))
 
 
-def with_line_keys(ledger: DataFrame) -> DataFrame:
-    """Add the ``fiscal_month``, null if there is none, and bring the codes of a line to one form."""
+def with_snapshot_keys(ledger: DataFrame) -> DataFrame:
+    """Add the ``fiscal_month``, null if there is none, and bring the company code to its compared form."""
     dated = computed_once(ledger, fiscal_month=to_fiscal_month("fiscalyear", "period"))
-    return dated.withColumns({name: as_code(name) for name in ("companycode", "account", "profitcenter")})
+    return dated.withColumn("companycode", as_code("companycode"))
+
+
+def with_line_keys(ledger: DataFrame) -> DataFrame:
+    """Like :func:`with_snapshot_keys`, also for the account and the profit center."""
+    return with_snapshot_keys(ledger).withColumns({name: as_code(name) for name in ("account", "profitcenter")})
 
 
 def quotes(fx_rows: DataFrame) -> DataFrame:

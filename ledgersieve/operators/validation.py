@@ -14,6 +14,7 @@ from ledgersieve.operators.staging import computed_once, stage
 from ledgersieve.plans.rulebook import Locator, Rulebook, located
 
 SUCCESS_RESPONSE = "File processed successfully!!!!"
+UNUSABLE_SETTING = "The setting is not usable."
 
 STATUS_OK = 200
 STATUS_REJECTED = 400

@@ -63,9 +63,9 @@ class Rulebook:
         """The stored rulesets. One with an unknown rule or type counts as missing."""
         return cls(rulesets.sparkSession, load_rulesets(rulesets, codes, implemented))
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def attach(self, rows: DataFrame) -> DataFrame:
         """Join rows with the table. It has fitted in one process, so it is broadcast."""
-        return rows.join(F.broadcast(self.table), "ruleset_id", how)
+        return rows.join(F.broadcast(self.table), "ruleset_id")
 
     def apply(self, text: Column, rule_number: Column) -> Column:
         """The text after the rule with that number."""

@@ -1,8 +1,10 @@
 """The entry points: every job and report as a function of a session and a data folder.
 
-The data folder holds the input tables as ``<name>.parquet``. A function that writes takes a
-``workspace``; without one it uses a new folder under ``spark.checkpoint.dir``. Where SQL can state a
-result, ``sql/<name>.sql`` does so for DuckDB, and the tests compare the two.
+The data folder holds the input tables as ``<name>.parquet``. A function that writes takes the folder
+``workspace``; without one it uses a new folder under ``spark.checkpoint.dir``. Each call is a new run,
+unless ``run_id`` names an earlier run of the same job, which is then finished.
+
+Where SQL can state a result, ``sql/<name>.sql`` does so for DuckDB, and the tests compare the two.
 """
 
 from importlib import resources

@@ -12,11 +12,13 @@ from ledgersieve.sinks.workspace import Workspace
 from ledgersieve.sources.tables import read_table, read_tables
 
 
-def merge_ruleset_edits(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def merge_ruleset_edits(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Merge saved and deleted rulesets into the stored ones, and list the entries of those left."""
     tables = read_tables(spark, data_dir, "rulesets", "config_edits")
     return (
-        maintenance.merge_ruleset_edits(*tables, workspace or Workspace(spark))
+        maintenance.merge_ruleset_edits(*tables, Workspace(spark, workspace, run_id))
         .selectExpr("*", "posexplode_outer(details) AS (position, entry)")
         .selectExpr(
             "ruleset_id", "coalesce(position + 1, 0) AS ordinal", "ruleset_name", "uniq_flds", "entry.*", "edit_id"
@@ -24,17 +26,24 @@ def merge_ruleset_edits(spark: SparkSession, data_dir: str, *, workspace: Worksp
     )
 
 
-def merge_client_edits(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def merge_client_edits(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Upsert saved clients with their links into the client master, and drop the deleted ones."""
     tables = read_tables(spark, data_dir, "erp_clients", "config_edits")
-    clients = maintenance.merge_client_edits(*tables, workspace or Workspace(spark))
+    clients = maintenance.merge_client_edits(*tables, Workspace(spark, workspace, run_id))
     return clients.select("client_id", "client_name", "client_short", "erp_ids", "tool_ids", "change_kind")
 
 
-def admit_new_settings(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def admit_new_settings(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Save the submitted settings in order, refusing any whose prefix overlaps one stored or admitted."""
     tables = read_tables(spark, data_dir, "extract_settings", "config_edits")
-    return admission.admit_settings(*tables, workspace or Workspace(spark)).select("edit_id", "verdict", "blockers")
+    return (
+        admission.admit_settings(*tables, Workspace(spark, workspace, run_id))
+        .select("edit_id", "verdict", "blockers")
+    )
 
 
 def explain_refused_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,31 +52,37 @@ def explain_refused_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return admission.blocking_prefixes(*map(stage, decision))
 
 
-def apply_schedule_edits(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def apply_schedule_edits(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Switch schedules on and off and delete them, as submitted."""
     tables = read_tables(spark, data_dir, "run_schedules", "config_edits")
     return (
-        maintenance.apply_schedule_edits(*tables, workspace or Workspace(spark))
+        maintenance.apply_schedule_edits(*tables, Workspace(spark, workspace, run_id))
         .select("scheduler_id", "active", "toggles")
     )
 
 
-def purge_deleted_clients(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def purge_deleted_clients(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Cascade client deletes to their settings, mappings and schedules, and list the ids that remain."""
     tables = read_tables(
         spark, data_dir, "config_edits", "erp_clients", "extract_settings", "column_mappings", "run_schedules"
     )
-    remaining = maintenance.purge_deleted_clients(*tables, workspace or Workspace(spark))
+    remaining = maintenance.purge_deleted_clients(*tables, Workspace(spark, workspace, run_id))
     ids = (
         rows.selectExpr(f"'{name}' AS table_name", f"{rows.columns[0]} AS kept_id") for name, rows in remaining.items()
     )
     return reduce(DataFrame.union, ids)
 
 
-def compile_rulesets(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def compile_rulesets(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Compile every ruleset into its ordered key columns, checks and steps, and export it as JSON."""
     tables = read_tables(spark, data_dir, "rulesets", "master_codes")
-    return rule_exports.compile_rulesets(*tables, workspace or Workspace(spark))
+    return rule_exports.compile_rulesets(*tables, Workspace(spark, workspace, run_id))
 
 
 def client_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:

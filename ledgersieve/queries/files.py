@@ -19,11 +19,14 @@ def transform_files(
     ruleset: str | None = None,
     separator: str = DEFAULT_SEPARATOR,
     columns: Sequence[str] = (),
-    workspace: Workspace | None = None,
+    workspace: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Check and clean the delimited files at a path or glob, of any size, and return their clean rows.
 
     ``ruleset`` is a local JSON file; without one, the fixed general-ledger ruleset applies.
     """
     rules = Ruleset.from_config(Path(ruleset).read_text(encoding="utf-8")) if ruleset else GL_BALANCES
-    return staged.transform_files(read_by_line(spark, path, separator), rules, workspace or Workspace(spark), columns)
+    return staged.transform_files(
+        read_by_line(spark, path, separator), rules, Workspace(spark, workspace, run_id), columns
+    )

@@ -27,9 +27,11 @@ def _files_and_settings(spark: SparkSession, data_dir: str, inbox_root: str | No
     return _files(spark, data_dir, inbox_root), read_table(spark, data_dir, "extract_settings")
 
 
-def _inbox(spark: SparkSession, data_dir: str, inbox_root: str | None, workspace: Workspace | None) -> inbox.Inbox:
+def _inbox(
+    spark: SparkSession, data_dir: str, inbox_root: str | None, workspace: str | None, run_id: str | None
+) -> inbox.Inbox:
     config = Configuration.read(spark, data_dir)
-    return inbox.Inbox(_files(spark, data_dir, inbox_root), config, workspace or Workspace(spark))
+    return inbox.Inbox(_files(spark, data_dir, inbox_root), config, Workspace(spark, workspace, run_id))
 
 
 def process_inbox_files(
@@ -38,7 +40,8 @@ def process_inbox_files(
     *,
     settings_id: int | None = None,
     inbox_root: str | None = None,
-    workspace: Workspace | None = None,
+    workspace: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Read, map, check, clean, publish and log every file under each setting that it matches.
 
@@ -46,15 +49,20 @@ def process_inbox_files(
     and setting. Give ``settings_id`` to run only that setting.
     """
     clients = read_table(spark, data_dir, "erp_clients")
-    verdicts = inbox.process_files(_inbox(spark, data_dir, inbox_root, workspace), clients, settings_id)
+    verdicts = inbox.process_files(_inbox(spark, data_dir, inbox_root, workspace, run_id), clients, settings_id)
     return verdicts.selectExpr("delivery_id AS file_id", "settings_id", "outcome", "status", "response", "rows_written")
 
 
 def deliver_clean_extracts(
-    spark: SparkSession, data_dir: str, *, inbox_root: str | None = None, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox_root: str | None = None,
+    workspace: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Publish the latest good delivery of each name as tab-separated text, and return the lines written."""
-    job = _inbox(spark, data_dir, inbox_root, workspace)
+    job = _inbox(spark, data_dir, inbox_root, workspace, run_id)
     return result_lines(job.publish(job.judge(job.runs()), keep=True)).select(*RESULT, "line_no", "line")
 
 
@@ -64,28 +72,41 @@ def run_due_schedules(
     *,
     as_of: datetime = AS_OF,
     inbox_root: str | None = None,
-    workspace: Workspace | None = None,
+    workspace: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Run everything that lies in the inboxes of the schedules due at a time, and sum up each schedule."""
     schedules = read_table(spark, data_dir, "run_schedules")
-    return inbox.run_schedules(_inbox(spark, data_dir, inbox_root, workspace), schedules, as_of)
+    return inbox.run_schedules(_inbox(spark, data_dir, inbox_root, workspace, run_id), schedules, as_of)
 
 
 def resume_inbox_run(
-    spark: SparkSession, data_dir: str, *, inbox_root: str | None = None, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox_root: str | None = None,
+    workspace: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Restart the inbox job: skip what the run log shows as done, retry what failed and run what is new."""
-    decided = inbox.resume(_inbox(spark, data_dir, inbox_root, workspace), read_table(spark, data_dir, "run_log"))
+    decided = inbox.resume(
+        _inbox(spark, data_dir, inbox_root, workspace, run_id), read_table(spark, data_dir, "run_log")
+    )
     return decided.selectExpr(
         "delivery_id AS file_id", "settings_id", "attempts", "decision", "outcome", "rows_written"
     )
 
 
 def scan_delimited(
-    spark: SparkSession, data_dir: str, *, inbox_root: str | None = None, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox_root: str | None = None,
+    workspace: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Load files of any header and separator as text cells, and quarantine the unreadable ones."""
-    return raw.load_files(*_files_and_settings(spark, data_dir, inbox_root), workspace or Workspace(spark))
+    return raw.load_files(*_files_and_settings(spark, data_dir, inbox_root), Workspace(spark, workspace, run_id))
 
 
 def discover_files(spark: SparkSession, data_dir: str, *, inbox_root: str | None = None) -> DataFrame:
@@ -100,7 +121,7 @@ def diagnose_unmatched_files(spark: SparkSession, data_dir: str, *, inbox_root:
 
 def inbox_violations(spark: SparkSession, data_dir: str, *, inbox_root: str | None = None) -> DataFrame:
     """Dry-run the inbox: list each check that a file would fail, with its bad rows. Nothing is published or logged."""
-    job = _inbox(spark, data_dir, inbox_root, None)
+    job = _inbox(spark, data_dir, inbox_root, None, None)
     violations = numbered_violations(job.verdicts(job.runs()), RUN)
     return violations.withColumnRenamed("delivery_id", "file_id")
 

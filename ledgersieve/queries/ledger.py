@@ -11,23 +11,23 @@ from ledgersieve.sources.tables import LEDGER_COLUMNS, read_table
 
 
 def upsert_current_balances(
-    spark: SparkSession, data_dir: str, *, loads: int = 2, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: str, *, loads: int = 2, workspace: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Merge the deliveries, in ``loads`` successive loads, into a typed table of current balances."""
-    workspace = workspace or Workspace(spark)
-    for load, run in balances.loads_by_arrival(ledger_rows(spark, data_dir), loads, workspace):
+    backlog = Workspace(spark, workspace, run_id)
+    for load, run in balances.loads_by_arrival(ledger_rows(spark, data_dir), loads, backlog):
         balances.merge_balances(load, run)
-    return balances.current_balances(workspace)
+    return balances.current_balances(backlog)
 
 
 def replace_period_snapshots(
-    spark: SparkSession, data_dir: str, *, loads: int = 2, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: str, *, loads: int = 2, workspace: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Load the files as snapshots: a newer one replaces all that is held for its company and month."""
-    workspace = workspace or Workspace(spark)
-    for load, run in balances.loads_by_arrival(ledger_rows(spark, data_dir), loads, workspace):
+    backlog = Workspace(spark, workspace, run_id)
+    for load, run in balances.loads_by_arrival(ledger_rows(spark, data_dir), loads, backlog):
         balances.replace_snapshots(load, run)
-    return balances.current_snapshots(workspace).select("row_id", *SNAPSHOT, "source_file", "account", "ccy1amt")
+    return balances.current_snapshots(backlog).select("row_id", *SNAPSHOT, "source_file", "account", "ccy1amt")
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:

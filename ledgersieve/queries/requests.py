@@ -13,14 +13,16 @@ from ledgersieve.sources.payloads import ENVELOPE, parse_requests
 from ledgersieve.sources.tables import read_table, read_tables
 
 
-def _requests(spark: SparkSession, data_dir: str, workspace: Workspace | None) -> Requests:
-    return Requests(read_table(spark, data_dir, "api_requests"), workspace or Workspace(spark))
+def _requests(spark: SparkSession, data_dir: str, workspace: str | None, run_id: str | None) -> Requests:
+    return Requests(read_table(spark, data_dir, "api_requests"), Workspace(spark, workspace, run_id))
 
 
-def process_api_requests(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def process_api_requests(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Find each request's setting, then map, check, clean, publish and log it. Returns one verdict each."""
     config, clients = Configuration.read(spark, data_dir), read_table(spark, data_dir, "erp_clients")
-    return process_requests(_requests(spark, data_dir, workspace), config, clients).selectExpr(
+    return process_requests(_requests(spark, data_dir, workspace, run_id), config, clients).selectExpr(
         "delivery_id AS request_id",
         "outcome",
         "status",
@@ -30,22 +32,28 @@ def process_api_requests(spark: SparkSession, data_dir: str, *, workspace: Works
     )
 
 
-def deliver_api_extracts(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def deliver_api_extracts(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Publish the cleaned payloads as tab-separated files with generated names, and return their lines."""
-    config, job = Configuration.read(spark, data_dir), _requests(spark, data_dir, workspace)
+    config, job = Configuration.read(spark, data_dir), _requests(spark, data_dir, workspace, run_id)
     return result_lines(job.publish(job.judge(config), config.rulebook, keep=True)).selectExpr(
         "client_id", "tool_id", "file_name AS output_name", "line_no", "delivery_id AS request_id", "line"
     )
 
 
-def upload_gl_json(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def upload_gl_json(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Check and clean direct uploads of general-ledger balances, and return the cells of those accepted."""
-    return raw.payload_cells(upload_general_ledger(_requests(spark, data_dir, workspace)), "result_columns")
+    return raw.payload_cells(upload_general_ledger(_requests(spark, data_dir, workspace, run_id)), "result_columns")
 
 
-def scan_json_columns(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def scan_json_columns(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Turn column-wise payloads into text cells, and quarantine the bodies that are not well formed."""
-    return raw.load_requests(read_table(spark, data_dir, "api_requests"), workspace or Workspace(spark))
+    return raw.load_requests(read_table(spark, data_dir, "api_requests"), Workspace(spark, workspace, run_id))
 
 
 def resolve_api_settings(spark: SparkSession, data_dir: str) -> DataFrame:

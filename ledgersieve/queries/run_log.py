@@ -24,16 +24,20 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history.dashboard_charts(*read_tables(spark, data_dir, "run_log", "master_codes", "erp_clients"))
 
 
-def activity_events(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def activity_events(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Export one JSON event per logged run for a log collector."""
     tables = read_tables(spark, data_dir, "run_log", "erp_clients", "master_codes")
-    return notifications.write_activity_events(*tables, workspace or Workspace(spark))
+    return notifications.write_activity_events(*tables, Workspace(spark, workspace, run_id))
 
 
-def failure_report(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def failure_report(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Prepare the failure notices for clients: whom to tell, which file was rejected and why."""
     tables = read_tables(spark, data_dir, "run_log", "erp_clients")
-    return notifications.write_failure_notices(*tables, workspace or Workspace(spark))
+    return notifications.write_failure_notices(*tables, Workspace(spark, workspace, run_id))
 
 
 def latest_run_per_setting(spark: SparkSession, data_dir: str) -> DataFrame:

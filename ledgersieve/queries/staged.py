@@ -13,24 +13,30 @@ from ledgersieve.sinks.workspace import Workspace
 from ledgersieve.sources.tables import FX_COLUMNS, LEDGER_COLUMNS, read_table, read_tables
 
 
-def etl_gl_balances(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def etl_gl_balances(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Check ledger balance files under one fixed ruleset, hold back the bad ones and clean the rest."""
     rows = ledger_rows(spark, data_dir)
-    clean = staged.apply_ruleset(rows, LEDGER_COLUMNS, GL_BALANCES, workspace or Workspace(spark), "gl_balances")
+    clean = staged.apply_ruleset(rows, LEDGER_COLUMNS, GL_BALANCES, Workspace(spark, workspace, run_id), "gl_balances")
     return clean.select(
         "row_id", "source_file", *(name for name in LEDGER_COLUMNS if name in GL_BALANCES.named_columns)
     )
 
 
-def cleanse_fx_rates(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def cleanse_fx_rates(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Check exchange-rate files under one fixed ruleset, and strip stray white space from those that pass."""
     rows = read_table(spark, data_dir, "fx_rows")
-    return staged.apply_ruleset(rows, FX_COLUMNS, FX_RATES, workspace or Workspace(spark), "fx_rates")
+    return staged.apply_ruleset(rows, FX_COLUMNS, FX_RATES, Workspace(spark, workspace, run_id), "fx_rates")
 
 
-def apply_rulesets(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def apply_rulesets(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Check and clean every ledger file under its own ruleset, and quarantine those that are not wholly good."""
-    clean = staged.apply_own_rulesets(ledger_files(spark, data_dir), workspace or Workspace(spark), "ledger")
+    clean = staged.apply_own_rulesets(ledger_files(spark, data_dir), Workspace(spark, workspace, run_id), "ledger")
     return clean.select("row_id", "source_file", "ruleset_id", *LEDGER_COLUMNS)
 
 
@@ -44,9 +50,11 @@ def file_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_checks.file_violations(staged_layouts(spark, data_dir))
 
 
-def quarantine_bad_cells(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def quarantine_bad_cells(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Point to the exact rows and values that got files rejected, and quarantine those rows."""
-    return staged.quarantine_bad_cells(staged_layouts(spark, data_dir), workspace or Workspace(spark))
+    return staged.quarantine_bad_cells(staged_layouts(spark, data_dir), Workspace(spark, workspace, run_id))
 
 
 def recheck_cleaned_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +78,12 @@ def remove_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.remove_duplicates(read_table(spark, data_dir, "ledger_rows"), LEDGER_COLUMNS)
 
 
-def apply_regex_rules(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+def apply_regex_rules(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Show what each user-defined pattern rule would change in the account descriptions."""
     ledger, codes = read_tables(spark, data_dir, "ledger_rows", "master_codes")
-    return rule_exports.preview_pattern_rules(ledger, "accountdescription", codes, workspace or Workspace(spark))
+    return rule_exports.preview_pattern_rules(ledger, "accountdescription", codes, Workspace(spark, workspace, run_id))
 
 
 def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:

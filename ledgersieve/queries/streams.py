@@ -18,12 +18,12 @@ from ledgersieve.streaming import deliveries, monitoring, staged
 
 
 def _watch_inbox(
-    spark: SparkSession, data_dir: str, inbox_root: str | None, every: str | None, workspace: Workspace | None
+    spark: SparkSession, data_dir: str, inbox_root: str | None, every: str | None, workspace: str | None
 ) -> Workspace:
-    workspace = workspace or Workspace(spark)
+    run = Workspace(spark, workspace)
     files = follow_inbox_folders(spark, inbox_root) if inbox_root else follow_table(spark, data_dir, "inbox_files")
-    deliveries.watch_inbox(files, Configuration.read(spark, data_dir), workspace, every)
-    return workspace
+    deliveries.watch_inbox(files, Configuration.read(spark, data_dir), run, every)
+    return run
 
 
 def stream_inbox(
@@ -32,7 +32,7 @@ def stream_inbox(
     *,
     inbox_root: str | None = None,
     every: str | None = None,
-    workspace: Workspace | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Run each new file as it lands, and list the results that the out folders then hold."""
     contents = OutFolders(_watch_inbox(spark, data_dir, inbox_root, every, workspace)).contents.read()
@@ -45,7 +45,7 @@ def stream_run_log(
     *,
     inbox_root: str | None = None,
     every: str | None = None,
-    workspace: Workspace | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Run each new file as it lands, and return the run log, which has exactly one row per run."""
     log = RunLog(_watch_inbox(spark, data_dir, inbox_root, every, workspace)).table.read()
@@ -65,46 +65,46 @@ def stream_run_log(
 
 
 def stream_api_requests(
-    spark: SparkSession, data_dir: str, *, every: str | None = None, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: str, *, every: str | None = None, workspace: str | None = None
 ) -> DataFrame:
     """Process each JSON request exactly once, and keep daily tallies of each client's outcomes."""
     requests, config = follow_table(spark, data_dir, "api_requests"), Configuration.read(spark, data_dir)
-    return deliveries.serve_requests(requests, config, workspace or Workspace(spark), every)
+    return deliveries.serve_requests(requests, config, Workspace(spark, workspace), every)
 
 
 def stream_hourly_runs(
-    spark: SparkSession, data_dir: str, *, every: str | None = None, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: str, *, every: str | None = None, workspace: str | None = None
 ) -> DataFrame:
     """Keep a dashboard of runs and failures per hour and execution type."""
-    return monitoring.count_hourly_runs(follow_table(spark, data_dir, "run_log"), workspace or Workspace(spark), every)
+    return monitoring.count_hourly_runs(follow_table(spark, data_dir, "run_log"), Workspace(spark, workspace), every)
 
 
 def stream_run_sessions(
-    spark: SparkSession, data_dir: str, *, every: str | None = None, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: str, *, every: str | None = None, workspace: str | None = None
 ) -> DataFrame:
     """Group each client's runs into bursts of activity as they are logged."""
-    return monitoring.track_run_sessions(follow_table(spark, data_dir, "run_log"), workspace or Workspace(spark), every)
+    return monitoring.track_run_sessions(follow_table(spark, data_dir, "run_log"), Workspace(spark, workspace), every)
 
 
 def stream_pickup_delay(
-    spark: SparkSession, data_dir: str, *, every: str | None = None, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: str, *, every: str | None = None, workspace: str | None = None
 ) -> DataFrame:
     """Match deliveries with logged runs, to see which files were picked up within a day."""
     files, log = follow_table(spark, data_dir, "inbox_files"), follow_table(spark, data_dir, "run_log")
-    return monitoring.track_pickups(files, log, workspace or Workspace(spark), every)
+    return monitoring.track_pickups(files, log, Workspace(spark, workspace), every)
 
 
 def stream_file_checks(
-    spark: SparkSession, data_dir: str, *, every: str | None = None, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: str, *, every: str | None = None, workspace: str | None = None
 ) -> DataFrame:
     """Check ledger files while their rows are still arriving, catching repeated keys across batches."""
     return staged.check_arriving_files(
-        follow_table(spark, data_dir, "ledger_rows"), workspace or Workspace(spark), every
+        follow_table(spark, data_dir, "ledger_rows"), Workspace(spark, workspace), every
     )
 
 
 def stream_latest_rates(
-    spark: SparkSession, data_dir: str, *, every: str | None = None, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: str, *, every: str | None = None, workspace: str | None = None
 ) -> DataFrame:
     """Keep each client's current exchange rate per currency pair, through corrections and late files."""
-    return staged.track_latest_rates(follow_table(spark, data_dir, "fx_rows"), workspace or Workspace(spark), every)
+    return staged.track_latest_rates(follow_table(spark, data_dir, "fx_rows"), Workspace(spark, workspace), every)

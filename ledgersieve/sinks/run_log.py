@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.times import at, to_stamp
-from ledgersieve.operators.validation import STATUS_OK, STATUS_REJECTED
+from ledgersieve.operators.validation import STATUS_OK, STATUS_REJECTED, UNUSABLE_SETTING
 from ledgersieve.session import shuffle_partitions
 from ledgersieve.sinks.workspace import Workspace, now
 
@@ -16,7 +16,6 @@ _LOGGED_RESPONSE = """
         WHEN 'invalid' THEN '[' || array_join(
             transform(violations, found -> format_string("{'%s': '%s'}", found.error_key, found.message)), ', '
         ) || ']'
-        WHEN 'bad_config' THEN 'The setting is not usable.'
         ELSE coalesce(response, fault)
     END"""
 
@@ -56,7 +55,7 @@ class RunLog:
             F.expr("file_name AS trans_file_name"),
             F.expr("'' AS trans_file_checksum"),
             F.expr(f"IF(outcome = 'processed', {STATUS_OK}, {STATUS_REJECTED}) AS status"),
-            F.expr(_LOGGED_RESPONSE).alias("response"),
+            F.coalesce(F.expr(_LOGGED_RESPONSE), F.lit(UNUSABLE_SETTING)).alias("response"),
             F.lit(user_id).cast("bigint").alias("user_id"),
             # A sender's clock may be ahead, yet a run must never seem older than its delivery.
             F.greatest(at(now()), "delivered_at").alias("entry_date"),

@@ -23,6 +23,7 @@ from ledgersieve.operators.staging import scratch_path
 MAX_LIVE_COMMITS = 64
 
 _RUN_ID = re.compile(r"[A-Za-z0-9_.-]+")
+_COMMIT = re.compile(r"commit=v(?P<number>[0-9]+)-(?P<run_id>.+)")
 _SEED = "seed"
 _COMPACTION = "compaction-"
 
@@ -32,6 +33,11 @@ def now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def new_run_id() -> str:
+    """An id that no other run has."""
+    return f"{now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 class Workspace:
     """A workspace folder, as seen by one run.
 
@@ -43,7 +49,7 @@ class Workspace:
         self.spark = spark
         self.folder = Folder(spark, root or scratch_path(spark))
         self.started_at = now()
-        self.run_id = run_id or f"{self.started_at:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self.run_id = run_id or new_run_id()
         if not _RUN_ID.fullmatch(self.run_id):
             raise ValueError(f"a run id holds only letters, digits, '_', '.' and '-': {self.run_id!r}")
 
@@ -83,8 +89,7 @@ class Table:
 
     def commits(self) -> dict[str, str]:
         """The path of each commit by its run id, oldest first."""
-        names = (name for name in self._folder.names() if name.startswith("commit="))
-        return {name.partition("-")[2]: f"{self._folder.path}/{name}" for name in names}
+        return {name["run_id"]: f"{self._folder.path}/{name.string}" for name in self._commit_names()}
 
     def is_committed(self) -> bool:
         """Whether this run has already written to the table."""
@@ -96,7 +101,8 @@ class Table:
         if run_id in commits:
             return commits[run_id]
         pending = self._folder / f"_pending-{uuid.uuid4().hex}"
-        target = self._folder / f"commit=v{len(commits):010d}-{run_id}"
+        number = max((int(name["number"]) + 1 for name in self._commit_names()), default=0)
+        target = self._folder / f"commit=v{number:010d}-{run_id}"
         self._folder.create()
         write(pending)
         pending.rename_to(target)
@@ -132,6 +138,9 @@ class Table:
         earlier = list(takewhile(lambda commit: commit[0] != self._workspace.run_id, self.commits().items()))
         return self.read([path for _, path in earlier]) if earlier else None
 
+    def _commit_names(self) -> list[re.Match]:
+        return [match for name in self._folder.names() if (match := _COMMIT.fullmatch(name))]
+
 
 class KeyedTable:
     """A table with one current row per non-null key.
@@ -144,6 +153,10 @@ class KeyedTable:
         self._workspace, self._name, self._keys = workspace, name, list(keys)
         self._changes = Table(workspace, name)
 
+    def run_ids(self) -> list[str]:
+        """The runs that have written to the table, oldest first."""
+        return list(self._changes.commits())
+
     def exists(self) -> bool:
         """Whether any run has written to the table."""
         return bool(self._changes.commits())

@@ -42,7 +42,7 @@ def serve_requests(
         return tallies.groupBy(_DAY).agg(*(F.sum(name).alias(name) for name in _TALLIES))
 
     def handle(batch: DataFrame, run: Workspace) -> None:
-        new = Requests(_unseen(batch, run.table("request_runs").before_this_run()), run)
+        new = Requests(batch, run, skip=run.table("request_runs").before_this_run())
         verdicts = new.judge(config)
         new.quarantine(verdicts)
         new.publish(verdicts, config.rulebook)
@@ -55,12 +55,3 @@ def serve_requests(
 
     run_stream(requests, handle, workspace, "requests", every)
     return workspace.keyed_table("request_tallies", _DAY).read()
-
-
-def _unseen(batch: DataFrame, verdicts: DataFrame | None) -> DataFrame:
-    if verdicts is None:
-        return batch
-    # Ids mostly grow with time, so the batch's range of ids lets the scan skip nearly all old files.
-    lowest, highest = batch.selectExpr("min(request_id)", "max(request_id)").first()
-    done = verdicts.where(F.col("delivery_id").between(lowest, highest)).selectExpr("delivery_id AS request_id")
-    return batch.dropDuplicates(["request_id"]).join(done, "request_id", "left_anti")

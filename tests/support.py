@@ -69,6 +69,11 @@ def assert_same_rows(actual, expected):
     assert not (surplus or lacking), f"{len(surplus)} surplus: {surplus[:4]}\n{len(lacking)} lacking: {lacking[:4]}"
 
 
+def into(workspace):
+    """The arguments that make an entry point run as this run of this workspace."""
+    return {"workspace": workspace.folder.path, "run_id": workspace.run_id}
+
+
 def local_path(uri):
     return Path(unquote(urlparse(uri).path))
 

@@ -9,7 +9,7 @@ from ledgersieve.queries import inbox, requests, streams
 from ledgersieve.reports.run_history import error_hotspots
 from ledgersieve.sinks import out_folders
 from tests.brute_force import deliveries as model
-from tests.support import assert_same_rows, plain_tables, rows_of, stored_lines, stored_texts, write_tables
+from tests.support import assert_same_rows, into, plain_tables, rows_of, stored_lines, stored_texts, write_tables
 
 FEED = {"client_id": 1, "erp_id": 1, "tool_id": 11, "dest_file_id": 21}
 CONFIGURATION = {
@@ -79,7 +79,7 @@ def inbox_root(tmp_path):
 
 
 def test_a_run_over_inbox_folders_publishes_logs_and_notifies(spark, data_dir, inbox_root, workspace):
-    verdicts = inbox.process_inbox_files(spark, data_dir, inbox_root=inbox_root, settings_id=1, workspace=workspace)
+    verdicts = inbox.process_inbox_files(spark, data_dir, inbox_root=inbox_root, settings_id=1, **into(workspace))
 
     assert_same_rows(verdicts.select("outcome", "rows_written"), [("processed", 2), ("invalid", 0)])
     assert stored_texts(workspace, "out") == PUBLISHED
@@ -97,7 +97,7 @@ def test_a_run_over_inbox_folders_publishes_logs_and_notifies(spark, data_dir, i
 
 
 def test_inbox_folders_can_be_watched(spark, data_dir, inbox_root, workspace):
-    streams.stream_inbox(spark, data_dir, inbox_root=inbox_root, workspace=workspace)
+    streams.stream_inbox(spark, data_dir, inbox_root=inbox_root, workspace=workspace.folder.path)
     assert stored_texts(workspace, "out") == PUBLISHED
 
 
@@ -107,13 +107,13 @@ def test_only_a_later_good_delivery_replaces_a_result(spark, tmp_path, workspace
     second = [delivery(5, names[1], "Acct\n2", 6), delivery(6, names[2], "Acct\n2", 4), delivery(7, names[3], '"', 6)]
     for run_id, files in (("one", first), ("two", second)):
         folder = write_tables(tmp_path / run_id, inbox_files=files, **CONFIGURATION)
-        inbox.deliver_clean_extracts(spark, folder, workspace=workspace.for_run(run_id))
+        inbox.deliver_clean_extracts(spark, folder, **into(workspace.for_run(run_id)))
     expected = {f"1/11/{name}": f"account\ttext\n000000000{2 if name == names[1] else 1}\t\n" for name in names}
     assert stored_texts(workspace, "out") == expected
 
 
 def test_each_due_schedule_logs_its_own_runs(spark, data_dir, workspace):
-    summary = inbox.run_due_schedules(spark, data_dir, as_of=datetime(2024, 1, 5), workspace=workspace)
+    summary = inbox.run_due_schedules(spark, data_dir, as_of=datetime(2024, 1, 5), **into(workspace))
     assert_same_rows(summary, [(1, 1, "ran", 1, 1, 2), (2, 1, "ran", 1, 1, 2)])
     logged = dict(rows_of(workspace.table("run_log").read().select("etl_id", "exec_type")))
     assert list(logged.values()) == ["SCHEDULER"] * 4
@@ -125,7 +125,7 @@ def test_a_restart_logs_success_after_writing_and_repeats_none(spark, data_dir,
         raise InterruptedError
 
     def resume(run_id):
-        decided = inbox.resume_inbox_run(spark, data_dir, workspace=workspace.for_run(run_id))
+        decided = inbox.resume_inbox_run(spark, data_dir, **into(workspace.for_run(run_id)))
         return [row[2:4] for row in sorted(rows_of(decided))]
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -147,8 +147,8 @@ def test_a_restart_logs_success_after_writing_and_repeats_none(spark, data_dir,
 
 def test_unreadable_files_and_malformed_bodies_are_quarantined(spark, odd_dir, workspace):
     tables = plain_tables(odd_dir)
-    inbox.scan_delimited(spark, odd_dir, workspace=workspace)
-    requests.scan_json_columns(spark, odd_dir, workspace=workspace)
+    inbox.scan_delimited(spark, odd_dir, **into(workspace))
+    requests.scan_json_columns(spark, odd_dir, **into(workspace))
     assert_same_rows(
         workspace.table("unreadable_files").read().where("reason != ''").select("file_id"),
         [(file.file_id,) for file, separator in model.with_own_separator(tables) if not model.read(file, separator)],
@@ -160,7 +160,7 @@ def test_unreadable_files_and_malformed_bodies_are_quarantined(spark, odd_dir, w
 
 
 def test_requests_are_published_or_quarantined_and_their_runs_logged(spark, odd_dir, workspace):
-    requests.process_api_requests(spark, odd_dir, workspace=workspace)
+    requests.process_api_requests(spark, odd_dir, **into(workspace))
     runs = sorted(model.request_runs(plain_tables(odd_dir)), key=lambda item: (item[0].received_at, item[0].request_id))
 
     results = {(request.client_id, name): "\n".join([*run.lines(), ""]) for request, _, name, run in runs if name}
@@ -184,7 +184,7 @@ def test_an_upload_is_written_or_refused_with_its_reason(spark, tmp_path, worksp
     calls = [
         {"request_id": n, "client_id": 1, "received_at": datetime(2024, 1, 2), "body": b} for n, b in enumerate(bodies)
     ]
-    requests.upload_gl_json(spark, write_tables(tmp_path / "data", api_requests=calls), workspace=workspace)
+    requests.upload_gl_json(spark, write_tables(tmp_path / "data", api_requests=calls), **into(workspace))
 
     text = "companycode\tccy1amt\taccountdescription\tprofitcenter\n1\t5\ta \t0.00\n1\t5\t\t\n"
     assert stored_texts(workspace, "uploads") == {"1/GL_clean_file20240102000000_0.txt": text}

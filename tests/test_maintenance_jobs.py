@@ -5,7 +5,7 @@ import pytest
 from ledgersieve.jobs.admission import blocking_prefixes
 from ledgersieve.queries import configuration
 from tests.brute_force.configuration import blockers_by_edit
-from tests.support import assert_same_rows, expected_rows, plain_tables, write_tables
+from tests.support import assert_same_rows, expected_rows, into, plain_tables, write_tables
 
 
 @pytest.mark.parametrize("name", ["merge_ruleset_edits", "merge_client_edits", "apply_schedule_edits"])
@@ -13,20 +13,20 @@ def test_late_and_repeated_edits_end_in_the_same_table(spark, name, odd_rows, od
     edits = odd_rows["config_edits"]
     for run_id, batch in {"some": edits[::2], "others": edits[1::2], "some-again": edits[::2]}.items():
         data_dir = write_tables(tmp_path / run_id, **odd_rows | {"config_edits": batch})
-        result = getattr(configuration, name)(spark, data_dir, workspace=workspace.for_run(run_id))
+        result = getattr(configuration, name)(spark, data_dir, **into(workspace.for_run(run_id)))
     assert_same_rows(result, expected_rows(name, odd_dir))
 
 
 def test_a_purge_can_be_repeated(spark, odd_dir, workspace):
-    configuration.purge_deleted_clients(spark, odd_dir, workspace=workspace)
-    kept = configuration.purge_deleted_clients(spark, odd_dir, workspace=workspace)
+    configuration.purge_deleted_clients(spark, odd_dir, **into(workspace))
+    kept = configuration.purge_deleted_clients(spark, odd_dir, **into(workspace))
     assert_same_rows(kept, expected_rows("purge_deleted_clients", odd_dir))
     assert sum(workspace.table(name).read().count() for name in workspace.folder.names()) == kept.count()
 
 
 def test_admitted_settings_are_stored_once_and_refusals_explained(spark, odd_dir, workspace):
-    configuration.admit_new_settings(spark, odd_dir, workspace=workspace)
-    assert configuration.admit_new_settings(spark, odd_dir, workspace=workspace.for_run("again")).isEmpty()
+    configuration.admit_new_settings(spark, odd_dir, **into(workspace))
+    assert configuration.admit_new_settings(spark, odd_dir, **into(workspace.for_run("again"))).isEmpty()
 
     tables = plain_tables(odd_dir)
     decided = list(blockers_by_edit(tables))

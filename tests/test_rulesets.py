@@ -13,7 +13,7 @@ from ledgersieve.plans.ruleset import Ruleset
 from ledgersieve.queries.configuration import compile_rulesets
 from ledgersieve.queries.staged import apply_regex_rules
 from ledgersieve.sources.tables import read_tables
-from tests.support import assert_same_rows, stored_lines
+from tests.support import assert_same_rows, into, stored_lines
 
 
 def steps(*pairs, **more):
@@ -60,7 +60,7 @@ def test_custom_rules_odd_column_names_and_duplicate_removal(spark, workspace):
 
 
 def test_exported_json_loads_as_the_stored_ruleset(spark, odd_dir, workspace):
-    compile_rulesets(spark, odd_dir, workspace=workspace)
+    compile_rulesets(spark, odd_dir, **into(workspace))
     rulesets, codes = read_tables(spark, odd_dir, "rulesets", "master_codes")
     stored = catalogue.load_rulesets(rulesets, codes)
     rules = {rule.name: rule for rule in catalogue.load_rules(codes).values()}
@@ -75,7 +75,7 @@ def test_exported_json_loads_as_the_stored_ruleset(spark, odd_dir, workspace):
 
 
 def test_rules_without_a_usable_pattern_are_reported(spark, odd_dir, workspace):
-    apply_regex_rules(spark, odd_dir, workspace=workspace)
+    apply_regex_rules(spark, odd_dir, **into(workspace))
     assert_same_rows(
         workspace.table("broken_rules").read().select("rule_name"), [("broken",), ("blank",), ("missing",)]
     )

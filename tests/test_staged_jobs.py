@@ -12,11 +12,11 @@ from ledgersieve.queries import ledger, staged
 from ledgersieve.sources.tables import FX_COLUMNS, read_table
 from tests.brute_force import grouped
 from tests.brute_force.cells import Run
-from tests.support import assert_same_rows, expected_rows, plain_tables, stored_texts, write_tables
+from tests.support import assert_same_rows, expected_rows, into, plain_tables, stored_texts, write_tables
 
 
 def test_accepted_and_rejected_rows_together_are_the_input(spark, odd_dir, workspace):
-    staged.apply_rulesets(spark, odd_dir, workspace=workspace)
+    staged.apply_rulesets(spark, odd_dir, **into(workspace))
     rows = read_table(spark, odd_dir, "ledger_rows")
     rejected = workspace.table("ledger_rejected").read()
     assert_same_rows(
@@ -29,7 +29,7 @@ def test_accepted_and_rejected_rows_together_are_the_input(spark, odd_dir, works
 
 
 def test_each_passing_file_is_written_in_row_order_and_every_file_gets_a_status(spark, odd_dir, workspace):
-    staged.cleanse_fx_rates(spark, odd_dir, workspace=workspace)
+    staged.cleanse_fx_rates(spark, odd_dir, **into(workspace))
     files = grouped(sorted(expected_rows("cleanse_fx_rates", odd_dir)), lambda row: row[1])
     runs = (
         Run("processed", None, FX_COLUMNS, [dict(zip(FX_COLUMNS, row[2:])) for row in rows]) for rows in files.values()
@@ -63,7 +63,7 @@ def test_a_ruleset_must_fit_the_rows(spark, workspace):
 
 
 def test_offending_rows_are_quarantined_in_full(spark, odd_dir, workspace):
-    staged.quarantine_bad_cells(spark, odd_dir, workspace=workspace)
+    staged.quarantine_bad_cells(spark, odd_dir, **into(workspace))
     faults = grouped(expected_rows("quarantine_bad_cells", odd_dir), lambda row: row[:2])
     for layout in ("ledger", "fx"):
         rows = getattr(plain_tables(odd_dir), f"{layout}_rows")
@@ -77,8 +77,8 @@ def test_offending_rows_are_quarantined_in_full(spark, odd_dir, workspace):
 
 def test_loads_may_cut_through_files_come_in_any_order_and_be_replayed(spark, odd_dir, workspace):
     rows = read_table(spark, odd_dir, "ledger_rows")
-    for share in (2, 0, 2, 1):
-        load, run = rows.where(f"row_id % 3 = {share}"), workspace.for_run(f"load-{share}")
+    for run_id, shares in (("a", "2"), ("b", "0"), ("a", "2"), ("c", "1, 2")):
+        load, run = rows.where(f"row_id % 3 IN ({shares})"), workspace.for_run(run_id)
         balances.merge_balances(load, run)
         balances.replace_snapshots(load, run)
 

@@ -27,7 +27,7 @@ def test_nothing_is_lost_or_repeated(spark, name, odd_rows, odd_dir, tmp_path, w
     commit = Table.commit
 
     def start():
-        return getattr(streams, name)(spark, data_dir, workspace=workspace)
+        return getattr(streams, name)(spark, data_dir, workspace=workspace.folder.path)
 
     def commit_and_stop(table, write):
         path = commit(table, write)
@@ -58,7 +58,7 @@ def test_nothing_is_lost_or_repeated(spark, name, odd_rows, odd_dir, tmp_path, w
 
 def test_a_stream_may_start_before_its_first_file(spark, odd_rows, odd_dir, tmp_path, workspace):
     (tmp_path / "run_log.parquet").mkdir()
-    assert streams.stream_hourly_runs(spark, str(tmp_path), workspace=workspace).isEmpty()
+    assert streams.stream_hourly_runs(spark, str(tmp_path), workspace=workspace.folder.path).isEmpty()
     add_rows(tmp_path, "run_log", odd_rows["run_log"])
-    counts = streams.stream_hourly_runs(spark, str(tmp_path), workspace=workspace)
+    counts = streams.stream_hourly_runs(spark, str(tmp_path), workspace=workspace.folder.path)
     assert_same_rows(counts, expected_rows("stream_hourly_runs", odd_dir))
