@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.text import tab_separated
 from ledgersieve.operators.cleaning import cleaned_columns, remove_duplicates
-from ledgersieve.operators.skew import ROWS_PER_TASK, lookup
+from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.staged_files import LAYOUT_FILE, StagedFiles, checkable_rows
 from ledgersieve.operators.staging import stage
 from ledgersieve.operators.validation import bad_cells
@@ -18,6 +18,8 @@ from ledgersieve.plans.ruleset import Ruleset
 from ledgersieve.sinks.text_files import safe_name, write_text_files
 from ledgersieve.sinks.workspace import Workspace
 
+ROWS_PER_FILE = 100_000
+
 
 def apply_own_rulesets(files: StagedFiles, workspace: Workspace, name: str) -> DataFrame:
     """Split staged files into the tables ``<name>_clean`` and ``<name>_rejected``; return the first.
@@ -37,7 +39,7 @@ def apply_ruleset(
     ruleset: Ruleset,
     workspace: Workspace,
     name: str,
-    rows_per_file: int = ROWS_PER_TASK,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Check and clean every file under one ruleset, and return the clean rows.
 

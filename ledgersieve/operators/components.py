@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.operators.skew import ROWS_PER_TASK, lookup
+from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.staging import stage
 
+EDGES_PER_TASK = 1_000_000
 
-def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each bigint ``node`` on an edge (``a``, ``b``) to another, one node of its ``component``."""
     sweeps: list[DataFrame] = []
     for seed in count():

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from ledgersieve.operators.staging import stage
 from ledgersieve.session import shuffle_partitions
 
-ROWS_PER_TASK = 1_000_000
-
 # A key with less work than this is never worth splitting.
 MIN_SHARE = 5_000
 

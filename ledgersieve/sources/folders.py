@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.filesystem import Folder
 from ledgersieve.functions.values import to_id
+from ledgersieve.sources.tables import ANY_FILE_AGE
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -20,8 +21,8 @@ def read_inbox_folders(spark: SparkSession, root: str) -> DataFrame:
 
 def follow_inbox_folders(spark: SparkSession, root: str) -> DataFrame:
     """The inbox folders as a stream. Each path is picked up once, when it first appears."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True)
-    return _as_inbox_rows(reader.load(root), root)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    return _as_inbox_rows(reader.load(root, recursiveFileLookup=True, **ANY_FILE_AGE), root)
 
 
 def _as_inbox_rows(files: DataFrame, root: str) -> DataFrame:

@@ -69,6 +69,9 @@ SCHEMAS = {
 
 BYTES_PER_CORE_AND_BATCH = 512 * 1024 * 1024
 
+# By default a stream ignores a file that is stamped a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
@@ -86,6 +89,6 @@ def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A stream wants a folder or a glob, and this glob matches a single file as well.
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("maxBytesPerTrigger", batch_bytes)
+        .options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )

@@ -20,11 +20,13 @@ from tests.brute_force.all_models import MODELS
 
 
 def add_rows(data_dir, name, rows):
-    """Add a file to a table's folder. Columns that a row lacks are null."""
+    """Add a file to a table's folder, and return its path. Columns that a row lacks are null."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    path = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(table, path)
+    return path
 
 
 def write_tables(data_dir, **tables):

@@ -37,6 +37,15 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
         assert largest_share(salted) < 0.3
 
 
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, capsys):
+    table = spark.range(5000).selectExpr("id AS key", "repeat('x', 1000) AS filler")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        lookup(skewed(spark, 100), table, ["key"], spread_by="id").explain()
+        assert "Broadcast" not in capsys.readouterr().out
+        lookup(skewed(spark, 100), table.select("key"), ["key"], spread_by="id").explain()
+        assert "Broadcast" in capsys.readouterr().out
+
+
 def test_rows_without_a_key_are_spread_too(spark):
     rows = skewed(spark, 160_000).selectExpr("id", "nullif(key, 0) AS key")
     with session_settings(spark, NO_SHORTCUTS):

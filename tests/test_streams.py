@@ -1,5 +1,8 @@
 """Streams whose rows arrive out of order, over restarts, and with a batch that is replayed."""
 
+import os
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,6 +10,8 @@ from ledgersieve.queries import streams
 from ledgersieve.sinks.workspace import Table
 from tests.support import add_rows, assert_same_rows, expected_rows, local_path, write_tables
 
+LONG_AGO = datetime(2020, 1, 1).timestamp()
+
 # For each stream: the tables that it follows, and the table after whose commit it is stopped.
 STREAMS = {
     "stream_inbox": (["inbox_files"], "file_runs"),
@@ -41,7 +46,8 @@ def test_nothing_is_lost_or_repeated(spark, name, odd_rows, odd_dir, tmp_path, w
 
     start()
     for table in followed:
-        add_rows(data_dir, table, odd_rows[table][1::2])
+        late_file = add_rows(data_dir, table, odd_rows[table][1::2])
+        os.utime(late_file, (LONG_AGO, LONG_AGO))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patch.setattr(Table, "commit", commit_and_stop)
         start()

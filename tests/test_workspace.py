@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersieve.operators.staging import scratch_scope, stage
-from tests.support import assert_same_rows, local_path
+from ledgersieve.sinks import workspace as workspace_module
+from tests.support import assert_same_rows, local_path, rows_of
 
 
 def pairs(spark, **values):
@@ -62,3 +64,19 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
         assert inside.exists()
     assert not inside.exists()
     assert_same_rows(outside, [("a", 1)])
+
+
+def test_a_keyed_table_compacts_itself(spark, workspace, monkeypatch):
+    monkeypatch.setattr(workspace_module, "MAX_LIVE_COMMITS", 2)
+    for run_id, values in enumerate([{"a": 1, "b": 1}, {"a": 2}, {"c": 3}]):
+        workspace.for_run(str(run_id)).keyed_table("t", ["key"]).upsert(pairs(spark, **values))
+    rows = workspace.keyed_table("t", ["key"]).read()
+    assert_same_rows(rows, [("a", 2), ("b", 1), ("c", 3)])
+    assert len({Path(file).parent for file in rows.inputFiles()}) == 1
+
+
+def test_routing_fills_every_table_once_and_leaves_nothing_behind(spark, workspace):
+    for rows in (pairs(spark, a=1, b=2), pairs(spark, c=9)):
+        tables = workspace.route(rows, F.col("key"), ["a", "b", "c"])
+    assert {name: rows_of(table) for name, table in tables.items()} == {"a": [("a", 1)], "b": [("b", 2)], "c": []}
+    assert workspace.folder.names() == ["a", "b", "c"]
