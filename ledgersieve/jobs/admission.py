@@ -112,12 +112,13 @@ def _admitted(nodes: DataFrame) -> DataFrame:
 
 def _count_blockers(nodes: DataFrame, blockers: DataFrame) -> DataFrame:
     """For each edit, the number of overlapping blockers before its turn, as running totals."""
-    events = nodes.where("turn IS NOT NULL").selectExpr("*", "false AS blocks")
-    events = events.unionByName(blockers.selectExpr("*", "true AS blocks"))
+    counts = blockers.groupBy(*_NODE, "turn").agg(F.expr("count(*) AS passes"), F.expr("count_if(is_whole) AS ends"))
+    events = nodes.where("turn IS NOT NULL").unionByName(counts, allowMissingColumns=True)
+    # A wish has no count, so it sorts before its own admission and does not block itself.
     return (
-        OrderedGroups(events, _NODE, ["turn", "blocks"])
-        .with_totals_before(passing=F.expr("int(blocks)"), ending=F.expr("int(blocks AND is_whole)"))
-        .where("NOT blocks")
+        OrderedGroups(events, _NODE, ["turn", "passes"])
+        .with_totals_before(passing=F.col("passes"), ending=F.col("ends"))
+        .where("passes IS NULL")
         .groupBy("turn")
         .agg(F.expr("sum(IF(is_whole, passing, ending)) AS blockers"))
     )

@@ -17,6 +17,7 @@ from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.staging import stage
 from ledgersieve.operators.validation import STATUS_OK
 from ledgersieve.plans.feeds import Configuration
+from ledgersieve.session import shuffle_partitions
 from ledgersieve.sinks.out_folders import OutFolders
 from ledgersieve.sinks.run_log import RunLog
 from ledgersieve.sinks.workspace import Workspace
@@ -84,14 +85,18 @@ def run_schedules(inbox: Inbox, schedules: DataFrame, as_of: datetime) -> DataFr
     )
     usable = config.usable_feeds().selectExpr("settings_id", "true AS is_usable")
     due = stage(lookup(due, usable, ["settings_id"], "left", spread_by="scheduler_id"))
-    wanted = due.where("agrees AND is_usable").groupBy("settings_id").agg(F.count("*").alias("schedules"))
+    running = due.where("agrees AND is_usable").groupBy("settings_id").agg(F.count("*").alias("schedules"))
 
     delivered = inbox.files.drop("file_text").where(F.col("modified_at") <= at(as_of))
     lying = latest_per_group(delivered, RESULT, ["modified_at", "file_id"])
-    verdicts = inbox.judge(inbox.runs(lying, config.settings.join(wanted, "settings_id", "left_semi")))
+    verdicts = inbox.judge(inbox.runs(lying, config.settings.join(running, "settings_id", "left_semi")))
     inbox.publish(verdicts)
-    repeated = lookup(verdicts, wanted, ["settings_id"], spread_by="delivery_id")
-    inbox.log(repeated.withColumn("schedule_no", F.explode(F.sequence(F.lit(1), "schedules"))), "SCHEDULER")
+    once_per_schedule = (
+        lookup(verdicts, running, ["settings_id"], spread_by="delivery_id")
+        .repartition(shuffle_partitions(inbox.workspace.spark), *RUN)
+        .withColumn("schedule_no", F.explode(F.sequence(F.lit(1), "schedules")))
+    )
+    inbox.log(once_per_schedule, "SCHEDULER")
 
     tallies = verdicts.groupBy("settings_id").agg(
         F.expr("count_if(outcome = 'processed') AS files_processed"),
@@ -134,13 +139,13 @@ def _with_attempts(runs: DataFrame, log: DataFrame) -> DataFrame:
     attempts = log.groupBy("settings_id", F.expr("rec_file_name AS file_name"), F.expr("entry_date AS at")).agg(
         F.count("*").alias("logged"), F.expr(f"count_if(status = {STATUS_OK}) AS succeeded")
     )
-    events = deliveries.unionByName(attempts, allowMissingColumns=True).withColumns(
-        {"age": at(datetime(1970, 1, 1)) - F.col("at"), "is_delivery": F.isnotnull("run")}
-    )
+    events = deliveries.unionByName(attempts, allowMissingColumns=True)
+    age = at(datetime(1970, 1, 1)) - F.col("at")
+    # A log row has no delivery id, so it sorts before a delivery of the same time and counts for it.
     return (
-        OrderedGroups(events, ["settings_id", "file_name"], ["age", "is_delivery"])
+        OrderedGroups(events.withColumn("age", age), ["settings_id", "file_name"], ["age", "run.delivery_id"])
         .with_totals_before(attempts=F.col("logged"), successes=F.col("succeeded"))
-        .where("is_delivery")
+        .where("run IS NOT NULL")
         .selectExpr(
             "run.*",
             "attempts",

@@ -7,7 +7,6 @@ from ledgersieve.functions.rules import remove_leading_zero
 from ledgersieve.operators.ordering import top_per_group
 from ledgersieve.operators.similarity import similar_sets
 from ledgersieve.operators.skew import lookup
-from ledgersieve.operators.staging import stage
 from ledgersieve.operators.typed_rows import RECENCY, SNAPSHOT, with_amount, with_line_keys
 from ledgersieve.plans.codes import by_short_code
 from ledgersieve.sources.tables import LEDGER_COLUMNS
@@ -55,41 +54,35 @@ def missing_periods(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _line_totals(rows: DataFrame, line: list[str]) -> DataFrame:
-    """The ``total`` of each line in each file of each snapshot, and its most ``recent`` row."""
-    totals = rows.groupBy(*SNAPSHOT, "source_file", *line)
-    return stage(totals.agg(F.sum("amount").alias("total"), F.max(F.struct(*RECENCY)).alias("recent")))
-
-
-def _last_files(lines: DataFrame, count: int) -> DataFrame:
+def _last_files(rows: DataFrame, count: int) -> DataFrame:
     """The last ``count`` files of each snapshot. The most recent has ``place`` 1."""
-    files = lines.groupBy(*SNAPSHOT, "source_file").agg(F.max("recent").alias("recent"))
+    files = rows.groupBy(*SNAPSHOT, "source_file").agg(F.max(F.struct(*RECENCY)).alias("recent"))
     return top_per_group(files, SNAPSHOT, [F.desc("recent")], count).drop("recent")
 
 
 def redelivery_diff(ledger: DataFrame) -> DataFrame:
-    """The lines that were added, removed or changed between the last two files of a snapshot."""
-    line = ["account", "profitcenter"]
-    lines = _line_totals(with_amount(with_line_keys(ledger).where("fiscal_month IS NOT NULL")), line)
+    """The lines that were added, removed or changed between the last two files of a snapshot.
+
+    Most snapshots are delivered once. They are left out before any line is summed.
+    """
+    rows = with_line_keys(ledger).where("fiscal_month IS NOT NULL")
     redelivered = (
-        _last_files(lines, 2)
+        _last_files(rows, 2)
         .groupBy(SNAPSHOT)
         .agg(F.max_by("source_file", "place").alias("old_file"), F.min_by("source_file", "place").alias("new_file"))
         .where("old_file != new_file")
     )
-    keys = [*SNAPSHOT, *line, "old_file", "new_file"]
+    compared = lookup(rows, redelivered, SNAPSHOT, spread_by="row_id").where("source_file IN (old_file, new_file)")
+    change_kind = """CASE WHEN every(source_file = new_file) THEN 'added'
+                          WHEN every(source_file = old_file) THEN 'removed'
+                          ELSE 'changed' END"""
     return (
-        lookup(lines, redelivered, SNAPSHOT, spread_by="recent")
-        .where("source_file IN (old_file, new_file)")
-        .groupBy(keys)
+        with_amount(compared)
+        .groupBy(*SNAPSHOT, "account", "profitcenter", "old_file", "new_file")
         .agg(
-            F.expr(
-                """CASE WHEN count(*) = 2 THEN 'changed'
-                        WHEN every(source_file = new_file) THEN 'added'
-                        ELSE 'removed' END AS change_kind"""
-            ),
-            F.expr("max(total) FILTER (WHERE source_file = old_file) AS old_amount"),
-            F.expr("max(total) FILTER (WHERE source_file = new_file) AS new_amount"),
+            F.expr(change_kind).alias("change_kind"),
+            F.expr("sum(amount) FILTER (WHERE source_file = old_file) AS old_amount"),
+            F.expr("sum(amount) FILTER (WHERE source_file = new_file) AS new_amount"),
         )
         .where("change_kind != 'changed' OR old_amount IS DISTINCT FROM new_amount")
     )
@@ -97,15 +90,14 @@ def redelivery_diff(ledger: DataFrame) -> DataFrame:
 
 def reconcile_subledgers(ledger: DataFrame, codes: DataFrame) -> DataFrame:
     """Compare each payables and receivables account with the general ledger, in their current files."""
-    books = by_short_code(codes, "file_type", "book").where(F.col("book").isin(GENERAL_LEDGER, *SUBLEDGERS))
     rows = with_amount(with_line_keys(ledger).where("fiscal_month IS NOT NULL")).where("amount IS NOT NULL")
-    lines = _line_totals(rows.withColumn("account", remove_leading_zero(F.col("account"))), ["account"])
-    current = lookup(lines, _last_files(lines, 1), [*SNAPSHOT, "source_file"], "left_semi", spread_by="recent")
+    current = lookup(rows, _last_files(rows, 1), [*SNAPSHOT, "source_file"], "left_semi", spread_by="row_id")
 
     keys = ["client_id", "companycode", "fiscal_month", "account"]
-    totals = (F.expr(f"max(total) FILTER (WHERE book = '{book}') AS {book}") for book in (GENERAL_LEDGER, *SUBLEDGERS))
+    totals = (F.expr(f"sum(amount) FILTER (WHERE book = '{book}') AS {book}") for book in (GENERAL_LEDGER, *SUBLEDGERS))
     return (
-        current.join(books, "dest_file_id")
+        current.join(by_short_code(codes, "file_type", "book"), "dest_file_id")
+        .withColumn("account", remove_leading_zero(F.col("account")))
         .groupBy(keys)
         .agg(*totals)
         .unpivot([*keys, GENERAL_LEDGER], list(SUBLEDGERS), "subledger", "sub_total")

@@ -86,9 +86,10 @@ def track_pickups(files: DataFrame, log: DataFrame, workspace: Workspace, every:
             .groupBy(*name, F.expr("date_add(day, shift) AS day"))
             .agg(F.expr("any(shift <= 0) AS is_reopened"))
         )
-        nearby = lookup(line.read(), touched, [*name, "day"], spread_by="at")
+        stored = line.read().withColumn("ids", F.struct("etl_id", "file_id"))
+        nearby = lookup(stored, touched, [*name, "day"], spread_by="ids")
         # A delivery has no etl_id, so it sorts before a run of the same time.
-        ordered = OrderedGroups(nearby, name, ["at", "etl_id"])
+        ordered = OrderedGroups(nearby, name, ["at", "ids"])
         pickups = (
             ordered.with_next(run=F.expr("IF(etl_id IS NULL, NULL, struct(at, etl_id, status))"))
             .where("file_id IS NOT NULL AND is_reopened")

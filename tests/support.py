@@ -36,12 +36,20 @@ def write_tables(data_dir, **tables):
     return str(data_dir)
 
 
+class _PlainTables:
+    def __init__(self, data_dir):
+        self._data_dir = data_dir
+
+    def __getattr__(self, name):
+        rows = [SimpleNamespace(**row) for row in pq.read_table(f"{self._data_dir}/{name}.parquet").to_pylist()]
+        setattr(self, name, rows)
+        return rows
+
+
 @cache
 def plain_tables(data_dir):
-    def rows(name):
-        return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
-
-    return SimpleNamespace(**{name: rows(name) for name in SCHEMAS})
+    """The tables of a folder as attributes, each a list of rows that is read when first used."""
+    return _PlainTables(data_dir)
 
 
 def expected_rows(name, data_dir):

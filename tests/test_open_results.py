@@ -17,7 +17,7 @@ from tests.brute_force.ledger import amounts, code, currency
 from tests.support import plain_tables, rows_of, write_tables
 
 
-@pytest.fixture(params=["odd", "large"])
+@pytest.fixture(params=["odd", pytest.param("large", marks=pytest.mark.slow)])
 def data_dir(request, odd_dir, large_dir):
     return odd_dir if request.param == "odd" else large_dir
 
