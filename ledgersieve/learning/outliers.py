@@ -18,6 +18,9 @@ TRAITS = {
     "credit_share": ("credit_share", 0.1),
 }
 
+# The files that a file is compared with. A client's feeds of one file type are told apart by ruleset.
+_PEERS = {"of_feed": [*FEED, "ruleset_id"], "of_type": ["dest_file_id"]}
+
 # With fewer accepted files a feed has no normal of its own, and is compared with its file type.
 MIN_FEED_FILES = 3
 
@@ -42,10 +45,9 @@ def score_files(files: StagedFiles) -> DataFrame:
             F.expr("count_if(amount < 0) / count(*) AS credit_share"),
         )
     )
-    compared = lookup(measured, _normals(measured, FEED, "of_feed"), FEED, spread_by="source_file")
-    compared = lookup(
-        compared, _normals(measured, ["dest_file_id"], "of_type"), ["dest_file_id"], spread_by="source_file"
-    )
+    compared = measured
+    for name, keys in _PEERS.items():
+        compared = lookup(compared, _normals(measured, keys, name), keys, spread_by="source_file")
     deviations = ", ".join(
         f"""struct(abs({measure} - normal.{trait}.median) / greatest(normal.{trait}.spread, {least}) AS score,
                    '{trait}' AS reason)"""

@@ -7,6 +7,7 @@ from ledgersieve.functions.rules import remove_leading_zero
 from ledgersieve.operators.ordering import top_per_group
 from ledgersieve.operators.similarity import similar_sets
 from ledgersieve.operators.skew import lookup
+from ledgersieve.operators.staging import stage
 from ledgersieve.operators.typed_rows import RECENCY, SNAPSHOT, with_amount, with_line_keys
 from ledgersieve.plans.codes import by_short_code
 from ledgersieve.sources.tables import LEDGER_COLUMNS
@@ -91,13 +92,19 @@ def redelivery_diff(ledger: DataFrame) -> DataFrame:
 def reconcile_subledgers(ledger: DataFrame, codes: DataFrame) -> DataFrame:
     """Compare each payables and receivables account with the general ledger, in their current files."""
     rows = with_amount(with_line_keys(ledger).where("fiscal_month IS NOT NULL")).where("amount IS NOT NULL")
-    current = lookup(rows, _last_files(rows, 1), [*SNAPSHOT, "source_file"], "left_semi", spread_by="row_id")
+    # Summing per file first means that the amounts are parsed only once.
+    accounts = stage(
+        rows.withColumn("account", remove_leading_zero(F.col("account")))
+        .groupBy(*SNAPSHOT, "source_file", "account")
+        .agg(F.sum("amount").alias("total"), F.max(F.struct(*RECENCY)).alias("recent"))
+        .selectExpr("* EXCEPT (recent)", "recent.*")
+    )
+    current = lookup(accounts, _last_files(accounts, 1), [*SNAPSHOT, "source_file"], "left_semi", spread_by="row_id")
 
     keys = ["client_id", "companycode", "fiscal_month", "account"]
-    totals = (F.expr(f"sum(amount) FILTER (WHERE book = '{book}') AS {book}") for book in (GENERAL_LEDGER, *SUBLEDGERS))
+    totals = (F.expr(f"max(total) FILTER (WHERE book = '{book}') AS {book}") for book in (GENERAL_LEDGER, *SUBLEDGERS))
     return (
         current.join(by_short_code(codes, "file_type", "book"), "dest_file_id")
-        .withColumn("account", remove_leading_zero(F.col("account")))
         .groupBy(keys)
         .agg(*totals)
         .unpivot([*keys, GENERAL_LEDGER], list(SUBLEDGERS), "subledger", "sub_total")

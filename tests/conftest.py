@@ -8,6 +8,11 @@ from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
 
+def pytest_configure(config):
+    config.addinivalue_line("markers", "slow: repeats a test on other tables or settings; run with -m slow")
+    config.option.markexpr = config.option.markexpr or "not slow"
+
+
 @pytest.fixture(scope="session")
 def spark():
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")

@@ -68,7 +68,7 @@ def rows_of(result: DataFrame):
 
 
 def assert_same_rows(actual, expected):
-    """Equal as multisets. Nothing is rounded."""
+    """Equal as multisets, with floats compared exactly."""
 
     def counted(rows):
         rows = rows_of(rows) if isinstance(rows, DataFrame) else rows
