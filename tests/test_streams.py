@@ -1,6 +1,8 @@
 """Streams whose rows arrive out of order, over restarts, and with a batch that is replayed."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -68,3 +70,21 @@ def test_a_stream_may_start_before_its_first_file(spark, odd_rows, odd_dir, tmp_
     add_rows(tmp_path, "run_log", odd_rows["run_log"])
     counts = streams.stream_hourly_runs(spark, str(tmp_path), workspace=workspace.folder.path)
     assert_same_rows(counts, expected_rows("stream_hourly_runs", odd_dir))
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, odd_rows, odd_dir, tmp_path, workspace):
+    add_rows(tmp_path, "fx_rows", odd_rows["fx_rows"][::2])
+    later_file = add_rows(tmp_path / "upload", "fx_rows", odd_rows["fx_rows"][1::2])
+    with ThreadPoolExecutor(1) as pool:
+        options = {"every": "1 second", "workspace": workspace.folder.path}
+        rates = pool.submit(streams.stream_latest_rates, spark, str(tmp_path), **options)
+        while not (spark.streams.active or rates.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            later_file.rename(tmp_path / "fx_rows.parquet" / "later.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(rates.result(), expected_rows("stream_latest_rates", odd_dir))
