@@ -49,3 +49,13 @@ def with_fields(rows: DataFrame, **fields: Column) -> DataFrame:
 def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
     """Have a join broadcast a narrow table that was counted to be small, and shuffle any other."""
     return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table.hint("merge")
+
+
+def is_low_draw(draw: Column, wanted: int, total: Column) -> Column:
+    """True for the lowest few of ``total`` 64-bit hashes: almost surely for ``wanted``, and about twice as many."""
+    return draw / 2.0**64 + 0.5 <= F.lit(2 * wanted + 50) / F.greatest(total, F.lit(1))
+
+
+def seeded_sample(rows: DataFrame, draw: Column, count: int) -> DataFrame:
+    """The ``count`` rows with the lowest hash. Thinning them first keeps every task from sending as many."""
+    return rows.where(is_low_draw(draw, count, F.lit(rows.count()))).orderBy(draw).limit(count)

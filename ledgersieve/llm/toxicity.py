@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.llm.abuse_grammar import ANY_ENDING, CLAUSE_END, LETTERS, STEM_LENGTHS, AbuseGrammar, Lexicon
-from ledgersieve.llm.frames import column, map_texts, text_of, with_fields
+from ledgersieve.llm.frames import column, map_texts, seeded_sample, text_of, with_fields
 from ledgersieve.operators.staging import local_table, stage
 from ledgersieve.session import shuffle_partitions
 
@@ -92,7 +92,7 @@ def fit_toxicity(
     of a text count once. Unless both classes occur, the default model is returned.
     """
     labelled = labels.select(column(key).alias("key"), column(label).cast("boolean").alias("toxic")).dropna()
-    chosen = labelled.groupBy("key").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("key")).limit(max_examples)
+    chosen = seeded_sample(labelled.groupBy("key").agg(F.max("toxic").alias("toxic")), F.xxhash64("key"), max_examples)
     examples = stage(
         docs.select(column(key).alias("key"), column(text).alias("text"))
         .join(F.broadcast(chosen), "key")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgersieve.llm.frames import column
+from ledgersieve.llm.frames import column, seeded_sample
 from ledgersieve.operators.ordering import top_per_group
 
 # A task holds a shard of the index and a block of the queries, each of about this many rows.
@@ -46,7 +46,7 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int | None = None) -> np
 
 def sample_matrix(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
     """A seeded sample of at most ``count`` vectors."""
-    return as_matrix(vectors.orderBy(F.xxhash64(F.lit(seed), "id")).limit(count).toArrow()["vector"])
+    return as_matrix(seeded_sample(vectors, F.xxhash64(F.lit(seed), "id"), count).toArrow()["vector"])
 
 
 def search_in_tiles(
