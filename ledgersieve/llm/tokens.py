@@ -1,6 +1,8 @@
 """Turn texts into token ids, held as little-endian unsigned 32-bit numbers in a binary column."""
 
+import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +17,7 @@ from ledgersieve.llm.frames import map_texts
 ID_TYPE = np.dtype("<u4")
 
 _MAX_KNOWN_WORDS = 1_000_000
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 50
 _PROBE = " It's  a\tSmall test,\n\nof 12 345\x0bcafés\x0c(and\r\nwords) . "
 
 
@@ -28,6 +30,8 @@ def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
     encoder_type = _WordEncoder if _ignores_blanks(definition) else _TextEncoder
 
     def encode(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A task has one core, so a pool of tokenizer threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = encoder_type(definition)
         for texts in slices:
             ids, bounds = encoder.encode(texts)
@@ -48,7 +52,7 @@ class _TextEncoder:
 
     def ids_of(self, text: str) -> list[int]:
         """The ids of one text."""
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text in them."""
@@ -83,8 +87,9 @@ class _WordEncoder(_TextEncoder):
         return self._ids[ranges(starts, lengths)], bounds_of(lengths)[words.bounds]
 
     def _learn(self, words: pa.Array) -> None:
-        calls = (words[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
-        ids = np.concatenate([self._ids[:0], *(self.ids_of("\n".join(call) + "\n") for call in calls)]).astype(ID_TYPE)
+        groups = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_CALL), len(words)], words)
+        calls = pc.binary_join(groups, pa.scalar("\n", words.type)).to_pylist()
+        ids = np.fromiter(chain.from_iterable(self.ids_of(f"{call}\n") for call in calls), ID_TYPE)
         ends = np.flatnonzero(ids == self._separator) - np.arange(len(words))
         self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids[ids != self._separator]])
