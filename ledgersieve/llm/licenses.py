@@ -21,7 +21,9 @@ from ledgersieve.operators.staging import local_table, stage
 
 GRAM_WORDS = 3
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# The same words for Python and for Java, which tests its named classes several times faster than ranges.
+_WORD = r"[0-9A-Za-z\x80-\U0010FFFF]+"
+_JAVA_WORD = r"[\p{Alnum}\P{ASCII}]+"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # The share of its runs of words that an altered wording must still have for its span to be compared.
 _MIN_VOTES = 0.3
@@ -86,7 +88,7 @@ def _spelling(text: str) -> str:
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.regexp_extract_all(text, F.lit(_JAVA_WORD), 0)
 
 
 def _grams(rows: DataFrame, kept: str, sizes: list[int]) -> DataFrame:
