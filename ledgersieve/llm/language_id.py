@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgersieve.llm.arrays import Words, WordSplitter, owners_of
 from ledgersieve.llm.crf import ChainModel
-from ledgersieve.llm.frames import column, map_texts, text_of, with_fields
+from ledgersieve.llm.frames import broadcast_if_few, column, is_low_draw, map_texts, text_of, with_fields
 from ledgersieve.operators.ordering import top_per_group
+from ledgersieve.operators.staging import stage
 
 UNDETERMINED = "und"
 
@@ -88,13 +89,20 @@ def fit_languages(
     """Learn from a seeded sample: one passage of at most ``passage_chars`` from each chosen document.
 
     A language gives at most ``passages_per_language``, and all together at most ``max_passages``. Rows
-    whose language or text is null, or whose passage has no letter, teach nothing.
+    whose language or text is null, or whose passage has no letter, teach nothing. Copies count once.
     """
-    rows = docs.select(column(language).cast("string").alias("lang"), column(text).alias("text")).dropna()
-    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+    rows = docs.select(column(language).cast("string").alias("lang"), column(text).alias("text"))
+    counts = stage(rows.groupBy("lang").count())
+    rows = (
+        rows.dropna()
+        .withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+        .join(broadcast_if_few(counts, counts.count()), "lang")
+        .where(is_low_draw(F.col("draw"), passages_per_language, F.col("count")))
+    )
     start = F.pmod("draw", F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1).cast("int") + 1
     passages = with_fields(rows, text=F.make_valid_utf8(F.substring("text", start, passage_chars)))
-    chosen = top_per_group(passages.where(F.col("text").rlike(_LETTER)), ["lang"], ["draw"], passages_per_language)
+    passages = passages.where(F.col("text").rlike(_LETTER)).distinct()
+    chosen = top_per_group(passages, ["lang"], ["draw"], passages_per_language)
     sample = chosen.orderBy("place", "lang").limit(max_passages).toArrow()
 
     languages = sorted(sample["lang"].unique().to_pylist())
