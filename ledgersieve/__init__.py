@@ -1,3 +1,10 @@
 """Configuration-driven checking, cleaning and publishing of ERP ledger extracts on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that runs in tasks travels with its job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,33 +10,37 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from ledgersieve.operators.staging import scratch_scope
-from ledgersieve.queries import configuration, files, inbox, ledger, models, requests, run_log, staged, streams
+from ledgersieve.queries import configuration, cycles, files, inbox, ledger, models, requests, run_log, staged, streams
 from ledgersieve.session import build_session
 from ledgersieve.sinks.workspace import new_run_id
 
 ENTRY_POINTS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (inbox, requests, files, staged, ledger, configuration, run_log, streams, models)
+    for module in (inbox, requests, cycles, files, staged, ledger, configuration, run_log, streams, models)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+# The other commands take a folder of tables.
+FILE_COMMANDS = {"transform_file", "transform_files"}
 DEFAULT_COMMAND = "etl_gl_balances"
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, writes: bool) -> None:
     if parameter.name == "workspace":
-        command.add_argument("--workspace", required=True, help="folder for what the job writes")
+        command.add_argument("--workspace", required=writes, help="folder with results, log and edited configuration")
         return
     if parameter.name == "run_id":
         command.add_argument("--run-id", default=new_run_id(), help="give the id of a stopped run to finish it")
         return
+    is_required = parameter.default is parameter.empty
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
         type=datetime.fromisoformat if kind is datetime else kind,
         nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+        required=is_required,
         default=parameter.default,
-        help="default: %(default)s",
+        help=None if is_required else "default: %(default)s",
     )
 
 
@@ -47,11 +51,13 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in ENTRY_POINTS.items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--data", required=True, help="folder with the input tables")
+        data = "the file, folder or glob to read" if name in FILE_COMMANDS else "folder with the input tables"
+        command.add_argument("--data", required=True, help=data)
         command.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
-        for parameter in inspect.signature(function).parameters.values():
+        parameters = inspect.signature(function).parameters
+        for parameter in parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter)
+                _add_option(command, parameter, writes="run_id" in parameters or "every" in parameters)
     return parser
 
 

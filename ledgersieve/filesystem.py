@@ -1,8 +1,25 @@
 """Folder operations on any file system that Spark can reach."""
 
+import re
+from typing import NamedTuple
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path that a Python task uses for one of Spark's URIs."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
+class File(NamedTuple):
+    """A file by its plain ``path`` and its percent-encoded ``uri``."""
+
+    path: str
+    uri: str
+    size: int
+
+
 class Folder:
     """A folder, addressed through the Hadoop file system of the session."""
 
@@ -23,17 +40,28 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
-        if not self._system.exists(self._location):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
 
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._system.exists(self._location)
+
+    def matching_files(self) -> list[File]:
+        """The files at this path or directly in it. A path that names nothing is taken as a glob."""
+        matches = () if self.exists() else self._system.globStatus(self._location) or ()
+        places = [self._location] if self.exists() else [match.getPath() for match in matches]
+        entries = (entry for place in places for entry in self._system.listStatus(place) if entry.isFile())
+        return [File(e.getPath().toString(), e.getPath().toUri().toASCIIString(), e.getLen()) for e in entries]
+
     def create(self) -> None:
         """Make the folder and its parents where they are missing."""
         self._system.mkdirs(self._location)
 
     def rename_to(self, target: "Folder") -> None:
         """Give the folder a name that is not in use."""
-        if self._system.exists(target._location):
+        if target.exists():
             raise FileExistsError(target.path)
         if not self._system.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")

@@ -48,8 +48,8 @@ def is_longer(value: Column | str, limit: Column | int) -> Column:
     return (F.octet_length(value) > limit) & (F.length(trimmed(value)) > limit)
 
 
-def cell_faults(raw: Column, validation: Column) -> Column:
-    """The sum of the ``FAULT_BITS`` of the checks that a cell fails."""
+def failed_checks(raw: Column, validation: Column) -> dict[str, Column]:
+    """For each check, a condition that is true if the cell fails it."""
     type_name, length, required = validation["type"], validation["length"], validation["required"]
     has_length = length != 0
     is_filled = has_length & (validation["column"] == LOCAL_CURRENCY_COLUMN)
@@ -58,7 +58,12 @@ def cell_faults(raw: Column, validation: Column) -> Column:
     mistyped = F.when(F.isnull(value), required & (type_name == "numeric"))
     for name, (test, _) in CHECKED_TYPES.items():
         mistyped = mistyped.when(type_name == name, ~test(value))
-    fails = {"required": required & is_missing(raw), "length": has_length & is_longer(value, length), "type": mistyped}
+    return {"required": required & is_missing(raw), "length": has_length & is_longer(value, length), "type": mistyped}
+
+
+def cell_faults(raw: Column, validation: Column) -> Column:
+    """The sum of the ``FAULT_BITS`` of the checks that a cell fails."""
+    fails = failed_checks(raw, validation)
     return reduce(add, (F.when(fails[name], bit).otherwise(0) for name, bit in FAULT_BITS.items()))
 
 

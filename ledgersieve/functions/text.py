@@ -66,20 +66,26 @@ def any_contains(texts: list[Column | str], term: Column | str) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
-def tab_separated(values: Column) -> Column:
-    """An array of texts as one tab-separated record, without a line end.
+def tab_separated(values: Column | list[Column]) -> Column:
+    """An array of texts, or a list of text columns, as one tab-separated record, without a line end.
 
     Null is written as empty. Only a value that holds a tab, a double quote or a line end is
     quoted, and nothing is trimmed.
     """
+    quote, special = F.lit('"'), F.lit(r'[\t"\r\n]')
 
     def needs_quotes(text: Column) -> Column:
-        return F.rlike(text, F.lit(r'[\t"\r\n]'))
+        return F.rlike(text, special)
 
     def field(value: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(needs_quotes(value), quoted).otherwise(value)
-
+        enclosed = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
+        return F.when(needs_quotes(value), enclosed).otherwise(value)
+
+    # A list needs no lambda, and so stays in generated code.
+    if isinstance(values, list):
+        values, quoted = F.array(*values), F.array(*map(field, values))
+    else:
+        quoted = F.transform(values, field)
     # One test of the whole record spares nearly all records a test per value.
-    fields = F.when(needs_quotes(F.array_join(values, "")), F.transform(values, field)).otherwise(values)
+    fields = F.when(needs_quotes(F.array_join(values, "")), quoted).otherwise(values)
     return F.array_join(fields, "\t", "")

@@ -44,3 +44,8 @@ def slot_start(time: Column, minutes: int) -> Column:
     minute = F.minute(time)
     since_midnight = F.make_dt_interval(F.lit(0), F.hour(time), minute - minute % minutes)
     return time.cast("date").cast("timestamp_ntz") + since_midnight
+
+
+def week_number(time: Column) -> Column:
+    """The number of whole weeks from the start of 1970 to a time or date."""
+    return F.floor(F.unix_date(time.cast("date")) / 7)

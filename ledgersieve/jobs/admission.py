@@ -9,13 +9,14 @@ its prefix has a leader.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.jobs.maintenance import working_copy
 from ledgersieve.operators.ordering import OrderedGroups
 from ledgersieve.operators.prefixes import with_beginnings
 from ledgersieve.operators.skew import lookup, pair_join
 from ledgersieve.operators.staging import stage
 from ledgersieve.plans.edits import EDIT_ORDER, edits_of
 from ledgersieve.reports.pending_edits import numbered_mappings
-from ledgersieve.sinks.workspace import Workspace
+from ledgersieve.sinks.workspace import KeyedTable, Workspace
 
 SCOPE = ["client_id", "tool_id", "dest_file_id"]
 
@@ -23,15 +24,19 @@ _NODE = [*SCOPE, "beginning"]
 _TURN = "struct(edited_at, edit_id) AS turn"
 
 
-def admit_settings(settings: DataFrame, edits: DataFrame, workspace: Workspace) -> DataFrame:
+def admit_settings(
+    settings: DataFrame, mappings: DataFrame, edits: DataFrame, workspace: Workspace, last_id: int = 0
+) -> DataFrame:
     """Decide the submitted settings that no earlier run has decided, and return their verdicts.
 
-    Admitted ones are appended under new ids to the workspace's ``extract_settings``, and their mapping
-    rows to ``new_column_mappings``. The table ``blocking_prefixes`` tells why the others were refused.
+    Admitted ones are added to the workspace's ``extract_settings``, and their mapping rows to its
+    ``column_mappings``, under ids that these never had. Settings also get ids above ``last_id``. The table
+    ``blocking_prefixes`` tells why the others were refused.
     """
-    table, verdict_table = workspace.table("extract_settings"), workspace.table("settings_verdicts")
-    table.seed(settings.selectExpr("*", "CAST(NULL AS bigint) AS edit_id"))
-    stored = table.before_this_run()
+    settings_table = working_copy(workspace, "extract_settings", settings)
+    mapping_table = working_copy(workspace, "column_mappings", mappings)
+    verdict_table = workspace.table("settings_verdicts")
+    stored = settings_table.read(with_this_run=False).where("NOT is_deleted")
     submitted = edits_of(edits, "save_settings")
     if (decided := verdict_table.before_this_run()) is not None:
         submitted = submitted.join(decided, "edit_id", "left_anti")
@@ -41,19 +46,21 @@ def admit_settings(settings: DataFrame, edits: DataFrame, workspace: Workspace)
     workspace.table("blocking_prefixes").append(blocks)
 
     admitted = submitted.join(verdicts.where("verdict = 'admitted'"), "edit_id", "left_semi")
-    next_id = (stored.agg(F.max("settings_id")).first()[0] or 0) + 1
-    added = table.append(
-        OrderedGroups(admitted, [], EDIT_ORDER)
-        .numbered("settings_id", next_id)
-        .selectExpr("*", "'' AS file_name_format", "edited_at AS entry_date")
-        .select(stored.columns)
-    )
-    workspace.table("new_column_mappings").append(
-        numbered_mappings(submitted).join(added.select("edit_id", "settings_id", "entry_date"), "edit_id")
-    )
+    admitted = admitted.selectExpr("*", "'' AS file_name_format", "edited_at AS entry_date")
+    added = _insert(settings_table, admitted, "settings_id", EDIT_ORDER, last_id)
+    their_mappings = numbered_mappings(submitted).join(added.select("edit_id", "settings_id", "entry_date"), "edit_id")
+    _insert(mapping_table, their_mappings, "detail_id", ["settings_id", "ordinal"])
     return verdicts
 
 
+def _insert(table: KeyedTable, rows: DataFrame, id_column: str, order: list[str], last_id: int = 0) -> DataFrame:
+    """Store the rows under new ids, which follow their order, and return them."""
+    earlier = table.read(with_this_run=False)
+    next_id = max(earlier.agg(F.max(id_column)).first()[0] or 0, last_id) + 1
+    numbered = OrderedGroups(rows, [], order).numbered(id_column, next_id)
+    return table.upsert(numbered.withColumn("is_deleted", F.lit(False)).select(earlier.columns))
+
+
 def decide(settings: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``verdict`` and number of ``blockers`` of each submitted setting, and the blocks behind them.
 

@@ -1,23 +1,26 @@
 """Keep tables of balances current as loads of ledger rows come in.
 
 Each load is a run of its own. Rows are recognized by their id, so the tables end up the same however
-the rows are split into loads, in whatever order these arrive, and however often.
+the rows are split into loads, in whatever order these arrive, and however often. Tables are
+partitioned by fiscal month, and a load reads and writes only its own months.
 """
 
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.times import at
 from ledgersieve.operators.increments import not_yet_seen
 from ledgersieve.operators.skew import lookup
+from ledgersieve.operators.staging import stage
 from ledgersieve.operators.typed_rows import RECENCY, SNAPSHOT, with_amount, with_line_keys, with_snapshot_keys
 from ledgersieve.sinks.workspace import KeyedTable, Workspace
 
 LINE = [*SNAPSHOT, "account", "profitcenter"]
 
+_VERSION = [*RECENCY, "currency", "amount", "source_file"]
 _SET_ASIDE = """CASE WHEN fiscal_month IS NULL THEN 'no fiscal month'
                      WHEN amount IS NULL THEN 'no amount'
                      WHEN account = '' THEN 'no account' END"""
@@ -37,8 +40,12 @@ def loads_by_arrival(ledger: DataFrame, count: int, workspace: Workspace) -> Ite
         yield load, workspace.for_run(f"{workspace.run_id}.{index + 1}-of-{count}")
 
 
+def _month() -> Column:
+    return F.expr("year(fiscal_month) * 100 + month(fiscal_month)")
+
+
 def _balances(workspace: Workspace) -> KeyedTable:
-    return workspace.keyed_table("current_balances", LINE)
+    return workspace.keyed_table("current_balances", LINE, _month())
 
 
 def merge_balances(load: DataFrame, workspace: Workspace) -> None:
@@ -51,14 +58,16 @@ def merge_balances(load: DataFrame, workspace: Workspace) -> None:
     finished = set(_balances(workspace).run_ids())
     commits = [path for run_id, path in merged_ids.commits().items() if run_id in finished]
     load = not_yet_seen(load, "row_id", merged_ids.read(commits) if commits else None)
-    merged_ids.append(load.select("row_id"))
-
     typed = with_amount(with_line_keys(load.selectExpr("*", "struct(*) AS raw")))
-    rows = typed.withColumn("reason", F.expr(_SET_ASIDE))
+    rows = stage(
+        typed.withColumn("reason", F.expr(_SET_ASIDE))
+        .selectExpr(*LINE, *_VERSION, "reason", "IF(reason IS NULL, NULL, raw) AS raw")
+    )
+    merged_ids.append(rows.select("row_id"))
     workspace.table("balances_set_aside").append(rows.where("reason IS NOT NULL").select("raw.*", "reason"))
 
     def combine(versions: DataFrame) -> DataFrame:
-        latest = F.max(F.struct(*RECENCY, "currency", "amount", "source_file"))
+        latest = F.max(F.struct(*_VERSION))
         lines = versions.groupBy(LINE).agg(latest.alias("latest"), F.sum("versions").alias("versions"))
         return lines.select(*LINE, "latest.*", "versions")
 
@@ -70,28 +79,26 @@ def current_balances(workspace: Workspace) -> DataFrame:
     return _balances(workspace).read().drop(*RECENCY)
 
 
-def _current_files(workspace: Workspace) -> KeyedTable:
-    return workspace.keyed_table("snapshot_files", SNAPSHOT)
+def _snapshots(workspace: Workspace) -> KeyedTable:
+    return workspace.keyed_table("current_snapshots", ["fiscal_month", "row_id"], _month())
 
 
 def replace_snapshots(load: DataFrame, workspace: Workspace) -> None:
-    """Store a load, and point each snapshot in it at the file that delivered it most recently.
+    """Store a load, and leave in each of its snapshots the rows of the file that delivered it most recently.
 
-    A snapshot is replaced as a whole by moving that pointer, so no stored row is ever rewritten.
+    Replaced rows leave ``current_snapshots``. They stay in ``snapshot_rows``, since a late row can make their
+    file the most recent again.
     """
-    stored = workspace.table("snapshot_rows")
+    delivered = workspace.table("snapshot_rows", _month())
     rows = with_snapshot_keys(load).where("fiscal_month IS NOT NULL")
-    stored.append(not_yet_seen(rows, "row_id", stored.before_this_run()))
-
-    def combine(candidates: DataFrame) -> DataFrame:
-        latest = F.max(F.struct(*RECENCY, "source_file")).alias("latest")
-        return candidates.groupBy(SNAPSHOT).agg(latest).select(*SNAPSHOT, "latest.*")
+    earlier = delivered.before_this_run(delivered.parts_of(rows))
+    rows = delivered.append(not_yet_seen(rows, "row_id", earlier))
+    rows = rows if earlier is None else rows.unionByName(earlier)
 
-    _current_files(workspace).merge(combine(rows), combine)
+    current = rows.groupBy(SNAPSHOT).agg(F.max(F.struct(*RECENCY, "source_file"))["source_file"].alias("source_file"))
+    _snapshots(workspace).replace_parts(lookup(rows, current, current.columns, "left_semi", spread_by="row_id"))
 
 
 def current_snapshots(workspace: Workspace) -> DataFrame:
-    """The stored rows that belong to the current file of their snapshot."""
-    keys = [*SNAPSHOT, "source_file"]
-    current = _current_files(workspace).read().select(keys)
-    return lookup(workspace.table("snapshot_rows").read(), current, keys, "left_semi", spread_by="row_id")
+    """The rows of the current file of each snapshot."""
+    return _snapshots(workspace).read()

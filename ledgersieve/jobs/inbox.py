@@ -3,6 +3,7 @@
 Every job writes its results before it logs them, so a logged success is always on disk.
 """
 
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -24,11 +25,24 @@ from ledgersieve.sinks.workspace import Workspace
 from ledgersieve.sources.delimited import read_chunks
 
 
+@dataclass(frozen=True)
 class Inbox:
-    """The steps that all inbox jobs share, over ``files`` in the layout of ``inbox_files``."""
+    """The steps that all inbox jobs share, over ``files`` in the layout of ``inbox_files``.
 
-    def __init__(self, files: DataFrame, config: Configuration, workspace: Workspace):
-        self.files, self.config, self.workspace = files, config, workspace
+    ``history`` is the run log that the workspace's continues.
+    """
+
+    files: DataFrame
+    config: Configuration
+    workspace: Workspace
+    history: DataFrame | None = None
+
+    def for_setting(self, settings_id: int) -> "Inbox":
+        """This inbox with only one setting. Its client and tool become filters of the scan."""
+        settings = self.config.settings.where(F.col("settings_id") == settings_id)
+        client_id, tool_id = settings.select("client_id", "tool_id").first() or (None, None)
+        files = self.files.where((F.col("client_id") == client_id) & (F.col("tool_id") == tool_id))
+        return replace(self, files=files, config=replace(self.config, settings=settings))
 
     def runs(self, files: DataFrame | None = None, settings: DataFrame | None = None) -> DataFrame:
         """One run per file and matching setting, of all files and settings unless some are given."""
@@ -41,7 +55,7 @@ class Inbox:
 
     def verdicts(self, runs: DataFrame) -> DataFrame:
         """Read, map and check the runs; see ``judge_runs``."""
-        return judge_runs(with_feeds(runs, self.config), self._read, self.config.rulebook)
+        return judge_runs(with_feeds(runs, self.config), self.read, self.config.rulebook)
 
     def judge(self, runs: DataFrame) -> DataFrame:
         """Store the verdicts of the runs in the table ``file_runs``, and return them."""
@@ -49,22 +63,21 @@ class Inbox:
 
     def publish(self, verdicts: DataFrame, keep: bool = False) -> DataFrame:
         """Write the processed runs to the out folders; see ``OutFolders.publish``."""
-        return OutFolders(self.workspace).publish(verdicts, self._read, self.config.rulebook, keep)
+        return OutFolders(self.workspace).publish(verdicts, self.read, self.config.rulebook, keep)
 
-    def log(self, verdicts: DataFrame, exec_type: str, history: DataFrame | None = None) -> DataFrame:
+    def log(self, verdicts: DataFrame, exec_type: str) -> DataFrame:
         """Log the runs. A setting that is not usable never starts one, so it logs nothing."""
-        return RunLog(self.workspace, history).append(verdicts.where("outcome != 'bad_config'"), "File", exec_type)
+        return RunLog(self.workspace, self.history).append(verdicts.where("outcome != 'bad_config'"), "File", exec_type)
 
-    def _read(self, runs: DataFrame) -> DataFrame:
-        return read_chunks(with_content(runs, self.files.selectExpr("file_id AS delivery_id", "file_text")))
+    def read(self, runs: DataFrame, spread: bool) -> DataFrame:
+        """The texts of the runs, in chunks."""
+        return read_chunks(with_content(runs, self.files.selectExpr("file_id AS delivery_id", "file_text")), spread)
 
 
 def process_files(inbox: Inbox, clients: DataFrame, settings_id: int | None = None) -> DataFrame:
     """Run one setting or all, with log, activity events and failure notices. Returns the verdicts."""
-    settings = inbox.config.settings
-    if settings_id is not None:
-        settings = settings.where(F.col("settings_id") == settings_id)
-    verdicts = inbox.judge(inbox.runs(settings=settings))
+    inbox = inbox if settings_id is None else inbox.for_setting(settings_id)
+    verdicts = inbox.judge(inbox.runs())
     inbox.publish(verdicts)
     logged = inbox.log(verdicts, "MANUAL")
     write_activity_events(logged, clients, inbox.config.codes, inbox.workspace)
@@ -114,17 +127,17 @@ def run_schedules(inbox: Inbox, schedules: DataFrame, as_of: datetime) -> DataFr
     )
 
 
-def resume(inbox: Inbox, history: DataFrame) -> DataFrame:
+def resume(inbox: Inbox) -> DataFrame:
     """Run what the log does not show as done: files that are new, and files that have only failed.
 
     Returns every file and matching setting with its earlier ``attempts``, the ``decision`` taken,
     and the ``outcome`` and ``rows_written`` of its new run.
     """
-    log = RunLog(inbox.workspace, history).before_this_run()
+    log = RunLog(inbox.workspace, inbox.history).before_this_run()
     decided = stage(_with_attempts(inbox.runs(), log))
     verdicts = inbox.judge(decided.where("decision != 'skipped'").drop("attempts", "decision"))
     inbox.publish(verdicts)
-    inbox.log(verdicts, "MANUAL", history)
+    inbox.log(verdicts, "MANUAL")
     results = verdicts.select(*RUN, "outcome", "rows_written")
     return decided.join(results, RUN, "left").fillna({"rows_written": 0})
 

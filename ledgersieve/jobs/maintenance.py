@@ -13,7 +13,26 @@ from ledgersieve.functions.values import to_id
 from ledgersieve.operators.ordering import latest_per_group
 from ledgersieve.operators.skew import lookup
 from ledgersieve.plans.edits import EDIT_ORDER, edits_of, last_edits
-from ledgersieve.sinks.workspace import Workspace
+from ledgersieve.sinks.workspace import KeyedTable, Workspace
+from ledgersieve.sources.current import EDITABLE, stored_copy
+
+_NO_EDIT = ["CAST(NULL AS timestamp_ntz) AS edited_at", "CAST(NULL AS bigint) AS edit_id"]
+
+# What each copy notes beside a given row.
+_BOOKKEEPING = {
+    "rulesets": _NO_EDIT,
+    "erp_clients": [*_NO_EDIT, "true AS was_stored"],
+    "extract_settings": _NO_EDIT,
+    "column_mappings": [],
+    "run_schedules": ["active AS first_active", "0L AS toggles"],
+}
+
+
+def working_copy(workspace: Workspace, name: str, given: DataFrame) -> KeyedTable:
+    """The workspace's copy of a configuration table, started from the ``given`` rows if it has none."""
+    table = stored_copy(workspace, name)
+    table.seed(given.selectExpr("*", *_BOOKKEEPING[name], "false AS is_deleted"))
+    return table
 
 
 def merge_ruleset_edits(rulesets: DataFrame, edits: DataFrame, workspace: Workspace) -> DataFrame:
@@ -29,8 +48,7 @@ def merge_ruleset_edits(rulesets: DataFrame, edits: DataFrame, workspace: Worksp
         *EDIT_ORDER,
         "edit_type = 'delete_ruleset' AS is_deleted",
     )
-    table = workspace.keyed_table("rulesets", ["ruleset_id"])
-    table.seed(_unedited(rulesets))
+    table = working_copy(workspace, "rulesets", rulesets)
     table.merge(changes, lambda versions: latest_per_group(versions, ["ruleset_id"], EDIT_ORDER))
     return table.read().where("NOT is_deleted")
 
@@ -58,8 +76,7 @@ def merge_client_edits(clients: DataFrame, edits: DataFrame, workspace: Workspac
         "edit_type = 'delete_client' AS is_deleted",
         "false AS was_stored",
     )
-    table = workspace.keyed_table("erp_clients", ["client_id"])
-    table.seed(_unedited(clients).withColumn("was_stored", F.lit(True)))
+    table = working_copy(workspace, "erp_clients", clients)
     table.merge(combine(changes), combine)
     change_kind = "CASE WHEN NOT was_stored THEN 'inserted' WHEN edit_id IS NULL THEN 'kept' ELSE 'updated' END"
     return (
@@ -74,12 +91,6 @@ def _id_set(ids: str) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(F.coalesce(ids, F.array()))))
 
 
-def _unedited(stored: DataFrame) -> DataFrame:
-    return stored.selectExpr(
-        "*", "CAST(NULL AS timestamp_ntz) AS edited_at", "CAST(NULL AS bigint) AS edit_id", "false AS is_deleted"
-    )
-
-
 def apply_schedule_edits(schedules: DataFrame, edits: DataFrame, workspace: Workspace) -> DataFrame:
     """Toggle and delete schedules. Returns those that are left, with their number of ``toggles``.
 
@@ -94,17 +105,17 @@ def apply_schedule_edits(schedules: DataFrame, edits: DataFrame, workspace: Work
         .groupBy("scheduler_id")
         .agg(
             F.expr("count_if(edit_type = 'toggle_schedule') AS toggles"),
-            F.expr("any(edit_type = 'delete_schedule') AS is_deleted"),
+            F.expr("any(edit_type = 'delete_schedule') AS has_delete"),
         )
     )
     active = """CASE WHEN toggles = 0 THEN first_active
                      WHEN (first_active = 'Y') = (toggles % 2 = 0) THEN 'Y'
                      ELSE 'N' END"""
 
-    table = workspace.keyed_table("run_schedules", ["scheduler_id"])
-    table.seed(schedules.selectExpr("*", "active AS first_active", "0L AS toggles", "false AS is_deleted"))
-    edited = table.read(keys_of=submitted).drop("toggles", "is_deleted")
-    table.upsert(edited.join(totals, "scheduler_id").withColumn("active", F.expr(active)))
+    table = working_copy(workspace, "run_schedules", schedules)
+    edited = table.read(keys_of=submitted).drop("toggles").join(totals, "scheduler_id")
+    changes = {"active": F.expr(active), "is_deleted": F.expr("is_deleted OR has_delete")}
+    table.upsert(edited.withColumns(changes).drop("has_delete"))
     return table.read().where("NOT is_deleted")
 
 
@@ -116,24 +127,29 @@ def purge_deleted_clients(
     schedules: DataFrame,
     workspace: Workspace,
 ) -> dict[str, DataFrame]:
-    """Write what remains of the four tables without the deleted clients, as ``purged_<table>``.
+    """Delete clients with their settings, mappings and schedules. Returns what is left of the tables, by name.
 
-    The inputs are not changed, so a stopped run can be repeated. Returns the tables by name.
+    Only markers for the deleted rows are written, so any number of purges leaves one copy of each table.
     """
-    deleted = edits_of(edits, "delete_client", target="client_id").select("client_id").distinct()
-    their_settings = (
-        lookup(settings, deleted, ["client_id"], "left_semi", spread_by="settings_id")
-        .select("settings_id")
-    )
+    given = {
+        "erp_clients": clients,
+        "extract_settings": settings,
+        "column_mappings": mappings,
+        "run_schedules": schedules,
+    }
+    tables = {name: working_copy(workspace, name, rows) for name, rows in given.items()}
 
-    def without(rows: DataFrame, ids: DataFrame, own_id: str) -> DataFrame:
-        return lookup(rows, ids, ids.columns, "left_anti", spread_by=own_id).select(rows.columns)
+    def rows_of(name: str, ids: DataFrame, id_in_row: Column) -> DataFrame:
+        rows = tables[name].read().withColumn("_id", id_in_row)
+        return lookup(rows, ids.toDF("_id"), ["_id"], "left_semi", spread_by=EDITABLE[name]).drop("_id")
 
-    others_schedules = without(schedules, deleted, "scheduler_id").withColumn("settings_id", to_id("file_name_start"))
-    remaining = {
-        "erp_clients": without(clients, deleted, "client_id"),
-        "extract_settings": without(settings, deleted, "settings_id"),
-        "column_mappings": without(mappings, their_settings, "detail_id"),
-        "run_schedules": without(others_schedules, their_settings, "scheduler_id").drop("settings_id"),
-    }
-    return {name: workspace.table(f"purged_{name}").append(rows) for name, rows in remaining.items()}
+    deleted = edits_of(edits, "delete_client", target="client_id").select("client_id").distinct()
+    theirs = {name: rows_of(name, deleted, F.col("client_id")) for name in given if name != "column_mappings"}
+    their_settings = theirs["extract_settings"].select("settings_id")
+    theirs["column_mappings"] = rows_of("column_mappings", their_settings, F.col("settings_id"))
+    naming_their_settings = rows_of("run_schedules", their_settings, to_id("file_name_start"))
+    theirs["run_schedules"] = theirs["run_schedules"].union(naming_their_settings).distinct()
+
+    for name, rows in theirs.items():
+        tables[name].upsert(rows.where("NOT is_deleted").withColumn("is_deleted", F.lit(True)))
+    return {name: tables[name].read().where("NOT is_deleted").select(rows.columns) for name, rows in given.items()}

@@ -78,30 +78,33 @@ class Requests:
         kept = with_content(refused, self.parsed.drop("fault"))
         self.workspace.table("refused_requests").append(kept.withColumnRenamed("delivery_id", "request_id"))
 
-    def read(self, runs: DataFrame) -> DataFrame:
+    def read(self, runs: DataFrame, spread: bool) -> DataFrame:
         """The payloads of the runs, in chunks."""
         payloads = with_content(runs, self.parsed.select("delivery_id", "header", "lists"))
-        return payload_chunks(payloads.withColumn("fault", no_text()))
+        return payload_chunks(payloads.withColumn("fault", no_text()), spread)
 
 
-def process_requests(requests: Requests, config: Configuration, clients: DataFrame) -> DataFrame:
+def process_requests(
+    requests: Requests, config: Configuration, clients: DataFrame, history: DataFrame | None = None
+) -> DataFrame:
     """Run a batch of requests, with quarantine, log and activity events. Returns the verdicts."""
     verdicts = requests.judge(config)
     requests.quarantine(verdicts)
     requests.publish(verdicts, config.rulebook)
-    logged = RunLog(requests.workspace).append(verdicts.where("settings_id IS NOT NULL"), "API", "API")
+    logged = RunLog(requests.workspace, history).append(verdicts.where("settings_id IS NOT NULL"), "API", "API")
     write_activity_events(logged, clients, config.codes, requests.workspace)
     return verdicts
 
 
-def upload_general_ledger(requests: Requests) -> DataFrame:
+def upload_general_ledger(calls: DataFrame, workspace: Workspace) -> DataFrame:
     """Check and clean general-ledger payloads under a fixed ruleset, without settings or mapping.
 
     Accepted payloads go to ``<workspace>/uploads/<client_id>/`` and refused ones are quarantined.
     Returns the clean chunks.
     """
-    workspace = requests.workspace
-    rulebook = Rulebook(workspace.spark, {_UPLOAD_RULESET_ID: GL_UPLOAD})
+    # Other bodies cannot spell the file type, so they are neither shuffled nor parsed.
+    requests = Requests(calls.where(F.col("body").contains(GL_FILE_TYPE) | F.col("body").contains("\\u00")), workspace)
+    rulebook = Rulebook.of(workspace.spark, {_UPLOAD_RULESET_ID: GL_UPLOAD})
     missing = F.array_except(F.lit(GL_UPLOAD.named_columns), "header")
     is_complete = F.isnull("fault") & (F.size(missing) == 0)
     runs = requests.parsed.where(F.col("type") == GL_FILE_TYPE).select(

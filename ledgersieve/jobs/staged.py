@@ -1,25 +1,20 @@
 """The jobs for files that are staged as rows of a table."""
 
-import csv
-import io
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.text import tab_separated
+from ledgersieve.functions.text import column_named, tab_separated
 from ledgersieve.operators.cleaning import cleaned_columns, remove_duplicates
 from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.staged_files import LAYOUT_FILE, StagedFiles, checkable_rows
 from ledgersieve.operators.staging import stage
-from ledgersieve.operators.validation import bad_cells
-from ledgersieve.plans.rulebook import Rulebook, position_in
+from ledgersieve.operators.validation import bad_cells, judge_under
 from ledgersieve.plans.ruleset import Ruleset
-from ledgersieve.sinks.text_files import safe_name, write_text_files
+from ledgersieve.sinks.text_files import result_path, write_text_files
 from ledgersieve.sinks.workspace import Workspace
 
-ROWS_PER_FILE = 100_000
-
 
 def apply_own_rulesets(files: StagedFiles, workspace: Workspace, name: str) -> DataFrame:
     """Split staged files into the tables ``<name>_clean`` and ``<name>_rejected``; return the first.
@@ -34,72 +29,32 @@ def apply_own_rulesets(files: StagedFiles, workspace: Workspace, name: str) -> D
 
 
 def apply_ruleset(
-    rows: DataFrame,
-    columns: Sequence[str],
-    ruleset: Ruleset,
-    workspace: Workspace,
-    name: str,
-    rows_per_file: int = ROWS_PER_FILE,
+    rows: DataFrame, columns: Sequence[str], ruleset: Ruleset, workspace: Workspace, name: str
 ) -> DataFrame:
     """Check and clean every file under one ruleset, and return the clean rows.
 
     ``rows`` has ``row_id``, ``source_file`` and the text ``columns``. Each file's verdict goes to the
-    table ``<name>_status``. Each passing file is written tab-separated under ``<name>_files``, in
-    ordered parts if it has more than ``rows_per_file`` rows.
+    table ``<name>_status`` and the clean rows to ``<name>_clean``. Each passing file, whatever its size, is
+    also written as one tab-separated file under ``<name>_files``.
     """
     if lacking := [column for column in ruleset.named_columns if column not in columns]:
         raise ValueError(f"the ruleset names columns that the rows lack: {lacking}")
-    rulebook = Rulebook(workspace.spark, {0: ruleset})
-    files = StagedFiles(rows.withColumn("ruleset_id", F.expr("0L")), ruleset.named_columns, rulebook)
-    verdicts = workspace.table(f"{name}_status").append(files.verdicts().drop("ruleset_id"))
+    verdicts = workspace.table(f"{name}_status").append(judge_under(ruleset, rows))
+    passed = verdicts.where("outcome = 'processed'")
+    passed = passed.select("source_file", result_path(F.col("source_file")).alias("_path"))
 
     if ruleset.remove_duplicates:
         rows = remove_duplicates(rows, columns)
-    passed = verdicts.where("outcome = 'processed'").select(
-        "source_file",
-        _result_path(F.col("source_file")).alias("_path"),
-        F.expr(f"row_count > {rows_per_file} AS _is_long"),
-    )
-    accepted = lookup(rows, passed, ["source_file"], spread_by="row_id")
     cleaned = cleaned_columns(ruleset, columns)
-
-    # Row ids are unique, so a range of that many ids is a part of at most that many rows.
-    part = F.expr(f"IF(_is_long, format_string('%%part-%019d', row_id div {rows_per_file}), '')")
-    lines = accepted.select("_path", "_is_long", "row_id", F.array(*cleaned.values()).alias("cells")).select(
-        F.concat("_path", part).alias("path"), F.expr("row_id AS line_no"), tab_separated(F.col("cells")).alias("line")
+    clean = workspace.table(f"{name}_clean").append(
+        lookup(rows, passed, ["source_file"], spread_by="row_id")
+        .select("_path", "row_id", "source_file", *(value.alias(column) for column, value in cleaned.items()))
     )
-    workspace.table(f"{name}_files").commit(lambda folder: write_text_files(lines, folder, _header_line(cleaned)))
-    return accepted.select("row_id", "source_file", *(value.alias(column) for column, value in cleaned.items()))
-
-
-def transform_files(lines: DataFrame, ruleset: Ruleset, workspace: Workspace, columns: Sequence[str] = ()) -> DataFrame:
-    """Apply one ruleset to files as ``read_by_line`` gives them; see :func:`apply_ruleset`.
-
-    Each file's values are taken by name into ``columns``, by default the header of the first readable
-    file. Unreadable files are left out and listed in ``transformed_unreadable``.
-    """
-    lines = stage(lines)
-    faults = lines.where("fault IS NOT NULL").groupBy("source_file").agg(F.min_by("fault", "row_id").alias("reason"))
-    unreadable = workspace.table("transformed_unreadable").append(faults)
-    readable = lookup(lines, unreadable, ["source_file"], "left_anti", spread_by="row_id")
-    columns = columns or readable.where("cells IS NULL").agg(F.min_by("header", "source_file")).first()[0]
-    columns = list(dict.fromkeys(columns or ruleset.named_columns))
-
-    values = (F.get("cells", position_in("header")(F.lit(name))).alias(name) for name in columns)
-    rows = readable.where("cells IS NOT NULL").select("row_id", "source_file", *values)
-    return apply_ruleset(rows, columns, ruleset, workspace, "transformed")
-
-
-def _result_path(source_file: Column) -> Column:
-    """Always one folder and one name, so that no result can stand where another needs a folder."""
-    folder = F.when(source_file.contains("/"), safe_name(F.regexp_extract(source_file, "(?s)^(.*)/", 1)))
-    return F.concat_ws("/", F.coalesce(folder, F.lit("%")), safe_name(F.substring_index(source_file, "/", -1)))
-
-
-def _header_line(names: Sequence[str]) -> str:
-    text = io.StringIO()
-    csv.writer(text, "excel-tab").writerow(names)
-    return text.getvalue().removesuffix("\r\n")
+    headers = passed.select("_path", F.lit(None), tab_separated([F.lit(column) for column in cleaned]))
+    records = clean.select("_path", "row_id", tab_separated([column_named(column) for column in cleaned]))
+    lines = records.union(headers).toDF("path", "line_no", "line")
+    workspace.table(f"{name}_files").commit(lambda folder: write_text_files(lines, folder))
+    return clean.drop("_path")
 
 
 def quarantine_bad_cells(layouts: Mapping[str, StagedFiles], workspace: Workspace) -> DataFrame:

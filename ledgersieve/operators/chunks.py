@@ -10,12 +10,12 @@ from ledgersieve.session import shuffle_partitions
 RECORDS_PER_CHUNK = 500
 
 
-def in_chunks(deliveries: DataFrame, kept: Sequence[str], record_count: str, record: str) -> DataFrame:
+def in_chunks(deliveries: DataFrame, kept: Sequence[str], record_count: str, record: str, spread: bool) -> DataFrame:
     """One row per delivery and chunk: the ``kept`` columns, ``chunk_no`` and ``records``.
 
     ``record_count`` and ``record`` are SQL expressions; the second gives the record at ``index``, from 0.
-    A delivery without records gives one row whose ``records`` are null. The chunks are dealt out evenly
-    over the tasks.
+    A delivery without records gives one row whose ``records`` are null. With ``spread`` the chunks are
+    dealt out evenly over the tasks. Without it those of a delivery stay together and in order.
     """
     chunks = f"""
         transform(
@@ -24,7 +24,7 @@ def in_chunks(deliveries: DataFrame, kept: Sequence[str], record_count: str, rec
                 sequence(first, least(first + {RECORDS_PER_CHUNK}, {record_count}) - 1),
                 index -> {record}))"""
     cut = deliveries.selectExpr(*kept, f"posexplode_outer({chunks}) AS (chunk_no, records)")
-    return cut.repartition(shuffle_partitions(deliveries.sparkSession), "delivery_id", "chunk_no")
+    return cut.repartition(shuffle_partitions(deliveries.sparkSession), "delivery_id", "chunk_no") if spread else cut
 
 
 def records_of(chunks: DataFrame, kept: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.text import column_named
 from ledgersieve.plans.rulebook import Locator, Rulebook, located
-from ledgersieve.plans.ruleset import Ruleset
+from ledgersieve.plans.ruleset import Recipe, Ruleset
 
 
 def result_columns(layout: Column | str) -> Column:
@@ -32,15 +32,16 @@ def cleaned_cells(rulebook: Rulebook, recipes: Column | str, cells: Column | str
     return F.transform(recipes, lambda recipe: rulebook.make(recipe, cells))
 
 
+def compiled(recipe: Recipe) -> Column:
+    """What a recipe makes of the column that it names, as a plain expression."""
+    return reduce(lambda text, rule: rule.transform(text), recipe.rules, column_named(recipe.source))
+
+
 def cleaned_columns(ruleset: Ruleset, layout: Sequence[str]) -> dict[str, Column]:
     """The result columns, in order, of one ruleset known in advance, as plain expressions."""
     lineage = ruleset.trace()
     names = [*(name for name in layout if name not in lineage.dropped), *lineage.appended]
-    recipes = {name: lineage.recipe_of(name) for name in names}
-    return {
-        name: reduce(lambda text, rule: rule.transform(text), recipe.rules, column_named(recipe.source))
-        for name, recipe in recipes.items()
-    }
+    return {name: compiled(lineage.recipe_of(name)) for name in names}
 
 
 def remove_duplicates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

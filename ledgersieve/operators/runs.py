@@ -3,7 +3,8 @@
 A table of runs has ``delivery_id``, ``settings_id``, ``client_id``, ``tool_id``, ``dest_file_id``,
 ``file_name`` (the name of the result) and ``delivered_at``. The content of the deliveries is read
 twice, once to judge all runs and once to clean those that passed. That is cheaper than keeping
-every parsed record until its file has a verdict.
+every parsed record until its file has a verdict. It is shuffled three times at most: once for each
+reading, and once to spread long deliveries for their checks.
 """
 
 from collections.abc import Callable
@@ -14,18 +15,19 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.text import tab_separated
 from ledgersieve.operators.chunks import RECORDS_PER_CHUNK, records_of
 from ledgersieve.operators.cleaning import bind_recipes, cleaned_cells, result_columns
-from ledgersieve.operators.skew import lookup
+from ledgersieve.operators.skew import checked_for_broadcast, lookup
 from ledgersieve.operators.staging import computed_once, stage
 from ledgersieve.operators.validation import bind_checks_and_steps, inspect_files, with_verdicts
 from ledgersieve.plans.feeds import Configuration
 from ledgersieve.plans.rulebook import Rulebook, position_in
+from ledgersieve.session import shuffle_partitions
 
 RUN = ["delivery_id", "settings_id"]
 RESULT = ["client_id", "tool_id", "file_name"]
 
 # Takes runs and gives their content: the same columns plus ``header``, ``fault``, ``chunk_no``
-# and ``records``.
-ChunkReader = Callable[[DataFrame], DataFrame]
+# and ``records``. The second argument says whether to spread the chunks over the tasks.
+ChunkReader = Callable[[DataFrame, bool], DataFrame]
 
 
 def _locate_through_mapping(dest_column: Column) -> Column:
@@ -34,11 +36,18 @@ def _locate_through_mapping(dest_column: Column) -> Column:
 
 
 def with_content(runs: DataFrame, content: DataFrame) -> DataFrame:
-    """Join runs with the content of their deliveries.
+    """Join runs with the content of their deliveries, dealt out over the tasks by delivery.
 
-    Both sides grow with the data and are far larger than they look on disk, so neither is broadcast.
+    Few runs are joined in the scan. Of more, at least the ids may be few enough to filter the content there,
+    so that only what is needed moves.
     """
-    return runs.join(content.hint("merge"), "delivery_id")
+    runs, are_few = checked_for_broadcast(runs)
+    if are_few:
+        joined = content.join(F.broadcast(runs), "delivery_id")
+        return joined.repartition(shuffle_partitions(runs.sparkSession), "delivery_id")
+    ids, are_few = checked_for_broadcast(runs.select("delivery_id"))
+    needed = content.join(F.broadcast(ids), "delivery_id", "left_semi") if are_few else content
+    return needed.join(runs.hint("merge"), "delivery_id")
 
 
 def with_feeds(runs: DataFrame, config: Configuration) -> DataFrame:
@@ -53,7 +62,7 @@ def judge_runs(runs: DataFrame, read: ChunkReader, rulebook: Rulebook) -> DataFr
     ``status``, ``response``, ``violations``, ``fault`` and ``rows_written``.
     """
     bound = bind_checks_and_steps(_locate_through_mapping)
-    chunks = rulebook.attach(read(runs.where("ruleset_id IS NOT NULL")))
+    chunks = rulebook.attach(read(runs.where("ruleset_id IS NOT NULL"), True))
     records = records_of(computed_once(chunks, **bound), [*RUN, "fault", *bound])
     inspected = inspect_files(records, [*RUN, "fault"], rulebook.first_failing_step())
 
@@ -70,8 +79,12 @@ def processed_runs(verdicts: DataFrame, rulebook: Rulebook) -> DataFrame:
 
 
 def clean_chunks(processed: DataFrame, read: ChunkReader, rulebook: Rulebook) -> DataFrame:
-    """The content of processed runs after all steps. A record has a cell per result column."""
-    chunks = rulebook.attach(read(processed))
+    """The content of processed runs after all steps. A record has a cell per result column.
+
+    The chunks of a delivery follow each other within one task, ready to be written.
+    """
+    is_unchanged = F.isnull(F.assert_true(F.isnull("fault"), F.expr("file_name || ' changed after it was checked'")))
+    chunks = read(rulebook.attach(processed.drop("fault")), False).where(is_unchanged)
     bound = computed_once(chunks, outputs=bind_recipes("result_columns", _locate_through_mapping))
     cleaned = F.transform("records", lambda cells: cleaned_cells(rulebook, "outputs", cells))
     return computed_once(bound, records=cleaned).select("delivery_id", *RESULT, "result_columns", "chunk_no", "records")

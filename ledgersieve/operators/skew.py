@@ -28,7 +28,7 @@ def _measured_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"sum({row_bytes})").first()[0] or 0
 
 
-def _checked_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
+def checked_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table, staged unless it is plainly tiny, and whether it is small enough to broadcast.
 
     Repetitive rows compress so well that a size on disk near the threshold proves nothing. Such a
@@ -54,7 +54,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    table, is_small = _checked_for_broadcast(table)
+    table, is_small = checked_for_broadcast(table)
     if is_small:
         return rows.join(F.broadcast(table), keys, how)
     key_hash = _key_hash(rows, keys)

@@ -96,7 +96,7 @@ class StagedFiles:
 
     def _with_plan(self, rows: DataFrame, rulesets: DataFrame, plan: Mapping[str, Column]) -> DataFrame:
         """Add ``cells``, and the ``plan`` columns, which are worked out once per ruleset of the rulebook."""
-        plans = F.broadcast(rulesets.withColumns(dict(plan)).select("ruleset_id", *plan))
+        plans = self.rulebook.for_join(rulesets.withColumns(dict(plan)).select("ruleset_id", *plan))
         return self._with_cells(rows).join(plans, "ruleset_id", "left")
 
 

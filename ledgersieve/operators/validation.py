@@ -4,14 +4,25 @@ A row holds its values as the array ``cells``, and carries the columns of :func:
 """
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.checks import FAULT_BITS, UNIQUE_ERROR_KEY, UNIQUE_MESSAGE, cell_faults, fault_wording
+from ledgersieve.functions.checks import (
+    FAULT_BITS,
+    UNIQUE_ERROR_KEY,
+    UNIQUE_MESSAGE,
+    cell_faults,
+    failed_checks,
+    fault_wording,
+)
+from ledgersieve.functions.text import column_named
+from ledgersieve.operators.cleaning import compiled
 from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.staging import computed_once, stage
 from ledgersieve.plans.rulebook import Locator, Rulebook, located
+from ledgersieve.plans.ruleset import Ruleset
 
 SUCCESS_RESPONSE = "File processed successfully!!!!"
 UNUSABLE_SETTING = "The setting is not usable."
@@ -85,14 +96,9 @@ def inspect_files(rows: DataFrame, file_columns: Sequence[str], failed_step: Col
         *(F.expr(f"sum(IF(finding.faults & {bit} != 0, rows, 0)) AS bad_{name}") for name, bit in FAULT_BITS.items()),
         least_step,
     )
-
-    def violation(error_key: Column, message: Column, counter: str) -> Column:
-        found = F.struct(error_key.alias("error_key"), message.alias("message"), F.expr(f"{counter} AS bad_rows"))
-        return F.when(F.expr(f"{counter} > 0"), found)
-
     candidates = F.array(
-        violation(F.lit(UNIQUE_ERROR_KEY), F.lit(UNIQUE_MESSAGE), "repeats"),
-        *(violation(*words, f"bad_{name}") for name, words in fault_wording(F.col("check")).items()),
+        _violation(F.lit(UNIQUE_ERROR_KEY), F.lit(UNIQUE_MESSAGE), "repeats"),
+        *(_violation(*words, f"bad_{name}") for name, words in fault_wording(F.col("check")).items()),
     )
     return (
         per_check.withColumn("found", F.array_compact(candidates))
@@ -105,6 +111,52 @@ def inspect_files(rows: DataFrame, file_columns: Sequence[str], failed_step: Col
     )
 
 
+def _violation(error_key: Column, message: Column, counter: str) -> Column:
+    found = F.struct(error_key.alias("error_key"), message.alias("message"), F.expr(f"{counter} AS bad_rows"))
+    return F.when(F.expr(f"{counter} > 0"), found)
+
+
+def judge_under(ruleset: Ruleset, rows: DataFrame) -> DataFrame:
+    """The verdict of each ``source_file`` under one ruleset known in advance, compiled to plain expressions.
+
+    The rows have their values as columns. The result is that of :func:`inspect_files` and :func:`with_verdicts`.
+    """
+    lineage, no_step = ruleset.trace(), F.lit(None).cast("int")
+    refusals = [
+        F.when(F.isnotnull(given) & ~step.rule.accepts(given), step_no)
+        for step_no, (step, given) in enumerate(zip(ruleset.steps, map(compiled, lineage.step_inputs)), start=1)
+        if step.rule.accepts
+    ]
+    faults, violations = {}, [_violation(F.lit(UNIQUE_ERROR_KEY), F.lit(UNIQUE_MESSAGE), "repeats")]
+    for number, validation in enumerate(ruleset.validations):
+        check = F.struct(*(F.lit(value).alias(field) for field, value in asdict(validation).items()))
+        fails, wording = failed_checks(column_named(validation.column), check), fault_wording(check)
+        for name in validation.check_names:
+            faults[f"bad_{name}_{number}"] = fails[name]
+            violations.append(_violation(*wording[name], f"bad_{name}_{number}"))
+
+    keys = (column_named(name).alias(f"key_{number}") for number, name in enumerate(ruleset.unique_columns))
+    per_key = rows.groupBy("source_file", *keys).agg(
+        F.count("*").alias("row_count"),
+        *(F.count_if(fails).alias(name) for name, fails in faults.items()),
+        F.min(F.coalesce(*refusals, no_step)).alias("failed_step"),
+    )
+    per_file = per_key.groupBy("source_file").agg(
+        *(F.sum(name).alias(name) for name in ("row_count", *faults)),
+        F.expr("sum(row_count - 1)" if ruleset.unique_columns else "0L").alias("repeats"),
+        F.min("failed_step").alias("failed_step"),
+    )
+    inspected = per_file.select(
+        "source_file",
+        "row_count",
+        F.array_compact(F.array(*violations)).alias("violations"),
+        "failed_step",
+        F.lit(lineage.broken_step).cast("int").alias("broken_step"),
+        F.lit([step.failure_message for step in ruleset.steps]).cast("array<string>").alias("step_failures"),
+    )
+    return _decide(inspected, refusal=F.lit(None))
+
+
 def numbered_violations(inspected: DataFrame, file_columns: Sequence[str]) -> DataFrame:
     """One row per file and violation, with ``seq`` counting from 1 in check order."""
     listed = inspected.selectExpr(*file_columns, "posexplode(violations) AS (position, violation)")
@@ -140,14 +192,17 @@ def with_verdicts(inspected: DataFrame, rulebook: Rulebook, refusal: Column) ->
 
     ``refusal`` is the outcome of a file that could not be checked, and null for the others.
     """
-    steps = F.broadcast(rulebook.table.select("ruleset_id", "broken_step", "step_failures"))
+    steps = rulebook.for_join(rulebook.table.select("ruleset_id", "broken_step", "step_failures"))
+    return _decide(inspected.join(steps, "ruleset_id", "left"), refusal)
+
+
+def _decide(inspected: DataFrame, refusal: Column) -> DataFrame:
     failed_step = "least(failed_step, broken_step)"
     outcome = f"""CASE WHEN size(violations) > 0 THEN 'invalid'
                        WHEN {failed_step} IS NOT NULL THEN 'rule_failed'
                        ELSE 'processed' END"""
     return (
-        inspected.join(steps, "ruleset_id", "left")
-        .withColumn("outcome", F.coalesce(refusal, F.expr(outcome)))
+        inspected.withColumn("outcome", F.coalesce(refusal, F.expr(outcome)))
         .selectExpr(
             "* EXCEPT (failed_step, broken_step, step_failures)",
             f"""CASE outcome WHEN 'processed' THEN {STATUS_OK}

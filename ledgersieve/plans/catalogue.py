@@ -14,9 +14,8 @@ from ledgersieve.operators.staging import collect_bounded, computed_once
 from ledgersieve.plans.codes import codes_of
 from ledgersieve.plans.ruleset import Ruleset, Step, Validation
 
-# Rules and rulesets are written by hand and do not grow with the data. These limits make sure.
+# Every rule that a job uses becomes a branch of its plan, which cannot have any number of them.
 MAX_RULES = 10_000
-MAX_RULESETS = 20_000
 
 _ENTRIES = """
     transform(coalesce(details, array()), entry -> named_struct(
@@ -95,18 +94,16 @@ def parse_rulesets(rulesets: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def load_rulesets(
-    rulesets: DataFrame, codes: DataFrame, implemented: Mapping[str, Rule] = BUILT_IN_RULES
-) -> dict[int, Ruleset]:
-    """The stored rulesets by id, without those that name an unknown rule or type."""
-    rules = load_rules(codes, implemented)
+def sound_rulesets(rulesets: DataFrame, codes: DataFrame) -> DataFrame:
+    """The parts of the stored rulesets, without those that name an unknown rule or type."""
     sound = parse_rulesets(rulesets, codes).where("is_sound")
-    parts = sound.select("ruleset_id", "unique_columns", "validations", "steps")
-    return {
-        row.ruleset_id: Ruleset(
-            unique_columns=tuple(row.unique_columns),
-            validations=tuple(Validation(*validation) for validation in row.validations),
-            steps=tuple(Step(step.column, rules[step.rule_id]) for step in row.steps),
-        )
-        for row in collect_bounded(parts, MAX_RULESETS, "rulesets")
-    }
+    return sound.select("ruleset_id", "unique_columns", "validations", "steps")
+
+
+def as_ruleset(parts: Mapping, rules: Mapping[int, Rule]) -> Ruleset:
+    """The ruleset that a row of :func:`sound_rulesets` describes."""
+    return Ruleset(
+        unique_columns=tuple(parts["unique_columns"]),
+        validations=tuple(Validation(**validation) for validation in parts["validations"]),
+        steps=tuple(Step(step["column"], rules[step["rule_id"]]) for step in parts["steps"]),
+    )

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.plans.rulebook import Rulebook, fits
-from ledgersieve.sources.tables import read_tables
+from ledgersieve.sources.current import CurrentTables
 
 # The source name that asks for an empty destination column.
 BLANK_SOURCE = "[BLANK]"
@@ -24,36 +24,35 @@ class Configuration:
     rulebook: Rulebook
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Configuration":
-        """The configuration stored in a data folder."""
-        settings, mappings, rulesets, codes = read_tables(
-            spark, data_dir, "extract_settings", "column_mappings", "rulesets", "master_codes"
-        )
-        return cls(settings, mappings, codes, Rulebook.load(rulesets, codes))
+    def of(cls, tables: CurrentTables) -> "Configuration":
+        """The configuration that is now in force."""
+        settings, mappings, codes = tables.read("extract_settings", "column_mappings", "master_codes")
+        return cls(settings, mappings, codes, Rulebook.load(tables["rulesets"], codes))
 
     def usable_feeds(self) -> DataFrame:
         """``settings_id``, ``ruleset_id`` and the paired lists ``dest_columns`` and ``source_columns``.
 
-        A setting is usable if it has mapping rows, no destination twice, and a ruleset that fits.
-        Repeated destinations are folded first, so no list is longer than one header line.
+        A setting is usable if it has an extension, mapping rows with distinct, named destinations, and a
+        ruleset that fits. Repeated destinations are folded first, so no list is longer than one header line.
         """
         destinations = (
             self.mappings.selectExpr("settings_id", "dest_column", "ordinal", "detail_id", MAPPED_SOURCE)
             .groupBy("settings_id", "dest_column")
             .agg(
                 F.expr("min(struct(ordinal, detail_id, dest_column, source_column)) AS mapping"),
-                F.expr("count(*) AS uses"),
+                F.expr("count(*) = 1 AND dest_column IS NOT NULL AS is_clear"),
             )
         )
+        rulesets = self.settings.where("data_format IS NOT NULL").select("settings_id", "ruleset_id")
         feeds = (
-            destinations.unionByName(self.settings.select("settings_id", "ruleset_id"), allowMissingColumns=True)
+            destinations.unionByName(rulesets, allowMissingColumns=True)
             .groupBy("settings_id")
             .agg(
                 F.expr("max(ruleset_id) AS ruleset_id"),
                 F.expr("sort_array(collect_list(mapping)) AS mappings"),
-                F.expr("max(uses) AS uses"),
+                F.expr("every(is_clear) AS is_clear"),
             )
-            .where("uses = 1")
+            .where("is_clear")
             .selectExpr(
                 "settings_id",
                 "ruleset_id",
@@ -61,5 +60,5 @@ class Configuration:
                 "mappings.source_column AS source_columns",
             )
         )
-        needs = F.broadcast(self.rulebook.table.selectExpr("ruleset_id AS id", "named_columns"))
+        needs = self.rulebook.for_join(self.rulebook.table.selectExpr("ruleset_id AS id", "named_columns"))
         return feeds.join(needs, F.expr("ruleset_id = id") & fits("dest_columns"), "left_semi")

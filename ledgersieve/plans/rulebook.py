@@ -1,20 +1,26 @@
-"""All rulesets as one small table, so that a single Spark plan applies each row's own ruleset.
+"""All rulesets as one table, so that a single Spark plan applies each row's own ruleset.
 
 A plan per ruleset would scan the data once for each of them. Instead the rows are joined with this
 table and carry their checks and recipes as data; rules appear in it as numbers.
 """
 
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import asdict
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from ledgersieve.functions.rules import BUILT_IN_RULES, Rule
-from ledgersieve.operators.staging import local_table
-from ledgersieve.plans.catalogue import load_rulesets
-from ledgersieve.plans.ruleset import Lineage, Recipe, Ruleset
+from ledgersieve.functions.rules import BUILT_IN_RULES, DATE_PIECES, FILL_CURRENCY, Rule
+from ledgersieve.operators.staging import local_table, stage
+from ledgersieve.plans.catalogue import as_ruleset, load_rules, sound_rulesets
+from ledgersieve.plans.ruleset import Recipe, Ruleset
+
+# Up to this many rulesets are worked out in the calling process and broadcast. More are worked out in tasks.
+LOCAL_RULESETS = 5_000
 
 # Gives the index in a row's ``cells`` of the column with some name; null or -1 if it has none.
 Locator = Callable[[Column], Column]
@@ -36,36 +42,65 @@ _SCHEMA = f"""
 
 
 class Rulebook:
-    """Rulesets by id. ``table`` has one row for each, with the fields of its ``Lineage``."""
-
-    def __init__(self, spark: SparkSession, rulesets: Mapping[int, Ruleset]):
-        lineages = {ruleset_id: ruleset.trace() for ruleset_id, ruleset in rulesets.items()}
-        uses = Counter(step.rule for ruleset in rulesets.values() for step in ruleset.steps if step.rule.transform)
-        for lineage in lineages.values():
-            for recipe in (*lineage.recipes.values(), *lineage.step_inputs):
-                uses.update(recipe.rules)
+    """Rulesets by id. ``table`` has one row for each, with the fields of its ``Lineage``.
+
+    ``numbers`` says how rules appear in the table, and ``before_fallible`` holds those that prepare the input of
+    a step that can fail.
+    """
+
+    def __init__(
+        self, table: DataFrame, numbers: Mapping[Rule, int], before_fallible: Collection[Rule], is_local: bool
+    ):
+        self.table, self._numbers, self._before_fallible, self._is_local = table, numbers, before_fallible, is_local
+
+    @classmethod
+    def of(cls, spark: SparkSession, rulesets: Mapping[int, Ruleset]) -> "Rulebook":
+        """The rulebook of rulesets at hand."""
+        uses: Counter[Rule] = Counter()
+        before_fallible: set[Rule] = set()
+        for ruleset in rulesets.values():
+            lineage = ruleset.trace()
+            uses.update(rule for recipe in lineage.recipes.values() for rule in recipe.rules)
+            for step, given in zip(ruleset.steps, lineage.step_inputs):
+                uses.update([*given.rules, step.rule])
+                before_fallible.update(given.rules if step.rule.accepts else ())
         # The most used rules get the first branches of the CASE that picks a rule by its number.
-        self._numbers = {rule: number for number, (rule, _) in enumerate(uses.most_common())}
-        rows = [self._row(ruleset_id, ruleset, lineages[ruleset_id]) for ruleset_id, ruleset in rulesets.items()]
-        self.table = local_table(spark, rows, _SCHEMA)
-        self._before_fallible = {
-            rule
-            for ruleset_id, ruleset in rulesets.items()
-            for step, given in zip(ruleset.steps, lineages[ruleset_id].step_inputs)
-            for rule in given.rules
-            if step.rule.accepts
-        }
+        numbers = {rule: number for number, (rule, _) in enumerate(uses.most_common())}
+        rows = [_row(ruleset_id, ruleset, numbers) for ruleset_id, ruleset in rulesets.items()]
+        return cls(local_table(spark, rows, _SCHEMA), numbers, before_fallible, is_local=True)
 
     @classmethod
     def load(
         cls, rulesets: DataFrame, codes: DataFrame, implemented: Mapping[str, Rule] = BUILT_IN_RULES
     ) -> "Rulebook":
-        """The stored rulesets. One with an unknown rule or type counts as missing."""
-        return cls(rulesets.sparkSession, load_rulesets(rulesets, codes, implemented))
+        """Any number of stored rulesets, with the rules that they use. One with an unknown rule or type is missing."""
+        sound = sound_rulesets(rulesets, codes)
+        first = sound.limit(LOCAL_RULESETS + 1).toArrow().to_pylist()
+        if len(first) <= LOCAL_RULESETS:
+            used = ", ".join({str(step["rule_id"]) for parts in first for step in parts["steps"]} or {"NULL"})
+            rules = load_rules(codes.where(f"code_id IN ({used})"), implemented)
+            return cls.of(rulesets.sparkSession, {parts["ruleset_id"]: as_ruleset(parts, rules) for parts in first})
+
+        used = sound.selectExpr("explode(steps.rule_id) AS code_id").distinct()
+        rules = load_rules(codes.join(used, "code_id", "left_semi"), implemented)
+        possible = dict.fromkeys([*rules.values(), FILL_CURRENCY, *DATE_PIECES.values()])
+        numbers = {rule: number for number, rule in enumerate(possible) if rule.transform}
+        schema = to_arrow_schema(StructType.fromDDL(_SCHEMA))
+
+        def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = [_row(parts["ruleset_id"], as_ruleset(parts, rules), numbers) for parts in batch.to_pylist()]
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+        return cls(stage(sound.mapInArrow(work_out, _SCHEMA)), numbers, numbers, is_local=False)
+
+    def for_join(self, per_ruleset: DataFrame) -> DataFrame:
+        """Something derived from the table, marked for broadcast if the table has fitted in one process."""
+        return F.broadcast(per_ruleset) if self._is_local else per_ruleset
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Join rows with the table. It has fitted in one process, so it is broadcast."""
-        return rows.join(F.broadcast(self.table), "ruleset_id")
+        """Join rows with the table."""
+        return rows.join(self.for_join(self.table), "ruleset_id")
 
     def apply(self, text: Column, rule_number: Column) -> Column:
         """The text after the rule with that number."""
@@ -95,28 +130,31 @@ class Rulebook:
         branches = (part for rule, result in results.items() for part in (F.lit(self._numbers[rule]), result))
         return F.call_function("decode", rule_number, *branches, default) if results else default
 
-    def _row(self, ruleset_id: int, ruleset: Ruleset, lineage: Lineage) -> dict:
-        def as_data(recipe: Recipe) -> dict:
-            return {"source": recipe.source, "rules": [self._numbers[rule] for rule in recipe.rules]}
-
-        steps = [
-            {"step_no": step_no, "column": step.column, "rule_name": step.rule.name, "rule": self._numbers[step.rule]}
-            | as_data(given)
-            for step_no, (step, given) in enumerate(zip(ruleset.steps, lineage.step_inputs), start=1)
-        ]
-        return {
-            "ruleset_id": ruleset_id,
-            "named_columns": ruleset.named_columns,
-            "unique_columns": ruleset.unique_columns,
-            "validations": [asdict(validation) for validation in ruleset.validations if validation.can_fail],
-            "steps": steps,
-            "fallible_steps": [row for row, step in zip(steps, ruleset.steps) if step.rule.accepts],
-            "broken_step": lineage.broken_step,
-            "step_failures": [step.failure_message for step in ruleset.steps],
-            "recipes": [(column, as_data(recipe)) for column, recipe in lineage.recipes.items()],
-            "dropped": lineage.dropped,
-            "appended": lineage.appended,
-        }
+
+def _row(ruleset_id: int, ruleset: Ruleset, numbers: Mapping[Rule, int]) -> dict:
+    lineage = ruleset.trace()
+
+    def as_data(recipe: Recipe) -> dict:
+        return {"source": recipe.source, "rules": [numbers[rule] for rule in recipe.rules]}
+
+    steps = [
+        {"step_no": step_no, "column": step.column, "rule_name": step.rule.name, "rule": numbers[step.rule]}
+        | as_data(given)
+        for step_no, (step, given) in enumerate(zip(ruleset.steps, lineage.step_inputs), start=1)
+    ]
+    return {
+        "ruleset_id": ruleset_id,
+        "named_columns": ruleset.named_columns,
+        "unique_columns": ruleset.unique_columns,
+        "validations": [asdict(validation) for validation in ruleset.validations if validation.check_names],
+        "steps": steps,
+        "fallible_steps": [row for row, step in zip(steps, ruleset.steps) if step.rule.accepts],
+        "broken_step": lineage.broken_step,
+        "step_failures": [step.failure_message for step in ruleset.steps],
+        "recipes": [(column, as_data(recipe)) for column, recipe in lineage.recipes.items()],
+        "dropped": lineage.dropped,
+        "appended": lineage.appended,
+    }
 
 
 def fits(layout: Column | str) -> Column:

@@ -29,9 +29,10 @@ class Validation:
             raise ValueError(f"unknown type {self.type!r} for column {self.column!r}")
 
     @property
-    def can_fail(self) -> bool:
-        """Whether there is anything to check."""
-        return self.required or self.length != 0 or self.type in CHECKED_TYPES
+    def check_names(self) -> list[str]:
+        """The checks that can fail, in reporting order."""
+        is_on = {"required": self.required, "length": self.length != 0, "type": self.type in CHECKED_TYPES}
+        return [name for name in is_on if is_on[name]]
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,19 @@
-"""The configuration: apply edits to it, list it, search it and audit it."""
+"""The configuration: apply edits to it, list it, search it and audit it.
+
+Edits are saved in a ``workspace``. Jobs and listings that are given the same workspace then work with them.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgersieve.jobs import admission, maintenance, rule_exports
 from ledgersieve.operators.staging import stage
 from ledgersieve.reports import integrity, listings, pending_edits
 from ledgersieve.sinks.workspace import Workspace
+from ledgersieve.sources.current import CurrentTables
 from ledgersieve.sources.tables import read_table, read_tables
 
 
@@ -39,7 +44,7 @@ def admit_new_settings(
     spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Save the submitted settings in order, refusing any whose prefix overlaps one stored or admitted."""
-    tables = read_tables(spark, data_dir, "extract_settings", "config_edits")
+    tables = read_tables(spark, data_dir, "extract_settings", "column_mappings", "config_edits")
     return (
         admission.admit_settings(*tables, Workspace(spark, workspace, run_id))
         .select("edit_id", "verdict", "blockers")
@@ -100,36 +105,67 @@ def name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_edits.name_conflicts(*read_tables(spark, data_dir, "config_edits", "erp_clients", "rulesets"))
 
 
-def client_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_listing(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """List the clients in pages, with their contact and how many settings each has."""
-    return listings.client_listing(*read_tables(spark, data_dir, "erp_clients", "extract_settings"))
+    return listings.client_listing(*CurrentTables(spark, data_dir, workspace).read("erp_clients", "extract_settings"))
 
 
-def ruleset_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def ruleset_listing(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """List the rulesets with their tool and file type, and how many settings use each."""
-    return listings.ruleset_listing(*read_tables(spark, data_dir, "rulesets", "master_codes", "extract_settings"))
+    current = CurrentTables(spark, data_dir, workspace)
+    return listings.ruleset_listing(*current.read("rulesets", "master_codes", "extract_settings"))
 
 
-def settings_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def settings_listing(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """List the settings with the names of their client, ERP, tool, file type and ruleset."""
-    tables = read_tables(spark, data_dir, "extract_settings", "erp_clients", "master_codes", "rulesets")
+    current = CurrentTables(spark, data_dir, workspace)
+    tables = current.read("extract_settings", "erp_clients", "master_codes", "rulesets")
     return listings.settings_listing(*tables)
 
 
-def schedule_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_listing(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """List the schedules in pages, with names and the prefix of the setting that each runs."""
-    tables = read_tables(spark, data_dir, "run_schedules", "extract_settings", "erp_clients", "master_codes")
+    current = CurrentTables(spark, data_dir, workspace)
+    tables = current.read("run_schedules", "extract_settings", "erp_clients", "master_codes")
     return listings.schedule_listing(*tables)
 
 
-def cascade_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_ids(rows: DataFrame, **ids: int | None) -> DataFrame:
+    return reduce(DataFrame.where, (F.col(name) == value for name, value in ids.items() if value is not None), rows)
+
+
+def mapping_listing(
+    spark: SparkSession, data_dir: str, *, settings_id: int | None = None, workspace: str | None = None
+) -> DataFrame:
+    """List the column mapping of one setting, or of all, in destination order."""
+    tables = CurrentTables(spark, data_dir, workspace).read("extract_settings", "column_mappings")
+    return listings.mapping_listing(*(_with_ids(rows, settings_id=settings_id) for rows in tables))
+
+
+def prefix_listing(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    client_id: int | None = None,
+    erp_id: int | None = None,
+    tool_id: int | None = None,
+    dest_file_id: int | None = None,
+    workspace: str | None = None,
+) -> DataFrame:
+    """List the file-name prefixes that can be run for a client, ERP, tool and file type, or for any."""
+    settings, mappings = CurrentTables(spark, data_dir, workspace).read("extract_settings", "column_mappings")
+    chosen = _with_ids(settings, client_id=client_id, erp_id=erp_id, tool_id=tool_id, dest_file_id=dest_file_id)
+    return listings.prefix_listing(chosen, mappings)
+
+
+def cascade_options(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Precompute the choices for starting a run: each client's ERPs, and their tools and file types."""
-    return listings.cascade_options(*read_tables(spark, data_dir, "extract_settings", "master_codes"))
+    return listings.cascade_options(*CurrentTables(spark, data_dir, workspace).read("extract_settings", "master_codes"))
 
 
-def client_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_links(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """List the ERPs and tools that each client is linked to, by name."""
-    return listings.client_links(*read_tables(spark, data_dir, "erp_clients", "master_codes"))
+    return listings.client_links(*CurrentTables(spark, data_dir, workspace).read("erp_clients", "master_codes"))
 
 
 def search_masters(spark: SparkSession, data_dir: str, *, terms: Sequence[str] = ("ledger", "BALS", "%")) -> DataFrame:
@@ -137,22 +173,25 @@ def search_masters(spark: SparkSession, data_dir: str, *, terms: Sequence[str] =
     return listings.search_masters(read_table(spark, data_dir, "master_codes"), terms)
 
 
-def search_clients(spark: SparkSession, data_dir: str, *, term: str = "ledger") -> DataFrame:
+def search_clients(
+    spark: SparkSession, data_dir: str, *, term: str = "ledger", workspace: str | None = None
+) -> DataFrame:
     """Search clients by their own name or code, or by a linked ERP or tool."""
-    return listings.search_clients(*read_tables(spark, data_dir, "erp_clients", "master_codes"), term)
+    return listings.search_clients(*CurrentTables(spark, data_dir, workspace).read("erp_clients", "master_codes"), term)
 
 
-def prefix_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def prefix_conflicts(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Find stored settings whose prefixes overlap, so that one file could be picked up twice."""
-    return integrity.prefix_conflicts(read_table(spark, data_dir, "extract_settings"))
+    return integrity.prefix_conflicts(CurrentTables(spark, data_dir, workspace)["extract_settings"])
 
 
-def deletable_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+def deletable_parents(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """List the file types and rulesets that can be deleted because nothing depends on them."""
-    return integrity.deletable_parents(*read_tables(spark, data_dir, "master_codes", "rulesets", "extract_settings"))
+    current = CurrentTables(spark, data_dir, workspace)
+    return integrity.deletable_parents(*current.read("master_codes", "rulesets", "extract_settings"))
 
 
-def config_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def config_integrity(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Audit the configuration for orphans, missing links, broken mappings, rulesets and schedules."""
     names = ("extract_settings", "column_mappings", "rulesets", "master_codes", "erp_clients", "run_schedules")
-    return integrity.config_integrity(*read_tables(spark, data_dir, *names))
+    return integrity.config_integrity(*CurrentTables(spark, data_dir, workspace).read(*names))

@@ -1,15 +1,23 @@
-"""Plain delimited files, without any stored configuration."""
+"""Plain delimited files of any size, without any stored configuration.
+
+``ruleset`` is a local JSON file. Without one, the fixed general-ledger ruleset applies.
+"""
 
 from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.jobs import staged
+from ledgersieve.jobs import plain_files
 from ledgersieve.plans.fixed_rulesets import GL_BALANCES
 from ledgersieve.plans.ruleset import Ruleset
 from ledgersieve.sinks.workspace import Workspace
-from ledgersieve.sources.delimited import DEFAULT_SEPARATOR, read_by_line
+from ledgersieve.sources.delimited import DEFAULT_SEPARATOR
+from ledgersieve.sources.large_files import read_large_files
+
+
+def _ruleset(path: str | None) -> Ruleset:
+    return Ruleset.from_config(Path(path).read_text(encoding="utf-8")) if path else GL_BALANCES
 
 
 def transform_files(
@@ -22,11 +30,20 @@ def transform_files(
     workspace: str | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Check and clean the delimited files at a path or glob, of any size, and return their clean rows.
-
-    ``ruleset`` is a local JSON file; without one, the fixed general-ledger ruleset applies.
-    """
-    rules = Ruleset.from_config(Path(ruleset).read_text(encoding="utf-8")) if ruleset else GL_BALANCES
-    return staged.transform_files(
-        read_by_line(spark, path, separator), rules, Workspace(spark, workspace, run_id), columns
-    )
+    """Check and clean the delimited files in a folder or at a glob, and return the status and messages of each."""
+    source, run = read_large_files(spark, path, separator), Workspace(spark, workspace, run_id)
+    return plain_files.transform_files(source, _ruleset(ruleset), run, columns).verdicts
+
+
+def transform_file(
+    spark: SparkSession,
+    path: str,
+    *,
+    result_path: str,
+    ruleset: str | None = None,
+    separator: str = DEFAULT_SEPARATOR,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Check and clean one delimited file into ``result_path``, and return its status and messages."""
+    source, run = read_large_files(spark, path, separator), Workspace(spark, workspace)
+    return plain_files.transform_file(source, _ruleset(ruleset), run, result_path).verdicts

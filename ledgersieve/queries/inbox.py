@@ -1,7 +1,7 @@
 """Delivered files: run them, publish them and look into them.
 
 Where ``inbox_root`` is given, the files are read from the folders under it and not from the table
-``inbox_files``.
+``inbox_files``. Runs use the configuration as it has been edited in their ``workspace``.
 """
 
 from datetime import datetime
@@ -15,6 +15,7 @@ from ledgersieve.plans.feeds import Configuration
 from ledgersieve.queries.defaults import AS_OF
 from ledgersieve.reports import deliveries, layouts
 from ledgersieve.sinks.workspace import Workspace
+from ledgersieve.sources.current import CurrentTables
 from ledgersieve.sources.folders import read_inbox_folders
 from ledgersieve.sources.tables import read_table
 
@@ -30,8 +31,8 @@ def _files_and_settings(spark: SparkSession, data_dir: str, inbox_root: str | No
 def _inbox(
     spark: SparkSession, data_dir: str, inbox_root: str | None, workspace: str | None, run_id: str | None
 ) -> inbox.Inbox:
-    config = Configuration.read(spark, data_dir)
-    return inbox.Inbox(_files(spark, data_dir, inbox_root), config, Workspace(spark, workspace, run_id))
+    tables, run = CurrentTables(spark, data_dir, workspace), Workspace(spark, workspace, run_id)
+    return inbox.Inbox(_files(spark, data_dir, inbox_root), Configuration.of(tables), run, tables.history())
 
 
 def process_inbox_files(
@@ -48,7 +49,7 @@ def process_inbox_files(
     A file that fails is held back as a whole and its client gets a notice. Returns one verdict per file
     and setting. Give ``settings_id`` to run only that setting.
     """
-    clients = read_table(spark, data_dir, "erp_clients")
+    clients = CurrentTables(spark, data_dir, workspace)["erp_clients"]
     verdicts = inbox.process_files(_inbox(spark, data_dir, inbox_root, workspace, run_id), clients, settings_id)
     return verdicts.selectExpr("delivery_id AS file_id", "settings_id", "outcome", "status", "response", "rows_written")
 
@@ -76,7 +77,7 @@ def run_due_schedules(
     run_id: str | None = None,
 ) -> DataFrame:
     """Run everything that lies in the inboxes of the schedules due at a time, and sum up each schedule."""
-    schedules = read_table(spark, data_dir, "run_schedules")
+    schedules = CurrentTables(spark, data_dir, workspace)["run_schedules"]
     return inbox.run_schedules(_inbox(spark, data_dir, inbox_root, workspace, run_id), schedules, as_of)
 
 
@@ -89,9 +90,7 @@ def resume_inbox_run(
     run_id: str | None = None,
 ) -> DataFrame:
     """Restart the inbox job: skip what the run log shows as done, retry what failed and run what is new."""
-    decided = inbox.resume(
-        _inbox(spark, data_dir, inbox_root, workspace, run_id), read_table(spark, data_dir, "run_log")
-    )
+    decided = inbox.resume(_inbox(spark, data_dir, inbox_root, workspace, run_id))
     return decided.selectExpr(
         "delivery_id AS file_id", "settings_id", "attempts", "decision", "outcome", "rows_written"
     )
@@ -119,9 +118,11 @@ def diagnose_unmatched_files(spark: SparkSession, data_dir: str, *, inbox_root:
     return deliveries.diagnose_unmatched_files(*_files_and_settings(spark, data_dir, inbox_root))
 
 
-def inbox_violations(spark: SparkSession, data_dir: str, *, inbox_root: str | None = None) -> DataFrame:
+def inbox_violations(
+    spark: SparkSession, data_dir: str, *, inbox_root: str | None = None, workspace: str | None = None
+) -> DataFrame:
     """Dry-run the inbox: list each check that a file would fail, with its bad rows. Nothing is published or logged."""
-    job = _inbox(spark, data_dir, inbox_root, None, None)
+    job = _inbox(spark, data_dir, inbox_root, workspace, None)
     violations = numbered_violations(job.verdicts(job.runs()), RUN)
     return violations.withColumnRenamed("delivery_id", "file_id")
 

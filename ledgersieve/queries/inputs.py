@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.operators.skew import use_all_cores
 from ledgersieve.operators.staged_files import StagedFiles
 from ledgersieve.plans.rulebook import Rulebook
-from ledgersieve.sources.tables import FX_COLUMNS, LEDGER_COLUMNS, read_table, read_tables
+from ledgersieve.sources.current import CurrentTables
+from ledgersieve.sources.tables import FX_COLUMNS, LEDGER_COLUMNS, read_table
 
 
 def ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,13 +19,13 @@ def fx_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "fx_rows"), "row_id")
 
 
-def ledger_files(spark: SparkSession, data_dir: str) -> StagedFiles:
-    """The staged ledger files under the stored rulesets."""
-    rulebook = Rulebook.load(*read_tables(spark, data_dir, "rulesets", "master_codes"))
+def ledger_files(spark: SparkSession, data_dir: str, workspace: str | None = None) -> StagedFiles:
+    """The staged ledger files under the stored rulesets, as edited in the workspace if one is given."""
+    rulebook = Rulebook.load(*CurrentTables(spark, data_dir, workspace).read("rulesets", "master_codes"))
     return StagedFiles(ledger_rows(spark, data_dir), LEDGER_COLUMNS, rulebook)
 
 
-def staged_layouts(spark: SparkSession, data_dir: str) -> dict[str, StagedFiles]:
+def staged_layouts(spark: SparkSession, data_dir: str, workspace: str | None = None) -> dict[str, StagedFiles]:
     """The staged files of both layouts, by the name of the layout."""
-    ledger = ledger_files(spark, data_dir)
+    ledger = ledger_files(spark, data_dir, workspace)
     return {"ledger": ledger, "fx": StagedFiles(read_table(spark, data_dir, "fx_rows"), FX_COLUMNS, ledger.rulebook)}

@@ -9,6 +9,7 @@ from ledgersieve.operators.runs import result_lines
 from ledgersieve.operators.staging import stage
 from ledgersieve.plans.feeds import Configuration
 from ledgersieve.sinks.workspace import Workspace
+from ledgersieve.sources.current import CurrentTables
 from ledgersieve.sources.payloads import ENVELOPE, parse_requests
 from ledgersieve.sources.tables import read_table, read_tables
 
@@ -21,8 +22,8 @@ def process_api_requests(
     spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Find each request's setting, then map, check, clean, publish and log it. Returns one verdict each."""
-    config, clients = Configuration.read(spark, data_dir), read_table(spark, data_dir, "erp_clients")
-    return process_requests(_requests(spark, data_dir, workspace, run_id), config, clients).selectExpr(
+    tables, job = CurrentTables(spark, data_dir, workspace), _requests(spark, data_dir, workspace, run_id)
+    return process_requests(job, Configuration.of(tables), tables["erp_clients"], tables.history()).selectExpr(
         "delivery_id AS request_id",
         "outcome",
         "status",
@@ -36,7 +37,8 @@ def deliver_api_extracts(
     spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Publish the cleaned payloads as tab-separated files with generated names, and return their lines."""
-    config, job = Configuration.read(spark, data_dir), _requests(spark, data_dir, workspace, run_id)
+    config = Configuration.of(CurrentTables(spark, data_dir, workspace))
+    job = _requests(spark, data_dir, workspace, run_id)
     return result_lines(job.publish(job.judge(config), config.rulebook, keep=True)).selectExpr(
         "client_id", "tool_id", "file_name AS output_name", "line_no", "delivery_id AS request_id", "line"
     )
@@ -46,7 +48,8 @@ def upload_gl_json(
     spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Check and clean direct uploads of general-ledger balances, and return the cells of those accepted."""
-    return raw.payload_cells(upload_general_ledger(_requests(spark, data_dir, workspace, run_id)), "result_columns")
+    chunks = upload_general_ledger(read_table(spark, data_dir, "api_requests"), Workspace(spark, workspace, run_id))
+    return raw.payload_cells(chunks, "result_columns")
 
 
 def scan_json_columns(

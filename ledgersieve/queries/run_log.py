@@ -1,4 +1,7 @@
-"""Dashboards, exports and diagnostics from the run log."""
+"""Dashboards, exports and diagnostics from the run log.
+
+Given a ``workspace``, they also cover the runs logged there, and use the configuration as edited there.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -10,25 +13,26 @@ from ledgersieve.operators.paging import newest_first_pages
 from ledgersieve.queries.defaults import AS_OF
 from ledgersieve.reports import run_history
 from ledgersieve.sinks.workspace import Workspace
-from ledgersieve.sources.tables import read_table, read_tables
+from ledgersieve.sources.current import CurrentTables
 
 
-def dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_counts(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Count the clients, file types, schedules, and successful and rejected runs."""
-    tables = read_tables(spark, data_dir, "erp_clients", "master_codes", "run_schedules", "run_log")
+    tables = CurrentTables(spark, data_dir, workspace).read("erp_clients", "master_codes", "run_schedules", "run_log")
     return run_history.dashboard_counts(*tables)
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_dashboard(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Rebuild the four charts: runs by file type, by client, by status and by execution type."""
-    return run_history.dashboard_charts(*read_tables(spark, data_dir, "run_log", "master_codes", "erp_clients"))
+    current = CurrentTables(spark, data_dir, workspace)
+    return run_history.dashboard_charts(*current.read("run_log", "master_codes", "erp_clients"))
 
 
 def activity_events(
     spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Export one JSON event per logged run for a log collector."""
-    tables = read_tables(spark, data_dir, "run_log", "erp_clients", "master_codes")
+    tables = CurrentTables(spark, data_dir, workspace).read("run_log", "erp_clients", "master_codes")
     return notifications.write_activity_events(*tables, Workspace(spark, workspace, run_id))
 
 
@@ -36,39 +40,41 @@ def failure_report(
     spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Prepare the failure notices for clients: whom to tell, which file was rejected and why."""
-    tables = read_tables(spark, data_dir, "run_log", "erp_clients")
+    tables = CurrentTables(spark, data_dir, workspace).read("run_log", "erp_clients")
     return notifications.write_failure_notices(*tables, Workspace(spark, workspace, run_id))
 
 
-def latest_run_per_setting(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_run_per_setting(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Show the current state of every feed: its most recently logged run."""
-    return run_history.latest_run_per_setting(read_table(spark, data_dir, "run_log"))
+    return run_history.latest_run_per_setting(CurrentTables(spark, data_dir, workspace)["run_log"])
 
 
-def error_hotspots(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
+def error_hotspots(spark: SparkSession, data_dir: str, *, top: int = 5, workspace: str | None = None) -> DataFrame:
     """Find the most frequent errors of each client and file type in the logged responses."""
-    return run_history.error_hotspots(read_table(spark, data_dir, "run_log"), top)
+    return run_history.error_hotspots(CurrentTables(spark, data_dir, workspace)["run_log"], top)
 
 
-def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_streaks(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Find each feed's unbroken stretches of failed runs, and how long recovery took."""
-    return run_history.failure_streaks(read_table(spark, data_dir, "run_log"))
+    return run_history.failure_streaks(CurrentTables(spark, data_dir, workspace)["run_log"])
 
 
-def reprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def reprocessed_files(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Show the waste from files that stay in the inbox and are run again after they have succeeded."""
-    return run_history.reprocessed_files(read_table(spark, data_dir, "run_log"))
+    return run_history.reprocessed_files(CurrentTables(spark, data_dir, workspace)["run_log"])
 
 
-def overdue_schedules(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = 35) -> DataFrame:
+def overdue_schedules(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = 35, workspace: str | None = None
+) -> DataFrame:
     """List the due schedules whose feed has had no successful run for more than some days."""
-    tables = read_tables(spark, data_dir, "run_schedules", "extract_settings", "run_log")
+    tables = CurrentTables(spark, data_dir, workspace).read("run_schedules", "extract_settings", "run_log")
     return run_history.overdue_schedules(*tables, as_of, timedelta(days=days))
 
 
-def monthly_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_run_summary(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Summarize run volume and success rate by month, client and file type, with subtotals."""
-    return run_history.monthly_run_summary(read_table(spark, data_dir, "run_log"))
+    return run_history.monthly_run_summary(CurrentTables(spark, data_dir, workspace)["run_log"])
 
 
 def page_run_log(
@@ -77,7 +83,8 @@ def page_run_log(
     *,
     pages: Sequence[str] = ("1", "7", "abc", "0", "999999999"),
     page_size: int = 20,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Serve pages of the run log, newest first. A bad page number gets the first or the last page."""
-    log = read_table(spark, data_dir, "run_log").select("etl_id", "rec_file_name", "status")
+    log = CurrentTables(spark, data_dir, workspace)["run_log"].select("etl_id", "rec_file_name", "status")
     return newest_first_pages(log, "etl_id", pages, page_size)

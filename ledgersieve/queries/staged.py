@@ -36,25 +36,26 @@ def apply_rulesets(
     spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Check and clean every ledger file under its own ruleset, and quarantine those that are not wholly good."""
-    clean = staged.apply_own_rulesets(ledger_files(spark, data_dir), Workspace(spark, workspace, run_id), "ledger")
+    files = ledger_files(spark, data_dir, workspace)
+    clean = staged.apply_own_rulesets(files, Workspace(spark, workspace, run_id), "ledger")
     return clean.select("row_id", "source_file", "ruleset_id", *LEDGER_COLUMNS)
 
 
-def file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_status(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Give every staged file the verdict and response that decide whether it may go on."""
-    return file_checks.file_status(staged_layouts(spark, data_dir))
+    return file_checks.file_status(staged_layouts(spark, data_dir, workspace))
 
 
-def file_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_violations(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Report every failed check of every staged file, with its message and the number of bad rows."""
-    return file_checks.file_violations(staged_layouts(spark, data_dir))
+    return file_checks.file_violations(staged_layouts(spark, data_dir, workspace))
 
 
 def quarantine_bad_cells(
     spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Point to the exact rows and values that got files rejected, and quarantine those rows."""
-    return staged.quarantine_bad_cells(staged_layouts(spark, data_dir), Workspace(spark, workspace, run_id))
+    return staged.quarantine_bad_cells(staged_layouts(spark, data_dir, workspace), Workspace(spark, workspace, run_id))
 
 
 def recheck_cleaned_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def recheck_cleaned_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revalidate_edited_rulesets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run the pending ruleset edits over the ledger files, to see which verdicts they would change."""
-    files = StagedFiles(ledger_rows(spark, data_dir), LEDGER_COLUMNS, Rulebook(spark, {}))
+    files = StagedFiles(ledger_rows(spark, data_dir), LEDGER_COLUMNS, Rulebook.of(spark, {}))
     return pending_edits.revalidate(files, *read_tables(spark, data_dir, "rulesets", "config_edits", "master_codes"))
 
 

@@ -8,11 +8,10 @@ such as ``every="1 minute"`` to keep it running.
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.operators.runs import RESULT
-from ledgersieve.plans.feeds import Configuration
 from ledgersieve.sinks.out_folders import OutFolders
 from ledgersieve.sinks.run_log import RunLog
 from ledgersieve.sinks.workspace import Workspace
-from ledgersieve.sources.folders import follow_inbox_folders
+from ledgersieve.sources.current import CurrentTables
 from ledgersieve.sources.tables import follow_table
 from ledgersieve.streaming import deliveries, monitoring, staged
 
@@ -20,9 +19,11 @@ from ledgersieve.streaming import deliveries, monitoring, staged
 def _watch_inbox(
     spark: SparkSession, data_dir: str, inbox_root: str | None, every: str | None, workspace: str | None
 ) -> Workspace:
-    run = Workspace(spark, workspace)
-    files = follow_inbox_folders(spark, inbox_root) if inbox_root else follow_table(spark, data_dir, "inbox_files")
-    deliveries.watch_inbox(files, Configuration.read(spark, data_dir), run, every)
+    run, tables = Workspace(spark, workspace), CurrentTables(spark, data_dir, workspace)
+    if inbox_root:
+        deliveries.watch_inbox_folders(inbox_root, tables, run, every)
+    else:
+        deliveries.watch_inbox(follow_table(spark, data_dir, "inbox_files"), tables, run, every)
     return run
 
 
@@ -68,8 +69,8 @@ def stream_api_requests(
     spark: SparkSession, data_dir: str, *, every: str | None = None, workspace: str | None = None
 ) -> DataFrame:
     """Process each JSON request exactly once, and keep daily tallies of each client's outcomes."""
-    requests, config = follow_table(spark, data_dir, "api_requests"), Configuration.read(spark, data_dir)
-    return deliveries.serve_requests(requests, config, Workspace(spark, workspace), every)
+    requests, tables = follow_table(spark, data_dir, "api_requests"), CurrentTables(spark, data_dir, workspace)
+    return deliveries.serve_requests(requests, tables, Workspace(spark, workspace), every)
 
 
 def stream_hourly_runs(

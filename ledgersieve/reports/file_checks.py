@@ -38,6 +38,6 @@ def rule_impact(files: StagedFiles) -> DataFrame:
         )
     )
     names = files.rulebook.table.selectExpr("ruleset_id", "inline(steps)")
-    return counts.join(F.broadcast(names), step).selectExpr(
+    return counts.join(files.rulebook.for_join(names), step).selectExpr(
         *step, "column AS column_name", "rule_name", "cells", "changed", "emptied"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.text import any_contains
-from ledgersieve.operators.matching import with_named_setting
+from ledgersieve.operators.matching import FEED_IDS, with_named_setting
 from ledgersieve.operators.ordering import OrderedGroups
 from ledgersieve.operators.skew import broadcast_fixed, lookup
 from ledgersieve.plans.codes import code_list, codes_of
@@ -81,6 +81,25 @@ def schedule_listing(schedules: DataFrame, settings: DataFrame, clients: DataFra
     )
 
 
+def mapping_listing(settings: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Each setting with its mapping rows in order of ``column_no``, or with a single row 0 if it has none."""
+    feeds = settings.select("settings_id", *FEED_IDS, "file_name_start")
+    numbered = OrderedGroups(mappings.drop("entry_date"), ["settings_id"], ["ordinal", "detail_id"]).numbered("place")
+    mapped = lookup(numbered, feeds, ["settings_id"], spread_by="detail_id")
+    unmapped = feeds.join(mappings.select("settings_id").distinct(), "settings_id", "left_anti")
+    return mapped.unionByName(unmapped, allowMissingColumns=True).selectExpr(
+        "settings_id", "int(zeroifnull(place)) AS column_no", *feeds.columns[1:], "source_column", "dest_column"
+    )
+
+
+def prefix_listing(settings: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Each setting's file-name prefix under its client, ERP, tool and file type, with its ``mapped_columns``."""
+    counts = mappings.groupBy("settings_id").count()
+    return settings.join(counts, "settings_id", "left").selectExpr(
+        *FEED_IDS, "settings_id", "file_name_start", "zeroifnull(count) AS mapped_columns"
+    )
+
+
 def cascade_options(settings: DataFrame, codes: DataFrame) -> DataFrame:
     """The choices for starting a run: a client's ERPs, and for each ERP its tools and file types."""
     options = settings.selectExpr(

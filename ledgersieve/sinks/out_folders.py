@@ -7,14 +7,14 @@ from ledgersieve.operators.ordering import latest_per_group
 from ledgersieve.operators.runs import RESULT, ChunkReader, clean_chunks, processed_runs, result_lines
 from ledgersieve.operators.staging import stage
 from ledgersieve.plans.rulebook import Rulebook
-from ledgersieve.sinks.text_files import safe_name, write_text_files
+from ledgersieve.sinks.text_files import safe_name, write_consecutive_lines, write_text_files
 from ledgersieve.sinks.workspace import Workspace
 
 _RECENCY = ["delivered_at", "delivery_id", "settings_id"]
 
 
 class OutFolders:
-    """The published results. The table ``contents`` says which run each of them came from."""
+    """The published results. The table ``contents`` has the ``path`` of each and the run that it came from."""
 
     def __init__(self, workspace: Workspace):
         self.folder = workspace.folder / "out"
@@ -30,9 +30,10 @@ class OutFolders:
         chunks = clean_chunks(newest, read, rulebook)
         chunks = stage(chunks) if keep else chunks
         if not self.contents.is_committed():
-            path = F.concat_ws("/", "client_id", "tool_id", safe_name(F.col("file_name")))
-            write_text_files(result_lines(chunks).withColumn("path", path), self.folder)
-            self.contents.upsert(newest.select(*RESULT, *_RECENCY, "result_columns", "rows_written"))
+            path = F.concat_ws("/", "client_id", "tool_id", safe_name(F.col("file_name"))).alias("path")
+            write = write_text_files if keep else write_consecutive_lines
+            write(result_lines(chunks).withColumn("path", path), self.folder)
+            self.contents.upsert(newest.select(*RESULT, *_RECENCY, "result_columns", "rows_written", path))
         return chunks
 
     def _not_superseded(self, runs: DataFrame) -> DataFrame:

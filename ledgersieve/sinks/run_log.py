@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.times import at, to_stamp
+from ledgersieve.operators.staging import local_table
 from ledgersieve.operators.validation import STATUS_OK, STATUS_REJECTED, UNUSABLE_SETTING
 from ledgersieve.session import shuffle_partitions
 from ledgersieve.sinks.workspace import Workspace, now
+from ledgersieve.sources.tables import SCHEMAS
 
 SYSTEM_USER_ID = 1
 
@@ -33,8 +35,10 @@ class RunLog:
 
     def before_this_run(self) -> DataFrame:
         """The history together with what earlier runs have logged in the workspace."""
-        added = self.table.before_this_run()
-        return self._history if added is None else self._history.unionByName(added.select(self._history.columns))
+        logged = local_table(self._workspace.spark, [], SCHEMAS["run_log"])
+        for rows in (self._history, self.table.before_this_run()):
+            logged = logged if rows is None else logged.union(rows.select(logged.columns))
+        return logged
 
     def append(self, verdicts: DataFrame, method: str, exec_type: str, user_id: int = SYSTEM_USER_ID) -> DataFrame:
         """Log the runs under ids above all earlier ones, and return the new rows."""
@@ -66,8 +70,9 @@ class RunLog:
         return self.table.append(rows)
 
     def _last_id(self) -> int:
-        """Ids grow from commit to commit, so the newest commit with rows has the highest."""
+        """The highest id of the history and the workspace, whose ids grow from commit to commit."""
+        given = 0 if self._history is None else self._history.agg(F.max("etl_id")).first()[0] or 0
         for path in reversed(self.table.commits().values()):
             if (highest := self.table.read([path]).agg(F.max("etl_id")).first()[0]) is not None:
-                return highest
-        return 0 if self._history is None else self._history.agg(F.max("etl_id")).first()[0] or 0
+                return max(highest, given)
+        return given

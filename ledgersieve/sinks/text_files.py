@@ -3,72 +3,141 @@
 Receiving tools expect a result under its own file name, which Spark's writers cannot give, and a
 partitioned write commits its folders one by one in a single thread. Here each task writes a hidden
 file and renames it. A reader never sees half a file, and a repeated task writes the same bytes.
+
+The rows to write have a ``path`` below some root, a ``line_no`` and a ``line``. Files are UTF-8.
 """
 
 import posixpath
-import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.filesystem import Folder
+from ledgersieve.filesystem import Folder, open_in_task
 from ledgersieve.session import shuffle_partitions
 
-_PLAIN_NAME = r"^(?!\.\.?\z)[^/\\%:\p{Cntrl}]++\z"
-_MAX_NAME_BYTES = 200
+_PATH_STEP = r"^(?!\.\.?\z)[^/\x00]++\z"
+# The longest name that file systems commonly take.
+_MAX_NAME_BYTES = 255
+_COPY_BYTES = 8 << 20
 
 
 def safe_name(name: Column) -> Column:
     """A name from the data as one path step that cannot leave its folder.
 
-    Ordinary names are unchanged. Others are percent-encoded and end with a hash, so that different
-    names stay different.
+    Every name that can be a path step is unchanged. Others are percent-encoded and end with a hash, so
+    that different names stay different.
     """
-    is_plain = F.rlike(name, F.lit(_PLAIN_NAME)) & (F.octet_length(name) <= _MAX_NAME_BYTES)
+    is_legal = F.rlike(name, F.lit(_PATH_STEP)) & (F.octet_length(name) <= _MAX_NAME_BYTES)
     encoded = F.concat(F.substring(F.url_encode(name), 1, _MAX_NAME_BYTES - 65), F.lit("%"), F.sha2(name, 256))
-    return F.when(is_plain, name).otherwise(encoded)
+    return F.when(is_legal, name).otherwise(encoded)
 
 
-def write_text_files(lines: DataFrame, root: Folder, header: str | None = None) -> None:
-    """Write one UTF-8 file per ``path``: the ``header``, then its ``line`` values in order of ``line_no``.
+def result_path(source_file: Column) -> Column:
+    """Always one folder and one name, so that no result can stand where another needs a folder."""
+    folder = F.when(source_file.contains("/"), safe_name(F.regexp_extract(source_file, "(?s)^(.*)/", 1)))
+    return F.concat_ws("/", F.coalesce(folder, F.lit("%")), safe_name(F.substring_index(source_file, "/", -1)))
 
-    One task streams each file, so callers cut results of unbounded size into several paths.
-    """
-    root_uri = re.sub(r"^s3[an]:", "s3:", root.uri)
-    first_line = b"" if header is None else f"{header}\n".encode()
 
-    # The task functions are local so that they travel with the job; executors need only PyArrow.
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.StringScalar]]:
-        """The path and the joined text of each stretch of lines with one path."""
-        for batch in batches:
-            runs = pc.run_end_encode(batch["path"])
-            grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
-            yield from zip(runs.values.to_pylist(), pc.binary_join(grouped, pa.scalar("", batch["line"].type)))
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(root_uri)
-        for path, pieces in groupby(stretches(batches), key=itemgetter(0)):
-            folder = posixpath.dirname(f"{base}/{path}")
-            pending = f"{folder}/.pending-{uuid.uuid4().hex}"
-            system.create_dir(folder)
-            with system.open_output_stream(pending, compression=None) as stream:
-                stream.write(first_line)
-                for _, text in pieces:
-                    stream.write(text.as_buffer())
-            system.move(pending, f"{base}/{path}")
+def write_consecutive_lines(lines: DataFrame, root: Folder) -> None:
+    """Write files whose lines already follow each other, in order, within one task. This needs no shuffle."""
+    root_uri = root.uri
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_in_task(root_uri)
+        for path, blocks in _texts_by_path(batches):
+            _publish(system, _write_hidden(system, posixpath.dirname(f"{base}/{path}"), blocks), f"{base}/{path}")
         yield from ()
 
     root.create()
-    ordered = (
-        lines.select("path", "line_no", F.concat("line", F.lit("\n")).alias("line"))
+    _run(lines.select("path", "line").mapInArrow(write_files, "path string"))
+
+
+def write_text_files(lines: DataFrame, root: Folder) -> None:
+    """Write one file per path, of any size, with its lines in order. A null ``line_no`` comes first.
+
+    The lines are sorted in ranges, so a long file is spread over many tasks. A file at either end of a range
+    may go on in the next one. These are written as pieces, which are then joined by copying their bytes.
+    """
+    root_uri, pieces_name = root.uri, f".pieces-{uuid.uuid4().hex}"
+
+    def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_in_task(root_uri)
+        number = TaskContext.get().partitionId()
+        ends: list[tuple[str, str]] = []
+        for path, blocks in _texts_by_path(batches):
+            if len(ends) == 2:
+                complete, hidden = ends.pop()
+                _publish(system, hidden, f"{base}/{complete}")
+            ends.append((path, _write_hidden(system, f"{base}/{pieces_name}/{number}", blocks)))
+        for path, piece in ends:
+            yield pa.record_batch({"path": [path], "range_no": [number], "piece": [piece]})
+
+    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_in_task(root_uri)
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            joined = _write_hidden(system, f"{base}/{pieces_name}", _read_blocks(system, file["pieces"]))
+            _publish(system, joined, f"{base}/{file['path']}")
+        yield from ()
+
+    order = [F.xxhash64("path"), "path", "line_no"]
+    ranges = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), *order).sortWithinPartitions(*order)
+    pieces = (
+        ranges.select("path", "line")
+        .mapInArrow(write_range, "path string, range_no bigint, piece string")
         .repartition(shuffle_partitions(lines.sparkSession), "path")
-        .sortWithinPartitions(F.xxhash64("path"), "path", "line_no")
+        .groupBy("path")
+        .agg(F.expr("sort_array(collect_list(struct(range_no, piece))).piece AS pieces"))
     )
-    ordered.drop("line_no").mapInArrow(write_partition, "path string").write.format("noop").mode("append").save()
+    (root / pieces_name).create()
+    try:
+        _run(pieces.mapInArrow(join_pieces, "path string"))
+    finally:
+        (root / pieces_name).remove()
+
+
+def _run(writes: DataFrame) -> None:
+    writes.write.format("noop").mode("append").save()
+
+
+def _texts_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.Buffer]]]:
+    """Each stretch of lines with one path, as blocks of text with line ends."""
+
+    def blocks() -> Iterator[tuple[str, pa.StringScalar]]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch["path"])
+            empty, line_end = (pa.scalar(text, batch["line"].type) for text in ("", "\n"))
+            ended = pc.binary_join_element_wise(batch["line"], empty, line_end)
+            grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], ended)
+            yield from zip(runs.values.to_pylist(), pc.binary_join(grouped, empty))
+
+    for path, own_blocks in groupby(blocks(), key=itemgetter(0)):
+        yield path, (text.as_buffer() for _, text in own_blocks)
+
+
+def _read_blocks(system: fs.FileSystem, paths: list[str]) -> Iterator[bytes]:
+    for path in paths:
+        with system.open_input_stream(path, compression=None) as stream:
+            while block := stream.read(_COPY_BYTES):
+                yield block
+
+
+def _write_hidden(system: fs.FileSystem, folder: str, blocks: Iterable[bytes | pa.Buffer]) -> str:
+    hidden = f"{folder}/.pending-{uuid.uuid4().hex}"
+    system.create_dir(folder)
+    with system.open_output_stream(hidden, compression=None) as stream:
+        for block in blocks:
+            stream.write(block)
+    return hidden
+
+
+def _publish(system: fs.FileSystem, hidden: str, path: str) -> None:
+    system.create_dir(posixpath.dirname(path))
+    system.move(hidden, path)

@@ -4,11 +4,14 @@ A table is plain partitioned data with one ``commit=`` folder per run that wrote
 written under a hidden name and then renamed, so readers see all of it or none, and a run that is
 repeated under the same id writes nothing twice. Nothing is ever overwritten or deleted. One job
 at a time may write to a table.
+
+A table whose ``part`` is given, a whole number computed from each row, is also partitioned by that. Its
+readers can then name the parts that they need, and never list or open the files of the others.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from datetime import UTC, datetime
 from itertools import takewhile
 
@@ -19,11 +22,14 @@ from ledgersieve.filesystem import Folder
 from ledgersieve.operators.ordering import latest_per_group
 from ledgersieve.operators.staging import scratch_path
 
-# A keyed table compacts itself once readers would have to merge more commits than this.
+# A keyed table compacts a part once readers would have to merge more commits than this.
 MAX_LIVE_COMMITS = 64
 
 _RUN_ID = re.compile(r"[A-Za-z0-9_.-]+")
 _COMMIT = re.compile(r"commit=v(?P<number>[0-9]+)-(?P<run_id>.+)")
+_PART = re.compile(r"part=(?P<number>-?[0-9]+)")
+# An empty commit keeps its schema in this part, which no row has.
+_NO_PART = f"part={-(2**63)}"
 _SEED = "seed"
 _COMPACTION = "compaction-"
 
@@ -57,13 +63,13 @@ class Workspace:
         """The same folder, as seen by another run."""
         return Workspace(self.spark, self.folder.path, run_id)
 
-    def table(self, name: str) -> "Table":
+    def table(self, name: str, part: Column | None = None) -> "Table":
         """The append-only table of that name."""
-        return Table(self, name)
+        return Table(self, name, part)
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> "KeyedTable":
-        """The table of that name with one current row per key."""
-        return KeyedTable(self, name, keys)
+    def keyed_table(self, name: str, keys: Sequence[str], part: Column | None = None) -> "KeyedTable":
+        """The table of that name with one current row per key. Its ``part`` must follow from the key."""
+        return KeyedTable(self, name, keys, part)
 
     def route(self, rows: DataFrame, table_name: Column, names: Sequence[str]) -> dict[str, DataFrame]:
         """Append each row to the table that ``table_name`` gives for it, computing the rows only once.
@@ -83,8 +89,8 @@ class Workspace:
 class Table:
     """An append-only table."""
 
-    def __init__(self, workspace: Workspace, name: str):
-        self._workspace, self._name = workspace, name
+    def __init__(self, workspace: Workspace, name: str, part: Column | None):
+        self._workspace, self._name, self._part = workspace, name, part
         self._folder = workspace.folder / name
 
     def commits(self) -> dict[str, str]:
@@ -111,11 +117,20 @@ class Table:
     def seed(self, rows: DataFrame) -> None:
         """Start the table as a copy of these rows, unless it exists."""
         if not self.commits():
-            Table(self._workspace.for_run(_SEED), self._name).append(rows)
+            self._workspace.for_run(_SEED).table(self._name, self._part).append(rows)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store the rows as this run's commit, and return what that commit holds."""
-        return self.read([self.commit(lambda folder: rows.write.parquet(folder.path))], rows.schema)
+
+        def write(folder: Folder) -> None:
+            if self._part is None:
+                rows.write.parquet(folder.path)
+                return
+            rows.withColumn("part", self._part).hint("rebalance", "part").write.partitionBy("part").parquet(folder.path)
+            if not any(map(_PART.fullmatch, folder.names())):
+                rows.limit(0).write.parquet((folder / _NO_PART).path)
+
+        return self.read([self.commit(write)], rows.schema)
 
     def append_lines(self, lines: DataFrame) -> None:
         """Store a single text column as this run's commit, in text files."""
@@ -133,10 +148,27 @@ class Table:
         """The rows that this run has written."""
         return self.read([self.commits()[self._workspace.run_id]])
 
-    def before_this_run(self) -> DataFrame | None:
+    def before_this_run(self, parts: Container[int] | None = None) -> DataFrame | None:
         """The rows as this run first found them, also when it is repeated; None if there were none."""
-        earlier = list(takewhile(lambda commit: commit[0] != self._workspace.run_id, self.commits().items()))
-        return self.read([path for _, path in earlier]) if earlier else None
+        earlier = [path for _, _, path in self.folders(parts, with_this_run=False)]
+        return self.read(earlier) if earlier else None
+
+    def parts_of(self, rows: DataFrame) -> set[int] | None:
+        """The parts in which the rows belong; None if the table has no parts."""
+        return None if self._part is None else {part for (part,) in rows.select(self._part).distinct().collect()}
+
+    def folders(self, parts: Container[int] | None, with_this_run: bool = True) -> list[tuple[str, int, str]]:
+        """The run id, part and path of each folder of rows, oldest first. A table without parts has only part 0."""
+        own_id = self._workspace.run_id
+        commits = takewhile(lambda commit: with_this_run or commit[0] != own_id, self.commits().items())
+        if self._part is None:
+            return [(run_id, 0, path) for run_id, path in commits]
+        return [
+            (run_id, int(name["number"]), f"{path}/{name.string}")
+            for run_id, path in commits
+            for name in map(_PART.fullmatch, Folder(self._workspace.spark, path).names())
+            if name and (parts is None or int(name["number"]) in parts)
+        ]
 
     def _commit_names(self) -> list[re.Match]:
         return [match for name in self._folder.names() if (match := _COMMIT.fullmatch(name))]
@@ -149,9 +181,10 @@ class KeyedTable:
     much as the table. Reading takes each key's row from the last commit that has it.
     """
 
-    def __init__(self, workspace: Workspace, name: str, keys: Sequence[str]):
-        self._workspace, self._name, self._keys = workspace, name, list(keys)
-        self._changes = Table(workspace, name)
+    def __init__(self, workspace: Workspace, name: str, keys: Sequence[str], part: Column | None):
+        self._keys = list(keys)
+        self._changes = workspace.table(name, part)
+        self._rewrites = workspace.for_run(_COMPACTION + workspace.run_id).table(name, part)
 
     def run_ids(self) -> list[str]:
         """The runs that have written to the table, oldest first."""
@@ -169,11 +202,12 @@ class KeyedTable:
         """Start the table as a copy of these rows, unless it exists."""
         self._changes.seed(rows)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert the rows, replacing those with the same keys."""
-        self._changes.append(rows)
-        if len(self._live_commits()) > MAX_LIVE_COMMITS:
-            self.compact()
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert the rows, replacing those with the same keys, and return them as stored."""
+        stored = self._changes.append(rows)
+        if crowded := {part for part, paths in self._live_folders().items() if len(paths) > MAX_LIVE_COMMITS}:
+            self.compact(crowded)
+        return stored
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of the rows together with the stored rows of their keys.
@@ -184,24 +218,32 @@ class KeyedTable:
             rows = combine(rows.unionByName(self.read(keys_of=rows)))
         self.upsert(rows)
 
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those whose key occurs in ``keys_of``."""
-        live = self._live_commits()
-        rows = self._changes.read(live).selectExpr("*", "_metadata.file_path AS _commit")
-        columns = rows.columns[:-1]
+    def read(
+        self, keys_of: DataFrame | None = None, parts: Container[int] | None = None, with_this_run: bool = True
+    ) -> DataFrame:
+        """The current rows: all, those whose key occurs in ``keys_of``, or those of some ``parts``."""
+        live = self._live_folders(parts if keys_of is None else self._changes.parts_of(keys_of), with_this_run)
+        if not live:
+            return self._changes.read(list(self._changes.commits().values())[-1:]).limit(0)
+        rows = self._changes.read([path for paths in live.values() for path in paths])
+        columns, rows = rows.columns, rows.selectExpr("*", "_metadata.file_path AS _commit")
         if keys_of is not None:
             rows = rows.join(keys_of.select(self._keys).distinct(), self._keys, "left_semi")
-        if len(live) > 1:
+        if any(len(paths) > 1 for paths in live.values()):
             rows = latest_per_group(rows, self._keys, ["_commit"])
         return rows.select(columns)
 
-    def compact(self) -> None:
-        """Store all current rows as one commit, so that readers can skip the earlier ones."""
-        self._workspace.for_run(_COMPACTION + self._workspace.run_id).table(self._name).append(self.read())
+    def replace_parts(self, rows: DataFrame) -> None:
+        """Make the rows all that their parts hold. Readers skip what earlier commits have of these parts."""
+        self._rewrites.append(rows)
+
+    def compact(self, parts: Container[int] | None = None) -> None:
+        """Store the current rows of some parts or all as one commit."""
+        self.replace_parts(self.read(parts=parts))
 
-    def _live_commits(self) -> list[str]:
-        """The paths of the last compaction and of the commits after it."""
-        live: list[str] = []
-        for run_id, path in self._changes.commits().items():
-            live = [path] if run_id.startswith(_COMPACTION) else [*live, path]
+    def _live_folders(self, parts: Container[int] | None = None, with_this_run: bool = True) -> dict[int, list[str]]:
+        """For each part, the paths of its last replacement and of the commits after that."""
+        live: dict[int, list[str]] = {}
+        for run_id, part, path in self._changes.folders(parts, with_this_run):
+            live[part] = [path] if run_id.startswith(_COMPACTION) else [*live.get(part, ()), path]
         return live

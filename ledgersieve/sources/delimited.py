@@ -3,18 +3,17 @@
 Spark's CSV source applies one header and one separator to all the files of a scan, and a scan per
 layout does not scale with the number of clients. Here both are columns, so one plan reads all.
 
-The format: a leading byte order mark is dropped; records end at LF, CR or CRLF; empty lines are
+The format: UTF-8, whose byte order mark is dropped; records end at LF, CR or CRLF; empty lines are
 skipped; the first record is the header. A field that starts with a double quote may hold
 separators, line ends and doubled quotes, and text after its closing quote is appended. Any other
 quote is plain text. Nothing is trimmed. A separator is one ASCII punctuation mark or a tab.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.operators.chunks import in_chunks
-from ledgersieve.operators.skew import lookup
-from ledgersieve.operators.staging import computed_once, stage
+from ledgersieve.operators.staging import computed_once
 
 # The separators that a setting can name. Any other word means the default.
 SEPARATORS = {"pipe": "|", "comma": ","}
@@ -41,6 +40,7 @@ NULL_SPELLINGS = (
     "-1.#QNAN",
 )
 
+NOT_UTF8 = "The file is not UTF-8 text."
 NO_HEADER = "The file has no header."
 UNCLOSED_QUOTE = "A quote never closes."
 WIDE_RECORD = "A record is wider than the header."
@@ -51,6 +51,7 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+[^~\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:~{_FIELD})*+"
 _UNCLOSED_RECORD = rf'^(?:{_FIELD}~)*+"{_INSIDE_QUOTES}\z'
+_UNCLOSED_TEXT = rf'^(?:{_FIELD}[~\r\n])*+"{_INSIDE_QUOTES}\z'
 _FIRST_RECORD = rf"^\ufeff?+[\r\n]*+({_RECORD})"
 _QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"(.*)'
 
@@ -69,11 +70,13 @@ def _has_quote(text: Column) -> Column:
     return F.contains(text, F.lit('"'))
 
 
-def _is_unclosed(record: Column, separator: Column) -> Column:
+def is_unclosed(record: Column, separator: Column) -> Column:
+    """Whether a record has a quote that never closes."""
     return _has_quote(record) & F.rlike(record, _pattern(_UNCLOSED_RECORD, separator))
 
 
-def _split_records(text: Column, separator: Column) -> Column:
+def split_records(text: Column, separator: Column) -> Column:
+    """The records of a text, without their line ends."""
     body = F.when(F.startswith(text, F.lit("\ufeff")), F.substr(text, F.lit(2))).otherwise(text)
     quoted = F.regexp_extract_all(body, _pattern(_RECORD, separator), 0)
     plain = F.array_remove(F.split(F.replace(body, F.lit("\r"), F.lit("\n")), "\n"), "")
@@ -90,13 +93,15 @@ def _unquote(field: Column) -> Column:
     return F.when(F.startswith(field, F.lit('"')), unquoted).otherwise(field)
 
 
-def _split_fields(record: Column, separator: Column) -> Column:
+def split_fields(record: Column, separator: Column) -> Column:
+    """The unquoted fields of a record."""
     quoted = F.transform(_raw_fields(record, separator), _unquote)
     return F.when(_has_quote(record), quoted).otherwise(F.split(record, _pattern("~", separator)))
 
 
-def _cells(record: Column, separator: Column) -> Column:
-    return F.transform(_split_fields(record, separator), lambda field: F.when(~field.isin(*NULL_SPELLINGS), field))
+def split_cells(record: Column, separator: Column) -> Column:
+    """The fields of a data record, with null for the spellings of a missing value."""
+    return F.transform(split_fields(record, separator), lambda field: F.when(~field.isin(*NULL_SPELLINGS), field))
 
 
 def _is_wider(record: Column, separator: Column, width: Column) -> Column:
@@ -104,39 +109,51 @@ def _is_wider(record: Column, separator: Column, width: Column) -> Column:
     return (separators >= width) & (F.size(_raw_fields(record, separator)) > width)
 
 
+def ends_in_quote(text: Column, separator: str) -> Column:
+    """Whether a text that starts with a record ends inside a quoted field."""
+    return _has_quote(text) & text.rlike(_UNCLOSED_TEXT.replace("~", "\\" + separator))
+
+
+def first_record(text: Column, separator: str) -> Column:
+    """The text up to the end of its first record."""
+    return F.regexp_extract(text, _FIRST_RECORD.replace("~", "\\" + separator), 0)
+
+
 def header_span(text: Column) -> Column:
     """The part of a text that holds its header under any separator.
 
     Reports on headers take this before they look up the separator, so that their joins move
     headers and not whole files.
     """
-    separators = (*SEPARATORS.values(), DEFAULT_SEPARATOR)
-    return F.greatest(*(F.regexp_extract(text, _FIRST_RECORD.replace("~", "\\" + s), 0) for s in separators))
+    return F.greatest(*(first_record(text, separator) for separator in (*SEPARATORS.values(), DEFAULT_SEPARATOR)))
 
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Replace ``file_text`` by its ``header`` under ``separator``, leaving out files without one."""
     separator, record = F.col("separator"), F.col("first_record")
-    first = computed_once(files, first_record=F.get(_split_records(F.col("file_text"), separator), 0))
-    closed = first.where(F.isnotnull(record) & ~_is_unclosed(record, separator))
-    return computed_once(closed, header=_split_fields(record, separator)).drop("file_text", "first_record")
+    first = computed_once(files, first_record=F.get(split_records(F.col("file_text"), separator), 0))
+    closed = first.where(F.isnotnull(record) & ~is_unclosed(record, separator))
+    return computed_once(closed, header=split_fields(record, separator)).drop("file_text", "first_record")
 
 
-def read_chunks(files: DataFrame) -> DataFrame:
+def read_chunks(files: DataFrame, spread: bool = True) -> DataFrame:
     """Read the ``file_text`` of each ``delivery_id`` with its ``separator``, in chunks of records.
 
     The other columns are kept, and ``header``, ``fault``, ``chunk_no`` and ``records`` are added.
     A record is an array of cells, which may be shorter than the header. ``fault`` says why a file
-    is unreadable; such a file has no records.
+    is unreadable; such a file has no records. See ``in_chunks`` for ``spread``.
     """
     kept = [name for name in files.columns if name != "file_text"]
     separator, lines = F.col("separator"), F.col("lines")
 
-    split = computed_once(files, lines=_split_records(F.col("file_text"), separator)).drop("file_text")
-    headed = computed_once(split, header=_split_fields(F.get(lines, 0), separator))
+    checked = computed_once(files, is_utf8=F.is_valid_utf8("file_text"))
+    records = F.when(F.col("is_utf8"), split_records(F.col("file_text"), separator))
+    split = computed_once(checked, lines=records).drop("file_text")
+    headed = computed_once(split, header=split_fields(F.get(lines, 0), separator))
     fault = (
-        F.when(F.isnull("header"), NO_HEADER)
-        .when(_is_unclosed(F.try_element_at(lines, F.lit(-1)), separator), UNCLOSED_QUOTE)
+        F.when(~F.col("is_utf8"), NOT_UTF8)
+        .when(F.isnull("header"), NO_HEADER)
+        .when(is_unclosed(F.try_element_at(lines, F.lit(-1)), separator), UNCLOSED_QUOTE)
         .when(F.exists(lines, lambda line: _is_wider(line, separator, F.size("header"))), WIDE_RECORD)
     )
     chunks = in_chunks(
@@ -144,45 +161,6 @@ def read_chunks(files: DataFrame) -> DataFrame:
         [*kept, "header", "fault"],
         record_count="IF(fault IS NULL, size(lines) - 1, 0)",
         record="lines[index + 1]",
+        spread=spread,
     )
-    return computed_once(chunks, records=F.transform("records", lambda record: _cells(record, separator)))
-
-
-def read_by_line(spark: SparkSession, path: str, separator: str = DEFAULT_SEPARATOR) -> DataFrame:
-    """Read delimited files that may be too large for a row, each under its own header.
-
-    Spark splits such files between tasks, so a quoted field must not hold a line end here. There is one
-    row per line, with ``source_file``, ``row_id`` (ascending within a file), ``header``, ``cells`` (null on
-    the header line) and a ``fault`` if that line makes its file unreadable.
-    """
-    split = ["source_file", "split_start"]
-    lines = stage(
-        spark.read.text(path)
-        .where("value != ''")
-        .selectExpr(
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_file",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS serial",
-            "value AS line",
-        )
-    )
-    firsts = lines.groupBy(split).agg(F.expr("min(struct(serial, line)) AS first"))
-    between, line = F.lit(separator), F.col("line")
-    header = _split_fields(F.get(_split_records(F.col("text"), between), 0), between)
-    headers = firsts.groupBy("source_file").agg(
-        F.min_by("first.line", "split_start").alias("text"), F.min("split_start").alias("header_id")
-    )
-    starts = firsts.join(headers.withColumn("header", header), "source_file").selectExpr(
-        *split, "header", "header_id", "first.serial AS first_serial"
-    )
-
-    # A split has fewer lines than bytes, so counting on from its offset keeps a file's ids in order.
-    numbered = lookup(lines, starts, split, spread_by="serial").withColumn(
-        "row_id", F.expr("split_start + serial - first_serial")
-    )
-    fault = (
-        F.when(_is_unclosed(line, between), UNCLOSED_QUOTE)
-        .when(F.array_size("cells") > F.size("header"), WIDE_RECORD)
-    )
-    records = computed_once(numbered, cells=F.when(F.expr("row_id > header_id"), _cells(line, between)))
-    return records.select("source_file", "row_id", "header", "cells", fault.alias("fault"))
+    return computed_once(chunks, records=F.transform("records", lambda record: split_cells(record, separator)))

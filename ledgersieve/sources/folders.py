@@ -1,43 +1,78 @@
-"""Read inbox folders, laid out as ``<root>/<client_id>/<tool_id>/<file name>``, as inbox rows."""
+"""Read inbox folders, laid out as ``<root>/<client_id>/<tool_id>/<file name>``, as inbox rows.
 
+Spark's own listing hides empty files and names that start with a dot or an underscore, and each of those
+is a delivery that needs a verdict. So tasks list the folders, one level after the other.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersieve.filesystem import Folder
+from ledgersieve.filesystem import Folder, open_in_task
 from ledgersieve.functions.values import to_id
-from ledgersieve.sources.tables import ANY_FILE_AGE
+from ledgersieve.operators.staging import local_table, stage
+from ledgersieve.session import shuffle_partitions
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRIES = "path string, is_regular boolean, modified_ns bigint, size bigint"
+_ENTRY = pa.struct({"path": pa.string(), "is_regular": pa.bool_(), "modified_ns": pa.int64(), "size": pa.int64()})
 
 
-def read_inbox_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files now lying in the inbox folders, in the layout of the table ``inbox_files``.
+def read_inbox_folders(spark: SparkSession, root: str, known: DataFrame | None = None) -> DataFrame:
+    """The entries now lying in the inbox folders, in the layout of the table ``inbox_files``.
 
-    Spark does not list empty files, nor names that start with a dot or an underscore. Upload
-    under such a name and rename the file when it is complete.
+    A delivery is identified by its path, modification time and size, so a file that is sent again under
+    its name gets a new ``file_id``. Deliveries whose id is ``known`` are left out. A text is read only when
+    a plan needs it, byte for byte, and is null if the file has gone or changed since it was listed.
     """
-    return _as_inbox_rows(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root), root)
-
-
-def follow_inbox_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The inbox folders as a stream. Each path is picked up once, when it first appears."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    return _as_inbox_rows(reader.load(root, recursiveFileLookup=True, **ANY_FILE_AGE), root)
-
-
-def _as_inbox_rows(files: DataFrame, root: str) -> DataFrame:
-    depth = len(Folder(files.sparkSession, root).path.replace("//", "/").rstrip("/").split("/"))
-    steps = F.split("path", "/+")
-    return (
-        files.where(F.size(steps) == depth + 3)
-        .select(
-            F.xxhash64("path", "modificationTime").alias("file_id"),
-            to_id(F.get(steps, depth)).alias("client_id"),
-            to_id(F.get(steps, depth + 1)).alias("tool_id"),
-            F.get(steps, depth + 2).alias("file_name"),
-            F.lit(True).alias("is_regular"),
-            F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-        )
-        .dropna(subset=["client_id", "tool_id"])
+    root_uri = Folder(spark, root).uri
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_in_task(root_uri)
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = system.get_file_info(fs.FileSelector(base + folder, allow_not_found=bool(folder)))
+            rows = [(f"{folder}/{entry.base_name}", entry.is_file, *_version(entry)) for entry in entries]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _ENTRY))
+
+    def read_contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, base = open_in_task(root_uri)
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            yield pa.array([_content(system, base, entry)], pa.binary())
+
+    entries = local_table(spark, [{"path": "", "is_regular": False}], _ENTRIES)
+    for level in ("client_id", "tool_id", "file_name"):
+        entries = entries.where("NOT is_regular").mapInArrow(list_entries, _ENTRIES)
+        if level != "file_name":
+            entries = entries.where(F.isnotnull(to_id(F.substring_index("path", "/", -1))))
+        entries = entries.repartition(shuffle_partitions(spark), "path")
+
+    entry, steps = F.struct(*entries.columns), F.split("path", "/")
+    listed = entries.withColumn("file_id", F.xxhash64(entry))
+    listed = stage(listed if known is None else listed.join(known.select("file_id"), "file_id", "left_anti"))
+    return listed.repartition(shuffle_partitions(spark), "file_id").select(
+        "file_id",
+        to_id(steps[1]).alias("client_id"),
+        to_id(steps[2]).alias("tool_id"),
+        steps[3].alias("file_name"),
+        "is_regular",
+        F.expr("timestampadd(MICROSECOND, modified_ns div 1000, TIMESTAMP_NTZ '1970-01-01') AS modified_at"),
+        F.arrow_udf(read_contents, "binary")(entry).cast("string").alias("file_text"),
     )
+
+
+def _version(entry: fs.FileInfo) -> tuple[int, int]:
+    return entry.mtime_ns or 0, entry.size or 0
+
+
+def _content(system: fs.FileSystem, base: str, entry: dict) -> bytes | None:
+    path = base + entry["path"]
+    if not entry["is_regular"]:
+        return None
+    try:
+        with system.open_input_stream(path, compression=None) as stream:
+            content = stream.read()
+    except (FileNotFoundError, PermissionError):
+        return None
+    return content if _version(system.get_file_info(path)) == (entry["modified_ns"], entry["size"]) else None

@@ -21,6 +21,12 @@ BAD_FILEDATA = "filedata must map distinct column names to equally long lists."
 _BODY = f"struct<{', '.join(f'{key} variant' for key in ENVELOPE)}, filedata map<string, array<string>>, _seal string>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The next list element, outside strings, that is an integer whose text the JSON parser would not keep.
+_ODD_INTEGER = r"(?:-0|-?[1-9](?<![0-9].)[0-9]{18,}+)(?=\s*+[,\]])"
+_NEXT_ODD_INTEGER = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\[,]++|[\[,](?!\s*+{_ODD_INTEGER}))*+[\[,]\s*+)({_ODD_INTEGER})'
+)
+
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """One row per request, however often it was captured.
@@ -32,7 +38,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     # Spark stops reading after the first JSON value. So the body is parsed as the first element of
     # a list that ends with its own hash: any text after the object spoils that second element.
     seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit("["), "body", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    quoted = F.regexp_replace("body", _NEXT_ODD_INTEGER, '$1"$2"')
+    body = F.when(F.col("body").rlike(_ODD_INTEGER), quoted).otherwise(F.col("body"))
+    sealed = F.concat(F.lit("["), body, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
     parsed = computed_once(
         requests.dropDuplicates(["request_id"]), parts=F.from_json(sealed, f"array<{_BODY}>", _STRICT), seal=seal
     )
@@ -63,11 +71,12 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def payload_chunks(payloads: DataFrame) -> DataFrame:
+def payload_chunks(payloads: DataFrame, spread: bool = True) -> DataFrame:
     """Turn the ``lists`` of well-formed requests into chunks of records. Other columns are kept."""
     return in_chunks(
         payloads,
         [name for name in payloads.columns if name != "lists"],
         record_count="array_size(get(lists, 0))",
         record="transform(lists, list -> list[index])",
+        spread=spread,
     )

@@ -70,7 +70,7 @@ SCHEMAS = {
 BYTES_PER_CORE_AND_BATCH = 512 * 1024 * 1024
 
 # By default a stream ignores a file that is stamped a week before the newest one it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,11 +84,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of the files added to it. A backlog is cut into batches that fit the cluster."""
-    batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+    """A table as a stream of the files added to it."""
     # A stream wants a folder or a glob, and this glob matches a single file as well.
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-    )
+    return follow_files(spark, f"{data_dir}/{{{name}.parquet}}", name)
+
+
+def follow_files(spark: SparkSession, path: str, layout: str, **options: bool) -> DataFrame:
+    """Parquet files in the layout of a table as a stream. A backlog is cut into batches that fit the cluster."""
+    batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[layout])
+    return reader.options(maxBytesPerTrigger=batch_bytes, **_ANY_FILE_AGE, **options).parquet(path)

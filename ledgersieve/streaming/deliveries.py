@@ -1,12 +1,18 @@
-"""Process files and requests as they arrive."""
+"""Process files and requests as they arrive, each batch under the configuration then in force."""
+
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.jobs.inbox import Inbox
 from ledgersieve.jobs.requests import Requests
+from ledgersieve.operators.staging import scratch_scope
 from ledgersieve.plans.feeds import Configuration
-from ledgersieve.sinks.workspace import Workspace
+from ledgersieve.sinks.workspace import Workspace, new_run_id
+from ledgersieve.sources.current import CurrentTables
+from ledgersieve.sources.folders import read_inbox_folders
+from ledgersieve.sources.tables import follow_files
 from ledgersieve.streaming.runner import run_stream
 
 _DAY = ["client_id", "request_day"]
@@ -18,11 +24,11 @@ _TALLIES = {
 }
 
 
-def watch_inbox(files: DataFrame, config: Configuration, workspace: Workspace, every: str | None = None) -> None:
+def watch_inbox(files: DataFrame, tables: CurrentTables, workspace: Workspace, every: str | None = None) -> None:
     """Run each new file through its settings, keeping the out folders and the run log current."""
 
     def handle(batch: DataFrame, run: Workspace) -> None:
-        inbox = Inbox(batch, config, run)
+        inbox = Inbox(batch, Configuration.of(tables), run, tables.history())
         verdicts = inbox.judge(inbox.runs())
         inbox.publish(verdicts)
         inbox.log(verdicts, "SCHEDULER")
@@ -30,8 +36,28 @@ def watch_inbox(files: DataFrame, config: Configuration, workspace: Workspace, e
     run_stream(files, handle, workspace, "inbox", every)
 
 
+def watch_inbox_folders(root: str, tables: CurrentTables, workspace: Workspace, every: str | None = None) -> None:
+    """Like :func:`watch_inbox`, for the folders under ``root``.
+
+    Spark's file stream takes each path only once, and would miss a file that is sent again. So each poll copies
+    the deliveries that are new into the table ``arrived_files``, and the stream follows that.
+    """
+    spark, folder = workspace.spark, workspace.folder / "arrived_files"
+    folder.create()
+    while True:
+        arrived = workspace.for_run(new_run_id()).table("arrived_files")
+        with scratch_scope(spark):
+            new = read_inbox_folders(spark, root, known=arrived.before_this_run()).where("is_regular")
+            if not new.isEmpty():
+                arrived.append(new)
+        watch_inbox(follow_files(spark, folder.path, "inbox_files", recursiveFileLookup=True), tables, workspace)
+        if every is None:
+            return
+        time.sleep(spark.range(1).select(F.expr(f"INTERVAL {every}")).first()[0].total_seconds())
+
+
 def serve_requests(
-    requests: DataFrame, config: Configuration, workspace: Workspace, every: str | None = None
+    requests: DataFrame, tables: CurrentTables, workspace: Workspace, every: str | None = None
 ) -> DataFrame:
     """Process each request once, and return the tallies of outcomes per client and day.
 
@@ -42,6 +68,7 @@ def serve_requests(
         return tallies.groupBy(_DAY).agg(*(F.sum(name).alias(name) for name in _TALLIES))
 
     def handle(batch: DataFrame, run: Workspace) -> None:
+        config = Configuration.of(tables)
         new = Requests(batch, run, skip=run.table("request_runs").before_this_run())
         verdicts = new.judge(config)
         new.quarantine(verdicts)

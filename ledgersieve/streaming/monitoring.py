@@ -1,17 +1,22 @@
 """Follow the run log."""
 
+import sys
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.times import from_stamp, seconds_between, slot_start
+from ledgersieve.functions.times import from_stamp, seconds_between, slot_start, week_number
 from ledgersieve.operators.ordering import OrderedGroups
 from ledgersieve.operators.skew import lookup
+from ledgersieve.operators.staging import stage
 from ledgersieve.reports.run_history import LOG_ORDER, SUCCEEDED
-from ledgersieve.sinks.workspace import Workspace
+from ledgersieve.sinks.workspace import KeyedTable, Workspace
 from ledgersieve.streaming.runner import keep_table_current, run_stream
 
 SESSION_GAP_MINUTES = 30
 
+_GAP = f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"
+
 
 def count_hourly_runs(log: DataFrame, workspace: Workspace, every: str | None = None) -> DataFrame:
     """Keep ``hourly_runs`` current: runs by the hour in which they started and their execution type."""
@@ -29,47 +34,70 @@ def count_hourly_runs(log: DataFrame, workspace: Workspace, every: str | None =
 
 
 def track_run_sessions(log: DataFrame, workspace: Workspace, every: str | None = None) -> DataFrame:
-    """Each client's bursts of runs that follow each other within the session gap.
+    """Keep ``run_sessions`` current: each client's bursts of runs that follow each other within the session gap.
 
-    Spark's session windows need a watermark and drop late rows. The stream instead keeps one row per
-    client and time slot, in ``run_slots``. A slot is as long as the gap, so it lies within one session,
-    and sessions are strung together from slots. The calendar bounds a client's slots, however busy it is.
+    Spark's session windows need a watermark and drop late rows. Here a batch is summed up by time slots as
+    long as the gap, each of which lies within one session, and these are merged with the stored sessions next
+    to them. Sessions are stored by the week of their end, and weeks before the batch are not read.
     """
-    keys = ["client_id", "slot"]
-    slots = (
-        log.withColumn("slot", slot_start(F.col("entry_date"), SESSION_GAP_MINUTES))
-        .groupBy(keys)
-        .agg(
-            F.min("entry_date").alias("started_at"),
-            F.max(F.struct(*LOG_ORDER, "status")).alias("last"),
-            F.count("*").alias("runs"),
-            F.expr(f"count_if(NOT {SUCCEEDED}) AS failures"),
+
+    def handle(batch: DataFrame, run: Workspace) -> None:
+        table = _sessions(run)
+        runs = batch.selectExpr(
+            "client_id",
+            "entry_date AS started_at",
+            f"struct({', '.join(LOG_ORDER)}, status) AS last",
+            "1L AS runs",
+            f"IF(NOT {SUCCEEDED}, 1L, 0L) AS failures",
         )
-    )
-    in_order = Window.partitionBy("client_id").orderBy("slot")
-    pause = F.col("started_at") - F.lag("last.entry_date").over(in_order)
-    return (
-        keep_table_current(slots, keys, workspace, "run_slots", every)
-        .withColumn("starts_anew", pause > F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"))
-        .withColumn("session", F.count_if("starts_anew").over(in_order))
-        .groupBy("client_id", "session")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("last.entry_date").alias("ended_at"),
-            F.sum("runs").alias("runs"),
-            F.sum("failures").alias("failures"),
-            F.max_by("last.status", "slot").alias("last_status"),
+        slots = stage(_add_up(runs.withColumn("burst", slot_start(F.col("started_at"), SESSION_GAP_MINUTES))))
+        if not table.exists():
+            table.upsert(_join_close_bursts(slots))
+            return
+        reach = slots.groupBy("client_id").agg(
+            F.expr(f"min(started_at) - {_GAP} AS earliest"), F.expr(f"max(ended_at) + {_GAP} AS latest")
         )
-        .drop("session")
+        first_week = reach.agg(F.coalesce(F.min(week_number(F.col("earliest"))), F.lit(sys.maxsize))).first()[0]
+        recent = table.read(parts=range(first_week, sys.maxsize)).where("NOT is_absorbed")
+        near = recent.join(reach, "client_id").where("ended_at >= earliest AND started_at <= latest")
+        sessions = stage(_join_close_bursts(slots.union(near.select(slots.columns))))
+        absorbed = near.join(sessions, ["client_id", "ended_at"], "left_anti").withColumn("is_absorbed", F.lit(True))
+        table.upsert(sessions.union(absorbed.select(sessions.columns)))
+
+    run_stream(log.select("client_id", *LOG_ORDER, "status"), handle, workspace, "run_sessions", every)
+    sessions = _sessions(workspace).read().where("NOT is_absorbed")
+    return sessions.selectExpr("client_id", "started_at", "ended_at", "runs", "failures", "last.status AS last_status")
+
+
+def _sessions(workspace: Workspace) -> KeyedTable:
+    return workspace.keyed_table("run_sessions", ["client_id", "ended_at"], week_number(F.col("ended_at")))
+
+
+def _add_up(bursts: DataFrame) -> DataFrame:
+    """One row for the rows of each client and ``burst``."""
+    totals = bursts.groupBy("client_id", "burst").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("last").alias("last"),
+        F.sum("runs").alias("runs"),
+        F.sum("failures").alias("failures"),
     )
+    return totals.selectExpr("* EXCEPT (burst)", "last.entry_date AS ended_at", "false AS is_absorbed")
+
+
+def _join_close_bursts(bursts: DataFrame) -> DataFrame:
+    """A client has at most two bursts per slot of the time that a batch spans, however busy it is."""
+    in_order = Window.partitionBy("client_id").orderBy("started_at", "last")
+    pause = F.col("started_at") - F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = bursts.withColumn("starts_anew", pause > F.expr(_GAP))
+    return _add_up(marked.withColumn("burst", F.count_if("starts_anew").over(in_order)))
 
 
 def track_pickups(files: DataFrame, log: DataFrame, workspace: Workspace, every: str | None = None) -> DataFrame:
     """Keep ``pickups`` current: for each delivery, the first run of its name within 24 hours.
 
     A stream-stream outer join needs watermarks, and pairs every delivery with every run of its name.
-    Here both streams are stored as one time line. A batch reopens only the names and days that it
-    touches, and each delivery there takes the next run on the line.
+    Here both streams are stored as one time line, by week. A batch reads only the weeks and reopens only the
+    names and days that it touches, and each delivery there takes the next run on the line.
     """
     name = ["client_id", "tool_id", "file_name"]
     deliveries = files.where("is_regular").selectExpr(*name, "modified_at AS at", "file_id")
@@ -77,16 +105,17 @@ def track_pickups(files: DataFrame, log: DataFrame, workspace: Workspace, every:
     events = deliveries.unionByName(runs, allowMissingColumns=True).withColumn("day", F.expr("date(at)"))
 
     def handle(batch: DataFrame, run: Workspace) -> None:
-        line = run.table("pickup_events")
+        line = run.table("pickup_events", week_number(F.col("day")))
         line.append(batch)
         # A new run can serve deliveries of its own day and the day before, and these can be served up
         # to the day after.
-        touched = (
+        touched = stage(
             batch.selectExpr(*name, "day", "explode(array(-1, 0, 1)) AS shift")
             .groupBy(*name, F.expr("date_add(day, shift) AS day"))
             .agg(F.expr("any(shift <= 0) AS is_reopened"))
         )
-        stored = line.read().withColumn("ids", F.struct("etl_id", "file_id"))
+        earlier = line.before_this_run(line.parts_of(touched))
+        stored = (batch if earlier is None else batch.union(earlier)).withColumn("ids", F.struct("etl_id", "file_id"))
         nearby = lookup(stored, touched, [*name, "day"], spread_by="ids")
         # A delivery has no etl_id, so it sorts before a run of the same time.
         ordered = OrderedGroups(nearby, name, ["at", "ids"])

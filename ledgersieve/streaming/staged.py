@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.checks import is_longer, is_missing
 from ledgersieve.functions.values import is_money
-from ledgersieve.operators.staging import computed_once
+from ledgersieve.operators.skew import lookup
+from ledgersieve.operators.staging import stage
 from ledgersieve.operators.typed_rows import RECENCY, quotes
 from ledgersieve.operators.validation import STATUS_OK, STATUS_REJECTED
 from ledgersieve.plans.fixed_rulesets import GL_BALANCES, YEAR_LENGTH
@@ -16,40 +17,22 @@ from ledgersieve.streaming.runner import keep_table_current, run_stream
 def check_arriving_files(ledger: DataFrame, workspace: Workspace, every: str | None = None) -> DataFrame:
     """Keep ``file_checks`` current: each file's faults under the general-ledger checks, and its status.
 
-    The state has a row per file with its counts, and a row per key seen. Both are pre-aggregated and
-    spread by key, so neither a huge file nor many copies of one row fall to one task.
+    The keys seen so far are stored by ``cohort``: the batch in which their file first appeared. So a batch looks
+    up keys only for files that go on from earlier batches, and reads only their cohorts. Keys are spread by
+    their value, so a huge file does not fall to one task.
     """
     faults = {
         "missing_accounts": is_missing("account"),
         "long_years": is_longer("fiscalyear", YEAR_LENGTH),
         "bad_amounts": ~is_money("ccy1amt"),
     }
-    counts = ["row_count", *faults]
-    # Every row counts under its key and, for its whole file, under the null key. In a stream the current
-    # time is that of the batch, also in a replay, and so tells the keys that are new in this batch.
-    keys = F.explode(F.array(F.struct(*GL_BALANCES.unique_columns), F.lit(None)))
-    state = (
-        computed_once(ledger, **faults, batch_time=F.current_timestamp())
-        .withColumn("key", keys)
-        .groupBy("source_file", "key")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            *(F.count_if(name).alias(name) for name in faults),
-            F.expr("min(batch_time) = max(batch_time) AS is_new"),
-        )
-        .selectExpr(
-            "source_file",
-            *(f"IF(key IS NULL, {name}, 0) AS {name}" for name in counts),
-            "bigint(key IS NOT NULL AND is_new) AS distinct_keys",
-        )
-    )
+    counts = ["row_count", "distinct_keys", *faults]
 
-    def verdicts(changes: DataFrame) -> DataFrame:
-        """The counts are running totals, so the greatest is current. The new keys add up."""
+    def verdicts(tallies: DataFrame) -> DataFrame:
         is_clean = F.greatest("repeated_keys", *faults) == 0
         return (
-            changes.groupBy("source_file")
-            .agg(*(F.max(name).alias(name) for name in counts), F.sum("distinct_keys").alias("distinct_keys"))
+            tallies.groupBy("source_file", "cohort")
+            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
             .withColumn("repeated_keys", F.expr("row_count - distinct_keys"))
             .withColumn("status", F.when(is_clean, STATUS_OK).otherwise(STATUS_REJECTED))
         )
@@ -57,9 +40,27 @@ def check_arriving_files(ledger: DataFrame, workspace: Workspace, every: str | N
     def table(run: Workspace) -> KeyedTable:
         return run.keyed_table("file_checks", ["source_file"])
 
-    run_stream(
-        state, lambda changes, run: table(run).merge(verdicts(changes), verdicts), workspace, "file_checks", every
-    )
+    def handle(batch: DataFrame, run: Workspace) -> None:
+        checks, seen = table(run), run.table("file_keys", F.col("cohort"))
+        tallies = batch.groupBy("source_file").agg(
+            F.count("*").alias("row_count"), *(F.count_if(name).alias(name) for name in faults)
+        )
+        cohort = F.lit(len(checks.run_ids()))
+        if checks.exists():
+            tallies = tallies.join(checks.read(keys_of=batch).select("source_file", "cohort"), "source_file", "left")
+            cohort = F.coalesce("cohort", cohort)
+        tallies = stage(tallies.withColumn("cohort", cohort))
+
+        keys = batch.select("source_file", "key").distinct()
+        if (earlier := seen.before_this_run(seen.parts_of(tallies))) is not None:
+            keys = keys.join(earlier, keys.columns, "left_anti")
+        keys = seen.append(lookup(keys, tallies.select("source_file", "cohort"), ["source_file"], spread_by="key"))
+        new_keys = keys.groupBy("source_file", "cohort").agg(F.count("*").alias("distinct_keys"))
+        checks.merge(verdicts(tallies.unionByName(new_keys, allowMissingColumns=True)), verdicts)
+
+    key = F.struct(*GL_BALANCES.unique_columns).alias("key")
+    rows = ledger.select("source_file", key, *(fails.alias(name) for name, fails in faults.items()))
+    run_stream(rows, handle, workspace, "file_checks", every)
     return table(workspace).read().select("source_file", "row_count", "repeated_keys", *faults, "status")
 
 

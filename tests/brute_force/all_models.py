@@ -1,10 +1,10 @@
 """The models by the name of their query."""
 
-from tests.brute_force import configuration, deliveries, ledger, staged
+from tests.brute_force import configuration, cycles, deliveries, ledger, staged
 
 MODELS = {
     name: function
-    for module in (configuration, deliveries, ledger, staged)
+    for module in (configuration, cycles, deliveries, ledger, staged)
     for name, function in vars(module).items()
     if getattr(function, "is_model", False)
 }

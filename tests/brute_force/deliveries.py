@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import datetime
+from decimal import Decimal
 
 from tests.brute_force import grouped, model
 from tests.brute_force.cells import SPACES, Run, digits_as_id, integer, number, pieces, stamp, stored_rules, trim
@@ -59,7 +60,8 @@ def separator_of(setting):
 
 
 def matches(tables, files=None):
-    folders = grouped(tables.extract_settings, lambda setting: (setting.client_id, setting.tool_id))
+    settings = [setting for setting in tables.extract_settings if setting.data_format is not None]
+    folders = grouped(settings, lambda setting: (setting.client_id, setting.tool_id))
     for file in tables.inbox_files if files is None else files:
         for setting in folders[file.client_id, file.tool_id]:
             prefix, name = setting.file_name_start, file.file_name
@@ -92,7 +94,8 @@ class Feeds:
     def is_usable(self, setting):
         names = [row.dest_column for row in self.mappings[setting.settings_id]]
         rules = self.rules.get(setting.ruleset_id)
-        return bool(names and len(set(names)) == len(names) and rules and rules.fits(names))
+        is_mapped = names and len(set(names) - {None}) == len(names)
+        return bool(setting.data_format is not None and is_mapped and rules and rules.fits(names))
 
     def run(self, setting, content):
         if not self.is_usable(setting):
@@ -293,7 +296,7 @@ def parse_body(body):
         raise ValueError(word)
 
     try:
-        parsed = json.loads(body, parse_constant=refuse)
+        parsed = json.loads(body, parse_constant=refuse, parse_int=Decimal)
         lists = list(parsed["filedata"].values())
         is_table = all(isinstance(values, list) and len(values) == len(lists[0]) for values in lists)
         return parsed if is_table and all(

@@ -21,14 +21,18 @@ def spark():
     return session
 
 
+def _samples(name):
+    return os.path.join(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no sample tables"), name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -5,8 +5,8 @@ import json
 import pytest
 
 from ledgersieve.cli import ENTRY_POINTS, build_parser, main
-from ledgersieve.sources.delimited import UNCLOSED_QUOTE, WIDE_RECORD
-from tests.support import assert_same_rows, expected_rows, session_settings, stored_texts
+from ledgersieve.sources.delimited import NO_HEADER, NOT_UTF8, UNCLOSED_QUOTE, WIDE_RECORD
+from tests.support import assert_same_rows, expected_rows, stored_texts
 
 
 def test_the_default_command_runs_the_general_ledger_job(spark, odd_dir, tmp_path):
@@ -42,24 +42,41 @@ def test_files_of_any_size_are_transformed_under_a_json_ruleset(spark, tmp_path,
         "validation_rules": [{"column": "Amount", "type": "Currency", "required": 1}],
         "transform_rules": [{"column": "Amount", "rules": ["replace_values"]}],
     }
-    # Made-up files. The first is long enough for many splits, and the last two are broken on purpose.
+    # Made-up files. From the third on, most are broken on purpose.
     texts = {
         "a +é.txt": "\N{BYTE ORDER MARK}Acc.No;Amount\r\n" + "".join(f"{n};{n}-\r\n" for n in range(2000)),
         "b.txt": '\rAmount;Other;Acc.No\r"1,5";x;NA',
         "c.txt": "Acc.No;Amount\n1;2\n1;3",
         "d.txt": "Acc.No;Amount\n1;2;3",
         "e.txt": 'Acc.No;Amount\n1;"2',
+        "f.txt": "",
+        "g.txt": "Acc.No;Amount\n\udcfc;1",
+        "h.txt": "Amount\n1",
+        "_i.txt": "Amount;Acc.No;Amount",
     }
     (tmp_path / "rules.json").write_text(json.dumps(ruleset))
     for name, text in texts.items():
-        (tmp_path / name).write_bytes(text.encode())
+        (tmp_path / name).write_bytes(text.encode(errors="surrogateescape"))
     options = ["--ruleset", str(tmp_path / "rules.json"), "--separator", ";", "--workspace", workspace.folder.path]
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-        main(["transform_files", "--data", str(tmp_path / "*.txt"), *options])
+    main(["transform_files", "--data", str(tmp_path / "*.txt"), *options])
 
     assert {path.split("/")[-1]: text for path, text in stored_texts(workspace, "transformed_files").items()} == {
         "a +é.txt": "Acc.No\tAmount\n" + "".join(f"{n}\t{n}\n" for n in range(2000)),
-        "b.txt": "Acc.No\tAmount\n\t1,5\n",
+        "b.txt": "Amount\tOther\tAcc.No\n1,5\tx\t\n",
+        "_i.txt": "Amount\tAcc.No\tAmount.3\n",
     }
-    reasons = workspace.table("transformed_unreadable").read().selectExpr("right(source_file, 5)", "reason")
-    assert_same_rows(reasons, [("d.txt", WIDE_RECORD), ("e.txt", UNCLOSED_QUOTE)])
+    refused = workspace.table("transformed_status").read().where("status != 200")
+    reasons = ["Duplicate rows found!", WIDE_RECORD, UNCLOSED_QUOTE, NO_HEADER, NOT_UTF8, "Missing columns: Acc.No"]
+    assert_same_rows(refused.selectExpr("left(right(source_file, 5), 1)", "response"), zip("cdefgh", reasons))
+
+
+def test_one_file_is_transformed_to_a_given_path_unless_it_fails(spark, tmp_path, capsys):
+    ruleset = {"remove_duplicates": True, "validation_rules": [{"column": "a", "required": True, "length": 4}]}
+    (tmp_path / "rules.json").write_text(json.dumps(ruleset))
+    for name, text in {"good": 'a\tb\n2\tNA\n"x\r\ny"\t1\n2\n1\t1', "bad": "a\tb\n\t1\n12345"}.items():
+        (tmp_path / name).write_bytes(text.encode())
+        paths = {"--data": name, "--ruleset": "rules.json", "--result-path": f"out/{name}.txt"}
+        main(["transform_file", *(f"{option}={tmp_path / path}" for option, path in paths.items())])
+    written = {path.name: path.read_bytes() for path in (tmp_path / "out").iterdir()}
+    assert written == {"good.txt": b'a\tb\n2\t\n"x\r\ny"\t1\n1\t1\n'}
+    assert "a is required.; a length greater than 4" in capsys.readouterr().out

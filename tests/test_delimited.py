@@ -2,11 +2,15 @@
 
 import csv
 import io
+import random
 from itertools import product
 
+import pytest
+
 from ledgersieve.operators.chunks import records_of
 from ledgersieve.operators.staging import local_table
 from ledgersieve.sources import delimited
+from ledgersieve.sources.large_files import read_large_files
 from tests.brute_force import grouped
 from tests.brute_force.deliveries import split_text
 from tests.support import assert_same_rows, rows_of
@@ -59,3 +63,20 @@ def test_long_fields_wide_records_and_long_files(spark):
         "\r".join(n for (n,) in numbers),
     ]
     assert read(spark, texts, "|") == [[["h"], [field]], [wide], numbers]
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7, 10_000])
+def test_files_cut_into_blocks_are_read_as_whole_texts_are(spark, tmp_path, block_bytes):
+    chance, wide = random.Random(0), "," * 20
+    parts = ['"', '"', '""', ",", "\n", "\n", "\r", "\r\n", "é", "\N{BYTE ORDER MARK}"]
+    starts = ["", f"{wide}\n", f'\N{BYTE ORDER MARK}"a\nb"{wide}\r']
+    texts = ["", "\n", *(chance.choice(starts) + "".join(chance.choices(parts, k=n % 60)) for n in range(150))]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number:03d}").write_bytes(text.encode())
+    files, records = read_large_files(spark, str(tmp_path), ",", block_bytes)
+    records = grouped(sorted(rows_of(records)), lambda row: row[0])
+    found = [
+        fault or [header, *([cell or "" for cell in row[2]] for row in records[name][1:])]
+        for name, header, _, fault in sorted(rows_of(files))
+    ]
+    assert found == read(spark, texts)

@@ -2,57 +2,32 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from ledgersieve.queries import inbox, requests, streams
 from ledgersieve.reports.run_history import error_hotspots
 from ledgersieve.sinks import out_folders
+from ledgersieve.sources.delimited import NO_HEADER, NOT_UTF8
 from tests.brute_force import deliveries as model
-from tests.support import assert_same_rows, into, plain_tables, rows_of, stored_lines, stored_texts, write_tables
-
-FEED = {"client_id": 1, "erp_id": 1, "tool_id": 11, "dest_file_id": 21}
-CONFIGURATION = {
-    "master_codes": [
-        {"code_id": 11, "kind": "tool", "code_name": "Closing", "short_code": "CLM"},
-        {"code_id": 21, "kind": "file_type", "code_name": "General", "short_code": "GL"},
-        {"code_id": 41, "kind": "rule", "code_name": "add_leading_zeros"},
-    ],
-    "rulesets": [{"ruleset_id": 1, "details": [{"column_name": "account", "required": 1, "rules": "41"}]}],
-    "erp_clients": [{"client_id": 1, "client_name": "One", "client_short": "ONE", "client_email": "one@example.com"}],
-    "extract_settings": [
-        FEED | {
-            "settings_id": key,
-            "ruleset_id": 1,
-            "file_name_start": prefix,
-            "data_format": "txt",
-            "column_delimiter": "pipe",
-        }
-        for key, prefix in ((1, "GL"), (2, "UNMAPPED"))
-    ],
-    "column_mappings": [
-        {"detail_id": 1, "settings_id": 1, "source_column": "Acct", "dest_column": "account", "ordinal": 1},
-        {"detail_id": 2, "settings_id": 1, "source_column": "Text", "dest_column": "text", "ordinal": 2},
-    ],
-    "run_schedules": [
-        FEED | {"scheduler_id": key, "file_name_start": "1", "active": "Y", "date_from": datetime(2024, 1, 1)}
-        for key in (1, 2)
-    ],
-}
+from tests.feeds import CONFIGURATION, delivery
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    expected_rows,
+    into,
+    plain_tables,
+    rows_of,
+    stored_lines,
+    stored_texts,
+    write_tables,
+)
+
 TEXTS = {"GL März (1).txt": 'Text|Acct\r\n"é""x"|2\r\nNA|1', "GL_bad.txt": "Acct|Text\n|x", "UNMAPPED.txt": "a"}
 PUBLISHED = {"1/11/GL März (1).txt": 'account\ttext\n0000000002\t"é""x"\n0000000001\t\n'}
 
 
-def delivery(file_id, name, text, day=5):
-    return FEED | {
-        "file_id": file_id,
-        "file_name": name,
-        "file_text": text,
-        "is_regular": True,
-        "modified_at": datetime(2024, 1, day),
-    }
-
-
 @pytest.fixture
 def data_dir(spark, tmp_path):
     files = [delivery(index, name, text) for index, (name, text) in enumerate(TEXTS.items())]
@@ -96,9 +71,53 @@ def test_a_run_over_inbox_folders_publishes_logs_and_notifies(spark, data_dir, i
     assert_same_rows(notices, [("one@example.com", "GL_bad.txt", "account is required.")])
 
 
-def test_inbox_folders_can_be_watched(spark, data_dir, inbox_root, workspace):
-    streams.stream_inbox(spark, data_dir, inbox_root=inbox_root, workspace=workspace.folder.path)
-    assert stored_texts(workspace, "out") == PUBLISHED
+def test_every_file_in_a_folder_gets_a_verdict_and_keeps_its_name(spark, tmp_path, workspace):
+    settings = [CONFIGURATION["extract_settings"][0] | {"file_name_start": ""}]
+    data_dir = write_tables(tmp_path / "data", **CONFIGURATION | {"extract_settings": settings})
+    names = ["_x.txt", ".x.txt", "GL_100%.txt", "at 10:30.txt", "a\\b [1].txt", "n" * 210 + ".txt"]
+    unreadable = {"empty.txt": b"", "latin.txt": "Acct|Text\n1|Müller".encode("latin-1")}
+    folder = tmp_path / "inbox" / "1" / "11"
+    folder.mkdir(parents=True)
+    for name, content in (dict.fromkeys(names, b"Acct\n1") | unreadable).items():
+        (folder / name).write_bytes(content)
+    inbox.process_inbox_files(spark, data_dir, inbox_root=str(tmp_path / "inbox"), **into(workspace))
+
+    published = {f"1/11/{name}": "account\ttext\n0000000001\t\n" for name in names}
+    assert stored_texts(workspace, "out") == published
+    assert_same_rows(out_folders.OutFolders(workspace).contents.read().select("path"), [(path,) for path in published])
+    rejected = workspace.table("run_log").read().where("status = 400").select("rec_file_name", "outcome", "response")
+    assert_same_rows(rejected, [("empty.txt", "unreadable", NO_HEADER), ("latin.txt", "unreadable", NOT_UTF8)])
+
+
+def test_a_file_that_is_sent_again_to_watched_folders_runs_once_more(spark, data_dir, inbox_root, workspace):
+    def watch():
+        log = streams.stream_run_log(spark, data_dir, inbox_root=inbox_root, workspace=workspace.folder.path)
+        return log.count(), stored_texts(workspace, "out")
+
+    assert watch() == (2, PUBLISHED)
+    (path,) = PUBLISHED
+    Path(inbox_root, path).write_text("Acct\n3")
+    assert watch() == watch() == (3, {path: "account\ttext\n0000000003\t\n"})
+
+
+def test_log_ids_stay_unique_over_the_given_log_and_all_jobs(spark, data_dir, workspace):
+    inbox.process_inbox_files(spark, data_dir, **into(workspace))
+    add_rows(data_dir, "run_log", [{"etl_id": 500}])
+    inbox.resume_inbox_run(spark, data_dir, **into(workspace.for_run("resumed")))
+    first, second, third = sorted(row[0] for row in rows_of(workspace.table("run_log").read()))
+    assert 70 < first < second < 500 < third
+
+
+def test_integers_in_a_payload_keep_their_text(spark, tmp_path):
+    long = "9" * 1200
+    lists = [f'-0, {long},-{long} ,"[-0,", "\\", -0]", 0, null, -0 ', "-00", f"0{long}", "-0 1"]
+    bodies = [f'{{"aid": "", "type": "", "sid": "", "cid": "", "filedata": {{"a": [{items}]}}}}' for items in lists]
+    bodies.append(bodies[0].replace('"type": ""', '"type": -0'))
+    calls = [{"request_id": n, "client_id": 1, "body": body} for n, body in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, api_requests=calls)
+    expected = expected_rows("scan_json_columns", data_dir)
+    assert [row[-1] for row in expected] == ["-0", long, f"-{long}", "[-0,", '", -0]', "0", None, "-0"]
+    assert_same_rows(requests.scan_json_columns(spark, data_dir), expected)
 
 
 def test_only_a_later_good_delivery_replaces_a_result(spark, tmp_path, workspace):
@@ -129,7 +148,7 @@ def test_a_restart_logs_success_after_writing_and_repeats_none(spark, data_dir,
         return [row[2:4] for row in sorted(rows_of(decided))]
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(out_folders, "write_text_files", lose_the_disk)
+        patch.setattr(out_folders, "write_consecutive_lines", lose_the_disk)
         resume("stopped")
     assert not workspace.table("run_log").commits()
 

@@ -82,11 +82,11 @@ def test_only_values_that_need_it_are_quoted(spark):
 
 
 def test_safe_names_are_single_steps_and_stay_different(spark):
-    plain = ["März export (1).txt", ".hidden", "a..b"]
-    odd = ["", ".", "..", "../x", "a/b", "a%2Fb", "a\\b", "a\0", "é" * 300, "é" * 301]
+    plain = ["März export (1).txt", ".hidden", "a..b", "a%2Fb", "a\\b", "10:30", "é" * 127]
+    odd = ["", ".", "..", "../x", "a/b", "a\0", "é" * 300, "é" * 301]
     names = evaluate(spark, safe_name, plain + odd)
     assert [names[name] for name in plain] == plain
     assert len(set(names.values())) == len(names)
     assert all(
-        name.strip(".") and not set(name) & set("/\\\0") and len(name.encode()) <= 200 for name in names.values()
+        name.strip(".") and not set(name) & set("/\0") and len(name.encode()) <= 255 for name in names.values()
     )

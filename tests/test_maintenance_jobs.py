@@ -4,6 +4,7 @@ import pytest
 
 from ledgersieve.jobs.admission import blocking_prefixes
 from ledgersieve.queries import configuration
+from ledgersieve.sources.current import CurrentTables
 from tests.brute_force.configuration import blockers_by_edit
 from tests.support import assert_same_rows, expected_rows, into, plain_tables, write_tables
 
@@ -17,11 +18,16 @@ def test_late_and_repeated_edits_end_in_the_same_table(spark, name, odd_rows, od
     assert_same_rows(result, expected_rows(name, odd_dir))
 
 
-def test_a_purge_can_be_repeated(spark, odd_dir, workspace):
-    configuration.purge_deleted_clients(spark, odd_dir, **into(workspace))
-    kept = configuration.purge_deleted_clients(spark, odd_dir, **into(workspace))
-    assert_same_rows(kept, expected_rows("purge_deleted_clients", odd_dir))
-    assert sum(workspace.table(name).read().count() for name in workspace.folder.names()) == kept.count()
+def test_purges_leave_one_copy_and_a_later_delete_takes_effect(spark, odd_rows, odd_dir, tmp_path, workspace):
+    delete = {"edit_id": 10**6, "edit_type": "delete_client", "client_id": 1}
+    later = write_tables(tmp_path / "later", **odd_rows | {"config_edits": [*odd_rows["config_edits"], delete]})
+    for run_id, data_dir in [("one", odd_dir), ("two", later), ("two", later), ("three", odd_dir)]:
+        kept = configuration.purge_deleted_clients(spark, data_dir, **into(workspace.for_run(run_id)))
+    expected = expected_rows("purge_deleted_clients", later)
+    assert_same_rows(kept, expected)
+    stored = CurrentTables(spark, odd_dir, workspace.folder.path).read(*workspace.folder.names())
+    assert sum(table.count() for table in stored) == len(expected)
+    assert len(expected) < sum(len(odd_rows[name]) for name in workspace.folder.names())
 
 
 def test_admitted_settings_are_stored_once_and_refusals_explained(spark, odd_dir, workspace):
@@ -37,8 +43,10 @@ def test_admitted_settings_are_stored_once_and_refusals_explained(spark, odd_dir
         workspace.table("extract_settings").read().select("edit_id", "settings_id"),
         [*new_ids.items(), *((None, settings_id) for settings_id in old_ids)],
     )
+    mappings = workspace.table("column_mappings")
+    assert mappings.read().select("detail_id").distinct().count() == mappings.read().count()
     assert_same_rows(
-        workspace.table("new_column_mappings").read().select("settings_id", "ordinal", "source_column", "dest_column"),
+        mappings.of_this_run().select("settings_id", "ordinal", "source_column", "dest_column"),
         [(new_ids[row[0]], *row[1:4]) for row in expected_rows("number_new_mappings", odd_dir) if row[0] in new_ids],
     )
     stored = (workspace.table(name).of_this_run() for name in ("settings_verdicts", "blocking_prefixes"))

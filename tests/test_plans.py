@@ -5,7 +5,11 @@ import re
 import pytest
 
 from ledgersieve.cli import ENTRY_POINTS
+from ledgersieve.jobs.inbox import Inbox
 from ledgersieve.operators.matching import match_files
+from ledgersieve.operators.runs import clean_chunks, processed_runs, with_feeds
+from ledgersieve.plans.feeds import Configuration
+from ledgersieve.sources.current import CurrentTables
 from ledgersieve.sources.tables import read_tables
 from tests.support import session_settings
 
@@ -37,3 +41,45 @@ def test_row_by_row_reports_do_not_shuffle_a_table_with_enough_splits(spark, nam
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
         plan = plan_of(ENTRY_POINTS[name](spark, sample_dir), capsys)
     assert "Exchange" not in plan and "costcenter" not in plan
+
+
+@pytest.fixture
+def sample_inbox(spark, sample_dir, workspace):
+    tables = CurrentTables(spark, sample_dir, None)
+    return Inbox(tables["inbox_files"], Configuration.of(tables), workspace)
+
+
+def steps_above_the_texts(result, capsys):
+    """The operators that the texts pass through after their scan, in order."""
+    plan = plan_of(result, capsys)
+    scan = re.search(r"\((\d+)\) Scan parquet\s+Output.*file_text", plan)[1]
+    tree = plan[: plan.index(f"({scan})")].splitlines()[1:]
+    depth, steps = len(plan), []
+    for step in (re.search(r"[A-Za-z]+", line) for line in reversed(tree)):
+        if step.start() < depth:
+            depth = step.start()
+            steps.append(step[0])
+    return steps
+
+
+def test_a_run_of_one_setting_filters_the_texts_in_the_scan(spark, sample_inbox, capsys):
+    setting = sample_inbox.config.settings.first()
+    inbox = sample_inbox.for_setting(setting.settings_id)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(inbox.verdicts(inbox.runs()), capsys)
+    assert re.search(rf"EqualTo\(client_id,{setting.client_id}\).*\nReadSchema.*file_text", plan)
+
+
+def test_a_retry_of_few_files_drops_the_other_texts_before_any_shuffle(sample_inbox, capsys):
+    runs = with_feeds(sample_inbox.runs().where("delivery_id % 100 = 0"), sample_inbox.config)
+    steps = steps_above_the_texts(sample_inbox.read(runs, True), capsys)
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+
+
+def test_a_full_run_shuffles_the_texts_three_times(spark, sample_inbox, capsys):
+    rulebook = sample_inbox.config.rulebook
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        to_check = sample_inbox.read(with_feeds(sample_inbox.runs(), sample_inbox.config), True)
+        passed = processed_runs(sample_inbox.judge(sample_inbox.runs()), rulebook)
+        to_write = clean_chunks(passed, sample_inbox.read, rulebook)
+        assert [steps_above_the_texts(chunks, capsys).count("Exchange") for chunks in (to_check, to_write)] == [2, 1]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgersieve.cli import ENTRY_POINTS
+from ledgersieve.cli import ENTRY_POINTS, FILE_COMMANDS
 from ledgersieve.queries import sql_statements
 from tests.brute_force.all_models import MODELS
 from tests.support import assert_same_rows, expected_rows, session_settings
@@ -18,6 +18,23 @@ LIKE_A_CLUSTER = {
     "spark.sql.ansi.enabled": "false",
 }
 
+# These run in every variant by default. The variants of the others run with -m slow.
+MAIN_JOBS = {
+    "apply_rulesets",
+    "deliver_clean_extracts",
+    "etl_gl_balances",
+    "file_status",
+    "process_api_requests",
+    "process_inbox_files",
+    "refresh_dashboard",
+    "stream_run_sessions",
+    "upsert_current_balances",
+}
+
+
+def slow_unless_main(names):
+    return [pytest.param(name, marks=() if name in MAIN_JOBS else pytest.mark.slow) for name in names]
+
 
 def check(spark, name, data_dir):
     result = ENTRY_POINTS[name](spark, data_dir)
@@ -31,20 +48,17 @@ def test_on_odd_rows(spark, name, odd_dir):
     check(spark, name, odd_dir)
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("name", slow_unless_main(EXACT))
 def test_on_sample_tables(spark, name, sample_dir):
     check(spark, name, sample_dir)
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("name", slow_unless_main(EXACT))
 def test_without_broadcasts(spark, name, odd_dir):
     with session_settings(spark, LIKE_A_CLUSTER):
         check(spark, name, odd_dir)
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", sorted(ENTRY_POINTS.keys() - {"transform_files"}))
+@pytest.mark.parametrize("name", slow_unless_main(sorted(ENTRY_POINTS.keys() - FILE_COMMANDS)))
 def test_on_empty_tables(spark, name, empty_dir):
     assert_same_rows(ENTRY_POINTS[name](spark, empty_dir), [(0,) * 5] if name == "dashboard_counts" else [])

@@ -11,9 +11,10 @@ from ledgersieve.operators.staging import local_table
 from ledgersieve.plans import catalogue
 from ledgersieve.plans.ruleset import Ruleset
 from ledgersieve.queries.configuration import compile_rulesets
-from ledgersieve.queries.staged import apply_regex_rules
+from ledgersieve.queries.inbox import deliver_clean_extracts
+from ledgersieve.queries.staged import apply_regex_rules, apply_rulesets
 from ledgersieve.sources.tables import read_tables
-from tests.support import assert_same_rows, into, stored_lines
+from tests.support import assert_same_rows, expected_rows, into, stored_lines, write_tables
 
 
 def steps(*pairs, **more):
@@ -62,8 +63,9 @@ def test_custom_rules_odd_column_names_and_duplicate_removal(spark, workspace):
 def test_exported_json_loads_as_the_stored_ruleset(spark, odd_dir, workspace):
     compile_rulesets(spark, odd_dir, **into(workspace))
     rulesets, codes = read_tables(spark, odd_dir, "rulesets", "master_codes")
-    stored = catalogue.load_rulesets(rulesets, codes)
-    rules = {rule.name: rule for rule in catalogue.load_rules(codes).values()}
+    by_id, sound = catalogue.load_rules(codes), catalogue.sound_rulesets(rulesets, codes).toArrow().to_pylist()
+    stored = {parts["ruleset_id"]: catalogue.as_ruleset(parts, by_id) for parts in sound}
+    rules = {rule.name: rule for rule in by_id.values()}
 
     def outline(ruleset):
         return ruleset.unique_columns, ruleset.validations, [(step.column, step.rule.name) for step in ruleset.steps]
@@ -81,7 +83,10 @@ def test_rules_without_a_usable_pattern_are_reported(spark, odd_dir, workspace):
     )
 
 
-def test_a_catalogue_beyond_its_bound_is_an_error(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(catalogue, "MAX_RULESETS", 3)
-    with pytest.raises(ValueError, match="more than 3 rulesets"):
-        catalogue.load_rulesets(*read_tables(spark, odd_dir, "rulesets", "master_codes"))
+def test_any_number_of_rulesets_and_unused_rules_can_be_stored(spark, odd_rows, odd_dir, tmp_path):
+    rulesets = [{"ruleset_id": 1_000 + n, "uniq_flds": "account"} for n in range(20_001)] + odd_rows["rulesets"]
+    rules = [{"code_id": 10**6 + n, "kind": "rule", "code_name": "unused"} for n in range(catalogue.MAX_RULES)]
+    more = {"rulesets": rulesets, "master_codes": rules + odd_rows["master_codes"]}
+    data_dir = write_tables(tmp_path, **odd_rows | more)
+    for query in (apply_rulesets, deliver_clean_extracts):
+        assert_same_rows(query(spark, data_dir), expected_rows(query.__name__, odd_dir))

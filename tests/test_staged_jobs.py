@@ -43,18 +43,14 @@ def test_each_passing_file_is_written_in_row_order_and_every_file_gets_a_status(
     )
 
 
-def test_a_long_file_is_written_in_ordered_parts(spark, workspace):
-    rows = (
-        spark.range(130)
-        .selectExpr("id AS row_id", "IF(id % 30 = 0, 'C/short', 'C/long') AS source_file", "string(id) AS n")
-    )
-    apply_ruleset(rows, ["n"], Ruleset(), workspace, "numbers", rows_per_file=10)
+@pytest.mark.parametrize("count", [10, 100_001])
+def test_a_file_of_any_size_gives_one_result_in_row_order(spark, workspace, count):
+    long = spark.range(count).selectExpr("id * 1000 - 5000 AS row_id", "'C/long' AS source_file", "string(id) AS n")
+    short = spark.range(40).selectExpr("id * 1000 + 1", "'C/short' || id % 20", "string(id)")
+    apply_ruleset(long.union(short).repartition(5), ["n"], Ruleset(), workspace, "numbers")
     files = {path.split("/", 1)[1]: text.split() for path, text in stored_texts(workspace, "numbers_files").items()}
-    assert files.pop("C/short") == ["n", "0", "30", "60", "90", "120"]
-    assert all(
-        name.startswith("C/long%part-") and lines[0] == "n" and len(lines) <= 11 for name, lines in files.items()
-    )
-    assert [int(n) for name in sorted(files) for n in files[name][1:]] == [n for n in range(130) if n % 30]
+    assert files.pop("C/long") == ["n", *map(str, range(count))]
+    assert files == {f"C/short{n}": ["n", str(n), str(n + 20)] for n in range(20)}
 
 
 def test_a_ruleset_must_fit_the_rows(spark, workspace):

@@ -20,8 +20,8 @@ STREAMS = {
     "stream_run_log": (["inbox_files"], "run_log"),
     "stream_api_requests": (["api_requests"], "request_tallies"),
     "stream_hourly_runs": (["run_log"], "hourly_runs"),
-    "stream_run_sessions": (["run_log"], "run_slots"),
-    "stream_file_checks": (["ledger_rows"], "file_checks"),
+    "stream_run_sessions": (["run_log"], "run_sessions"),
+    "stream_file_checks": (["ledger_rows"], "file_keys"),
     "stream_latest_rates": (["fx_rows"], "latest_rates"),
     "stream_pickup_delay": (["inbox_files", "run_log"], "pickup_events"),
 }
