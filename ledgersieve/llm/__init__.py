@@ -1,11 +1 @@
-"""Operators that prepare a text corpus for training language models.
-
-Nothing else in ledgersieve imports this package. Its task code travels with each job, so executors
-need only the third-party libraries.
-"""
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+"""Operators that prepare a text corpus for training language models. Nothing else in ledgersieve imports them."""

@@ -31,8 +31,11 @@ class PermutationIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, pivots: int = 2048, prefix: int = 128, seed: int = 0) -> "PermutationIndex":
-        """Index all ``vectors``, as ``usable_vectors`` gives them, by a sample of at most ``pivots`` of them."""
-        chosen = sample_matrix(vectors, pivots, seed)
+        """Index all ``vectors``, as ``usable_vectors`` gives them, by at most ``pivots`` of them.
+
+        The pivots are picked from a sample of twice as many vectors.
+        """
+        chosen = _spread_half(sample_matrix(vectors, 2 * pivots, seed))
         prefix = min(prefix, len(chosen))
 
         def nearest(values: pa.Array) -> pa.Array:
@@ -64,6 +67,15 @@ class PermutationIndex:
         return search_in_tiles(self.rows, queries, search_tile, "double", F.asc("score"), k, rows_per_tile)
 
 
+def _spread_half(sample: np.ndarray) -> np.ndarray:
+    """Half of the vectors, each the farthest from those before it. Pivots from one crowd would fill whole prefixes."""
+    norms, gaps, picked = np.square(sample).sum(axis=1), np.full(len(sample), np.inf), []
+    while 2 * len(picked) < len(sample):
+        picked.append(farthest := gaps.argmax())
+        gaps = np.minimum(gaps, norms - 2 * (sample @ sample[farthest]) + norms[farthest])
+    return sample[picked]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
     """For each vector, the numbers of its ``prefix`` nearest pivots, the nearest first."""
     half_norms = np.square(pivots).sum(axis=1) / 2

@@ -39,8 +39,10 @@ def test_recall_on_the_sample_embeddings(spark, large_dir):
     assert recall(nearest_neighbours(spark, large_dir), np.array([row["embedding"] for row in rows])) >= 0.95
 
 
-def test_recall_on_many_vectors_without_any_structure(table):
+@pytest.mark.parametrize("near_copies", [0, 4_000])
+def test_recall_on_many_vectors_without_structure_or_with_a_crowd(table, near_copies):
     matrix = np.random.default_rng(1).normal(size=(12_000, 48))
+    matrix[:near_copies] = matrix[0] + matrix[:near_copies] / 100
     vectors = table(list(enumerate(matrix.tolist())), "id bigint, vector array<double>")
     found = PermutationIndex.build(vectors).search(vectors.where("id % 100 = 0"), rows_per_tile=7_000)
     assert recall(found, matrix) >= 0.95
