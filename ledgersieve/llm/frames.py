@@ -59,3 +59,13 @@ def is_low_draw(draw: Column, wanted: int, total: Column) -> Column:
 def seeded_sample(rows: DataFrame, draw: Column, count: int) -> DataFrame:
     """The ``count`` rows with the lowest hash. Thinning them first keeps every task from sending as many."""
     return rows.where(is_low_draw(draw, count, F.lit(rows.count()))).orderBy(draw).limit(count)
+
+
+def salt_of_crowded_keys(rows: DataFrame, key: str) -> Column:
+    """0, but the number of the input partition for the thousand keys that are repeated most, if a thousand times.
+
+    Hashed in with the key, it spreads even equal rows, and leaves all others independent of the partitioning.
+    """
+    key_hash = F.xxhash64(column(key))
+    crowded = rows.groupBy(key_hash.alias("hash")).count().where("count >= 1000").orderBy(F.desc("count"), "hash")
+    return F.when(key_hash.isin([row["hash"] for row in crowded.take(1000)]), F.spark_partition_id()).otherwise(0)

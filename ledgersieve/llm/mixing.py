@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from ledgersieve.llm.flow import Pattern, Source, route_capacity
-from ledgersieve.llm.frames import column, other_columns
+from ledgersieve.llm.frames import column, other_columns, salt_of_crowded_keys
 from ledgersieve.operators.staging import collect_bounded, local_table
 
 # What a row costs in memory besides its text, in tokens.
@@ -85,9 +85,9 @@ def mix_sources(
     """Add ``taken_for``: for each copy of the document in the mix, the source that it counts for.
 
     Sources that cannot all be served come as near their ``targets`` as the shared documents allow. No
-    document is taken more than ``max_epochs`` times, and one of size 0 never. The choice depends on the
-    seed, the keys and the sizes, not on the partitioning. Every row is a document, also with a null or
-    repeated key. A column named ``taken_for`` is replaced.
+    document is taken more than ``max_epochs`` times, and one of size 0 never. Every row is a document,
+    also with a null or repeated key. The choice depends on the seed, the keys and the sizes, and on the
+    partitioning only if a key has a crowd of rows. A column named ``taken_for`` is replaced.
     """
     quotas = {source: round(target) for source, target in targets.items()}
     flows = route_capacity({pattern: stock.size for pattern, stock in stocks.items()}, quotas, max_epochs)
@@ -110,7 +110,7 @@ def mix_sources(
         F.struct(*other_columns(docs, ["taken_for"])).alias("row"),
         _pattern_key().alias("pattern"),
         _size().alias("size"),
-        F.xxhash64(F.lit(seed), column(key), _size()).alias("draw"),
+        F.xxhash64(F.lit(seed), column(key), _size(), salt_of_crowded_keys(docs, key)).alias("draw"),
     )
     return (
         rows.join(F.broadcast(local_table(docs.sparkSession, lot_counts, "pattern string, lots bigint")), "pattern")

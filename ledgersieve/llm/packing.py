@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.llm.frames import column, text_of
+from ledgersieve.llm.frames import column, salt_of_crowded_keys, text_of
 from ledgersieve.llm.tokens import ID_TYPE, token_ids
 
 # What a piece costs in memory besides its ids, as bytes of text.
@@ -60,38 +60,41 @@ def pack_documents(
 
     A piece has its document's key as ``doc_id``, the ``start`` and ``length`` of its ``ids`` among the
     ``doc_tokens``, a ``sequence_id`` and its ``offset`` there. A null or empty text is just ``end_id``.
-    Every row is a document, also with a null or repeated key, and other columns are left behind. Pieces of
-    equal length are placed in seeded order, so the result does not depend on the partitioning.
+    Every row is a document, also with a null or repeated key, and other columns are left behind. A row that is
+    given twice never meets itself in a sequence. Pieces of equal length are placed in seeded order, so the
+    result depends on the partitioning only if a key has a crowd of rows.
     """
     total = docs.agg(F.sum(F.zeroifnull(F.octet_length(column(text))) + _ROW_BYTES)).first()[0] or 1
     groups = -(-total // bytes_per_group)
 
     def pack(group: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
-        pieces = pieces.sort_by([("length", "descending"), ("draw", "ascending")]).drop_columns(["group", "draw"])
-        bins, offsets = np.array(first_fit(pieces["length"].to_pylist(), capacity)).T
-        sequence_ids = bins * groups + group[0].as_py()
-        return pieces.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
+        bins, offsets = _pack_group(pieces["length"].to_numpy(), pieces["draw"].to_numpy(), capacity)
+        placed = pieces.drop_columns(["group", "draw"]).append_column("sequence_id", [bins * groups + group[0].as_py()])
+        return placed.append_column("offset", [offsets])
 
     width = ID_TYPE.itemsize
+    ids, salt = token_ids(text_of(text), tokenizer_file, end_id), salt_of_crowded_keys(docs, key)
     pieces = (
-        docs.select(column(key).alias("doc_id"), token_ids(text_of(text), tokenizer_file, end_id).alias("ids"))
+        docs.select(column(key).alias("doc_id"), ids.alias("ids"), salt.alias("salt"))
         .selectExpr("*", f"length(ids) div {width} AS doc_tokens")
         .selectExpr("*", f"explode(sequence(0, doc_tokens - 1, {capacity})) AS start")
-        .selectExpr(
-            "doc_id",
-            "start",
-            f"least(doc_tokens - start, {capacity}) AS length",
-            f"substring(ids, int(start * {width} + 1), {capacity * width}) AS ids",
-            "doc_tokens",
-        )
-    )
-    schema = pieces.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset").schema
-    return (
-        pieces.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "start", "doc_tokens", "ids"))
-        .withColumn("group", F.pmod(F.xxhash64("draw"), groups))
-        .groupBy("group")
-        .applyInArrow(pack, schema)
+        .withColumn("ids", F.expr(f"substring(ids, int(start * {width} + 1), {capacity * width})"))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "start", "doc_tokens", "ids", "salt"))
+        .selectExpr("doc_id", "start", f"length(ids) div {width} AS length", "ids", "doc_tokens", "draw")
     )
+    schema = pieces.selectExpr("* EXCEPT (draw)", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset").schema
+    return pieces.withColumn("group", F.pmod(F.xxhash64("draw"), groups)).groupBy("group").applyInArrow(pack, schema)
+
+
+def _pack_group(lengths: np.ndarray, draws: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bin and offset of each piece. One with the draw of another is a repeat, and is packed with the repeats."""
+    decreasing = np.lexsort((draws, -lengths))
+    is_repeat = np.concatenate([[False], np.diff(draws[decreasing]) == 0])
+    bins, offsets = np.full_like(lengths, -1), np.zeros_like(lengths)
+    for pieces in (decreasing[~is_repeat], decreasing[is_repeat]):
+        own_bins, offsets[pieces] = np.array(first_fit(lengths[pieces].tolist(), capacity), int).reshape(-1, 2).T
+        bins[pieces] = own_bins + bins.max() + 1
+    return bins, offsets
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 2048) -> DataFrame:

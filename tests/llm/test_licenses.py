@@ -24,7 +24,8 @@ def base_digest(text):
 
 
 def test_base_phrases_are_found_wherever_their_words_follow_each_other(spark, documents, sample_dir, tmp_path):
-    tricky = ["cc by cc by cc", "CC_BY", "all\n\nRIGHTS--reserved", "all rights", "cc\xa0by", "écc by", "general public"]
+    tricky = ["cc by cc by cc", "CC_BY", "all\n\nRIGHTS--reserved", "all rights", "cc\xa0by", "écc by"]
+    tricky += ["general public"]
     tricky += ["GENERAL PUBLİC LICENSE", "all rights not reserved", "word " * 30_000 + "cc by", "cc by " * 3_000]
     texts = [*tricky, *tricky, *ODD_TEXTS, *(doc["text"] for doc in sample_rows(sample_dir, "documents"))]
     documents(texts).write.parquet(str(tmp_path / "documents.parquet"))

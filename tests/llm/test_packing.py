@@ -73,3 +73,13 @@ def test_the_sample_is_packed_without_gaps_and_with_little_padding(spark, sample
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
     assert max(filled.values()) <= 2048 and sum(filled.values()) > 0.99 * 2048 * len(filled)
+
+
+def test_repeated_rows_are_kept_apart_and_a_crowd_of_them_is_spread(spark, documents, tokenizer_dir):
+    def pack(docs):
+        return pack_documents(docs, f"{tokenizer_dir}/{TOKENIZER_FILE}", end_id=1, bytes_per_group=1_000)
+
+    docs = documents([prose(n, 10) for n in range(50)])
+    assert pack(docs.union(docs).coalesce(2)).select("doc_id", "sequence_id").distinct().count() == 100
+    crowd = pack(spark.range(0, 2_000, 1, 4).selectExpr("7L AS doc_id", "'' AS text"))
+    assert Counter(row["count"] for row in crowd.groupBy("sequence_id").count().collect()) == {1: 4, 499: 4}
