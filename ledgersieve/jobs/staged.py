@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.text import column_named, tab_separated
 from ledgersieve.operators.cleaning import cleaned_columns, remove_duplicates
-from ledgersieve.operators.skew import lookup
+from ledgersieve.operators.skew import lookup, use_all_cores
 from ledgersieve.operators.staged_files import LAYOUT_FILE, StagedFiles, checkable_rows
 from ledgersieve.operators.staging import stage
 from ledgersieve.operators.validation import bad_cells, judge_under
@@ -43,8 +43,7 @@ def apply_ruleset(
     passed = verdicts.where("outcome = 'processed'")
     passed = passed.select("source_file", result_path(F.col("source_file")).alias("_path"))
 
-    if ruleset.remove_duplicates:
-        rows = remove_duplicates(rows, columns)
+    rows = remove_duplicates(rows, columns) if ruleset.remove_duplicates else use_all_cores(rows, "row_id")
     cleaned = cleaned_columns(ruleset, columns)
     clean = workspace.table(f"{name}_clean").append(
         lookup(rows, passed, ["source_file"], spread_by="row_id")

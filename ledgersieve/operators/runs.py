@@ -84,7 +84,10 @@ def clean_chunks(processed: DataFrame, read: ChunkReader, rulebook: Rulebook) ->
     The chunks of a delivery follow each other within one task, ready to be written.
     """
     is_unchanged = F.isnull(F.assert_true(F.isnull("fault"), F.expr("file_name || ' changed after it was checked'")))
-    chunks = read(rulebook.attach(processed.drop("fault")), False).where(is_unchanged)
+    runs = processed.drop("fault", "violations", "response")
+    # Only a join by broadcast leaves chunks where they are.
+    chunks = rulebook.attach(read(runs, False)) if rulebook.is_local else read(rulebook.attach(runs), False)
+    chunks = chunks.where(is_unchanged)
     bound = computed_once(chunks, outputs=bind_recipes("result_columns", _locate_through_mapping))
     cleaned = F.transform("records", lambda cells: cleaned_cells(rulebook, "outputs", cells))
     return computed_once(bound, records=cleaned).select("delivery_id", *RESULT, "result_columns", "chunk_no", "records")

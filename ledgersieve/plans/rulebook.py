@@ -51,7 +51,7 @@ class Rulebook:
     def __init__(
         self, table: DataFrame, numbers: Mapping[Rule, int], before_fallible: Collection[Rule], is_local: bool
     ):
-        self.table, self._numbers, self._before_fallible, self._is_local = table, numbers, before_fallible, is_local
+        self.table, self._numbers, self._before_fallible, self.is_local = table, numbers, before_fallible, is_local
 
     @classmethod
     def of(cls, spark: SparkSession, rulesets: Mapping[int, Ruleset]) -> "Rulebook":
@@ -96,7 +96,7 @@ class Rulebook:
 
     def for_join(self, per_ruleset: DataFrame) -> DataFrame:
         """Something derived from the table, marked for broadcast if the table has fitted in one process."""
-        return F.broadcast(per_ruleset) if self._is_local else per_ruleset
+        return F.broadcast(per_ruleset) if self.is_local else per_ruleset
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Join rows with the table."""

@@ -17,7 +17,7 @@ def etl_gl_balances(
     spark: SparkSession, data_dir: str, *, workspace: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Check ledger balance files under one fixed ruleset, hold back the bad ones and clean the rest."""
-    rows = ledger_rows(spark, data_dir)
+    rows = read_table(spark, data_dir, "ledger_rows")
     clean = staged.apply_ruleset(rows, LEDGER_COLUMNS, GL_BALANCES, Workspace(spark, workspace, run_id), "gl_balances")
     return clean.select(
         "row_id", "source_file", *(name for name in LEDGER_COLUMNS if name in GL_BALANCES.named_columns)
