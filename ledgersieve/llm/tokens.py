@@ -1,6 +1,7 @@
 """Turn texts into token ids, held as little-endian unsigned 32-bit numbers in a binary column."""
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -11,13 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from ledgersieve.llm.arrays import NOT_BLANK, WordSplitter, bounds_of, ranges
+from ledgersieve.llm.arrays import NOT_BLANK, WordSplitter, bounds_of, ranges, utf8_bytes
 from ledgersieve.llm.frames import map_texts
 
 ID_TYPE = np.dtype("<u4")
 
 _MAX_KNOWN_WORDS = 1_000_000
 _WORDS_PER_CALL = 50
+# Making words plain can neither form nor break an added token of this shape.
+_BRACKETED = re.compile(r"[<\[][\w|/]+[>\]]")
 _PROBE = " It's  a\tSmall test,\n\nof 12 345\x0bcafés\x0c(and\r\nwords) . "
 
 
@@ -27,7 +30,7 @@ def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
     The file is a ``tokenizers`` definition. It is read here and travels with the job.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder_type = _WordEncoder if _ignores_blanks(definition) else _TextEncoder
+    encoder_type = _WordEncoder if _reads_plain_words(definition) else _TextEncoder
 
     def encode(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # A task has one core, so a pool of tokenizer threads would only spin.
@@ -50,6 +53,10 @@ class _TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
 
+    def added_tokens(self) -> list[str]:
+        """The strings that are recognized before a text is normalized."""
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
     def ids_of(self, text: str) -> list[int]:
         """The ids of one text."""
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -61,7 +68,7 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    """Encodes each distinct word once, for tokenizers that split at white space and drop it."""
+    """Encodes each distinct word once, for tokenizers that ignore case and white space and split off punctuation."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
@@ -74,7 +81,7 @@ class _WordEncoder(_TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._known) > _MAX_KNOWN_WORDS:
             self._forget()
-        words = self._split(texts)
+        words = self._split(_with_plain_words(texts))
         # The few words of the slice are hashed, and the many known ones only looked up.
         places = pc.index_in(self._known, words.vocabulary).fill_null(-1).to_numpy()
         entries = np.full(len(words.vocabulary), -1)
@@ -99,7 +106,20 @@ class _WordEncoder(_TextEncoder):
         self._known, self._ids, self._bounds = pa.array([], pa.large_string()), np.empty(0, ID_TYPE), bounds_of([])
 
 
-def _ignores_blanks(definition: str) -> bool:
-    """Whether the tokenizer gives a text the ids of its words, whatever white space lies between them."""
-    encoder = _TextEncoder(definition)
-    return encoder.ids_of(_PROBE) == [token for word in _PROBE.split() for token in encoder.ids_of(word)]
+def _with_plain_words(texts: pa.Array) -> pa.Array:
+    """The texts with ``word ,`` for ``Word,``, which leaves a third fewer distinct words. Only ASCII is touched."""
+    data, bounds = utf8_bytes(texts)
+    is_small = data - ord("a") < 26
+    initials = np.flatnonzero((data[:-2] <= ord(" ")) & (data[1:-1] - ord("A") < 26) & is_small[2:]) + 1
+    marks = np.flatnonzero(is_small[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))) + 1
+    plain = np.insert(data, marks, ord(" "))
+    plain[initials + marks.searchsorted(initials)] += ord("a") - ord("A")
+    bounds = bounds + marks.searchsorted(bounds)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(plain))
+
+
+def _reads_plain_words(definition: str) -> bool:
+    """Whether the tokenizer gives a text the ids of its plain words, one after the other."""
+    encoder, (plain,) = _TextEncoder(definition), _with_plain_words(pa.array([_PROBE])).to_pylist()
+    by_word = [token for word in plain.split() for token in encoder.ids_of(word)]
+    return encoder.ids_of(_PROBE) == by_word and all(map(_BRACKETED.fullmatch, encoder.added_tokens()))

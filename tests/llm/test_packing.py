@@ -31,8 +31,9 @@ def test_the_tree_finds_the_bin_that_a_scan_finds(count):
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_whole_text(documents, tokenizer_dir, name):
     chance = random.Random(0)
-    parts = [*"aAs'. \n\t\x0b\x1c\x85\xa0\u0301ΣİßＡ1日😀\x00", "<|endoftext|>", "'ll", "e\u0301"]
-    texts = [*ODD_TEXTS[1:], *("".join(chance.choices(parts, k=12)) for _ in range(500))]
+    parts = [*"aAs'. \n\t\x0b\x1c\x85\xa0\u0301ΣİßＡ1日😀\x00", "<|endoftext|>", "<|Endoftext|>", "'ll", "e\u0301"]
+    parts += [" Word", "word,", " J\u030c", " 'Re", "..."]
+    texts = [*ODD_TEXTS[1:], *("".join(chance.choices(parts, k=12)) for _ in range(2_000))]
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{name}")
     rows = documents(texts).coalesce(1).select("text", token_ids(F.col("text"), f"{tokenizer_dir}/{name}", 1))
     assert all(ids == whole_ids(tokenizer, text) for text, ids in rows.collect())
