@@ -58,11 +58,12 @@ def find_near_duplicates(
     copies = stage(_links_of_equal_sets(filled))
     originals = filled.join(broadcast_if_few(copies.selectExpr("a AS node"), copies.count()), "node", "left_anti")
 
-    members = stage(_neighbourhoods(originals, scheme))
-    wanted = stage(sketches.select("node", "row_hash").join(members, "node", "left_semi"))
-    texts = rows.join(broadcast_if_few(wanted, wanted.count()), "row_hash").dropDuplicates(["node"])
+    costs = sketches.selectExpr("node", "row_hash", f"n_shingles + {_ROW_SHINGLES} AS cost")
+    members = stage(_neighbourhoods(originals, scheme).join(costs, "node"))
+    wanted = broadcast_if_few(members.select("node", "row_hash").distinct(), members.count())
+    texts = rows.join(wanted, "row_hash").dropDuplicates(["node"])
     sets = stage(texts.select("node", F.inline(F.array(_sketch(scheme, with_set=True)))))
-    links = _links_in_neighbourhoods(members, sets, scheme, shingles_per_block)
+    links = _links_in_neighbourhoods(members.drop("row_hash"), sets, scheme, shingles_per_block)
 
     nodes = sketches.select("node", "doc_id", "row_hash", "n_shingles")
     nodes = stage(nodes.join(connected_components(copies.union(links)), "node", "left"))
@@ -82,9 +83,19 @@ def drop_near_duplicates(
     docs: DataFrame, scheme: MinHash = MinHash(), *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns. Rows equal in key and text stay once."""
-    kept = find_near_duplicates(docs, scheme, key=key, text=text).where("kept").select("row_hash")
-    rows = docs.select(F.struct("*").alias("row"), _row_hash(key, text)).dropDuplicates(["row_hash"])
-    return rows.join(kept.hint("merge"), "row_hash", "left_semi").select("row.*")
+    fates = stage(
+        find_near_duplicates(docs, scheme, key=key, text=text)
+        .groupBy("row_hash")
+        .agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+        .where("NOT kept OR rows > 1")
+    )
+    affected, repeated = fates.agg(F.count("*"), F.count_if("kept")).first()
+    rows = docs.select(F.struct("*").alias("row"), _row_hash(key, text))
+    kept = rows.join(broadcast_if_few(fates, affected), "row_hash", "left_anti")
+    if repeated:
+        repeats = rows.join(broadcast_if_few(fates.where("kept"), repeated), "row_hash", "left_semi")
+        kept = kept.union(repeats.dropDuplicates(["row_hash"]))
+    return kept.select("row.*")
 
 
 def _row_hash(key: str, text: str) -> Column:
@@ -144,7 +155,6 @@ def _neighbourhoods(sketches: DataFrame, scheme: MinHash) -> DataFrame:
 
 def _links_in_neighbourhoods(members: DataFrame, sets: DataFrame, scheme: MinHash, block_size: int) -> DataFrame:
     """Links that connect all linked nodes with a common head, from tasks that hold about two blocks at most."""
-    members = stage(members.join(sets.selectExpr("node", f"n_shingles + {_ROW_SHINGLES} AS cost"), "node"))
     sizes = members.groupBy("head").agg(F.ceil(F.sum("cost") / block_size).alias("blocks"))
     crowded = stage(sizes.where("blocks > 1"))
     crowded = broadcast_if_few(crowded, crowded_count := crowded.count())
