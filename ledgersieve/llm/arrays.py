@@ -19,7 +19,7 @@ _CODE_POINTS = 0x110000
 
 def in_steps(texts: pa.Array) -> Iterator[pa.Array]:
     """Non-null texts in consecutive, non-empty slices of about ``BYTES_PER_STEP``."""
-    step = np.cumsum(pc.binary_length(texts).to_numpy()) // BYTES_PER_STEP
+    step = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // BYTES_PER_STEP
     for start, end in pairwise([*np.flatnonzero(np.diff(step, prepend=-1)), len(texts)]):
         yield texts[start:end]
 

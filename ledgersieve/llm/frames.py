@@ -3,14 +3,16 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersieve.llm.arrays import in_steps
+from ledgersieve.llm.arrays import BYTES_PER_STEP, in_steps
 
 # Up to this many rows of a few numbers each, some tens of megabytes, are broadcast.
 MAX_BROADCAST_ROWS = 500_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def column(name: str) -> Column:
     """The column of that name, whatever characters the name holds."""
@@ -25,8 +27,12 @@ def text_of(name: str) -> Column:
 def map_texts(text: Column, work: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str) -> Column:
     """What ``work`` makes of each text. It runs once per task, on slices of bounded size.
 
-    Only the text goes to Python; the other columns of the row stay in the JVM.
+    Only the text goes to Python; the other columns of the row stay in the JVM. Unless the session has a limit
+    of its own, it is given one for the bytes in a batch, since both sides hold several copies of each.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 2 * BYTES_PER_STEP)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from work(texts for batch in batches for texts in in_steps(batch))
