@@ -12,8 +12,11 @@ from ledgersieve.operators.matching import with_own_setting
 from ledgersieve.operators.staging import computed_once, stage
 
 _WORD = r"\p{L}{2,}+"
-_LONG_NUMBER = r"[0-9.]{6,}+"
-_ACCOUNT_RANGE = r"^0*+([1-9][0-9])[0-9]{4}$"
+_NUMBER = r"[0-9.]{4,}+"
+_WHOLE_NUMBER = r"^0*+([1-9][0-9]{3,}+)$"
+
+# Accounts may have any number of digits. They are taken to be a file's widest whole numbers.
+_ACCOUNT_RANGES = "array_distinct(transform(filter(numbers, number -> length(number) = widest), n -> left(n, 2)))"
 
 # How much a token of each kind counts. Words come in crowds that mostly tell the sender's ERP and
 # wording, whereas the leading digits of the accounts tell the ledger. The mix of account classes
@@ -51,7 +54,8 @@ def _with_tokens(files: DataFrame) -> DataFrame:
 
     first_line = F.regexp_extract("file_text", r"^[\r\n]*+[^\r\n]*+", 0)
     body = F.substr("file_text", F.length(first_line) + 1)
-    ranges = found(body, _LONG_NUMBER, lambda number: F.regexp_extract(number, _ACCOUNT_RANGE, 1))
+    numbers = found(body, _NUMBER, lambda number: F.regexp_extract(number, _WHOLE_NUMBER, 1))
+    files = computed_once(computed_once(files, numbers=numbers), widest=F.array_max(F.transform("numbers", F.length)))
     classes = F.expr("array_join(sort_array(array_distinct(transform(ranges, range -> left(range, 1)))), '')")
     tokens = F.struct(
         F.array(F.md5(F.lower(first_line))).alias("header"),
@@ -61,7 +65,7 @@ def _with_tokens(files: DataFrame) -> DataFrame:
         F.col("ranges").alias("range"),
         F.array(classes).alias("classes"),
     )
-    return computed_once(computed_once(files, ranges=ranges), tokens=tokens)
+    return computed_once(computed_once(files, ranges=F.expr(_ACCOUNT_RANGES)), tokens=tokens)
 
 
 def _weighted(examples: DataFrame, key: str) -> DataFrame:
