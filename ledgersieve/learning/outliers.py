@@ -21,8 +21,8 @@ TRAITS = {
 # The files that a file is compared with. A client's feeds of one file type are told apart by ruleset.
 _PEERS = {"of_feed": [*FEED, "ruleset_id"], "of_type": ["dest_file_id"]}
 
-# With fewer accepted files a feed has no normal of its own, and is compared with its file type.
-MIN_FEED_FILES = 3
+# How far a feed's own normal counts against that of its file type: not at all for one file, nearly alone for ten.
+_FEED_WEIGHT = "1 - 2 / (2 + pow(of_feed.files - 1, 2))"
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
@@ -48,13 +48,17 @@ def score_files(files: StagedFiles) -> DataFrame:
     compared = measured
     for name, keys in _PEERS.items():
         compared = lookup(compared, _normals(measured, keys, name), keys, spread_by="source_file")
+
+    def normal(figure: str) -> str:
+        return f"(weight * of_feed.{figure} + (1 - weight) * of_type.{figure})"
+
     deviations = ", ".join(
-        f"""struct(abs({measure} - normal.{trait}.median) / greatest(normal.{trait}.spread, {least}) AS score,
-                   '{trait}' AS reason)"""
+        f"""struct(abs({measure} - {normal(f"{trait}.median")}) / greatest({normal(f"{trait}.spread")}, {least})
+                   AS score, '{trait}' AS reason)"""
         for trait, (measure, least) in TRAITS.items()
     )
     scored = (
-        compared.withColumn("normal", F.expr(f"IF(of_feed.files >= {MIN_FEED_FILES}, of_feed, of_type)"))
+        compared.withColumn("weight", F.expr(_FEED_WEIGHT))
         .withColumn("worst", F.expr(f"greatest({deviations})"))
         .selectExpr(*measured.columns, "of_feed.files AS feed_files", "worst.*", "-worst.score AS order")
     )
