@@ -127,7 +127,7 @@ class Table:
                 rows.write.parquet(folder.path)
                 return
             rows.withColumn("part", self._part).hint("rebalance", "part").write.partitionBy("part").parquet(folder.path)
-            if not any(map(_PART.fullmatch, folder.names())):
+            if not self._part_folders(folder.path):
                 rows.limit(0).write.parquet((folder / _NO_PART).path)
 
         return self.read([self.commit(write)], rows.schema)
@@ -160,15 +160,15 @@ class Table:
     def folders(self, parts: Container[int] | None, with_this_run: bool = True) -> list[tuple[str, int, str]]:
         """The run id, part and path of each folder of rows, oldest first. A table without parts has only part 0."""
         own_id = self._workspace.run_id
-        commits = takewhile(lambda commit: with_this_run or commit[0] != own_id, self.commits().items())
-        if self._part is None:
+        commits = list(takewhile(lambda commit: with_this_run or commit[0] != own_id, self.commits().items()))
+        if not (commits and self._part_folders(commits[0][1])):
             return [(run_id, 0, path) for run_id, path in commits]
-        return [
-            (run_id, int(name["number"]), f"{path}/{name.string}")
-            for run_id, path in commits
-            for name in map(_PART.fullmatch, Folder(self._workspace.spark, path).names())
-            if name and (parts is None or int(name["number"]) in parts)
-        ]
+        stored = ((run_id, *part) for run_id, path in commits for part in self._part_folders(path).items())
+        return [(run_id, part, path) for run_id, part, path in stored if parts is None or part in parts]
+
+    def _part_folders(self, commit: str) -> dict[int, str]:
+        names = map(_PART.fullmatch, Folder(self._workspace.spark, commit).names())
+        return {int(name["number"]): f"{commit}/{name.string}" for name in names if name}
 
     def _commit_names(self) -> list[re.Match]:
         return [match for name in self._folder.names() if (match := _COMMIT.fullmatch(name))]

@@ -1,6 +1,6 @@
 """Process files and requests as they arrive, each batch under the configuration then in force."""
 
-import time
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ def watch_inbox_folders(root: str, tables: CurrentTables, workspace: Workspace,
         watch_inbox(follow_files(spark, folder.path, "inbox_files", recursiveFileLookup=True), tables, workspace)
         if every is None:
             return
-        time.sleep(spark.range(1).select(F.expr(f"INTERVAL {every}")).first()[0].total_seconds())
+        sleep(spark.range(1).select(F.expr(f"INTERVAL {every}")).first()[0].total_seconds())
 
 
 def serve_requests(

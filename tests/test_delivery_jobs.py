@@ -5,11 +5,16 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
+from ledgersieve.jobs.inbox import Inbox
+from ledgersieve.plans.feeds import Configuration
 from ledgersieve.queries import inbox, requests, streams
 from ledgersieve.reports.run_history import error_hotspots
 from ledgersieve.sinks import out_folders
+from ledgersieve.sources.current import CurrentTables
 from ledgersieve.sources.delimited import NO_HEADER, NOT_UTF8
+from ledgersieve.sources.folders import read_inbox_folders
 from tests.brute_force import deliveries as model
 from tests.feeds import CONFIGURATION, delivery
 from tests.support import (
@@ -100,6 +105,33 @@ def test_a_file_that_is_sent_again_to_watched_folders_runs_once_more(spark, data
     assert watch() == watch() == (3, {path: "account\ttext\n0000000003\t\n"})
 
 
+def test_watched_folders_are_polled_at_the_interval(spark, data_dir, tmp_path, workspace, monkeypatch):
+    folder, pauses = tmp_path / "inbox" / "1" / "11", []
+
+    def deliver_and_then_stop(seconds):
+        pauses.append(seconds)
+        if len(pauses) > 1:
+            raise InterruptedError
+        (folder / "GL.txt").write_text("Acct\n3")
+
+    folder.mkdir(parents=True)
+    monkeypatch.setattr("ledgersieve.streaming.deliveries.sleep", deliver_and_then_stop)
+    options = {"inbox_root": str(tmp_path / "inbox"), "every": "2 minutes", "workspace": workspace.folder.path}
+    with pytest.raises(InterruptedError):
+        streams.stream_inbox(spark, data_dir, **options)
+    assert pauses == [120, 120] and list(stored_texts(workspace, "out")) == ["1/11/GL.txt"]
+
+
+def test_a_file_that_changes_after_its_checks_is_not_published(spark, data_dir, inbox_root, workspace):
+    config = Configuration.of(CurrentTables(spark, data_dir, None))
+    job = Inbox(read_inbox_folders(spark, inbox_root), config, workspace)
+    verdicts = job.judge(job.runs())
+    Path(inbox_root, *PUBLISHED).write_text("Acct|Text\n|unchecked")
+    with pytest.raises(PySparkException, match="changed after it was checked"):
+        job.publish(verdicts)
+    assert not stored_texts(workspace, "out")
+
+
 def test_log_ids_stay_unique_over_the_given_log_and_all_jobs(spark, data_dir, workspace):
     inbox.process_inbox_files(spark, data_dir, **into(workspace))
     add_rows(data_dir, "run_log", [{"etl_id": 500}])

@@ -80,3 +80,13 @@ def test_routing_fills_every_table_once_and_leaves_nothing_behind(spark, workspa
         tables = workspace.route(rows, F.col("key"), ["a", "b", "c"])
     assert {name: rows_of(table) for name, table in tables.items()} == {"a": [("a", 1)], "b": [("b", 2)], "c": []}
     assert workspace.folder.names() == ["a", "b", "c"]
+
+
+def test_only_a_crowded_part_is_compacted_and_readers_need_not_know_the_parts(spark, workspace, monkeypatch):
+    monkeypatch.setattr(workspace_module, "MAX_LIVE_COMMITS", 2)
+    for run_id, values in enumerate([{"a": 1, "bb": 1}, {"a": 2}, {"c": 3}]):
+        workspace.for_run(f"r{run_id}").keyed_table("t", ["key"], F.length("key")).upsert(pairs(spark, **values))
+    rows = workspace.keyed_table("t", ["key"]).read()
+    assert_same_rows(rows, [("a", 2), ("bb", 1), ("c", 3)])
+    folders = {(Path(file).parts[-3].split("-", 1)[1], Path(file).parts[-2]) for file in rows.inputFiles()}
+    assert folders == {("compaction-r2", "part=1"), ("r0", "part=2")}
