@@ -12,7 +12,7 @@ import regex
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 # Tasks work on this much text at a time, or on one text if it is longer.
-BYTES_PER_STEP = 2 << 20
+BYTES_PER_STEP = 1 << 20
 
 _CODE_POINTS = 0x110000
 

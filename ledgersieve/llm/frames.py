@@ -35,7 +35,9 @@ def map_texts(text: Column, work: Callable[[Iterator[pa.Array]], Iterator[pa.Arr
         settings.set(_BATCH_BYTES, 2 * BYTES_PER_STEP)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from work(texts for batch in batches for texts in in_steps(batch))
+        for result in work(texts for batch in batches for texts in in_steps(batch)):
+            yield result
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type)(text)
 
