@@ -24,6 +24,11 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column(name), F.lit("")))
 
 
+def wide_hash(*names: str) -> Column:
+    """128 bits of the named columns, so that no two different rows of any corpus share them."""
+    return F.struct(*(F.xxhash64(F.lit(half), *map(column, names)).alias(half) for half in ("high", "low")))
+
+
 def map_texts(text: Column, work: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str) -> Column:
     """What ``work`` makes of each text. It runs once per task, on slices of bounded size.
 

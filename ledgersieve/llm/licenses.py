@@ -5,7 +5,8 @@ votes for its diagonal: its place in the text less its place in the template. A
 votes on one diagonal, and an insertion or deletion moves the rest to a neighbouring one. Neighbours are
 merged into spans, and each span with enough votes is compared with its template.
 
-All of it is Spark expressions. Of the words, only those that hit a template are ever shuffled.
+All of it is Spark expressions. A diagonal takes along as many words as its template can cover, so spans are
+compared without going back to the texts. A text is shuffled only if the caller keeps it in the result.
 """
 
 import re
@@ -15,11 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgersieve.llm.frames import broadcast_if_few, column, other_columns, with_fields
+from ledgersieve.functions.text import ascii_lower
+from ledgersieve.llm.frames import broadcast_if_few, column, other_columns, wide_hash, with_fields
 from ledgersieve.llm.license_templates import TEMPLATES, Template
 from ledgersieve.operators.staging import local_table, stage
 
 GRAM_WORDS = 3
+# Texts are read in overlapping passages that start this far apart, so that no row of a gram holds a long text.
+PASSAGE_WORDS = 512
 
 # The same words for Python and for Java, which tests its named classes several times faster than ranges.
 _WORD = r"[0-9A-Za-z\x80-\U0010FFFF]+"
@@ -36,6 +40,7 @@ def scan_licenses(
     *,
     max_drift: int = 6,
     min_similarity: float = 0.8,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add ``n_words`` and the ``licenses`` found in each whole text, in order of place.
 
@@ -43,44 +48,45 @@ def scan_licenses(
     and a ``similarity``: one less the share of characters to edit. Words are runs of anything but ASCII
     punctuation and white space, with A to Z in lower case. Diagonals up to ``max_drift`` words apart are
     merged. Findings may overlap. A null or empty text has no words. Every row is scanned, repeated ones too,
-    and columns of the two names are replaced.
+    and columns of the two names are replaced. Without ``keep_text``, the result lacks the text.
     """
     lengths = [len(re.findall(_WORD, template.text)) for template in templates]
     if not (lengths and all(lengths)):
         raise ValueError("a scan needs templates, and each of them a word")
+    left_out = ["n_words", "licenses"] + ([] if keep_text else [text])
     rows = docs.select(
-        F.struct(*other_columns(docs, ["n_words", "licenses"])).alias("row"),
+        F.struct(*other_columns(docs, left_out)).alias("row"),
         F.coalesce(column(text), F.lit("")).alias("text"),
-        F.xxhash64(column(text)).alias("text_hash"),
+        wide_hash(text).alias("text_hash"),
     )
     sizes = sorted({min(length, GRAM_WORDS) for length in lengths})
     places = _template_places(docs.sparkSession, templates, lengths, sizes, max_drift)
-    spans = stage(_elect_spans(_grams(rows, "text_hash", sizes).join(F.broadcast(places), ["size", "gram"])))
-
-    # A text has no more spans than words for each template.
-    span = F.struct("first_word", "n_words", "template")
-    by_text = spans.groupBy("text_hash").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    rows = with_fields(rows.join(broadcast_if_few(by_text, spans.count()), "text_hash", "left"), words=_words("text"))
-    compared = F.transform("spans", lambda span: _compared(span, templates))
-    findings = F.filter(compared, lambda found: found["similarity"] >= min_similarity)
-    results = {"n_words": F.size("words").cast("bigint"), "licenses": F.coalesce(findings, F.array())}
-    return rows.withColumns(results).select("row.*", *results)
+    hits = _grams(rows, "text_hash", sizes, max(lengths) + max_drift).join(F.broadcast(places), ["size", "gram"])
+    findings = _compared(_elect_spans(hits), templates).where(F.col("similarity") >= min_similarity)
+
+    # A text has no more findings than words for each template. They are staged because adaptive execution
+    # splits a crowd of copies only in a join whose sides both come straight from a shuffle.
+    finding = F.struct("first_word", "n_words", "template", "label", "similarity")
+    by_text = stage(findings.groupBy("text_hash").agg(F.sort_array(F.collect_list(finding)).alias("licenses")))
+    found = by_text.agg(F.sum(F.size("licenses"))).first()[0] or 0
+    return (
+        rows.select("row", "text_hash", F.size(_words("text")).cast("bigint").alias("n_words"))
+        .join(broadcast_if_few(by_text, found), "text_hash", "left")
+        .select("row.*", "n_words", F.coalesce("licenses", F.array()).alias("licenses"))
+    )
 
 
-def _compared(span: Column, templates: Sequence[Template]) -> Column:
-    """The span with its template's ``label``, and the ``similarity`` of its ``words``, null if they cannot count."""
+def _compared(spans: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """Add the ``label`` of each span's template, and the ``similarity`` of its ``wording``, null if it cannot count."""
 
     def of_template(values: list[str | None]) -> Column:
-        return F.lit(values).cast("array<string>")[span["template"]]
+        return F.lit(values).cast("array<string>")[F.col("template")]
 
-    label = of_template([template.label for template in templates])
-    wording = of_template([_spelling(template.text) for template in templates])
+    found, wording = F.col("wording"), of_template([_spelling(template.text) for template in templates])
     key = of_template([template.key and f" {_spelling(template.key)} " for template in templates])
-    words = F.array_join(F.slice("words", span["first_word"] + 1, span["n_words"]), " ")
-    found = F.translate(words, string.ascii_uppercase, string.ascii_lowercase)
     closeness = 1 - F.levenshtein(found, wording) / F.greatest(F.length(found), F.length(wording))
     similarity = F.when(found == wording, 1.0).when(F.contains(F.format_string(" %s ", found), key), closeness)
-    return span.withField("label", label).withField("similarity", similarity)
+    return with_fields(spans, label=of_template([template.label for template in templates]), similarity=similarity)
 
 
 def _spelling(text: str) -> str:
@@ -91,20 +97,23 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_JAVA_WORD), 0)
 
 
-def _grams(rows: DataFrame, kept: str, sizes: list[int]) -> DataFrame:
+def _grams(rows: DataFrame, kept: str, sizes: list[int], overlap: int) -> DataFrame:
     """The hash, as ``gram``, of the run of each ``size`` that starts at each ``place`` of ``text``.
 
-    Full lower-casing is much faster than that of A to Z alone. It keeps the places and can only add votes.
+    Each has the ``words`` of its passage, which reaches ``overlap`` words into the next.
     """
-    shifted = (F.slice("words", shift + 1, F.size("words")).alias(f"word_{shift}") for shift in range(sizes[-1]))
+    starts = F.sequence(F.lit(0), F.size("words"), F.lit(PASSAGE_WORDS))
+    passages = F.transform(starts, lambda start: F.slice("words", start + 1, PASSAGE_WORDS + overlap))
+    shifted = (F.slice("words", shift + 1, PASSAGE_WORDS).alias(f"word_{shift}") for shift in range(sizes[-1]))
     grams = (
         F.struct(F.lit(size).alias("size"), F.xxhash64(*(f"run.word_{shift}" for shift in range(size))).alias("gram"))
         for size in sizes
     )
     return (
-        rows.select(kept, _words(F.lower("text")).alias("words"))
-        .select(kept, F.posexplode(F.arrays_zip(*shifted)).alias("place", "run"))
-        .select(kept, "place", F.inline(F.array(*grams)))
+        rows.select(kept, _words(ascii_lower("text")).alias("words"))
+        .select(kept, F.posexplode(passages).alias("passage", "words"))
+        .select("*", F.posexplode(F.arrays_zip(*shifted)).alias("offset", "run"))
+        .select(kept, "words", F.expr(f"passage * {PASSAGE_WORDS} + offset AS place"), F.inline(F.array(*grams)))
     )
 
 
@@ -120,21 +129,27 @@ def _template_places(
         rows.append({"text": template.text, "rules": (number, size, grams, drift, quorum)})
     schema = "text string, rules struct<template int, size int, grams int, drift int, quorum double>"
     return (
-        _grams(local_table(spark, rows, schema).coalesce(1), "rules", sizes)
+        _grams(local_table(spark, rows, schema).coalesce(1), "rules", sizes, GRAM_WORDS)
         .where("size = rules.size AND place < rules.grams")
-        .selectExpr("size", "gram", "place AS template_place", "rules.template", "rules.drift", "rules.quorum")
+        .selectExpr("gram", "place AS template_place", "rules.*")
     )
 
 
 def _elect_spans(hits: DataFrame) -> DataFrame:
-    """The spans of the bands of neighbouring diagonals in which enough places of the template were hit."""
+    """The span and ``wording`` of each band of neighbouring diagonals in which enough of the template was hit.
+
+    The first hits of neighbours are less than a template and the drift apart. So that many words from the first
+    hit of each diagonal cover the whole span.
+    """
     by_diagonal = Window.partitionBy("text_hash", "template").orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > F.col("drift")
+    up_to_next = "(part, number) -> slice(part.words, 1, coalesce(get(parts, number + 1).start, end) - part.start)"
     return (
-        hits.groupBy("text_hash", "template", "drift", "quorum", F.expr("place - template_place AS diagonal"))
+        hits.withColumn("words", F.expr(f"slice(words, place % {PASSAGE_WORDS} + 1, grams + size - 1 + drift)"))
+        .groupBy("text_hash", "template", "drift", "quorum", F.expr("place - template_place AS diagonal"))
         .agg(
             F.expr("collect_set(template_place) AS votes"),
-            F.expr("min(place) AS start"),
+            F.expr("min(struct(place AS start, words)) AS part"),
             F.expr("max(place + size) AS end"),
         )
         .withColumn("is_apart", is_apart)
@@ -142,9 +157,15 @@ def _elect_spans(hits: DataFrame) -> DataFrame:
         .groupBy("text_hash", "template", "quorum", "band")
         .agg(
             F.expr("size(array_distinct(flatten(collect_list(votes)))) AS votes"),
-            F.expr("min(start) AS first_word"),
-            F.expr("max(end) - min(start) AS n_words"),
+            F.expr("sort_array(collect_list(part)) AS parts"),
+            F.expr("max(end) AS end"),
         )
         .where("votes >= quorum")
-        .select("text_hash", "template", "first_word", "n_words")
+        .selectExpr(
+            "text_hash",
+            "template",
+            "parts[0].start AS first_word",
+            "end - parts[0].start AS n_words",
+            f"array_join(flatten(transform(parts, {up_to_next})), ' ') AS wording",
+        )
     )

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.llm.arrays import NOT_BLANK, WordSplitter
-from ledgersieve.llm.frames import broadcast_if_few, column, map_texts, text_of
+from ledgersieve.llm.frames import broadcast_if_few, column, map_texts, text_of, wide_hash
 from ledgersieve.llm.minhash import MinHash
 from ledgersieve.operators.components import connected_components
 from ledgersieve.operators.skew import lookup
@@ -49,7 +49,7 @@ def find_near_duplicates(
     is null or has no word is linked with nothing. Every row is a document, also with a repeated or null key;
     null counts as the largest. ``row_hash`` identifies key and text. Other columns are left behind.
     """
-    rows = docs.select(column(key).alias("doc_id"), column(text).alias("text"), _row_hash(key, text))
+    rows = docs.select(column(key).alias("doc_id"), column(text).alias("text"), wide_hash(key, text).alias("row_hash"))
     sketch = _sketch(scheme, with_set=False)
     sketches = stage(
         rows.select("doc_id", "row_hash", F.inline(F.array(sketch))).withColumn("node", F.monotonically_increasing_id())
@@ -90,7 +90,7 @@ def drop_near_duplicates(
         .where("NOT kept OR rows > 1")
     )
     affected, repeated = fates.agg(F.count("*"), F.count_if("kept")).first()
-    rows = docs.select(F.struct("*").alias("row"), _row_hash(key, text))
+    rows = docs.select(F.struct("*").alias("row"), wide_hash(key, text).alias("row_hash"))
     kept = rows.join(broadcast_if_few(fates, affected), "row_hash", "left_anti")
     if repeated:
         repeats = rows.join(broadcast_if_few(fates.where("kept"), repeated), "row_hash", "left_semi")
@@ -98,12 +98,6 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _row_hash(key: str, text: str) -> Column:
-    """128 bits, so that no two different rows of any corpus share one."""
-    halves = (F.xxhash64(F.lit(half), column(key), column(text)).alias(half) for half in ("high", "low"))
-    return F.struct(*halves).alias("row_hash")
-
-
 def _sketch(scheme: MinHash, with_set: bool) -> Column:
     """The size and ``signature`` of the set of ``text``, and as ``content`` the set or else its fingerprint."""
 

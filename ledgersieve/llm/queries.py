@@ -203,7 +203,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes, and where the three base phrases stand in it."""
-    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), keep_text=False)
     base = F.filter("licenses", lambda found: found["template"] < len(BASE_PHRASES))
     return scanned.withColumn("base", base).selectExpr(
         "doc_id",

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgersieve.llm import frames
 from ledgersieve.llm.license_templates import TEMPLATES, Template
-from ledgersieve.llm.licenses import scan_licenses
+from ledgersieve.llm.licenses import PASSAGE_WORDS, scan_licenses
 from ledgersieve.llm.queries import license_labels
 from tests.llm.samples import ODD_TEXTS, by_id, prose, sample_rows
+from tests.support import session_settings
 
 PHRASES = {b"cc by": "cc-by", b"general public license": "gpl", b"all rights reserved": "reserved"}
 NOTICES = {template.label: template.text for template in TEMPLATES if template.key}
@@ -54,6 +55,30 @@ def test_altered_notices_are_joined_across_diagonals(documents, monkeypatch, bro
     assert 0.8 < rows[0].licenses[0].similarity < 1
 
 
+def test_a_notice_is_found_alike_wherever_a_passage_ends(documents):
+    altered = NOTICES["mit"].replace("any person", "any natural or legal person").replace("associated ", "")
+    places = [0, *range(PASSAGE_WORDS - 35, PASSAGE_WORDS + 2), 3 * PASSAGE_WORDS - 10]
+    rows = by_id(scan_licenses(documents([f"{prose(place, place)} {altered}" for place in places])))
+    (at_start,) = rows[0].licenses
+    assert [rows[n].licenses for n in range(len(places))] == [[(place, *at_start[1:])] for place in places]
+
+
+def test_without_broadcasts_no_text_is_shuffled_and_a_crowd_of_copies_is_split(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    docs = spark.range(30_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 'text ' || id, 'CC BY') AS text")
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, small_tasks):
+        scanned = scan_licenses(docs, keep_text=False)
+        assert sum(len(row.licenses) for row in scanned.collect()) == 20_000
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true)" in plan
+    assert scanned.columns == ["id", "n_words", "licenses"] and not re.search(r"\btext#", plan.split("Exchange")[0])
+
+
 def test_own_templates_repeated_rows_and_clashing_columns(documents):
     docs = documents(["Strictly PROPRIETARY.", None])
     docs = docs.withColumns({name: F.lit("old") for name in ("row", "words", "n_words", "Licenses")})
