@@ -12,6 +12,7 @@ import json
 from collections import Counter
 from collections.abc import Mapping
 from fractions import Fraction
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,6 +29,9 @@ _ROW_TOKENS = 100
 # A quota that is missed by no more than this share is not worth repeating a document for.
 _TOLERANCE = 0.01
 
+# The size of a document, and the sources that it has been taken for.
+_Document = tuple[int, list[Source]]
+
 
 class Stock(NamedTuple):
     """What the documents of one membership pattern add up to. ``key`` is the pattern as Spark spells it."""
@@ -126,17 +130,30 @@ def _fill_quotas(sizes: list[int], quotas: Mapping[Source, int], max_epochs: int
     taken_for: list[list[Source]] = [[] for _ in sizes]
     usable = [(size, uses) for size, uses in zip(sizes, taken_for) if size]
     for source, quota in quotas.items():
-        gap = quota
+        gap, picks = quota, []
         for epoch in range(max_epochs):
             for size, uses in usable:
                 if len(uses) == epoch and size <= gap:
                     uses.append(source)
+                    picks.append((size, uses))
                     gap -= size
             if gap <= _TOLERANCE * quota and any(len(uses) <= epoch for _, uses in usable):
                 break
         else:
-            # Nothing else fits, but overshooting with the smallest spare document may come nearer.
-            spare = [(size, uses) for size, uses in usable if len(uses) < max_epochs and size < 2 * gap]
-            if spare:
-                min(spare, key=lambda document: document[0])[1].append(source)
+            if spare := [(size, uses) for size, uses in usable if len(uses) < max_epochs]:
+                _trade(min(spare, key=itemgetter(0)), picks, source, gap)
     return taken_for
+
+
+def _trade(spare: _Document, picks: list[_Document], source: Source, gap: int) -> None:
+    """Take a document that is larger than the gap and give back the latest picks for it, if that comes nearer."""
+    spare_size, spare_uses = spare
+    excess, given_back = spare_size - gap, []
+    for size, uses in reversed(picks):
+        if size <= excess:
+            given_back.append(uses)
+            excess -= size
+    if excess < gap:
+        spare_uses.append(source)
+        for uses in given_back:
+            uses.remove(source)

@@ -64,6 +64,12 @@ def test_shared_documents_go_where_they_spare_repetition(table):
     assert mix(docs.repartition(5), 0) == mixed != mix(docs, 1)
 
 
+def test_short_documents_make_way_for_a_long_one_that_the_target_needs(table):
+    docs = table([(n, ["a"], size) for n, size in enumerate([1000, 100, 100, 50])], SCHEMA)
+    mixed = mix_sources(docs, take_stock(docs), {"a": 2250}).collect()
+    assert {row.doc_id: len(row.taken_for) for row in mixed} == {0: 2, 1: 1, 2: 1, 3: 1}
+
+
 def test_odd_rows_and_clashing_columns(table):
     rows = [(None, ["a"], 5), (1, ["a"], 5), (1, ["a"], 5), (2, None, 9), (3, ["a"], None), (4, ["b"], 0), (5, [], -1)]
     docs = table([*rows, (6, ["c"], 10**10)], SCHEMA).withColumns({n: F.lit("old") for n in ("row", "taken_for")})
@@ -84,4 +90,4 @@ def test_every_sample_source_comes_near_its_target(spark, sample_dir):
     targets = {row.source: row.target for row in rows.values()}
     assert all(row.source_size == sizes[row.source] and row.target <= 2 * row.source_size for row in rows.values())
     assert sum(targets.values()) == pytest.approx(1.5 * sizes.total())
-    assert dict(taken) == pytest.approx(targets, rel=0.05)
+    assert dict(taken) == pytest.approx(targets, rel=0.02)
