@@ -6,16 +6,17 @@ that weigh the focus by its context: negation, reported speech, and whether the
 A clause weighs the sum over all its occurrences.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 import regex
 
 from ledgersieve.llm.transducers import Arc, Transducer
 
-WORD, INSULT, HARM, INTENT, TARGET, NEGATION, REPORT, QUOTE, PAUSE, FOCUS = SYMBOLS = (
-    "word insult harm intent target negation report quote pause focus".split()
+# An object is a target that cannot be the subject, and so may stand far ahead of its verb.
+WORD, INSULT, HARM, INTENT, TARGET, OBJECT, NEGATION, REPORT, QUOTE, PAUSE, FOCUS = SYMBOLS = (
+    "word insult harm intent target object negation report quote pause focus".split()
 )
 
 # A lexicon entry that ends with this mark stands for every longer word that starts with it.
@@ -30,23 +31,56 @@ NEGATED_WEIGHT = 0.1
 REPORTED_WEIGHT = 0.3
 UNADDRESSED_WEIGHT = 0.5
 
-# English words and marks by the part that they play in the grammar.
+# The words of each language by the part that they play in the grammar.
 _ROLES = {
-    TARGET: "you your yours yourself yourselves u ur ya him her them",
-    NEGATION: "not no never nobody neither nor hardly cannot",
-    REPORT: "said says told called calls calling wrote writes claimed claims shouted quoted reported according",
-    INTENT: "will ll shall gonna going should must wanna want hope",
-    HARM: "kill murder shoot stab strangle hurt beat punch burn hang destroy torture",
-    QUOTE: '" “ ” „ « »',
-    PAUSE: ", : but",
+    "en": {
+        TARGET: "you your yours yourself yourselves u ur ya him her them",
+        NEGATION: "not no never nobody neither nor hardly cannot",
+        REPORT: "said says told called calls calling wrote writes claimed claims shouted quoted reported according",
+        INTENT: "will ll shall gonna going should must wanna want hope",
+        HARM: "kill murder shoot stab strangle hurt beat punch burn hang destroy torture",
+        PAUSE: "but",
+    },
+    "de": {
+        TARGET: "du dir dein deine",
+        OBJECT: "dich euch",
+        NEGATION: "nicht nie niemals niemand kein keine keinen",
+        REPORT: "sagte sagt nannte nennt schrieb behauptete behauptet rief",
+        INTENT: "werde werden wird will sollte",
+        HARM: "töten umbringen ermorden erschießen erstechen erwürgen verprügeln foltern",
+        PAUSE: "aber sondern",
+    },
+    "es": {
+        TARGET: "tú eres usted ustedes vosotros",
+        OBJECT: "te os",
+        NEGATION: "no nunca jamás nadie ningún",
+        REPORT: "dijo dice llamó escribió afirmó gritó según",
+        INTENT: "voy vamos quiero debería",
+        HARM: "matar asesinar apuñalar estrangular golpear quemar torturar",
+        PAUSE: "pero sino",
+    },
+    "fr": {
+        TARGET: "tu toi vous",
+        OBJECT: "te",
+        NEGATION: "pas jamais aucun aucune",
+        REPORT: "dit disait écrit affirme affirmé crié selon",
+        INTENT: "vais allons va veux devrait",
+        HARM: "tuer poignarder frapper tabasser brûler torturer",
+        PAUSE: "mais",
+    },
+}
+_MARKS = {QUOTE: '" “ ” „ « »', PAUSE: ", :"}
+
+# The common insults of each language by strength. The weaker words are insults only some of the time.
+_INSULTS = {
+    "en": {
+        1.0: "asshole bastard bitch cretin dumbass idiot idiot* imbecile imbecile* moron moron* scum scumbag",
+        0.7: "clown disgusting dumb filthy fool freak garbage jerk loser pathetic stupid trash ugly worthless",
+    },
+    "de": {1.0: "abschaum arschloch dummkopf idiot idiot* mistkerl trottel vollidiot", 0.7: "blöd dumm versager"},
+    "es": {1.0: "cabrón cretino gilipollas idiot* imbécil imbécil* pendejo", 0.7: "basura estúpid* inútil"},
+    "fr": {1.0: "abruti abruti* connard connasse crétin idiot idiot* imbécile salaud", 0.7: "minable ordure stupide"},
 }
-
-# Common English insults, and words that are insults only some of the time.
-_PLAIN_INSULTS = "asshole bastard bitch cretin dumbass idiot idiot* imbecile imbecile* moron moron* scum scumbag"
-_POSSIBLE_INSULTS = "clown disgusting dumb filthy fool freak garbage jerk loser pathetic stupid trash ugly worthless"
-
-ENGLISH_ROLES = {word: role for role, words in _ROLES.items() for word in words.split()}
-ENGLISH_INSULTS = dict.fromkeys(_PLAIN_INSULTS.split(), 1.0) | dict.fromkeys(_POSSIBLE_INSULTS.split(), 0.7)
 
 _TOKEN = regex.compile(rf'{LETTERS}|["“”„«»,:]')
 _CONTRACTED_NOT = regex.compile(r"n['’]t\b")
@@ -56,8 +90,25 @@ _CONTRACTED_NOT = regex.compile(r"n['’]t\b")
 class Lexicon:
     """Lower-case words: ``insults`` with a strength from 0 to 1, and the ``roles`` of other words."""
 
-    insults: Mapping[str, float] = field(default_factory=ENGLISH_INSULTS.copy)
-    roles: Mapping[str, str] = field(default_factory=ENGLISH_ROLES.copy)
+    insults: Mapping[str, float]
+    roles: Mapping[str, str]
+
+    @classmethod
+    def of(cls, *languages: str) -> "Lexicon":
+        """The built-in words of some of ``en``, ``de``, ``es`` and ``fr``, as one lexicon for texts in any of them."""
+
+        def by_word(tables: Iterable[Mapping]) -> dict:
+            return {word: value for table in tables for value, words in table.items() for word in words.split()}
+
+        insults, roles = ([tables[language] for language in languages] for tables in (_INSULTS, _ROLES))
+        return cls(by_word(insults), by_word([_MARKS, *roles]))
+
+    def words(self, clause: str) -> Iterator[str]:
+        """The words and marks of a clause. ``isn't`` and a verb with its object attached, as ``matarte``, are two."""
+        for word in _TOKEN.findall(_CONTRACTED_NOT.sub(" not", clause)):
+            verb, ending = word[:-2], word[-2:]
+            is_joined = self.roles.get(ending) == OBJECT and self.roles.get(verb) == HARM
+            yield from (verb, ending) if is_joined else (word,)
 
     def readings(self, word: str) -> dict[str, float]:
         """The symbols that a word can be read as. Of the insult entries, the longest that fits counts."""
@@ -83,18 +134,24 @@ def _insult(is_found: bool, symbol: str) -> Arc | None:
 
 
 def _threat(state: str, symbol: str) -> Arc | None:
-    """An intent, later a harmful verb, and directly beside that verb its target."""
+    """An intent, later a harmful verb, and its target: directly beside that verb, or an object ahead of it."""
     match state, symbol:
         case "harm", _:
-            return Arc("found", symbol) if symbol == TARGET else None
+            return Arc("found", symbol) if symbol in (TARGET, OBJECT) else None
         case "idle", "intent":
             return Arc("intent", symbol)
         case "intent", "harm":
             return Arc("harm", FOCUS)
-        case "aimed", "harm":
+        case "aimed" | "bound", "harm":
             return Arc("found", FOCUS)
         case _, "harm" | "insult":
             return None
+        case ("intent" | "aimed", "object") | ("object", "intent"):
+            return Arc("bound", symbol)
+        case "bound", "pause":
+            return Arc("intent", symbol)
+        case "idle" | "object", _:
+            return Arc("object" if symbol == OBJECT else "idle", symbol)
         case "intent" | "aimed", _:
             return Arc("aimed" if symbol == TARGET else "intent", symbol)
     return Arc(state, symbol)
@@ -115,7 +172,7 @@ def _reported_speech(voice: str, symbol: str) -> Arc:
 
 def _target(is_addressed: bool, symbol: str) -> Arc:
     """Remembers whether the clause speaks to or of a person."""
-    return Arc(is_addressed or symbol == TARGET, symbol)
+    return Arc(is_addressed or symbol in (TARGET, OBJECT), symbol)
 
 
 class AbuseGrammar:
@@ -136,5 +193,5 @@ class AbuseGrammar:
 
     def weigh(self, clause: str) -> tuple[float, float]:
         """The weight of the insults and of the threats in a lower-case clause."""
-        readings = [self._lexicon.readings(token) for token in _TOKEN.findall(_CONTRACTED_NOT.sub(" not", clause))]
+        readings = [self._lexicon.readings(word) for word in self._lexicon.words(clause)]
         return self._insults.total_weight(readings), self._threats.total_weight(readings)

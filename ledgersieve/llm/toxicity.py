@@ -5,7 +5,7 @@ language, and how much matched weight makes a text of a given length toxic. Scor
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from ledgersieve.session import shuffle_partitions
 _CUES_PER_EXAMPLE = 3
 # An entry must raise the log-likelihood by about the logarithm of the number of entries tried.
 _MIN_GAIN = 14.0
-# How many observations the strength of an entry, and the default coefficients, count as.
+# How many observations the strength of an entry, and the prior coefficients, count as.
 _ENTRY_PRIOR = 2.0
 _COEFFICIENT_PRIOR = 0.05
 
@@ -33,10 +33,10 @@ _CLAUSE = pa.struct({"clause": pa.string(), "insult": pa.float64(), "threat": pa
 class ToxicityModel:
     """A lexicon, and the logistic ``coefficients`` of a constant, the matched weight and the length.
 
-    The default works for English without any labels.
+    The default works for English, French, German and Spanish without any labels.
     """
 
-    lexicon: Lexicon = field(default_factory=Lexicon)
+    lexicon: Lexicon = Lexicon.of("en", "de", "es", "fr")
     coefficients: tuple[float, float, float] = (-4.0, 8.0, -0.5)
 
 
@@ -82,14 +82,15 @@ def fit_toxicity(
     key: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
+    prior: ToxicityModel = ToxicityModel(),
     max_examples: int = 10_000,
     max_candidates: int = 2_000,
 ) -> ToxicityModel:
-    """Learn from the documents of a seeded sample of at most ``max_examples`` labelled keys.
+    """Refine the ``prior`` model on the documents of a seeded sample of at most ``max_examples`` labelled keys.
 
     The ``max_candidates`` words and stems that lean most to toxic examples compete for the lexicon.
     Labels with a null key or value are ignored, a key or text labelled both ways is toxic, and copies
-    of a text count once. Unless both classes occur, the default model is returned.
+    of a text count once. Unless both classes occur, the prior is returned.
     """
     labelled = labels.select(column(key).alias("key"), column(label).cast("boolean").alias("toxic")).dropna()
     chosen = seeded_sample(labelled.groupBy("key").agg(F.max("toxic").alias("toxic")), F.xxhash64("key"), max_examples)
@@ -103,16 +104,15 @@ def fit_toxicity(
     )
     known = examples.select("example", "toxic").orderBy("example").limit(max_examples).toArrow()
     ids, is_toxic = known["example"].to_numpy(), known["toxic"].to_numpy()
-    default = ToxicityModel()
     if is_toxic.all() or not is_toxic.any():
-        return default
+        return prior
 
     examples = examples.where(F.col("example") <= int(ids[-1]))
-    entries, hits = _candidate_hits(examples, ids, is_toxic.mean(), list(default.lexicon.insults), max_candidates)
-    lexicon = Lexicon(_choose_insults(entries, hits, is_toxic, default.lexicon))
+    entries, hits = _candidate_hits(examples, ids, is_toxic.mean(), list(prior.lexicon.insults), max_candidates)
+    lexicon = replace(prior.lexicon, insults=_choose_insults(entries, hits, is_toxic, prior.lexicon))
     scored = score_toxicity(examples, ToxicityModel(lexicon)).select(F.col("toxic").cast("double"), *_features("text"))
     outcomes, *features = (values.to_numpy() for values in scored.toArrow().columns)
-    return ToxicityModel(lexicon, _fit_logistic(np.column_stack(features), outcomes, default.coefficients))
+    return ToxicityModel(lexicon, _fit_logistic(np.column_stack(features), outcomes, prior.coefficients))
 
 
 def _candidate_hits(

@@ -40,11 +40,20 @@ def test_a_composition_feeds_one_transducer_to_the_next():
         ("the note said i will kill you", 0, 0.3),
         ("this will kill the process", 0, 0),
         ("did it hurt you", 0, 0),
+        ("you will kill the process", 0, 0),
+        ("du bist kein trottel", 0.1, 0),
+        ("ich werde dich morgen töten", 0, 1),
+        ("ich werde dich anrufen, bakterien töten", 0, 0),
+        ("tu es un connard", 1, 0),
+        ("je ne vais pas te tuer", 0, 0.1),
+        ("te voy a matar", 0, 1),
+        ("dijo: voy a matarte", 0, 0.3),
+        ("voy a matar el tiempo", 0, 0),
         ("", 0, 0),
     ],
 )
 def test_clauses_are_weighed_by_their_context(clause, insult, threat):
-    assert AbuseGrammar(Lexicon()).weigh(clause) == pytest.approx((insult, threat))
+    assert AbuseGrammar(ToxicityModel().lexicon).weigh(clause) == pytest.approx((insult, threat))
 
 
 def test_odd_rows_and_clashing_columns(documents):
@@ -62,8 +71,10 @@ def test_labels_teach_stems_but_not_the_words_around_them(documents, table):
     copied = [f"{toxic[0]} quixotic {prose(n, 1)}" for n in range(15)]
     clean = [f"{prose(n, 40)} Take out the trash." for n in range(100, 300)]
     labels = table([(n, 1, int(n < 35)) for n in range(235)] + [(None, 1, 1), (40, 1, None), (999, 1, 1)], "labels")
-    model = fit_toxicity(documents([*toxic, *copied, *clean]), labels)
-    assert model.lexicon.insults.keys() - Lexicon().insults.keys() == {"grumb*"}
+    prior = ToxicityModel(Lexicon.of("en"))
+    model = fit_toxicity(documents([*toxic, *copied, *clean]), labels, prior=prior)
+    assert model.lexicon.roles == prior.lexicon.roles
+    assert model.lexicon.insults.keys() - prior.lexicon.insults.keys() == {"grumb*"}
     assert model.lexicon.insults["trash"] < 0.05
     scores = by_id(score_toxicity(documents(["grumbish kalo grumbly", "kalo trash mira trash"]), model))
     assert scores[0].score > 0.5 > scores[1].score
