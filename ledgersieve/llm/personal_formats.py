@@ -7,6 +7,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterable
 from datetime import date
+from ipaddress import IPv6Address
 from string import digits as DIGITS
 from typing import NamedTuple
 
@@ -105,6 +106,20 @@ def _ip_address(match: re.Match, cipher: Cipher) -> str | None:
     return ".".join(map(str, cipher.replace(octets, alphabets, "ip")))
 
 
+def _ipv6_address(match: re.Match, cipher: Cipher) -> str | None:
+    """The first group and the groups of zeros stay, so that the short and the long spelling agree."""
+    try:
+        IPv6Address(match["value"])
+    except ValueError:
+        return None
+    first, *fields = match["value"].lower().split(":")
+    groups = [digits for field in fields if (digits := field.lstrip("0"))]
+    alphabets = [range(16 ** (len(digits) - 1), 16 ** len(digits)) for digits in groups]
+    others = iter(cipher.replace([int(digits, 16) for digits in groups], alphabets, "ipv6"))
+    rewritten = (f"{next(others):0{len(field)}x}" if field.lstrip("0") else field for field in fields)
+    return ":".join([first, *rewritten]) if groups else None
+
+
 def _date(match: re.Match, cipher: Cipher) -> str | None:
     is_named = match["month"] in _MONTHS
     month = _MONTHS.index(match["month"]) + 1 if is_named else int(match["month"])
@@ -143,6 +158,7 @@ _CARD = r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5}
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{1,4}){2,7})"
 _AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}-\d{3}-|\d{3}\.\d{3}\.)\d{4}"
 _INTERNATIONAL_PHONE = r"\+1(?:[ .()-]{0,2}\d){10}|\+[2-9](?:[ ()-]{0,2}\d){7,14}"
+_GLOBAL_IPV6 = r"[23][0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){2,7}"
 _EMAIL = r"(?<![\w.%+-])(?P<value>[\w.%+-]{1,64}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24})\b"
 _ACCESS_KEY = r"\b(?:AKIA|ASIA)(?P<value>[A-Z0-9]{16})\b"
 _ASSIGNED_SECRET = (
@@ -157,6 +173,7 @@ FORMATS = (
     Format("phone", _standing_alone(_AMERICAN_PHONE), _phone),
     Format("phone", _standing_alone(_INTERNATIONAL_PHONE), _phone),
     Format("ip", _standing_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
+    Format("ip", _standing_alone(_GLOBAL_IPV6), _ipv6_address),
     Format("date", _standing_alone(f"{_YEAR}-{_MONTH}-{_DAY}", r"(?:\b|(?=T[0-9]))"), _date),
     Format("date", _standing_alone(f"{_MONTH}/{_DAY}/{_YEAR}"), _date),
     Format("date", _standing_alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
