@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.llm.arrays import bounds_of, ranges
+from ledgersieve.llm.arrays import bounds_of
 from ledgersieve.llm.vectors import ROWS_PER_TILE, as_matrix, longest, sample_matrix, search_in_tiles
 from ledgersieve.operators.staging import stage
 
@@ -93,17 +93,22 @@ class InvertedFile:
 
     def __init__(self, nearest: np.ndarray, pivot_count: int):
         self._row_count, self._prefix = nearest.shape
-        self._rows, self._places = np.divmod(np.argsort(nearest, axis=None).astype(np.int32), self._prefix)
+        self._farthest = self._prefix * (self._prefix + 1)
+        # NumPy ranks numbers of up to 16 bits by a radix sort, in linear time.
+        self._type = np.min_scalar_type(self._farthest)
+        rows, places = np.divmod(np.argsort(nearest, axis=None, kind="stable"), self._prefix)
         self._lengths = np.bincount(nearest.ravel(), minlength=pivot_count)
-        self._starts = bounds_of(self._lengths)
+        cuts = bounds_of(self._lengths)[1:-1]
+        self._rows, self._places = np.split(rows, cuts), np.split(places.astype(self._type), cuts)
 
     def footrule(self, permutation: np.ndarray) -> np.ndarray:
         """Each row's summed differences in place. A pivot that one side lacks stands just after its last."""
-        lengths = self._lengths[permutation]
-        postings = ranges(self._starts[permutation], lengths)
-        later_place = np.maximum(self._places[postings], np.repeat(np.arange(self._prefix), lengths))
-        saved = np.bincount(self._rows[postings], self._prefix - later_place, self._row_count)
-        return self._prefix * (self._prefix + 1) - 2 * saved
+        pivots = permutation.tolist()
+        rows, places = (np.concatenate([lists[pivot] for pivot in pivots]) for lists in (self._rows, self._places))
+        own_places = np.repeat(np.arange(self._prefix, dtype=self._type), self._lengths[permutation])
+        distances = np.full(self._row_count, self._farthest, self._type)
+        np.subtract.at(distances, rows, 2 * (self._prefix - np.maximum(places, own_places)))
+        return distances
 
 
 def _rerank(
@@ -111,8 +116,12 @@ def _rerank(
 ) -> tuple[np.ndarray, np.ndarray]:
     best, distances, done = ranked[:0], np.empty(0), 0
     while done < len(ranked):
-        rows = np.concatenate([best, ranked[done:depth]])
-        distances = np.concatenate([distances, np.linalg.norm(vectors[ranked[done:depth]] - query, axis=1)])
+        unread = ranked[done:depth]
+        differences = vectors[unread]
+        differences -= query
+        found = np.sqrt(np.einsum("ij,ij->i", differences, differences))
+        is_near = found <= (distances[-1] if len(best) == k else np.inf)
+        rows, distances = np.concatenate([best, unread[is_near]]), np.concatenate([distances, found[is_near]])
         winners = np.lexsort((rows, distances))[:k]
         is_settled = winners.max() < len(best)
         best, distances, done, depth = rows[winners], distances[winners], depth, 2 * depth
