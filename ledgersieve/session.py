@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
+from threading import Thread
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -25,7 +27,12 @@ RECOMMENDED_SETTINGS = {
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without ``master``, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("ledgersieve").config(map=RECOMMENDED_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        # A JVM takes seconds to build its Unicode case tables on first use, and all its tasks wait for that.
+        # This lets a core that is idle during start-up do it.
+        Thread(target=lambda: spark.sql("VALUES (upper('a'))").collect()).start()
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
