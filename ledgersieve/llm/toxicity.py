@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ledgersieve.llm.abuse_grammar import ANY_ENDING, CLAUSE_END, LETTERS, STEM_LENGTHS, AbuseGrammar, Lexicon
 from ledgersieve.llm.frames import column, map_texts, seeded_sample, text_of, with_fields
 from ledgersieve.operators.staging import local_table, stage
-from ledgersieve.session import shuffle_partitions
 
 # A toxic example is explained once this many of its distinct words are known as insults.
 _CUES_PER_EXAMPLE = 3
@@ -100,7 +99,6 @@ def fit_toxicity(
         .groupBy(text_of("text").alias("text"))
         .agg(F.max("toxic").alias("toxic"))
         .withColumn("example", F.xxhash64("text"))
-        .repartition(shuffle_partitions(docs.sparkSession), "example")
     )
     known = examples.select("example", "toxic").orderBy("example").limit(max_examples).toArrow()
     ids, is_toxic = known["example"].to_numpy(), known["toxic"].to_numpy()
