@@ -32,6 +32,11 @@ _PART = re.compile(r"part=(?P<number>-?[0-9]+)")
 _NO_PART = f"part={-(2**63)}"
 _SEED = "seed"
 _COMPACTION = "compaction-"
+# The numbers of a row's commit and of the task that wrote it. The whole path would outweigh most rows.
+_ORIGIN = (
+    "bigint(left(substring_index(_metadata.file_path, '/commit=v', -1), 10)) AS _commit",
+    "split_part(_metadata.file_name, '-', 2) AS _writer",
+)
 
 
 def now() -> datetime:
@@ -226,11 +231,13 @@ class KeyedTable:
         if not live:
             return self._changes.read(list(self._changes.commits().values())[-1:]).limit(0)
         rows = self._changes.read([path for paths in live.values() for path in paths])
-        columns, rows = rows.columns, rows.selectExpr("*", "_metadata.file_path AS _commit")
+        columns, rows = rows.columns, rows.selectExpr("*", *_ORIGIN)
         if keys_of is not None:
             rows = rows.join(keys_of.select(self._keys).distinct(), self._keys, "left_semi")
         if any(len(paths) > 1 for paths in live.values()):
-            rows = latest_per_group(rows, self._keys, ["_commit"])
+            # A key has few versions, so a sort before the shuffle saves little, and a scan task would have to
+            # hold all the rows of its well compressed files.
+            rows = latest_per_group(rows.repartition(*self._keys), self._keys, ["_commit", "_writer"])
         return rows.select(columns)
 
     def replace_parts(self, rows: DataFrame) -> None:

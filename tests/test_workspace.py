@@ -1,5 +1,6 @@
 """Workspace tables and scratch space."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -90,3 +91,16 @@ def test_only_a_crowded_part_is_compacted_and_readers_need_not_know_the_parts(sp
     assert_same_rows(rows, [("a", 2), ("bb", 1), ("c", 3)])
     folders = {(Path(file).parts[-3].split("-", 1)[1], Path(file).parts[-2]) for file in rows.inputFiles()}
     assert folders == {("compaction-r2", "part=1"), ("r0", "part=2")}
+
+
+def test_a_keyed_table_is_not_sorted_in_its_scan_nor_by_path(spark, tmp_path, capsys):
+    for number in range(3):
+        run = workspace_module.Workspace(spark, str(tmp_path / "commit=v0000000009-root"), f"run{9 - number}")
+        table = run.keyed_table("t", ["id"])
+        table.upsert(spark.range(number, 4).selectExpr("id", f"{number} AS version"))
+    rows = table.read()
+    rows.explain()
+    after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Sort" not in before_shuffle
+    assert re.search(r"Sort .*_commit#\d+L DESC", after_shuffle)
+    assert_same_rows(rows, [(0, 0), (1, 1), (2, 2), (3, 2)])
