@@ -4,9 +4,13 @@ A set of columns is a bit mask. Trying all sets would shuffle every row dozens o
 pass narrows them down per feed: a column is *needed* in every key if all the others together are none,
 and only columns that are *varying* within some file can be in a minimal key. A second pass tries the
 few sets that lie between the two.
+
+Rows are compared only within their file, so they are dealt out by file before they are repeated for each set,
+over as many tasks as that work needs. A long file is cut into shares, whose groups are then added up.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +18,30 @@ from pyspark.sql import functions as F
 from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.staging import stage
 from ledgersieve.operators.typed_rows import FEED
+from ledgersieve.session import shuffle_partitions
 
 KEY_CANDIDATES = ("companycode", "account", "profitcenter", "costcenter", "fiscalyear", "period")
 
+# About how many rows a task groups in memory. A row counts once for each set of columns that is tried on it.
+ROWS_PER_TASK = 400_000
+
+# A file with more rows is cut into shares of about this size.
+ROWS_PER_SHARE = 5_000
+
+_FILE = [*FEED, "source_file"]
+_SHARE = [*_FILE, "_share"]
+
 
 def discover_unique_keys(ledger: DataFrame, candidates: Sequence[str] = KEY_CANDIDATES) -> DataFrame:
     """One row per feed and minimal key, with its ``key_columns`` in the order of the candidates."""
     bits = {name: 1 << index for index, name in enumerate(candidates)}
-    rows = stage(ledger.select(*FEED, "source_file", *candidates).distinct())
+    row_count = ledger.count()
+    # These rows compress to a few bytes each. Small files keep a scan task from taking too many of them.
+    rows = stage(_dealt_out(_with_shares(ledger, candidates), row_count * len(bits)).distinct())
 
     is_open = "mask & needed = needed AND mask & varying = mask AND mask NOT IN (0, varying)"
     feeds = stage(
-        _varying(rows, bits)
+        _varying(_dealt_out(rows, row_count), bits)
         .join(_needed(rows, bits), FEED, "left")
         .fillna({"needed": 0})
         .selectExpr(*FEED, "varying", f"filter(sequence(0, varying), mask -> {is_open}) AS masks")
@@ -45,10 +61,29 @@ def discover_unique_keys(ledger: DataFrame, candidates: Sequence[str] = KEY_CAND
     )
 
 
+def _with_shares(ledger: DataFrame, candidates: Sequence[str]) -> DataFrame:
+    """The file, the candidates and the ``_share`` of each row, which is null if the file is not cut."""
+    sizes = ledger.groupBy(_FILE).agg(F.ceil(F.count("*") / ROWS_PER_SHARE).alias("shares"))
+    rows = ledger.select(*_FILE, *candidates, F.xxhash64(*candidates).alias("identity"))
+    sized = lookup(rows, sizes.where("shares > 1"), _FILE, "left", spread_by="identity")
+    return sized.select(*_FILE, *candidates, F.pmod("identity", "shares").alias("_share"))
+
+
+def _dealt_out(rows: DataFrame, work: int) -> DataFrame:
+    """The rows in whole shares, over enough tasks to group ``work`` rows."""
+    return rows.repartition(max(shuffle_partitions(rows.sparkSession), ceil(work / ROWS_PER_TASK)), *_SHARE)
+
+
 def _non_keys(rows: DataFrame, bits: dict[str, int]) -> DataFrame:
     """For each feed, those of its rows' ``masks`` under which two rows of a file are equal."""
-    masked = (F.expr(f"IF(mask & {bit} != 0, {name}, NULL)") for name, bit in bits.items())
-    groups = rows.withColumn("mask", F.explode("masks")).groupBy(*FEED, "source_file", "mask", *masked).count()
+    work = rows.agg(F.sum(F.size("masks"))).first()[0] or 0
+    masked = (F.expr(f"IF(mask & {bit} != 0, {name}, NULL) AS {name}") for name, bit in bits.items())
+    in_shares = _dealt_out(rows, work).withColumn("mask", F.explode("masks")).groupBy(*_SHARE, "mask", *masked).count()
+    groups = (
+        in_shares.where("count > 1 OR _share IS NOT NULL")
+        .groupBy(*_FILE, "mask", *bits)
+        .agg(F.sum("count").alias("count"))
+    )
     return groups.where("count > 1").groupBy(FEED).agg(F.collect_set("mask").alias("non_keys"))
 
 
@@ -63,5 +98,5 @@ def _varying(rows: DataFrame, bits: dict[str, int]) -> DataFrame:
     varying = " + ".join(
         f"IF(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), {bit}, 0)" for name, bit in bits.items()
     )
-    files = rows.groupBy(*FEED, "source_file").agg(F.expr(varying).alias("varying"))
+    files = rows.groupBy(_FILE).agg(F.expr(varying).alias("varying"))
     return files.groupBy(FEED).agg(F.bit_or("varying").alias("varying"))
