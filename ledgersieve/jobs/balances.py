@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.times import at
 from ledgersieve.operators.increments import not_yet_seen
-from ledgersieve.operators.skew import lookup
+from ledgersieve.operators.skew import without_matches
 from ledgersieve.operators.staging import stage
 from ledgersieve.operators.typed_rows import RECENCY, SNAPSHOT, with_amount, with_line_keys, with_snapshot_keys
 from ledgersieve.sinks.workspace import KeyedTable, Workspace
 
 LINE = [*SNAPSHOT, "account", "profitcenter"]
 
+_DELIVERY = [*SNAPSHOT, "source_file"]
 _VERSION = [*RECENCY, "currency", "amount", "source_file"]
 _SET_ASIDE = """CASE WHEN fiscal_month IS NULL THEN 'no fiscal month'
                      WHEN amount IS NULL THEN 'no amount'
@@ -95,8 +96,15 @@ def replace_snapshots(load: DataFrame, workspace: Workspace) -> None:
     rows = delivered.append(not_yet_seen(rows, "row_id", earlier))
     rows = rows if earlier is None else rows.unionByName(earlier)
 
-    current = rows.groupBy(SNAPSHOT).agg(F.max(F.struct(*RECENCY, "source_file"))["source_file"].alias("source_file"))
-    _snapshots(workspace).replace_parts(lookup(rows, current, current.columns, "left_semi", spread_by="row_id"))
+    current = without_matches(rows.dropna(subset=_DELIVERY), _replaced_files(rows), _DELIVERY, spread_by="row_id")
+    _snapshots(workspace).replace_parts(current)
+
+
+def _replaced_files(rows: DataFrame) -> DataFrame:
+    """Each snapshot with every ``source_file`` that has delivered it, except the most recent."""
+    files = stage(rows.groupBy(_DELIVERY).agg(F.max(F.struct(*RECENCY)).alias("latest")))
+    current = files.groupBy(SNAPSHOT).agg(F.expr("max(struct(latest, source_file)).source_file AS source_file"))
+    return files.join(current.hint("merge"), _DELIVERY, "left_anti")
 
 
 def current_snapshots(workspace: Workspace) -> DataFrame:

@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.operators.skew import lookup
+from ledgersieve.operators.skew import checked_for_broadcast, without_matches
 
 
 def not_yet_seen(rows: DataFrame, id_column: str, seen: DataFrame | None) -> DataFrame:
     """The rows whose unique id is not among those of ``seen``.
 
     Ids mostly grow with time. Looking only at the range of the new ids lets the scan skip nearly all old
-    files, and usually leaves so few that the rows need no shuffle.
+    files, and usually leaves so few that the rows need no shuffle. If it leaves many, the ids alone are
+    compared first, so that new rows still need not move.
     """
     if seen is None:
         return rows
     lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
-    near = seen.select(id_column).where(F.col(id_column).between(lowest, highest))
-    return lookup(rows, near, [id_column], "left_anti", spread_by=id_column)
+    near, are_few = checked_for_broadcast(seen.select(id_column).where(F.col(id_column).between(lowest, highest)))
+    if are_few:
+        return rows.join(F.broadcast(near), id_column, "left_anti")
+    repeated = near.join(rows.select(id_column).hint("merge"), id_column, "left_semi")
+    return without_matches(rows, repeated, [id_column], spread_by=id_column)

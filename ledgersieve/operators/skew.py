@@ -18,6 +18,9 @@ FIXED_TABLE_BYTES = 1024 * 1024
 # taken to allow for.
 _EXPANSION = 8
 
+# The 64-bit words of a bitmap of key hashes. Three million keys set less than a tenth of its bits.
+BITMAP_WORDS = 2**19
+
 
 def _estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -57,6 +60,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     table, is_small = checked_for_broadcast(table)
     if is_small:
         return rows.join(F.broadcast(table), keys, how)
+    return _salted_join(rows, table, keys, how, spread_by)
+
+
+def without_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: str) -> DataFrame:
+    """A ``left_anti`` :func:`lookup` for wide rows of which most stay.
+
+    Of a table too large to broadcast, a bitmap of fixed size with the hashes of its keys is broadcast instead.
+    Only the rows that this marks are shuffled and compared by key. The others pass in a scan of their own.
+    """
+    keys = list(keys)
+    table, is_small = checked_for_broadcast(table.select(keys))
+    if is_small:
+        return rows.join(F.broadcast(table), keys, "left_anti")
+    key_hash = _key_hash(rows, keys)
+    word = F.pmod(F.shiftright(key_hash, 6), BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.expr("1L"), F.pmod(key_hash, 64).cast("int"))
+    bitmap = F.broadcast(stage(table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))))
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    cleared = _salted_join(rows.join(bitmap, is_marked, "left_semi"), table, keys, "left_anti", spread_by)
+    return cleared.unionByName(rows.join(bitmap, is_marked, "left_anti"))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
     key_hash = _key_hash(rows, keys)
     work = rows.groupBy(key_hash).agg(F.count("*").alias("work"))
     rows, table = _salt(rows, table, key_hash, work, spread_by)
