transform_large_extract: order the result by offset, not by sampling

Symptom: The single-file job read its finished result six times to write and number it, and read all cells once more only to learn the record widths.
Evidence: On 1.6 million records it read 16,108,109 rows in 40 stages and shuffled 524 MB; the writer and the numbering each sampled the result, and the numbering stored a copy of it.
Fix: Row ids already tell where a record lay in the file, so writer and numbering share ranges cut from the file size, more of them for a larger file; widths are stored when records are parsed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1527 -> 1365 s, shuffle 5.75 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 3.85 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 6490 -> 6134 s, shuffle 34.80 -> 28.94 GB, spill 11.29 -> 6.49 GB, read 41.33 -> 23.17 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 1174 -> 1141 MB; with hot keys, at 1 GB of input CPU 1743 -> 1474 s, shuffle 6.02 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 3.96 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -3,36 +3,44 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersieve.filesystem import Folder
 from ledgersieve.functions.text import tab_separated
 from ledgersieve.operators.cleaning import bind_recipes, cleaned_cells, remove_duplicates, result_columns
-from ledgersieve.operators.ordering import OrderedGroups
+from ledgersieve.operators.ordering import OrderedGroups, Ranges
 from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.staging import computed_once, stage
 from ledgersieve.operators.validation import bind_checks_and_steps, inspect_files, with_verdicts
 from ledgersieve.plans.rulebook import Rulebook, position_in
 from ledgersieve.plans.ruleset import Ruleset
+from ledgersieve.session import shuffle_partitions
 from ledgersieve.sinks.text_files import result_path, write_text_files
 from ledgersieve.sinks.workspace import Workspace
 from ledgersieve.sources.large_files import LargeFiles
 
+# No task sorts the results of much more of a file than this.
+RANGE_BYTES = 64 << 20
+
 # A name that a header repeats gets the number of its column appended, so that no column is lost.
 _DISTINCT_HEADER = "transform(header, (name, i) -> IF(array_position(header, name) > i, name, name || '.' || (i + 1)))"
 
 
 class Transformed(NamedTuple):
-    """The verdict of every file, and each ``line`` of the results with its ``source_file`` and a rising ``line_no``."""
+    """The verdict of every file, and each ``line`` of the results with its ``source_file`` and a rising ``line_no``.
+
+    The lines of a single file come with their ``ranges``.
+    """
 
     verdicts: DataFrame
     lines: DataFrame
+    ranges: Ranges | None = None
 
     def numbered_lines(self) -> DataFrame:
         """The lines numbered without gaps, from 0 for the header."""
-        ordered = OrderedGroups(self.lines.withColumnRenamed("line_no", "place"), ["source_file"], ["place"])
-        return ordered.numbered("line_no", start=0).drop("place")
+        ordered = OrderedGroups(self.lines, ["source_file"], ["line_no"], self.ranges)
+        return ordered.numbered("number", start=0).selectExpr("source_file", "line", "number AS line_no")
 
 
 def transform_files(
@@ -50,12 +58,22 @@ def transform_files(
 
 def transform_file(source: LargeFiles, ruleset: Ruleset, workspace: Workspace, output_path: str) -> Transformed:
     """Like :func:`transform_files` for a single file, whose result is written to ``output_path`` if it passes."""
-    if (count := source.files.select("source_file").count()) != 1:
-        raise ValueError(f"one output path cannot take the results of {count} files")
+    files = source.files.select("source_file").collect()
+    if len(files) != 1:
+        raise ValueError(f"one output path cannot take the results of {len(files)} files")
+    ranges = _ranges_by_offset(workspace.spark, files[0].source_file)
     result = _transform(source, ruleset, workspace, ())
     folder, _, name = Folder(workspace.spark, output_path).path.rpartition("/")
-    write_text_files(result.lines.withColumn("path", F.lit(name)), Folder(workspace.spark, f"{folder}/"))
-    return result
+    write_text_files(result.lines.withColumn("path", F.lit(name)), Folder(workspace.spark, f"{folder}/"), ranges)
+    return Transformed(result.verdicts, result.lines, ranges)
+
+
+def _ranges_by_offset(spark: SparkSession, source_file: str) -> Ranges:
+    """Equal stretches of a file, the last one open. A ``line_no`` is a row id, which tells where the record lay."""
+    size = sum(file.size for file in Folder(spark, source_file).matching_files())
+    # Removing duplicates leaves the stretches uneven, so there are two for each shuffle partition.
+    count = max(2 * shuffle_partitions(spark), size // RANGE_BYTES + 1)
+    return Ranges(count, F.expr(f"int(least(line_no DIV {size // count + 1}, {count - 1}))"))
 
 
 def _transform(source: LargeFiles, ruleset: Ruleset, workspace: Workspace, columns: Sequence[str]) -> Transformed:

@@ -1,6 +1,7 @@
 """Ordered scans within groups of any size, and the first or last rows of each group."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,17 @@ from ledgersieve.operators.staging import stage
 from ledgersieve.session import shuffle_partitions
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """A cut of ordered rows into ``count`` ranges that is known without sampling them.
+
+    ``number`` gives the range of a row, from 0. It follows from the row's values and never falls along the order.
+    """
+
+    count: int
+    number: Column
+
+
 class OrderedGroups:
     """Rows ordered within groups, for window functions that never put a group in one task.
 
@@ -17,11 +29,15 @@ class OrderedGroups:
     is carried in from one summary row per block.
 
     The ``keys`` must be non-null; without any, all rows form one group. Rows that tie in
-    ``order`` stand in no fixed order among themselves.
+    ``order`` stand in no fixed order among themselves. Stored rows whose ``ranges`` are known
+    are read where they lie, without a sample or a copy.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ranges: Ranges | None = None):
         self._keys, self._order, self._columns = list(keys), list(order), rows.columns
+        if ranges:
+            self._block_count, self._blocks = ranges.count, rows.withColumn("_block", ranges.number)
+            return
         self._block_count = shuffle_partitions(rows.sparkSession)
         ranged = rows.repartitionByRange(self._block_count, *keys, *order)
         # Range bounds come from a sample, so the block numbers are fixed by writing them.

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.filesystem import Folder, open_in_task
+from ledgersieve.operators.ordering import Ranges
 from ledgersieve.session import shuffle_partitions
 
 _PATH_STEP = r"^(?!\.\.?\z)[^/\x00]++\z"
@@ -60,11 +61,12 @@ def write_consecutive_lines(lines: DataFrame, root: Folder) -> None:
     _run(lines.select("path", "line").mapInArrow(write_files, "path string"))
 
 
-def write_text_files(lines: DataFrame, root: Folder) -> None:
+def write_text_files(lines: DataFrame, root: Folder, ranges: Ranges | None = None) -> None:
     """Write one file per path, of any size, with its lines in order. A null ``line_no`` comes first.
 
     The lines are sorted in ranges, so a long file is spread over many tasks. A file at either end of a range
     may go on in the next one. These are written as pieces, which are then joined by copying their bytes.
+    Finding the ranges takes a pass over the lines. For the lines of a single file, known ``ranges`` spare it.
     """
     root_uri, pieces_name = root.uri, f".pieces-{uuid.uuid4().hex}"
 
@@ -88,9 +90,13 @@ def write_text_files(lines: DataFrame, root: Folder) -> None:
         yield from ()
 
     order = [F.xxhash64("path"), "path", "line_no"]
-    ranges = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), *order).sortWithinPartitions(*order)
+    if ranges:
+        ranged = lines.repartitionById(ranges.count, ranges.number)
+    else:
+        ranged = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), *order)
     pieces = (
-        ranges.select("path", "line")
+        ranged.sortWithinPartitions(*order)
+        .select("path", "line")
         .mapInArrow(write_range, "path string, range_no bigint, piece string")
         .repartition(shuffle_partitions(lines.sparkSession), "path")
         .groupBy("path")

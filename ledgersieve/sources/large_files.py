@@ -29,7 +29,8 @@ _LOOKAHEAD_BYTES = 1 << 14
 class LargeFiles(NamedTuple):
     """Each ``source_file`` with its ``header`` and ``fault``, and its records with ``row_id`` and ``cells``.
 
-    Row ids ascend within a file. The records include the header, whose id is the file's ``header_id``.
+    Row ids ascend within a file, and each lies among the byte offsets of its record's block.
+    The records include the header, whose id is the file's ``header_id``.
     """
 
     files: DataFrame
@@ -63,13 +64,14 @@ def read_large_files(
             "fault",
             F.expr("start + place AS row_id"),
             delimited.split_cells(F.col("line"), between).alias("cells"),
+            F.expr("array_size(cells) AS width"),
             F.expr("IF(place = 0, line, NULL) AS first_line"),
         )
     )
     summaries = records.groupBy("source_file").agg(
         F.expr("min(IF(first_line IS NULL, NULL, struct(row_id, first_line))) AS first"),
         F.expr("max(fault) AS fault"),
-        F.expr("max(array_size(cells)) AS widest"),
+        F.expr("max(width) AS widest"),
     )
     header = delimited.split_fields(F.col("first.first_line"), between)
     shape = F.when(F.isnull(header), delimited.NO_HEADER).when(F.col("widest") > F.size(header), delimited.WIDE_RECORD)
