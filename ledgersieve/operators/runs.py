map_columns: bring the mappings to the files, not the files to them

Symptom: The content of every file was shuffled five times, once as parsed cells, which took 318 MB for 23 MB of input.
Evidence: The lookup of mappings ran matching, join and parsing a second time only to count its keys, and then moved 88 MB of cells by setting.
Fix: Mappings are joined to the stored matches before any text is read; texts then stream through one hash join whose tasks grow with the runs, and only texts over 1 MB are spread again in chunks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 934 -> 952 s, shuffle 2.75 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.50 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 212 -> 84 MB; at 6 GB of input CPU 3069 -> 2824 s, shuffle 19.46 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.86 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 306 -> 310 MB; with hot keys, at 1 GB of input CPU 718 -> 754 s, shuffle 2.17 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.55 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 269 -> 84 MB.

@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.text import tab_separated
 from ledgersieve.operators.chunks import RECORDS_PER_CHUNK, records_of
 from ledgersieve.operators.cleaning import bind_recipes, cleaned_cells, result_columns
-from ledgersieve.operators.skew import checked_for_broadcast, lookup
+from ledgersieve.operators.skew import checked_for_broadcast, hash_join, lookup
 from ledgersieve.operators.staging import computed_once, stage
 from ledgersieve.operators.validation import bind_checks_and_steps, inspect_files, with_verdicts
 from ledgersieve.plans.feeds import Configuration
 from ledgersieve.plans.rulebook import Rulebook, position_in
 from ledgersieve.session import shuffle_partitions
+from ledgersieve.sources.delimited import read_chunks
 
 RUN = ["delivery_id", "settings_id"]
 RESULT = ["client_id", "tool_id", "file_name"]
 
+# A text up to this size is little work for one task, so spreading its chunks gains nothing.
+SHORT_TEXT_BYTES = 1 << 20
+
 # Takes runs and gives their content: the same columns plus ``header``, ``fault``, ``chunk_no``
 # and ``records``. The second argument says whether to spread the chunks over the tasks.
 ChunkReader = Callable[[DataFrame, bool], DataFrame]
@@ -35,19 +39,32 @@ def _locate_through_mapping(dest_column: Column) -> Column:
     return position_in("header")(F.get("source_columns", position_in("dest_columns")(dest_column)))
 
 
-def with_content(runs: DataFrame, content: DataFrame) -> DataFrame:
+def with_content(runs: DataFrame, content: DataFrame, hashed: bool = False) -> DataFrame:
     """Join runs with the content of their deliveries, dealt out over the tasks by delivery.
 
     Few runs are joined in the scan. Of more, at least the ids may be few enough to filter the content there,
-    so that only what is needed moves.
+    so that only what is needed moves. With ``hashed``, the content is not sorted and at most the ids are broadcast.
     """
     runs, are_few = checked_for_broadcast(runs)
-    if are_few:
+    if are_few and not hashed:
         joined = content.join(F.broadcast(runs), "delivery_id")
         return joined.repartition(shuffle_partitions(runs.sparkSession), "delivery_id")
     ids, are_few = checked_for_broadcast(runs.select("delivery_id"))
     needed = content.join(F.broadcast(ids), "delivery_id", "left_semi") if are_few else content
-    return needed.join(runs.hint("merge"), "delivery_id")
+    return hash_join(needed, runs, "delivery_id") if hashed else needed.join(runs.hint("merge"), "delivery_id")
+
+
+def spread_texts(runs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Read the ``file_text`` of runs in chunks that are spread over the tasks; see ``read_chunks``.
+
+    The join already deals the texts out, so only the long ones are shuffled again. Long and short ones are
+    scanned apart. That is not done where Python fetches the texts, since a file may change between two scans.
+    """
+    files = with_content(runs, texts, hashed=True)
+    if "EvalPython" in texts._jdf.queryExecution().optimizedPlan().toString():
+        return read_chunks(files)
+    is_long = F.zeroifnull(F.octet_length("file_text")) > SHORT_TEXT_BYTES
+    return read_chunks(files.where(is_long)).union(read_chunks(files.where(~is_long), spread=False))
 
 
 def with_feeds(runs: DataFrame, config: Configuration) -> DataFrame:

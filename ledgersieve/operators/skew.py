@@ -21,6 +21,9 @@ _EXPANSION = 8
 # The 64-bit words of a bitmap of key hashes. Three million keys set less than a tenth of its bits.
 BITMAP_WORDS = 2**19
 
+# The uncompressed bytes of a table that one task of a hash join is meant to hold.
+HASHED_BYTES_PER_TASK = 4 << 20
+
 
 def _estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -89,6 +92,15 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, s
     return rows.join(table.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def hash_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join that streams wide ``rows`` without sorting them. The ``table`` has few rows per key.
+
+    Each task holds its share of the table in memory, so the number of tasks grows with the table.
+    """
+    tasks = max(shuffle_partitions(rows.sparkSession), _measured_bytes(table) // HASHED_BYTES_PER_TASK + 1)
+    return rows.repartition(tasks, key).join(table.repartition(tasks, key).hint("shuffle_hash"), key)
+
+
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: str) -> DataFrame:
     """An inner many-to-many join that cuts each key with a large output into tiles.
 

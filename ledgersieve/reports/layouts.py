@@ -9,12 +9,16 @@ from ledgersieve.operators.chunks import RECORDS_PER_CHUNK, cells_of, records_of
 from ledgersieve.operators.components import connected_components
 from ledgersieve.operators.matching import match_files, with_own_setting
 from ledgersieve.operators.ordering import OrderedGroups
+from ledgersieve.operators.runs import spread_texts
 from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.staging import computed_once, stage
 from ledgersieve.plans.feeds import MAPPED_SOURCE
 from ledgersieve.plans.rulebook import position_in
 from ledgersieve.sources.delimited import header_span, read_chunks, read_headers
 
+# The most mapping rows that travel with a file as one list.
+COLUMNS_PER_LIST = 500
+
 
 def _header_spans(files: DataFrame) -> DataFrame:
     return computed_once(files.where("is_regular"), file_text=header_span(F.col("file_text")))
@@ -138,23 +142,37 @@ def infer_column_types(files: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def map_columns(files: DataFrame, settings: DataFrame, mappings: DataFrame) -> DataFrame:
-    """Each readable file in the destination layout of every setting that it matches, cell by cell."""
+    """Each readable file in the destination layout of every setting that it matches, cell by cell.
+
+    The mappings are brought to the files, so that no content is shuffled by setting.
+    """
     rows = mappings.selectExpr("settings_id", "ordinal", "detail_id", "dest_column", MAPPED_SOURCE)
     numbered = OrderedGroups(rows, ["settings_id"], ["ordinal", "detail_id"]).numbered("column_no")
     columns = numbered.selectExpr("settings_id", "int(column_no) AS column_no", "dest_column", "source_column")
+    lists = (
+        columns.groupBy("settings_id", F.expr(f"column_no DIV {COLUMNS_PER_LIST}"))
+        .agg(F.expr("sort_array(collect_list(struct(column_no, dest_column, source_column))) AS columns"))
+        .selectExpr(
+            "settings_id",
+            "columns[0].column_no AS first_no",
+            "columns.dest_column AS dest_columns",
+            "columns.source_column AS source_columns",
+        )
+    )
 
-    runs = match_files(files, settings).join(files.select("file_id", "file_text"), "file_id")
-    chunks = read_chunks(runs.selectExpr("file_id AS delivery_id", "settings_id", "separator", "file_text"))
-    chunks = chunks.where("chunk_no IS NOT NULL").withColumn("chunk", F.struct("delivery_id", "chunk_no"))
-    mapped = lookup(chunks, columns, ["settings_id"], spread_by="chunk")
+    # The lookup may go through the matches twice, first to count them by key.
+    matches = stage(match_files(files, settings).selectExpr("file_id AS delivery_id", "settings_id", "separator"))
+    runs = lookup(matches, lists, ["settings_id"], spread_by="delivery_id")
+    chunks = spread_texts(runs, files.selectExpr("file_id AS delivery_id", "file_text"))
+    mapped = chunks.where("chunk_no IS NOT NULL").selectExpr("*", "posexplode(dest_columns) AS (place, dest_column)")
     return (
-        computed_once(mapped, position=position_in("header")(F.col("source_column")))
+        computed_once(mapped, position=position_in("header")(F.get("source_columns", "place")))
         .selectExpr("*", "posexplode(transform(records, cells -> get(cells, position))) AS (offset, cell)")
         .selectExpr(
             "delivery_id AS file_id",
             "settings_id",
             f"chunk_no * {RECORDS_PER_CHUNK}L + offset + 1 AS record_no",
-            "column_no",
+            "first_no + place AS column_no",
             "dest_column",
             "cell",
         )
