@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.operators.skew import without_matches
 from ledgersieve.plans.rulebook import Rulebook, fits
 from ledgersieve.sources.current import CurrentTables
 
@@ -33,15 +34,14 @@ class Configuration:
         """``settings_id``, ``ruleset_id`` and the paired lists ``dest_columns`` and ``source_columns``.
 
         A setting is usable if it has an extension, mapping rows with distinct, named destinations, and a
-        ruleset that fits. Repeated destinations are folded first, so no list is longer than one header line.
+        ruleset that fits. Unclear mappings are left out first, so no list is longer than one header line.
         """
-        destinations = (
-            self.mappings.selectExpr("settings_id", "dest_column", "ordinal", "detail_id", MAPPED_SOURCE)
-            .groupBy("settings_id", "dest_column")
-            .agg(
-                F.expr("min(struct(ordinal, detail_id, dest_column, source_column)) AS mapping"),
-                F.expr("count(*) = 1 AND dest_column IS NOT NULL AS is_clear"),
-            )
+        # As a struct, a null id finds its match too.
+        rows = self.mappings.withColumn("setting", F.struct("settings_id"))
+        is_unclear = F.expr("count(*) > size(collect_set(dest_column)) AS is_unclear")
+        unclear = rows.groupBy("setting").agg(is_unclear).where("is_unclear")
+        destinations = without_matches(rows, unclear, ["setting"], spread_by="detail_id").selectExpr(
+            "settings_id", f"struct(ordinal, detail_id, dest_column, {MAPPED_SOURCE}) AS mapping"
         )
         rulesets = self.settings.where("data_format IS NOT NULL").select("settings_id", "ruleset_id")
         feeds = (
@@ -50,9 +50,8 @@ class Configuration:
             .agg(
                 F.expr("max(ruleset_id) AS ruleset_id"),
                 F.expr("sort_array(collect_list(mapping)) AS mappings"),
-                F.expr("every(is_clear) AS is_clear"),
             )
-            .where("is_clear")
+            .where("size(mappings) > 0")
             .selectExpr(
                 "settings_id",
                 "ruleset_id",
