map_columns: order short mappings inside their list

Symptom: Every mapping row was shuffled three times and copied to scratch storage only to get its column number.
Evidence: For 472,798 mapping rows the range sort, the window and the grouping wrote 14, 15 and 11 MB of the query's 114 MB of shuffle.
Fix: A mapping that fits in one list is shuffled once and sorted in that list; only longer ones are still numbered across tasks, so no group exceeds 500 rows.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 934 -> 952 s, shuffle 2.75 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.50 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 212 -> 84 MB; at 6 GB of input CPU 3069 -> 2824 s, shuffle 19.46 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.86 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 306 -> 310 MB; with hot keys, at 1 GB of input CPU 718 -> 754 s, shuffle 2.17 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.55 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 269 -> 84 MB.

@@ -10,10 +10,11 @@ from ledgersieve.operators.components import connected_components
 from ledgersieve.operators.matching import match_files, with_own_setting
 from ledgersieve.operators.ordering import OrderedGroups
 from ledgersieve.operators.runs import spread_texts
-from ledgersieve.operators.skew import lookup
+from ledgersieve.operators.skew import lookup, without_matches
 from ledgersieve.operators.staging import computed_once, stage
 from ledgersieve.plans.feeds import MAPPED_SOURCE
 from ledgersieve.plans.rulebook import position_in
+from ledgersieve.session import shuffle_partitions
 from ledgersieve.sources.delimited import header_span, read_chunks, read_headers
 
 # The most mapping rows that travel with a file as one list.
@@ -141,28 +142,40 @@ def infer_column_types(files: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def map_columns(files: DataFrame, settings: DataFrame, mappings: DataFrame) -> DataFrame:
-    """Each readable file in the destination layout of every setting that it matches, cell by cell.
+def _mapping_lists(mappings: DataFrame) -> DataFrame:
+    """Each mapping in order, cut into lists of ``dest_columns`` and ``source_columns`` that start at ``first_no``.
 
-    The mappings are brought to the files, so that no content is shuffled by setting.
+    A mapping that fits in one list is ordered there. Only longer ones are numbered first, to find their cuts.
     """
-    rows = mappings.selectExpr("settings_id", "ordinal", "detail_id", "dest_column", MAPPED_SOURCE)
-    numbered = OrderedGroups(rows, ["settings_id"], ["ordinal", "detail_id"]).numbered("column_no")
-    columns = numbered.selectExpr("settings_id", "int(column_no) AS column_no", "dest_column", "source_column")
-    lists = (
-        columns.groupBy("settings_id", F.expr(f"column_no DIV {COLUMNS_PER_LIST}"))
-        .agg(F.expr("sort_array(collect_list(struct(column_no, dest_column, source_column))) AS columns"))
+    setting, order = ["settings_id"], ["ordinal", "detail_id"]
+    rows = mappings.where("settings_id IS NOT NULL").selectExpr(*setting, *order, "dest_column", MAPPED_SOURCE)
+    too_long = stage(rows.groupBy(setting).count().where(F.col("count") > COLUMNS_PER_LIST).select(setting))
+    whole = without_matches(rows, too_long, setting, spread_by="detail_id").withColumn("first_no", F.lit(1))
+    cut = (
+        OrderedGroups(lookup(rows, too_long, setting, "left_semi", spread_by="detail_id"), setting, order)
+        .numbered("place", start=0)
+        .selectExpr(*rows.columns, f"int(place - place % {COLUMNS_PER_LIST} + 1) AS first_no")
+    )
+    # Grouping follows the shuffle, so that no scan task has to sort all the rows of its split.
+    return (
+        whole.unionByName(cut)
+        .repartition(shuffle_partitions(mappings.sparkSession), *setting, "first_no")
+        .groupBy(*setting, "first_no")
+        .agg(F.sort_array(F.collect_list(F.struct(*order, "dest_column", "source_column"))).alias("columns"))
         .selectExpr(
-            "settings_id",
-            "columns[0].column_no AS first_no",
-            "columns.dest_column AS dest_columns",
-            "columns.source_column AS source_columns",
+            *setting, "first_no", "columns.dest_column AS dest_columns", "columns.source_column AS source_columns"
         )
     )
 
+
+def map_columns(files: DataFrame, settings: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Each readable file in the destination layout of every setting that it matches, cell by cell.
+
+    The mappings are brought to the files, so that no content is shuffled by setting.
+    """
     # The lookup may go through the matches twice, first to count them by key.
     matches = stage(match_files(files, settings).selectExpr("file_id AS delivery_id", "settings_id", "separator"))
-    runs = lookup(matches, lists, ["settings_id"], spread_by="delivery_id")
+    runs = lookup(matches, _mapping_lists(mappings), ["settings_id"], spread_by="delivery_id")
     chunks = spread_texts(runs, files.selectExpr("file_id AS delivery_id", "file_text"))
     mapped = chunks.where("chunk_no IS NOT NULL").selectExpr("*", "posexplode(dest_columns) AS (place, dest_column)")
     return (

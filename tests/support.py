@@ -1,5 +1,6 @@
 """Helpers to write test tables, read them back as plain rows, and compare results."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from functools import cache
@@ -113,3 +114,19 @@ def session_settings(spark, settings):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def counted_rows(spark):
+    """Gives a counter that, after the block, holds the rows that its jobs have ``read`` and ``shuffled``."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage in map(core.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())

@@ -7,7 +7,7 @@ from ledgersieve.operators.runs import SHORT_TEXT_BYTES
 from ledgersieve.queries import inbox
 from ledgersieve.reports.layouts import COLUMNS_PER_LIST
 from tests.feeds import CONFIGURATION, delivery
-from tests.support import assert_same_rows, expected_rows, session_settings, write_tables
+from tests.support import assert_same_rows, counted_rows, expected_rows, session_settings, write_tables
 from tests.test_large_tables import NO_BROADCASTS, rows_shuffled_with
 
 # All files here are made up, and some are broken on purpose. This one is long and has three chunks.
@@ -50,6 +50,23 @@ def test_a_mapping_of_several_lists_is_numbered_throughout(spark, tmp_path):
     assert_same_rows(inbox.map_columns(spark, data_dir), expected_rows("map_columns", data_dir))
 
 
+def test_the_rows_of_a_short_mapping_are_shuffled_once(spark, tmp_path):
+    first = CONFIGURATION["column_mappings"][0]
+    mappings = [first | {"detail_id": n, "dest_column": f"to{n}", "ordinal": -n} for n in range(COLUMNS_PER_LIST)]
+    data_dir = tables_with(tmp_path, [(1, "Acct\n7")], column_mappings=mappings)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}), counted_rows(spark) as rows:
+        assert_same_rows(inbox.map_columns(spark, data_dir), expected_rows("map_columns", data_dir))
+    assert len(mappings) <= rows["shuffled"] < 2 * len(mappings)
+
+
+@pytest.mark.parametrize("copies", [2, COLUMNS_PER_LIST - 1])
+def test_a_null_ordinal_comes_first_and_copies_of_a_mapping_row_all_count(spark, tmp_path, copies):
+    account, text = CONFIGURATION["column_mappings"]
+    mappings = [*[account] * copies, text, text | {"ordinal": None}]
+    cells = inbox.map_columns(spark, tables_with(tmp_path, [(1, "Acct|Text\n7|a")], column_mappings=mappings))
+    assert_same_rows(cells.select("column_no", "cell"), enumerate(["a", *["7"] * copies, "a"], start=1))
+
+
 def test_mapping_pairs_repeated_ids_and_drops_null_ones(spark, tmp_path):
     mappings = [CONFIGURATION["column_mappings"][0], {"detail_id": 2, "settings_id": 1}, {"detail_id": 3}]
     texts = [(1, "Acct\n7"), (1, None), (None, "Acct\n8")]
