process_inbox_files: shuffle a file name once to find its settings

Symptom: Once the settings were too large to broadcast, each file name was shuffled once for every prefix length that any client uses.
Evidence: 60,000 files became 523,065 lookup rows; counting and joining them wrote 25 MB of the job's 161 MB of shuffle.
Fix: Names are joined by folder and compared with its few settings; only folders with more than 64 settings are still searched by prefix length, and hot folders are still split over tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1054 -> 1093 s, shuffle 2.49 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.99 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 218 -> 105 MB; at 6 GB of input CPU 3791 -> 3787 s, shuffle 18.05 -> 9.00 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 5.86 GB, longest task 63 -> 68 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 548 -> 613 s, shuffle 0.51 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.78 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 100 -> 84 MB.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.times import at
 from ledgersieve.functions.values import to_id
 from ledgersieve.operators.prefixes import with_beginnings
-from ledgersieve.operators.skew import lookup
+from ledgersieve.operators.skew import checked_for_broadcast, lookup
+from ledgersieve.operators.staging import stage
 from ledgersieve.plans.codes import by_short_code
 from ledgersieve.sources.delimited import DEFAULT_SEPARATOR, separator_named
 
@@ -17,30 +18,54 @@ API_ERP_ID = 1
 
 FEED_IDS = ["client_id", "erp_id", "tool_id", "dest_file_id"]
 
+# Comparing a file name with up to this many settings is little work next to shuffling it.
+FEW_SETTINGS = 64
+
+_FOLDER = ["client_id", "tool_id"]
+
 
 def match_files(files: DataFrame, settings: DataFrame) -> DataFrame:
     """One row per regular file and setting of its folder whose prefix and extension its name has.
 
     The file's text is not read. Added are ``settings_id``, ``dest_file_id`` and ``separator``.
     """
-    folder = ["client_id", "tool_id"]
     patterns = settings.select(
-        *folder,
+        *_FOLDER,
+        "file_name_start",
         F.col("file_name_start").alias("prefix"),
         "data_format",
         "settings_id",
         "dest_file_id",
         separator_named(F.col("column_delimiter")).alias("separator"),
     )
-    names = files.where("is_regular").select("file_id", *folder, "file_name", "modified_at")
-    probes = with_beginnings(names, "file_name", patterns).withColumnRenamed("beginning", "prefix")
+    names = files.where("is_regular").select("file_id", *_FOLDER, "file_name", "modified_at")
+    patterns, are_few = checked_for_broadcast(patterns)
+    if are_few:
+        probes = with_beginnings(names, "file_name", patterns)
+    else:
+        probes, patterns = _keyed_for_shuffle(names, patterns)
     return (
-        lookup(probes, patterns, [*folder, "prefix"], spread_by="file_id")
-        .where("endswith(substr(file_name, length(prefix) + 1), '.' || data_format)")
-        .drop("prefix", "data_format")
+        lookup(probes.withColumnRenamed("beginning", "prefix"), patterns, [*_FOLDER, "prefix"], spread_by="file_id")
+        .where("left(file_name, length(file_name_start)) = file_name_start")
+        .where("endswith(substr(file_name, length(file_name_start) + 1), '.' || data_format)")
+        .drop("prefix", "file_name_start", "data_format")
     )
 
 
+def _keyed_for_shuffle(names: DataFrame, patterns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The names with each ``beginning`` to look up, and the patterns with the ``prefix`` to be found under.
+
+    Both are empty in a folder with few settings, so a name there moves once and meets them all. Only in a
+    crowded folder, where that would be quadratic, does it move once for every length of a prefix.
+    """
+    sizes = patterns.groupBy(_FOLDER).agg((F.count("*") > FEW_SETTINGS).alias("is_crowded"))
+    crowded = stage(sizes.where("is_crowded"))
+    patterns = lookup(patterns, crowded, _FOLDER, "left", spread_by="settings_id")
+    patterns = patterns.withColumn("prefix", F.expr("IF(is_crowded, prefix, '')")).drop("is_crowded")
+    probes = with_beginnings(lookup(names, crowded, _FOLDER, "left", spread_by="file_id"), "file_name", patterns)
+    return probes.where("is_crowded OR beginning = ''").drop("is_crowded"), patterns
+
+
 def with_own_setting(files: DataFrame, settings: DataFrame, content: DataFrame | None = None) -> DataFrame:
     """Each regular file with the ``separator`` and ``dest_file_id`` of its lowest matching setting.
 
