transform_large_extract: sum up a file while its records are stored

Symptom: All parsed records were read back only to find the file's header, its fault and its widest record.
Evidence: That scan read 1,600,001 of the job's 12,054,059 rows and held up to 59 MB in a task.
Fix: For a single file these values are observed during the write that stores the records; several files still take the grouped scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1527 -> 1365 s, shuffle 5.75 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 3.85 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 6490 -> 6134 s, shuffle 34.80 -> 28.94 GB, spill 11.29 -> 6.49 GB, read 41.33 -> 23.17 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 1174 -> 1141 MB; with hot keys, at 1 GB of input CPU 1743 -> 1474 s, shuffle 6.02 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 3.96 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.filesystem import Folder, open_in_task
@@ -58,7 +58,7 @@ def read_large_files(
         "lines",
     )
     # A block has fewer records than bytes, so counting on from its offset keeps a file's ids in order.
-    records = stage(
+    records, summaries = _stage_and_summarize(
         parsed.select("source_file", "start", "fault", F.posexplode_outer("lines").alias("place", "line")).select(
             "source_file",
             "fault",
@@ -66,24 +66,41 @@ def read_large_files(
             delimited.split_cells(F.col("line"), between).alias("cells"),
             F.expr("array_size(cells) AS width"),
             F.expr("IF(place = 0, line, NULL) AS first_line"),
-        )
+        ),
+        [file["path"] for file in found],
     )
-    summaries = records.groupBy("source_file").agg(
-        F.expr("min(IF(first_line IS NULL, NULL, struct(row_id, first_line))) AS first"),
-        F.expr("max(fault) AS fault"),
-        F.expr("max(width) AS widest"),
-    )
-    header = delimited.split_fields(F.col("first.first_line"), between)
+    header = delimited.split_fields(F.col("header_line"), between)
     shape = F.when(F.isnull(header), delimited.NO_HEADER).when(F.col("widest") > F.size(header), delimited.WIDE_RECORD)
     described = files.join(summaries, "source_file", "left").select(
         "source_file",
         header.alias("header"),
-        F.expr("first.row_id AS header_id"),
+        "header_id",
         F.coalesce("fault", shape).alias("fault"),
     )
     return LargeFiles(described, records.where("row_id IS NOT NULL").select("source_file", "row_id", "cells"))
 
 
+def _stage_and_summarize(records: DataFrame, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored records, and each file's ``header_id``, ``header_line``, ``fault`` and ``widest`` record.
+
+    A single file is summed up while its records are written. Several take a scan, as observed rows cannot be grouped.
+    """
+    block_start = "IF(first_line IS NULL, NULL, row_id)"
+    summary = [
+        F.expr(f"min({block_start}) AS header_id"),
+        F.expr(f"min_by(first_line, {block_start}) AS header_line"),
+        F.expr("max(fault) AS fault"),
+        F.expr("max(width) AS widest"),
+    ]
+    if len(paths) > 1:
+        stored = stage(records)
+        return stored, stored.groupBy("source_file").agg(*summary)
+    observed = Observation()
+    stored = stage(records.observe(observed, *summary).select("source_file", "row_id", "cells"))
+    schema = "source_file string, header_id bigint, header_line string, fault string, widest int"
+    return stored, local_table(records.sparkSession, [{"source_file": paths[0]} | observed.get], schema)
+
+
 def _whole_record_ranges(files: DataFrame, separator: str, block_bytes: int) -> DataFrame:
     """Byte ranges of about a block each that start and end between records."""
     blocks = files.selectExpr("*", f"explode(sequence(0, size, {block_bytes})) AS start")

@@ -4,8 +4,9 @@ import pytest
 
 from ledgersieve.jobs import plain_files
 from ledgersieve.plans.ruleset import Ruleset
+from ledgersieve.sources import delimited
 from ledgersieve.sources.large_files import read_large_files
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, counted_rows
 
 
 @pytest.fixture
@@ -43,3 +44,21 @@ def test_a_larger_file_is_cut_into_more_ranges(transform, tmp_path, monkeypatch)
 def test_odd_files_keep_their_results(transform, tmp_path, text, lines):
     assert_same_rows(transform(text).numbered_lines().select("line_no", "line"), enumerate(lines))
     assert [path.read_text().splitlines() for path in tmp_path.glob("out.txt")] == ([lines] if lines else [])
+
+
+# Made-up ends of a file, most of them broken on purpose.
+@pytest.mark.parametrize(
+    ("end", "fault"),
+    [
+        (b"NA", None),
+        (b"1\t2\t3", delimited.WIDE_RECORD),
+        (b'"1', delimited.UNCLOSED_QUOTE),
+        (b"\xff", delimited.NOT_UTF8),
+    ],
+)
+def test_a_single_file_is_described_without_reading_its_records_again(spark, tmp_path, end, fault):
+    (tmp_path / "in.txt").write_bytes(b"\n" * 300 + b'z\t"y\nx"\n' + b"1\t\n" * 500 + end)
+    with counted_rows(spark) as rows:
+        files = read_large_files(spark, str(tmp_path / "in.txt"), block_bytes=128).files
+        assert_same_rows(files.select("header", "fault"), [(["z", "y\nx"], fault)])
+    assert rows["read"] == 0
